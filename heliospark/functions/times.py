@@ -36,9 +36,9 @@ def parse_archive_time(text: ColumnLike) -> Column:
     return F.when(text.rlike(_TO_THE_MINUTE + r":\d\d\z"), text.try_cast("timestamp_ntz"))
 
 
-def format_archive_time(time: ColumnLike) -> Column:
-    """The time as text like `2024-03-10T02:30:00`."""
-    return F.replace(as_column(time).cast("string").substr(1, 19), F.lit(" "), F.lit("T"))
+def format_iso_time(time: ColumnLike) -> Column:
+    """The time as text like `2024-03-10T02:30:00`, with a fraction only if it has one."""
+    return F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T"))
 
 
 def to_utc(moment: datetime) -> datetime:

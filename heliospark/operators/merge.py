@@ -33,29 +33,11 @@ def replace_groups(stored: DataFrame, incoming: DataFrame, key: str) -> DataFram
     return untouched.unionByName(incoming.select(*stored.columns))
 
 
-def replace_with_newer(
-    stored: DataFrame, incoming: DataFrame, key: str, version: Sequence[str], *, unique: bool
-) -> DataFrame:
-    """Keep, for each key, the rows of its highest version. The stored rows win a tie.
-
-    Applying batches twice, or in any order, therefore gives the same table.
-
-    Args:
-        version: Columns of both frames that order versions. Null marks the oldest.
-        unique: Whether `incoming` is known to hold only one version of each key.
-    """
-    rank = F.struct(*version)
-
-    def highest(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.max(rank).alias(name))
-
-    offered = highest(incoming, "_offered")
-    held = highest(stored.dropna(how="all", subset=list(version)), "_held")
-    if not unique:
-        incoming = lookup(incoming, offered, key, "inner").where(rank == F.col("_offered"))
-    kept = lookup(stored, offered, key).where(F.isnull("_offered") | (rank >= F.col("_offered")))
-    newer = lookup(incoming, held, key).where(F.isnull("_held") | (rank > F.col("_held")))
-    return kept.select(*stored.columns).unionByName(newer.select(*stored.columns))
+def last_groups(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """All rows that share their key's highest `order`, where null comes before any value."""
+    highest = rows.groupBy(key).agg(F.max(F.struct(*order)).alias("_highest"))
+    ranked = lookup(rows, highest, key, "inner")
+    return ranked.where(F.struct(*order) >= F.col("_highest")).drop("_highest")
 
 
 def _choose(

@@ -35,14 +35,6 @@ def parquet_slices(rows: DataFrame) -> DataFrame:
     return rows.withColumns({_SLICE: _file_number(), _SLICE_ROW: F.col("_metadata.row_index")})
 
 
-def text_slices(rows: DataFrame) -> DataFrame:
-    """Like `parquet_slices` for line-based files, where each split of a file is a slice."""
-    split = F.struct(_file_number().alias("file"), F.col("_metadata.file_block_start"))
-    as_read = rows.withColumns({_SLICE: split, _SLICE_ROW: F.monotonically_increasing_id()})
-    within_split = Window.partitionBy(_SLICE).orderBy(_SLICE_ROW)
-    return as_read.withColumn(_SLICE_ROW, F.row_number().over(within_split) - 1)
-
-
 def with_position(sliced: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Number sliced rows from 1 as `position`, and drop the slice marks.
 
@@ -63,6 +55,18 @@ def with_position(sliced: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return placed.select(*sliced.columns, position.alias("position")).drop(_SLICE, _SLICE_ROW)
 
 
+def with_line_position(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Like `with_position` for rows read from one sorted write of line-based files.
+
+    Such files have no row index, so lines are numbered within each split that a task reads.
+    """
+    split = F.struct(_file_number().alias("file"), "_metadata.file_block_start")
+    as_read = rows.withColumns({_SLICE: split, _SLICE_ROW: F.monotonically_increasing_id()})
+    within_split = Window.partitionBy(*per, _SLICE).orderBy(_SLICE_ROW)
+    sliced = as_read.withColumn(_SLICE_ROW, F.row_number().over(within_split) - 1)
+    return with_position(sliced, per)
+
+
 def with_preceding(
     sliced: DataFrame,
     keys: Sequence[str],

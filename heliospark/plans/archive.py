@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.times import format_archive_time, month_label, parse_archive_time
+from heliospark.functions.times import format_iso_time, month_label, parse_archive_time
 from heliospark.operators.frames import stack
 from heliospark.operators.merge import first_per_key, last_per_key
 from heliospark.schemas import EVENT_COLUMNS, RawTable
@@ -52,7 +52,7 @@ def current_events_where(entries: DataFrame, condition: Column) -> DataFrame:
 
 def as_entries(timeline: DataFrame) -> DataFrame:
     """Timeline rows with their time written as the archive writes it."""
-    return timeline.withColumn("event_time", format_archive_time("event_time")).select(
+    return timeline.withColumn("event_time", format_iso_time("event_time")).select(
         *EVENT_COLUMNS
     )
 

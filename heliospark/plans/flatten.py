@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliospark.functions.columns import ColumnLike
 from heliospark.functions.json_text import variant_to_json
 from heliospark.functions.times import day_of, parse_feed_time
 from heliospark.schemas import EVENT_TABLES, FLARES, KP_READINGS, RawTable
@@ -26,13 +27,9 @@ def flatten(judged: DataFrame, table: RawTable) -> DataFrame:
     rows = judged.withColumnRenamed("end_date", "load_day")
     carried = ["response_id", "load_day"]
     for level in table.levels:
-        if level.parent:
-            parent_key, items = [_key(level.parent)], F.col("item")[level.list_field]
-        else:
-            parent_key, items = [], accepted_records(level.feed)
-        rows = rows.select(*carried, *parent_key, F.posexplode(items).alias(level.position, "item"))
+        rows = rows.select(*carried, *_descend_to(level))
         carried.append(level.position)
-    return rows.select(*carried, _key(table), *(_value(table, name) for name in table.columns[1:]))
+    return rows.select(*carried, *_table_columns(table))
 
 
 def delivered_events(judged: DataFrame) -> DataFrame:
@@ -53,9 +50,22 @@ def started_in_window(events: DataFrame, as_of: date, days: int = TRAILING_DAYS)
     return timed.where(day_of("start_time").between(as_of - timedelta(days=days), as_of))
 
 
+@cache
+def _descend_to(level: RawTable) -> tuple[Column, ...]:
+    """The parent's key, and each object of this level as `item` with its position."""
+    if level.parent is None:
+        return (F.posexplode(accepted_records(level.feed)).alias(level.position, "item"),)
+    return _key(level.parent), F.posexplode(f"item.{level.list_field}").alias(level.position, "item")
+
+
+@cache
+def _table_columns(table: RawTable) -> tuple[ColumnLike, ...]:
+    return _key(table), *(_value(table, name) for name in table.columns[1:])
+
+
 def _key(table: RawTable) -> Column:
     if table.key_field:
-        key = F.col("item")[table.key_field]
+        key = F.col(f"item.{table.key_field}")
     elif table is KP_READINGS:
         key = F.concat(table.parent.key, F.lit("-kp-"), F.col(table.position).cast("string"))
     else:
@@ -63,16 +73,14 @@ def _key(table: RawTable) -> Column:
     return key.alias(table.key)
 
 
-def _value(table: RawTable, name: str) -> Column:
+def _value(table: RawTable, name: str) -> ColumnLike:
     if table.parent and name == table.parent.key:
-        return F.col(name)
-    value = F.col("item")[name]
-    if name in table.json_columns:
-        value = variant_to_json(value)
-    if name == "instruments":
-        # The stored tables hold missing instruments as the JSON text `null`.
-        value = F.coalesce(value, F.lit("null"))
-    return value.alias(name)
+        return name
+    if name not in table.json_columns:
+        return f"item.{name}"
+    text = variant_to_json(F.col(f"item.{name}"))
+    # The stored tables hold missing instruments as the JSON text `null`.
+    return (F.coalesce(text, F.lit("null")) if name == "instruments" else text).alias(name)
 
 
 def _common_fields(table: RawTable, record: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.columns import finite_or_null, nan_to_null
 from heliospark.functions.kp import aurora_chance
-from heliospark.functions.times import day_of, instant_literal, minutes_between
+from heliospark.functions.times import day_of, format_iso_time, instant_literal, minutes_between
 from heliospark.operators.merge import first_per_key
 
 # The time of day, in UTC, at which the daily refresh is due.
@@ -19,7 +19,6 @@ _ISO_DOCUMENT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
 
 
@@ -67,9 +66,8 @@ def daily_outlooks(readings: DataFrame, through: date) -> DataFrame:
 
 def as_documents(rows: DataFrame) -> DataFrame:
     """Each row as a JSON `document` with ISO times, nulls written out and only finite numbers."""
-    values = (
-        finite_or_null(name).alias(name) if kind == "double" else name for name, kind in rows.dtypes
-    )
+    writers = {"double": finite_or_null, "timestamp_ntz": format_iso_time}
+    values = (writers.get(kind, F.col)(name).alias(name) for name, kind in rows.dtypes)
     return rows.select(F.to_json(F.struct(*values), _ISO_DOCUMENT).alias("document"))
 
 

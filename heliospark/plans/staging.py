@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ def describe_model(name: str, kind: str, rows: DataFrame, time: str) -> DataFram
     )
 
 
+@cache
 def _staged_columns(table: RawTable, name: str) -> list[Column]:
     value = parse_feed_time(name) if name in table.time_columns else F.col(name)
     columns = [value.alias(staged_name(name))]

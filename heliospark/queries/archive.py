@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.jobs import archive as archive_jobs
-from heliospark.operators.ordering import text_slices, with_position
+from heliospark.operators.ordering import with_line_position
 from heliospark.plans import archive, calendar
 from heliospark.queries.inputs import output_store, read_timeline
 from heliospark.schemas import ARCHIVE_EVENTS, ARCHIVE_FILES, EVENT_COLUMNS
@@ -49,7 +49,7 @@ def export_monthly_documents(
     """Publish the archive as JSON by month, newest first, and return it as read back."""
     site = output_store(spark, output_dir)
     archive_jobs.export_by_month(archive.current_events(_entries(spark, data_dir)), site)
-    written = with_position(text_slices(site.read(archive_jobs.MONTHLY_EXPORT)), ["event_month"])
+    written = with_line_position(site.read(archive_jobs.MONTHLY_EXPORT), ["event_month"])
     return written.select("event_month", "position", *EVENT_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heliospark.jobs.publish import OUTLOOK_FILE, publish_archive, publish_document
 from heliospark.jobs.refresh import refresh
 from heliospark.jobs.transform import TIMELINE
-from heliospark.operators.ordering import text_slices, with_position
+from heliospark.operators.ordering import with_line_position
 from heliospark.plans.archive import FRESH, with_origin
 from heliospark.plans.outlook import outlook
 from heliospark.queries.inputs import (
@@ -63,7 +63,7 @@ def publish_timeline(
     site = output_store(spark, output_dir)
     with document_entries(read_table(spark, data_dir, ARCHIVE_FILES)) as earlier:
         publish_archive(read_timeline(spark, data_dir), site, earlier)
-    published = with_position(text_slices(site.read(TIMELINE)))
+    published = with_line_position(site.read(TIMELINE))
     traced = with_origin(published, read_raw(spark, data_dir, *EVENT_TABLES), F.lit(FRESH))
     return traced.select(*EVENT_COLUMNS, "origin", "position")
 

@@ -12,11 +12,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that can only be chosen when a session starts. The jobs here run many short queries,
+# so they keep generated code across batches and don't record a call site for every column.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. The master and the resources come from the Spark configuration."""
-    builder = SparkSession.builder.appName("heliospark").config(map=dict(settings or {}))
-    return apply_defaults(builder.getOrCreate())
+    builder = SparkSession.builder.appName("heliospark")
+    return apply_defaults(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

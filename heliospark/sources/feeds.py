@@ -7,18 +7,21 @@ stored rows with the part of it that happened to be readable.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliospark.functions.columns import any_of
+from heliospark.functions.columns import ColumnLike, any_of
 from heliospark.functions.json_text import parse_objects
 from heliospark.schemas import FEEDS, RawTable, fields
 
 ACCEPTED = "accepted"
 HTTP_OK = 200
 
+_Flaw = Callable[[Column, RawTable], Column]
+
 
 def judge_responses(responses: DataFrame, feeds: Iterable[str] = tuple(FEEDS)) -> DataFrame:
     """Parse each body once with its feed's schema, and add `verdict` and `record_count`.
@@ -37,38 +40,13 @@ def judge_responses(responses: DataFrame, feeds: Iterable[str] = tuple(FEEDS)) -
     Args:
         feeds: If these are not all the feeds, every other response is left out.
     """
-    feeds = sorted(set(feeds))
+    feeds = tuple(sorted(set(feeds)))
     if len(feeds) < len(FEEDS):
-        responses = responses.where(F.col("feed").isin(feeds))
-    answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    parsed = responses.withColumns(
-        {
-            _records_column(feed): F.when(
-                answered & (F.col("feed") == feed),
-                parse_objects("body", record_schema(FEEDS[feed])),
-            )
-            for feed in feeds
-        }
-    )
-
-    records = {feed: F.col(_records_column(feed)) for feed in feeds}
-    size = F.coalesce(*map(F.array_size, records.values()))
-
-    def anywhere(flaw: Callable[[Column, RawTable], Column]) -> Column:
-        return any_of(_any_object(records[feed], FEEDS[feed], flaw) for feed in feeds)
-
-    # Only a body that failed is parsed again, without types, to tell damage from mistyping.
-    is_damaged = parse_objects("body", fields()).isNull()
-    verdict = (
-        F.when(~F.coalesce(F.col("feed").isin(feeds), F.lit(False)), "unknown_feed")
-        .when(~answered, "http_error")
-        .when(size.isNull(), F.when(is_damaged, "malformed").otherwise("wrong_type"))
-        .when(anywhere(_is_no_object), "wrong_type")
-        .when(anywhere(_has_no_key), "missing_key")
-        .otherwise(ACCEPTED)
-    )
-    return parsed.withColumn("verdict", verdict).withColumn(
-        "record_count", F.when(is_accepted(), size).cast("bigint")
+        responses = responses.where(F.col("feed").isin(*feeds))
+    return (
+        responses.withColumns({_records_column(feed): _parse(feed) for feed in feeds})
+        .withColumn("verdict", _verdict(feeds))
+        .withColumn("record_count", F.when(is_accepted(), _parsed_size(feeds)).cast("bigint"))
     )
 
 
@@ -98,9 +76,34 @@ def _records_column(feed: str) -> str:
     return f"{feed.lower()}_records"
 
 
-def _any_object(
-    objects: Column, levels: Sequence[RawTable], flaw: Callable[[Column, RawTable], Column]
-) -> Column:
+@cache
+def _parse(feed: str) -> Column:
+    is_answer = (F.col("feed") == feed) & (F.col("http_status") == HTTP_OK)
+    return F.when(is_answer, parse_objects("body", record_schema(FEEDS[feed])))
+
+
+def _parsed_size(feeds: Sequence[str]) -> Column:
+    return F.coalesce(*(F.array_size(_records_column(feed)) for feed in feeds))
+
+
+@cache
+def _verdict(feeds: tuple[str, ...]) -> Column:
+    def anywhere(flaw: _Flaw) -> Column:
+        return any_of(_any_object(_records_column(feed), FEEDS[feed], flaw) for feed in feeds)
+
+    # Only a body that failed is parsed again, without types, to tell damage from mistyping.
+    failure = F.when(parse_objects("body", fields()).isNull(), "malformed").otherwise("wrong_type")
+    return (
+        F.when(F.isnull("feed") | ~F.col("feed").isin(*feeds), "unknown_feed")
+        .when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
+        .when(_parsed_size(feeds).isNull(), failure)
+        .when(anywhere(_is_no_object), "wrong_type")
+        .when(anywhere(_has_no_key), "missing_key")
+        .otherwise(ACCEPTED)
+    )
+
+
+def _any_object(objects: ColumnLike, levels: Sequence[RawTable], flaw: _Flaw) -> Column:
     table, *below = levels
 
     def here_or_below(item: Column) -> Column:

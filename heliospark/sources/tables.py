@@ -20,9 +20,14 @@ def read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return reader.option("recursiveFileLookup", True).parquet(path)
 
 
+def table_path(data_dir: str, table: Table) -> str:
+    """Where a data folder keeps a table."""
+    return f"{data_dir}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table from a data folder. An absent one is empty, as before a first load."""
-    path = f"{data_dir}/{table.name}.parquet"
+    path = table_path(data_dir, table)
     if files.exists(spark, path):
         return read_files(spark, path, table)
     log.warning("%s is absent and counts as empty", path)

@@ -34,6 +34,7 @@ class _Contents:
 
     file_format: str
     schema: dict
+    partition_by: str | None
     folders: list[str]
 
 
@@ -61,6 +62,10 @@ class TableStore:
         """The folders that hold a table's current rows."""
         return [f"{self.root}/{name}/{folder}" for folder in self._relative_folders(name)]
 
+    def is_partitioned(self, name: str) -> bool:
+        """Whether a table is there and is stored in a folder per partition."""
+        return name in self and self._tables[name].partition_by is not None
+
     def partitions(self, name: str) -> list[str]:
         """The sorted partition values of a partitioned table; none if it is absent."""
         return sorted({_partition_of(folder) for folder in self._relative_folders(name)})
@@ -100,13 +105,13 @@ class TableStore:
     ) -> None:
         """Replace the partitions that have rows, and empty the others named in `replacing`.
 
-        The rows are rebalanced first, so that a large partition is split over many tasks and a
-        small one is not scattered over many files.
+        A table that wasn't partitioned is replaced whole. The rows are rebalanced first, so that
+        a large partition is split over many tasks and a small one isn't scattered over many files.
         """
         written = self._write(name, rows.hint("rebalance", partition_by), partition_by)
         gone = {*replacing, *map(_partition_of, written.folders)}
-        kept = [each for each in self._relative_folders(name) if _partition_of(each) not in gone]
-        self._extend(name, kept, written)
+        earlier = self._relative_folders(name) if self.is_partitioned(name) else []
+        self._extend(name, [each for each in earlier if _partition_of(each) not in gone], written)
 
     def commit(self) -> None:
         """Make all writes since the last commit visible at once."""
@@ -136,7 +141,7 @@ class TableStore:
         folders = [folder]
         if partition_by:
             folders = [f"{folder}/{each}" for each in files.list_names(self.spark, path)]
-        return _Contents(file_format, rows.schema.jsonValue(), folders)
+        return _Contents(file_format, rows.schema.jsonValue(), partition_by, folders)
 
 
 def _partition_of(folder: str) -> str:

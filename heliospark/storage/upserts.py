@@ -1,15 +1,62 @@
-"""Merges into partitioned tables that rewrite only the partitions they touch."""
+"""Merges into stored tables that rewrite no more than they must."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliospark.operators.frames import distinct_values
+from heliospark.operators.frames import distinct_values, stack
 from heliospark.operators.joins import lookup
+from heliospark.storage import files
+from heliospark.storage.table_store import TableStore
+
+# A table below this size is kept whole: rewriting it is cheaper than tending many tiny files.
+PARTITION_FROM_SETTING = "spark.heliospark.partitionFromBytes"
+_PARTITION_FROM_BYTES = 512 * 2**20
+
+
+def is_worth_partitioning(spark: SparkSession, *paths: str) -> bool:
+    """Whether the table in these files or folders has outgrown being rewritten whole."""
+    threshold = int(spark.conf.get(PARTITION_FROM_SETTING, str(_PARTITION_FROM_BYTES)))
+    return sum(files.size_in_bytes(spark, path) for path in paths) >= threshold
+
+
+def merge_into(
+    store: TableStore,
+    name: str,
+    incoming: DataFrame,
+    *,
+    key: str,
+    partition_by: str,
+    settle: Callable[[DataFrame], DataFrame],
+) -> set[str] | None:
+    """Merge rows into a stored table without committing.
+
+    A small table is rewritten whole. Once it has grown it is partitioned, and from then on only
+    the partitions that the incoming keys touch are rewritten.
+
+    Args:
+        settle: Reduces stored and incoming rows together to those that the table keeps.
+
+    Returns:
+        The rewritten partitions, or None for the whole table.
+    """
+    if not store.is_partitioned(name):
+        if not is_worth_partitioning(store.spark, *store.folders(name)):
+            store.write(name, settle(stack([store.read(name), incoming])))
+            return None
+        store.write_partitions(name, store.read(name), partition_by)
+
+    touched = _touched_partitions(store.read(name), incoming, key, partition_by)
+    if touched:
+        merged = settle(stack([store.read(name, touched), incoming]))
+        store.write_partitions(name, merged, partition_by, replacing=touched)
+    return touched
 
 
-def touched_partitions(
+def _touched_partitions(
     stored: DataFrame, incoming: DataFrame, key: str, partition_by: str
 ) -> set[str]:
     """The partitions that incoming rows go to, and those where their keys are stored now.

@@ -1,4 +1,4 @@
-"""The warehouse: seven raw tables stored by month, beside the marts and the load records."""
+"""The warehouse: the seven raw tables, beside the marts and the load records."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.functions.times import month_label, parse_feed_time
-from heliospark.operators.frames import empty_frame
-from heliospark.operators.merge import last_per_key, replace_with_newer
+from heliospark.operators.frames import empty_frame, stack
+from heliospark.operators.merge import last_groups, last_per_key
 from heliospark.schemas import RawTable
-from heliospark.sources.tables import read_table
+from heliospark.sources.tables import read_table, table_path
 from heliospark.storage.table_store import TableStore
-from heliospark.storage.upserts import touched_partitions
+from heliospark.storage.upserts import is_worth_partitioning, merge_into
 
 # The orders in which deliveries can outrank each other.
 BY_RESPONSE = ("response_id",)
@@ -26,6 +26,7 @@ class Warehouse(TableStore):
     """A table store for the raw tables.
 
     Each raw row also records the `response_id` and `load_day` of the response that last wrote it.
+    Large tables are partitioned by the month of their main time.
 
     Args:
         root: The folder of the warehouse. It need not exist yet.
@@ -54,22 +55,31 @@ class Warehouse(TableStore):
     ) -> None:
         """Replace stored rows by their keys' last deliveries, without committing.
 
-        A delivery that is no newer than the stored row changes nothing, so responses may be
-        applied again or out of order. Only the months that hold a delivered key are rewritten.
+        Stored rows compete by the response that wrote them, so responses may be applied again
+        or out of order and still give the same table.
         """
+        columns = [*table.columns, "response_id", "load_day", _MONTH]
+
+        def settle(versions: DataFrame) -> DataFrame:
+            if table.keyed:
+                return last_per_key(versions, [table.key], *order, *table.positions).select(columns)
+            # A replayed response ties with the rows that it wrote; only one of the two may stay.
+            marked = versions.withColumn("is_stored", F.isnull(table.position))
+            return last_groups(marked, table.key, *order, "is_stored").select(columns)
+
         deliveries = _with_month(deliveries, table)
-        if table.name in self:
-            months = touched_partitions(self.read(table.name), deliveries, table.key, _MONTH)
-            if not months:
+        if table.name not in self:
+            seed = _with_month(self.raw(table), table)
+            if not self._has_large_seed(table):
+                self.write(table.name, settle(stack([seed, deliveries])))
                 return
-            stored = self.read(table.name, months)
-        else:
-            months = set()
-            stored = _with_month(self.raw(table), table)
-        if table.keyed:
-            deliveries = last_per_key(deliveries, [table.key], *order, *table.positions)
-        merged = replace_with_newer(stored, deliveries, table.key, order, unique=table.keyed)
-        self.write_partitions(table.name, merged, _MONTH, replacing=months)
+            self.write_partitions(table.name, seed, _MONTH)
+        merge_into(self, table.name, deliveries, key=table.key, partition_by=_MONTH, settle=settle)
+
+    def _has_large_seed(self, table: RawTable) -> bool:
+        if self._seed_dir is None:
+            return False
+        return is_worth_partitioning(self.spark, table_path(self._seed_dir, table))
 
 
 def _with_month(rows: DataFrame, table: RawTable) -> DataFrame:

@@ -18,19 +18,20 @@ from heliospark.functions.times import day_of, month_label, parse_feed_time
 from heliospark.jobs.load import load_responses
 from heliospark.jobs.refresh import refresh
 from heliospark.jobs.transform import TIMELINE
-from heliospark.operators.merge import last_per_key, replace_with_newer
+from heliospark.operators.merge import last_per_key
 from heliospark.plans.flatten import delivered_events
 from heliospark.schemas import RAW_TABLES, RawTable
 from heliospark.sources.feeds import judge_responses
 from heliospark.storage.scratch import cached
 from heliospark.storage.table_store import TableStore
-from heliospark.storage.upserts import touched_partitions
-from heliospark.storage.warehouse import BY_RESPONSE, Warehouse
+from heliospark.storage.upserts import merge_into
+from heliospark.storage.warehouse import Warehouse
 from heliospark.streaming.batches import for_each_batch, start
 
 DAILY_COUNTS = "daily_counts"
 
 _EVENT_DAYS = "event_days"
+_ARRIVAL = ("response_id", "record_pos")
 
 
 def maintain_raw_tables(
@@ -86,13 +87,13 @@ def maintain_daily_counts(
     """Keep the events per day and type current, starting from a stored timeline.
 
     A narrow table remembers each event's day, so that a revision can take the event off the day
-    on which it was counted. Each batch recounts only the months that it touches.
+    on which it was counted. Each batch recounts only the months that it rewrites.
     """
     store = TableStore(timeline.sparkSession, output_dir)
     if _EVENT_DAYS not in store:
-        stored = timeline.withColumn("response_id", F.lit(None).cast("bigint"))
-        store.write_partitions(_EVENT_DAYS, _event_days(stored, F.col("event_time")), "month")
-        store.write(DAILY_COUNTS, _count(store.read(_EVENT_DAYS)))
+        stored = timeline.withColumns(dict.fromkeys(_ARRIVAL, F.lit(None).cast("bigint")))
+        store.write(_EVENT_DAYS, _event_days(stored, F.col("event_time")))
+        _recount(store)
         store.commit()
 
     def move_events(batch: DataFrame) -> None:
@@ -102,36 +103,27 @@ def maintain_daily_counts(
 
 
 def _move_events(batch: DataFrame, store: TableStore) -> None:
-    delivered = delivered_events(judge_responses(batch)).select(
-        F.col("feed").alias("event_type"), "event_id", "event_time", "response_id", "record_pos"
-    )
-    latest = last_per_key(delivered, ["event_type", "event_id"], "response_id", "record_pos")
-    with cached(_event_days(latest, parse_feed_time("event_time"))) as incoming:
-        months = touched_partitions(store.read(_EVENT_DAYS), incoming, "event_key", "month")
-        if not months:
-            return
-        stored = store.read(_EVENT_DAYS, months)
-        merged = replace_with_newer(stored, incoming, "event_key", BY_RESPONSE, unique=True)
-        store.write_partitions(_EVENT_DAYS, merged, "month", replacing=months)
+    def settle(versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, ["event_id", "event_type"], *_ARRIVAL)
+
+    delivered = delivered_events(judge_responses(batch)).withColumnRenamed("feed", "event_type")
+    with cached(_event_days(delivered, parse_feed_time("event_time"))) as incoming:
+        months = merge_into(
+            store, _EVENT_DAYS, incoming, key="event_id", partition_by="month", settle=settle
+        )
     _recount(store, months)
     store.commit()
 
 
-def _recount(store: TableStore, months: Collection[str]) -> None:
-    other_months = store.read(DAILY_COUNTS).where(~month_label("day").isin(*months))
-    counts = other_months.unionByName(_count(store.read(_EVENT_DAYS, months)))
-    store.write(DAILY_COUNTS, counts.hint("rebalance"))
+def _recount(store: TableStore, months: Collection[str] | None = None) -> None:
+    events = store.read(_EVENT_DAYS, months)
+    counts = events.groupBy("day", "event_type").agg(F.count("*").alias("events"))
+    if months is not None:
+        other_months = store.read(DAILY_COUNTS).where(~month_label("day").isin(list(months)))
+        counts = counts.unionByName(other_months).hint("rebalance")
+    store.write(DAILY_COUNTS, counts)
 
 
 def _event_days(events: DataFrame, time: Column) -> DataFrame:
-    return events.select(
-        F.concat_ws("/", "event_id", "event_type").alias("event_key"),
-        "event_type",
-        day_of(time).alias("day"),
-        "response_id",
-        month_label(time).alias("month"),
-    )
-
-
-def _count(event_days: DataFrame) -> DataFrame:
-    return event_days.groupBy("day", "event_type").agg(F.count("*").alias("events"))
+    day, month = day_of(time).alias("day"), month_label(time).alias("month")
+    return events.select("event_id", "event_type", *_ARRIVAL, day, month)

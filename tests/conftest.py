@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from heliospark.session import build_session
+from heliospark.session import build_session, temporary_settings
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -39,3 +39,15 @@ def data_root():
 def awkward_dir(tmp_path_factory):
     """A data folder of small tables that are dense with ties, nulls and malformed values."""
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Settings under which a few rows are planned and cut up as a large table would be."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with temporary_settings(spark, settings):
+        yield

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from heliospark import schemas
 from heliospark.plans.staging import stage
@@ -26,12 +26,6 @@ INPUT_TABLES = (
     schemas.LIVE_POLLS,
 )
 
-# Settings under which a few rows are planned and cut up as a large table would be.
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 _JSON_TEXT_COLUMNS = {*schemas.JSON_COLUMNS, "document"}
 
 
@@ -45,6 +39,11 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
+def from_arrow(spark: SparkSession, rows: pa.Table) -> DataFrame:
+    """A DataFrame of any Arrow rows, with times kept free of a zone."""
+    return spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
+
+
 def staged(spark: SparkSession, table: RawTable, rows: Iterable[Mapping]) -> DataFrame:
     """The staging view over some raw rows."""
     return stage(frame(spark, table, rows), table)
@@ -88,6 +87,19 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def published_events(site: Path, name: str = "timeline") -> list[dict]:
+    """A published table's events, read as a page would: through the index, file by file."""
+    index = json.loads((site / f"{name}.index.json").read_text())
+    lines = (line for file in index["files"] for line in (site / file).read_bytes().splitlines())
+    return [json.loads(line) for line in lines]
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
