@@ -73,7 +73,8 @@ def sizes_after_loads(
     incoming = keys_of(delivered, is_stored=False)
     stored = lookup(keys_of(raw, is_stored=True), incoming.select(key).distinct(), key, "left_semi")
     is_keyed = F.col("table_name").isin([table.name for table in raw if table.keyed])
-    size = F.when(is_keyed, 1).otherwise(F.max_by("count", "response_id"))
+    # Seed rows have no response, and `max_by` passes over a null unless it is inside a struct.
+    size = F.when(is_keyed, 1).otherwise(F.max_by("count", F.struct("response_id")))
     sizes = (
         stack([stored, incoming])
         .groupBy(incoming.columns)
