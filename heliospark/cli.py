@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heliospark import queries
 from heliospark.jobs.catch_up import catch_up
-from heliospark.jobs.fetch import fetch_feeds
+from heliospark.jobs.fetch import SLICE_DAYS, fetch_feeds
 from heliospark.jobs.load import load_responses
 from heliospark.jobs.publish import publish
 from heliospark.jobs.refresh import refresh
@@ -56,8 +56,9 @@ _OPTIONS = {
     "--polls": {"required": True, "help": "the folder where live Kp polls arrive"},
     "--flares": {"required": True, "help": "the folder where raw flare rows arrive"},
     "--cmes": {"required": True, "help": "the folder where raw ejection rows arrive"},
-    "--data": {"required": True, "help": "a folder of input tables named <table>.parquet"},
+    "--data": {"required": True, "help": "a warehouse, a site, or a folder of <table>.parquet"},
     "--output": {"required": True, "help": "the folder to write to"},
+    "--folder": {"required": True, "help": "a warehouse, a site or another output folder"},
     "--save": {"help": "a new folder for the result as Parquet (default: print some rows)"},
     "--seed": {"help": "a folder of raw_*.parquet tables to start the warehouse from"},
     "--archive": {"help": "a JSON archive file, or a folder of them, to take in"},
@@ -65,8 +66,8 @@ _OPTIONS = {
     "--feeds": {"nargs": "+", "choices": list(FEEDS), "default": list(FEEDS)},
     "--start": {"type": date.fromisoformat, "help": "the first date (default: a week before end)"},
     "--end": {"type": date.fromisoformat, "help": "the last date (default: the run's)"},
-    "--since": {"type": date.fromisoformat, "help": "pass over the loads of earlier days"},
-    "--slice-days": {"type": int, "default": 1, "help": "the dates per request"},
+    "--since": {"type": date.fromisoformat, "help": "pass over what was fetched before this day"},
+    "--slice-days": {"type": int, "default": SLICE_DAYS, "help": "the dates per request"},
     "--connections": {"type": int, "default": 8, "help": "the most requests at once"},
     "--run-time": {"type": datetime.fromisoformat, "help": "an ISO time, in UTC (default: now)"},
     "--strict": {"action": "store_true", "help": "fail on malformed times"},
@@ -120,6 +121,7 @@ def _parser() -> ArgumentParser:
         "stream-links": (_stream_links, "--flares --cmes --output --every"),
         "stream-live": (_stream_live, "job --polls --output --every"),
         "query": (_query, "name --data --set --save"),
+        "unused": (_unused, "--folder"),
     }
     parser = ArgumentParser(prog="heliospark", description="Jobs for solar and geomagnetic events.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -245,13 +247,21 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """Print the superseded and abandoned folders, which may be removed while no job runs."""
+    for folder in TableStore(spark, options.folder).unused_folders():
+        print(folder)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.seed)
 
 
 def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
     responses = read_files(spark, options.landing, FEED_RESPONSES)
-    return responses.where(F.col("end_date") >= options.since) if options.since else responses
+    if options.since is None:
+        return responses
+    return responses.where(F.col("fetched_at") >= F.lit(options.since).cast("timestamp_ntz"))
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""Submit independent Spark jobs side by side, so that small tables don't queue behind large ones."""
+"""Submit independent Spark jobs side by side, so that small ones don't wait for large ones."""
 
 from __future__ import annotations
 

@@ -50,7 +50,10 @@ def string_values(text: ColumnLike, name: str) -> Column:
 
 def is_array_or_json_null(text: ColumnLike) -> Column:
     """True if the text is one complete JSON array, or the JSON value `null`."""
-    return (F.btrim(text, F.lit(" \t\r\n")) == "null") | parse_array(text, TEXT).isNotNull()
+    is_json_null = F.btrim(text, F.lit(" \t\r\n")) == "null"
+    # Skipping over objects is much cheaper than turning them into text, so that is tried first.
+    holds_objects = parse_array(text, fields()).isNotNull()
+    return is_json_null | holds_objects | parse_array(text, TEXT).isNotNull()
 
 
 def variant_to_json(value: Column) -> Column:

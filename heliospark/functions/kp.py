@@ -28,3 +28,8 @@ def aurora_chance(kp_index: ColumnLike) -> Column:
         .when(known >= STORM_KP, "moderate")
         .otherwise("low")
     )
+
+
+def scale_level(storm_scales: ColumnLike, letter: str) -> Column:
+    """One scale's level from 0 to 5 in a text like `R1 S0 G2`; null if the text lacks it."""
+    return F.regexp_extract(storm_scales, rf"(?:\A| ){letter}([0-5])(?: |\z)", 1).try_cast("int")

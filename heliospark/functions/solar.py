@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.columns import ColumnLike, as_column
 from heliospark.functions.json_text import string_values
+from heliospark.functions.times import parse_feed_time
 
 # Flare class letters with their peak X-ray flux as a power of ten, in watts per square metre.
 FLUX_EXPONENTS = {"A": -8, "B": -7, "C": -6, "M": -5, "X": -4}
@@ -75,6 +76,12 @@ def instrument_names(instruments: ColumnLike) -> Column:
     return F.array_distinct(string_values(instruments, "displayName"))
 
 
+def notification_times(sent_notifications: ColumnLike) -> Column:
+    """The valid issue times in a list of notifications."""
+    texts = string_values(sent_notifications, "messageIssueTime")
+    return F.array_compact(F.transform(texts, parse_feed_time))
+
+
 def _flux_text(class_type: ColumnLike) -> Column:
     """The flux in scientific notation. Parsing it rounds once, where a product would twice."""
     class_type = as_column(class_type)

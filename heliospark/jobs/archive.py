@@ -1,4 +1,4 @@
-"""Keep a large archive as a table: import it, merge into it by month, and export it by month."""
+"""Keep a large archive as a table: import it, merge into it by month, and export it."""
 
 from __future__ import annotations
 
@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 IMPORTED_ENTRIES = "archive_entries"
 MONTHLY_ARCHIVE = "archive_by_month"
 MONTHLY_EXPORT = "calendar"
+PAGED_EXPORT = "pages"
+
+PAGE_EVENTS = 1000
 
 _MONTH = "event_month"
 
@@ -63,8 +66,21 @@ def export_by_month(events: DataFrame, site: TableStore) -> None:
 
     The sort spreads a busy month over many files, whose names keep the order.
     """
-    writable = events.select(*EVENT_COLUMNS).withColumn(
-        "severity_score", finite_or_null("severity_score")
-    )
-    ordered = archive.in_published_order(archive.with_event_month(writable), _MONTH)
+    by_month = archive.with_event_month(_writable(events))
+    ordered = by_month.orderBy(_MONTH, *archive.published_order())
     publish_table(site, MONTHLY_EXPORT, ordered, partition_by=_MONTH)
+
+
+def export_pages(events: DataFrame, site: TableStore, page_events: int = PAGE_EVENTS) -> None:
+    """Publish events as JSON array documents, one per file and newest first.
+
+    This is the form that a browser parses in one call and that `import_documents` takes back in.
+    An archive of at most `page_events` becomes a single document.
+    """
+    documents = archive.as_pages(_writable(events), page_events).orderBy("page").select("document")
+    publish_table(site, PAGED_EXPORT, documents, file_format="text", rows_per_file=1)
+
+
+def _writable(events: DataFrame) -> DataFrame:
+    severity = finite_or_null("severity_score")
+    return events.select(*EVENT_COLUMNS).withColumn("severity_score", severity)

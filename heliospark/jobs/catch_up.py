@@ -1,7 +1,8 @@
 """Work through a backlog of daily loads, in a way that can be stopped and started again.
 
 A load is all responses with one `end_date`. The log of finished loads is committed together with
-the tables, so a restart can neither skip a load nor apply one twice.
+the tables, so a restart can neither skip a load nor apply one twice. A load that has gained
+responses since it finished, as after a second fetch on the same day, is unfinished again.
 """
 
 from __future__ import annotations
@@ -10,16 +11,17 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.concurrency import run_together
 from heliospark.jobs.load import apply_judged, judge_for_loading
-from heliospark.operators.frames import distinct_values
+from heliospark.operators.frames import empty_frame, stack
 from heliospark.plans.flatten import flatten
 from heliospark.plans.quality import sizes_after_loads
-from heliospark.schemas import RAW_TABLES
+from heliospark.schemas import BIGINT, DATE, RAW_TABLES, TEXT, fields
 from heliospark.storage.scratch import cached
 from heliospark.storage.warehouse import BY_LOAD_DAY, Warehouse
 
@@ -27,6 +29,17 @@ log = logging.getLogger(__name__)
 
 LOAD_LOG = "load_log"
 
+_LOG_SCHEMA = fields(
+    load_day=DATE, table_name=TEXT, row_count=BIGINT, row_change=BIGINT, last_response_id=BIGINT
+)
+
+
+class Load(NamedTuple):
+    """A daily load, as far as it has landed."""
+
+    day: date
+    last_response_id: int
+
 
 def catch_up(
     warehouse: Warehouse,
@@ -41,30 +54,47 @@ def catch_up(
         loads_per_commit: How many loads share one merge. Successive loads resend the same events,
             so this saves most of the writing. It is also the most work that a stop can lose.
     """
-    days = [day for day in unfinished_loads(warehouse, responses) if day <= through]
-    for start in range(0, len(days), loads_per_commit):
-        group = days[start : start + loads_per_commit]
+    loads = [load for load in unfinished_loads(warehouse, responses) if load.day <= through]
+    for start in range(0, len(loads), loads_per_commit):
+        group = loads[start : start + loads_per_commit]
         write_loads(warehouse, responses, group)
         warehouse.commit()
-        log.info("finished the loads from %s through %s", group[0], group[-1])
-    return days
+        log.info("finished the loads from %s through %s", group[0].day, group[-1].day)
+    return [load.day for load in loads]
+
+
+def read_load_log(warehouse: Warehouse) -> DataFrame:
+    """Each table's size after each finished load; no rows before the first."""
+    if LOAD_LOG in warehouse:
+        return warehouse.read(LOAD_LOG)
+    return empty_frame(warehouse.spark, _LOG_SCHEMA)
 
 
-def unfinished_loads(warehouse: Warehouse, responses: DataFrame) -> list[date]:
-    """The dates of the landed loads that the log doesn't hold, oldest first."""
-    finished = distinct_values(warehouse.read(LOAD_LOG), "load_day") if LOAD_LOG in warehouse else []
-    return sorted(set(distinct_values(responses, "end_date")).difference(finished))
+def unfinished_loads(warehouse: Warehouse, responses: DataFrame) -> list[Load]:
+    """The loads with responses beyond those that the log records, oldest first."""
+    landed = responses.select(F.col("end_date").alias("load_day"), "response_id")
+    days = (
+        stack([landed, read_load_log(warehouse)])
+        .groupBy("load_day")
+        .agg(F.max("response_id").alias("landed"), F.max("last_response_id").alias("logged"))
+        .where(F.isnull("logged") | (F.col("landed") > F.col("logged")))
+    )
+    return sorted(Load(row.load_day, row.landed) for row in days.collect())
 
 
-def write_loads(warehouse: Warehouse, responses: DataFrame, days: Sequence[date]) -> None:
+def write_loads(warehouse: Warehouse, responses: DataFrame, loads: Sequence[Load]) -> None:
     """Write some loads' changes, and each table's size after each of them, without committing."""
-    load_days = F.lit(list(days)).cast("array<date>")
+    days = [load.day for load in loads]
+    load_days = F.lit(days).cast("array<date>")
+    last_ids = F.lit([load.last_response_id for load in loads]).cast("array<bigint>")
     before = {table: warehouse.raw(table) for table in RAW_TABLES}
-    with cached(judge_for_loading(responses.where(F.col("end_date").isin(*days)))) as judged:
+    with cached(judge_for_loading(responses.where(F.col("end_date").isin(days)))) as judged:
 
         def write_log() -> None:
             delivered = {table: flatten(judged, table) for table in RAW_TABLES}
-            warehouse.append(LOAD_LOG, sizes_after_loads(before, delivered, load_days))
+            sizes = sizes_after_loads(before, delivered, load_days)
+            last_id = F.map_from_arrays(load_days, last_ids)[F.col("load_day")]
+            warehouse.append(LOAD_LOG, sizes.withColumn("last_response_id", last_id))
 
         write_tables = partial(apply_judged, warehouse, judged, order=BY_LOAD_DAY)
         run_together(warehouse.spark, write_tables, write_log)

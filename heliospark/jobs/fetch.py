@@ -14,6 +14,9 @@ from heliospark.sources.remote import fetch_responses, plan_requests
 
 log = logging.getLogger(__name__)
 
+# A daily run's range fits one slice, so its answers share an end date and form one load.
+SLICE_DAYS = TRAILING_DAYS + 1
+
 
 def fetch_feeds(
     spark: SparkSession,
@@ -23,7 +26,7 @@ def fetch_feeds(
     *,
     start: date | None = None,
     end: date | None = None,
-    slice_days: int = 1,
+    slice_days: int = SLICE_DAYS,
     connections: int = 8,
 ) -> None:
     """Add the three feeds' answers for a range of dates to the landing folder.

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from heliospark.concurrency import run_together
 from heliospark.jobs.transform import OUTLOOK, TIMELINE
 from heliospark.operators.frames import empty_frame, stack
+from heliospark.operators.ordering import place_in_write
 from heliospark.plans import archive
 from heliospark.plans.outlook import as_documents
 from heliospark.schemas import EVENT
@@ -56,7 +57,7 @@ def publish_archive(
     if earlier is not None:
         history.append(earlier)
     merged = archive.merge_archive(stack(history), timeline)
-    publish_table(site, TIMELINE, archive.in_published_order(merged))
+    publish_table(site, TIMELINE, merged.orderBy(archive.published_order()))
 
     report = PublishReport(*run_together(site.spark, site.read(TIMELINE).count, timeline.count))
     log.info("published %d events, from %d fresh rows", report.merged_rows, report.fresh_rows)
@@ -64,15 +65,23 @@ def publish_archive(
 
 
 def publish_table(
-    site: TableStore, name: str, rows: DataFrame, partition_by: str | None = None
+    site: TableStore,
+    name: str,
+    rows: DataFrame,
+    *,
+    partition_by: str | None = None,
+    file_format: str = "json",
+    rows_per_file: int | None = None,
 ) -> None:
-    """Replace a published JSON table, and the index that lists its files in order."""
-    site.write(name, rows, partition_by=partition_by, file_format="json")
+    """Replace a published table, and the index that lists its files in order."""
+    site.write(
+        name, rows, partition_by=partition_by, file_format=file_format, rows_per_file=rows_per_file
+    )
     site.commit()
     paths = [
         f"{folder.removeprefix(site.root + '/')}/{file_name}"
         for folder in site.folders(name)
-        for file_name in sorted(files.list_names(site.spark, folder), key=len)
+        for file_name in sorted(files.list_names(site.spark, folder), key=place_in_write)
     ]
     index = json.dumps({"files": paths}, indent=2)
     files.write_text(site.spark, f"{site.root}/{name}.index.json", index, replace=True)

@@ -22,7 +22,7 @@ def next_kp_examples(readings: DataFrame, held_out_from: date = HELD_OUT_FROM) -
     history = with_preceding(
         sort_into_slices(valid, "gst_id", "observed_time", "kp_id"),
         ["gst_id"],
-        maxima={"previous": F.struct("observed_time", "kp_id", "kp_index")},
+        previous=["kp_index"],
         sums={"earlier_readings": F.lit(1)},
     )
     previous_kp, earlier = F.col("previous.kp_index"), F.col("earlier_readings")

@@ -64,28 +64,36 @@ def nearest_origins(
         origins: One column, `node`, without repeats.
     """
     themselves = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    # No shortest path leads into an origin, so such arcs are left out from the start.
-    outward = lookup(_both_ways(materialize(edges)), origins.toDF("target"), "target", "left_anti")
+    outward = _not_into(_both_ways(materialize(edges)), origins)
     arcs = materialize(lookup(outward, themselves.withColumnRenamed("node", "source"), "source"))
-    onward = arcs.where(F.isnull("origin")).select("source", "target")
     adjacent = arcs.dropna(subset="origin").select(
         F.col("target").alias("node"), F.lit(1).alias("hops"), "origin"
     )
+    neighbours = materialize(first_per_key(adjacent, ["node"], "origin"))
 
-    labels = first_per_key(adjacent, ["node"], "origin")
-    spread = partial(
-        graph_blocks.in_blocks, step=graph_blocks.spread_origins, block_arcs=block_arcs
-    )
+    # The origins and their neighbours are now settled, and they are usually most of the graph.
+    onward = _not_into(arcs.where(F.isnull("origin")).select("source", "target"), neighbours)
+    return stack([themselves, _spread(materialize(onward), neighbours, block_arcs)])
+
+
+def _spread(arcs: DataFrame, labels: DataFrame, block_arcs: int) -> DataFrame:
+    """Carry labels along the arcs until no node is offered a better one."""
+    step = partial(graph_blocks.in_blocks, step=graph_blocks.spread_origins, block_arcs=block_arcs)
+    reached = empty_frame(arcs.sparkSession, _LABELS)
     while True:
-        labelled = lookup(onward, labels.withColumnRenamed("node", "source"), "source")
-        offers = _by_node(labelled).mapInArrow(spread, _LABELS)
+        known = stack([labels, reached]).withColumnRenamed("node", "source")
+        offers = _by_node(lookup(arcs, known, "source")).mapInArrow(step, _LABELS)
         choices = stack(
-            [labels.withColumn("is_new", F.lit(False)), offers.withColumn("is_new", F.lit(True))]
+            [reached.withColumn("is_new", F.lit(False)), offers.withColumn("is_new", F.lit(True))]
         )
         best = materialize(first_per_key(choices, ["node"], "hops", "origin", "is_new"))
-        labels = best.drop("is_new")
+        reached = best.drop("is_new")
         if best.where("is_new").isEmpty():
-            return themselves.unionByName(labels)
+            return stack([labels, reached])
+
+
+def _not_into(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    return lookup(arcs, nodes.select(F.col("node").alias("target")), "target", "left_anti")
 
 
 def _contract(edges: DataFrame, seed: int, block_arcs: int) -> tuple[DataFrame, DataFrame]:

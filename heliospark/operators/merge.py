@@ -14,7 +14,8 @@ from heliospark.operators.joins import lookup
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: ColumnLike) -> DataFrame:
     """Each key's first whole row in ascending `order`, where null comes before any value.
 
-    This is an aggregation, so every task reduces a hot key to one row before the shuffle.
+    The keys become the first columns. This is an aggregation, so every task reduces a hot key to
+    one row before the shuffle.
     """
     return _choose(rows, keys, F.min_by, order)
 
@@ -46,6 +47,6 @@ def _choose(
     pick: Callable[[Column, Column], Column],
     order: Sequence[ColumnLike],
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = F.struct("*").dropFields(*keys)
     chosen = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*").select(*rows.columns)
+    return chosen.select(*keys, "_chosen.*")

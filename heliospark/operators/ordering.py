@@ -8,6 +8,7 @@ running values over the cuts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,14 @@ from heliospark.storage.scratch import materialize
 
 _SLICE = "_slice"
 _SLICE_ROW = "_slice_row"
+_MOST_FILES_TO_BROADCAST = 200_000
+_PART_FILE = re.compile(r"part-(\d+)-.+[-.]c(\d+)\.")
+
+
+def place_in_write(file_name: str) -> tuple[int, int]:
+    """Orders the files of one write, named like `part-00012-<job>-c003.json`: task, counter."""
+    task, counter = _PART_FILE.match(file_name).groups()
+    return int(task), int(counter)
 
 
 def sort_into_slices(rows: DataFrame, *order: ColumnLike) -> DataFrame:
@@ -49,8 +58,7 @@ def with_position(sliced: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         .count()
         .select(*per, _SLICE, F.sum("count").over(earlier_slices).alias("_offset"))
     )
-    # There is one offset per slice, and a slice is a task's worth of data.
-    placed = sliced.join(F.broadcast(offsets), [*per, _SLICE])
+    placed = sliced.join(_broadcast_if_few(offsets, sliced), [*per, _SLICE])
     position = F.coalesce("_offset", F.lit(0)) + F.col(_SLICE_ROW) + 1
     return placed.select(*sliced.columns, position.alias("position")).drop(_SLICE, _SLICE_ROW)
 
@@ -71,49 +79,65 @@ def with_preceding(
     sliced: DataFrame,
     keys: Sequence[str],
     *,
+    previous: Sequence[str] = (),
     maxima: Mapping[str, Column] | None = None,
     sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add the maxima and sums of values over the earlier rows of each group.
-
-    For a group's first row a maximum is null and a sum is 0. The maximum of a struct that starts
-    with the sort columns is the previous row, which makes this a `lag` as well.
+    """Add values drawn from the earlier rows of each group.
 
     Args:
         sliced: Rows from `sort_into_slices`, sorted by the keys before anything else.
+        previous: Columns of the row just before, added as a struct named `previous`. It is null
+            for a group's first row.
+        maxima: New columns, each the maximum of a value; null for a group's first row.
+        sums: New columns, each the sum of a value; 0 for a group's first row.
     """
-    maxima, sums = maxima or {}, sums or {}
-    totals = {name: F.max(value) for name, value in maxima.items()}
-    totals |= {name: F.sum(value) for name, value in sums.items()}
     before = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(_SLICE_ROW).rowsBetween(*before)
+    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    rows = Window.partitionBy(*keys, _SLICE).orderBy(_SLICE_ROW)
+    carry = F.col("_carry")
+
+    # For each new column: a slice's total, what earlier slices pass on, and a row's own value.
+    totals, passed_on, added = {}, {}, {}
+    if previous:
+        totals["previous"] = F.max_by(F.struct(*previous), _SLICE_ROW)
+        passed_on["previous"] = F.lag("previous").over(slices)
+        added["previous"] = F.coalesce(F.lag(F.struct(*previous)).over(rows), carry["previous"])
+    for name, value in (maxima or {}).items():
+        totals[name] = F.max(value)
+        passed_on[name] = F.max(name).over(slices.rowsBetween(*before))
+        added[name] = F.greatest(F.max(value).over(rows.rowsBetween(*before)), carry[name])
+    for name, value in (sums or {}).items():
+        totals[name] = F.sum(value)
+        passed_on[name] = F.sum(name).over(slices.rowsBetween(*before))
+        in_slice = F.sum(value).over(rows.rowsBetween(*before))
+        added[name] = F.coalesce(in_slice, F.lit(0)) + F.coalesce(carry[name], F.lit(0))
 
-    carry = F.struct(
-        *(F.max(name).over(earlier_slices).alias(name) for name in maxima),
-        *(F.sum(name).over(earlier_slices).alias(name) for name in sums),
-    )
     carried = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({"_carry": carry, "_continues": F.count("*").over(earlier_slices) > 0})
+        .agg(*_named(totals))
+        .withColumn("_continues", F.row_number().over(slices) > 1)
+        .withColumn("_carry", F.struct(*_named(passed_on)))
         .where("_continues")
         .select(*keys, _SLICE, "_carry")
     )
     # Only a slice's first group can continue from an earlier one: at most one row per slice.
-    rows = lookup(sliced, F.broadcast(carried), [*keys, _SLICE])
+    joined = lookup(sliced, _broadcast_if_few(carried, sliced), [*keys, _SLICE])
+    return joined.withColumns(added).drop("_carry")
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
-    def combined(name: str) -> Column:
-        here, earlier = totals[name].over(earlier_rows), F.col("_carry")[name]
-        if name in maxima:
-            return F.greatest(here, earlier)
-        return F.coalesce(here, F.lit(0)) + F.coalesce(earlier, F.lit(0))
 
-    return rows.withColumns({name: combined(name) for name in totals}).drop("_carry")
+def _broadcast_if_few(per_slice: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Spark would size one row per slice like the rows themselves, and shuffle those to join it."""
+    is_small = len(sliced.inputFiles()) <= _MOST_FILES_TO_BROADCAST
+    return F.broadcast(per_slice) if is_small else per_slice
 
 
 def _file_number() -> Column:
-    """The place of a file like `part-00012-<job>-c003.parquet` in its write: task, then counter."""
+    """`place_in_write` of each row's file as one number, found without a regular expression."""
     name = F.col("_metadata.file_name")
     task = F.substring_index(F.substring_index(name, "-", 2), "-", -1)
     counter = F.substring_index(F.substring_index(name, "c", -1), ".", 1)

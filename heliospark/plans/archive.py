@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from heliospark.functions.times import format_iso_time, month_label, parse_archive_time
 from heliospark.operators.frames import stack
 from heliospark.operators.merge import first_per_key, last_per_key
+from heliospark.operators.ordering import sort_into_slices, with_position
 from heliospark.schemas import EVENT_COLUMNS, RawTable
 
 FRESH = "fresh"
@@ -52,9 +53,7 @@ def current_events_where(entries: DataFrame, condition: Column) -> DataFrame:
 
 def as_entries(timeline: DataFrame) -> DataFrame:
     """Timeline rows with their time written as the archive writes it."""
-    return timeline.withColumn("event_time", format_iso_time("event_time")).select(
-        *EVENT_COLUMNS
-    )
+    return timeline.withColumn("event_time", format_iso_time("event_time")).select(*EVENT_COLUMNS)
 
 
 def merge_archive(entries: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -144,9 +143,19 @@ def with_event_month(events: DataFrame) -> DataFrame:
     return events.withColumn("event_month", month_label(parse_archive_time("event_time")))
 
 
-def in_published_order(events: DataFrame, *within: str) -> DataFrame:
-    """Events by descending time text, so that those without one come last, and then by id."""
-    return events.orderBy(*within, F.coalesce("event_time", F.lit("")).desc(), "event_id")
+def published_order() -> list[Column]:
+    """By descending time text, so that events without one come last, and then by id."""
+    return [F.coalesce("event_time", F.lit("")).desc(), F.col("event_id")]
+
+
+def as_pages(events: DataFrame, page_events: int) -> DataFrame:
+    """The events in published order as JSON arrays of `page_events` each: `page` and `document`."""
+    numbered = with_position(sort_into_slices(events, *published_order()))
+    page = F.ceil(F.col("position") / page_events).alias("page")
+    placed = F.struct("position", F.struct(*EVENT_COLUMNS).alias("event"))
+    in_order = F.sort_array(F.collect_list(placed))["event"]
+    document = F.to_json(in_order, {"ignoreNullFields": "false"})
+    return numbered.groupBy(page).agg(document.alias("document"))
 
 
 def _has_id() -> Column:

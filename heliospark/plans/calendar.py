@@ -24,7 +24,7 @@ _COUNT_COLUMNS = ("events", *_TYPE_COLUMNS.values())
 
 def events_of_types(entries: DataFrame, types: Collection[str]) -> DataFrame:
     """The events of the chosen types, with parsed times."""
-    return _parsed(current_events_where(entries, F.col("event_type").isin(*types)))
+    return _parsed(current_events(entries).where(F.col("event_type").isin(*types)))
 
 
 def month_events(entries: DataFrame, month: date, types: Collection[str]) -> DataFrame:

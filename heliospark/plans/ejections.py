@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.functions.columns import finite_or_null, nan_to_null
-from heliospark.functions.kp import aurora_chance
+from heliospark.functions.kp import aurora_chance, is_on_scale
 from heliospark.functions.times import ALL, latest_first, minutes_between, month_label
 from heliospark.operators.joins import lookup
 from heliospark.operators.merge import first_per_key
 from heliospark.operators.sessions import assign_sessions
 from heliospark.plans.links import storm_causes
+from heliospark.plans.storms import valid_readings
 
 ALERT_MARGIN = timedelta(hours=6)
 
@@ -81,25 +82,33 @@ def earth_arrivals(analyses: DataFrame, runs: DataFrame) -> DataFrame:
 
     A newest run that predicts a miss overrules all older ones.
     """
-    arrival = F.col("estimated_shock_arrival_time")
-    prediction = F.struct(
-        "enlil_link",
-        arrival.alias("arrival_time"),
-        "is_earth_gb",
-        F.greatest(*map(nan_to_null, _EXPECTED_KP)).alias("max_kp"),
+    return _newest_predictions(analyses, runs).dropna(subset="arrival_time")
+
+
+def forecast_outcomes(
+    analyses: DataFrame, runs: DataFrame, storms: DataFrame, readings: DataFrame
+) -> DataFrame:
+    """The modelled ejections by their predicted and their observed aurora chance.
+
+    The prediction is the newest run's, and `none` for a miss. The observation follows the peak Kp
+    of all storms that name the ejection, and is `none` if no storm does.
+    """
+    peaks = valid_readings(readings).groupBy("gst_id").agg(F.max("kp_index").alias("peak_kp"))
+    observed = (
+        lookup(storm_causes(storms), peaks, "gst_id")
+        .groupBy("cme_id")
+        .agg(F.max("peak_kp").alias("peak_kp"))
+        .withColumn("observed_chance", aurora_chance("peak_kp"))
     )
-    rank = F.struct(latest_first("model_completion_time"), "enlil_link")
+    predicts_hit = F.isnotnull("arrival_time")
+    kp_error = F.when(predicts_hit & is_on_scale("max_kp"), F.col("max_kp") - F.col("peak_kp"))
     return (
-        _with_cme_id(runs, analyses)
-        .groupBy("cme_id")
-        .agg(
-            F.min_by(prediction, rank).alias("newest"),
-            F.min(arrival).alias("earliest_arrival"),
-            F.max(arrival).alias("latest_arrival"),
-        )
-        .where(F.isnotnull("newest.arrival_time"))
-        .withColumn("aurora_chance", aurora_chance("newest.max_kp"))
-        .select("cme_id", "newest.*", "aurora_chance", "earliest_arrival", "latest_arrival")
+        _newest_predictions(analyses, runs)
+        .withColumn("predicted_chance", F.when(predicts_hit, F.col("aurora_chance")))
+        .join(observed, "cme_id", "left")
+        .fillna("none", ["predicted_chance", "observed_chance"])
+        .groupBy("predicted_chance", "observed_chance")
+        .agg(F.count("*").alias("cmes"), F.avg(kp_error).alias("mean_kp_error"))
     )
 
 
@@ -138,5 +147,28 @@ def alert_periods(impacts: DataFrame, margin: timedelta = ALERT_MARGIN) -> DataF
     )
 
 
+def _newest_predictions(analyses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each modelled ejection's newest run, and the span of the arrivals of all its runs."""
+    arrival = F.col("estimated_shock_arrival_time")
+    prediction = F.struct(
+        "enlil_link",
+        arrival.alias("arrival_time"),
+        "is_earth_gb",
+        F.greatest(*map(nan_to_null, _EXPECTED_KP)).alias("max_kp"),
+    )
+    rank = F.struct(latest_first("model_completion_time"), "enlil_link")
+    return (
+        _with_cme_id(runs, analyses)
+        .groupBy("cme_id")
+        .agg(
+            F.min_by(prediction, rank).alias("newest"),
+            F.min(arrival).alias("earliest_arrival"),
+            F.max(arrival).alias("latest_arrival"),
+        )
+        .withColumn("aurora_chance", aurora_chance("newest.max_kp"))
+        .select("cme_id", "newest.*", "aurora_chance", "earliest_arrival", "latest_arrival")
+    )
+
+
 def _with_cme_id(runs: DataFrame, analyses: DataFrame) -> DataFrame:
     return lookup(runs, analyses.select("analysis_link", "cme_id"), "analysis_link", "inner")

@@ -2,37 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import VariantType
 
 from heliospark.functions.json_text import parse_array
 from heliospark.operators.frames import stack
 from heliospark.operators.joins import lookup
 from heliospark.operators.merge import last_per_key
 from heliospark.operators.ordering import sort_into_slices, with_preceding
-from heliospark.plans.flatten import delivered_events, flatten
-from heliospark.schemas import ANALYSES, FEEDS, IMPACTS, KP_READINGS, MODEL_RUNS, TEXT, RawTable
+from heliospark.plans.flatten import EVENT_STATE, delivered_events, flatten
+from heliospark.schemas import FEEDS, IMPACTS, RawTable
 from heliospark.sources.feeds import is_accepted, record_schema
 from heliospark.storage.scratch import cached, materialize
 
-# The fields whose change makes a delivery a new revision.
-_STATE = ("version_id", "submission_time", "event_time", "class_type", "source_location")
-
 
 def field_profile(judged: DataFrame) -> DataFrame:
-    """Per feed and top-level field, known or not: the records where it is filled, null or absent."""
-    records = F.when(is_accepted(), parse_array("body", MapType(TEXT, TEXT)))
+    """Per feed and top-level field, known or not: the records that fill, null or lack it."""
+    records = F.when(is_accepted(), parse_array("body", VariantType()))
+    entries = F.map_entries(F.col("record").cast("map<string, variant>"))
     # Every record also yields one entry without a name, by which records are counted.
-    nameless = F.array(F.lit(None).cast("struct<key: string, value: string>"))
-    entries = F.concat(_last_entries(F.col("record")), nameless)
+    with_nameless = F.array_append(entries, F.lit(None))
     counts = materialize(
         judged.select("feed", F.explode(records).alias("record"))
-        .select("feed", F.inline(entries).alias("field_name", "value"))
+        .select("feed", F.inline(with_nameless).alias("field_name", "value"))
         .groupBy("feed", "field_name")
-        .agg(F.count("*").alias("present"), F.count("value").alias("filled"))
+        .agg(F.count("*").alias("present"), F.count_if(~F.is_variant_null("value")).alias("filled"))
     )
     totals = counts.where(F.isnull("field_name")).select("feed", F.col("present").alias("records"))
     known_names = F.coalesce(
@@ -65,11 +62,11 @@ def revision_history(judged: DataFrame) -> DataFrame:
     """
     event = ["feed", "event_id"]
     arrival = ["response_id", "record_pos"]
-    states = delivered_events(judged).select(*event, *arrival, F.struct(*_STATE).alias("state"))
-    with cached(states):
+    deliveries = delivered_events(judged).withColumn("state", F.struct(*EVENT_STATE))
+    with cached(deliveries.select(*event, *arrival, "state")) as states:
         sliced = sort_into_slices(states, *event, *arrival)
 
-    marked = with_preceding(sliced, event, maxima={"previous": F.struct(*arrival, "state")})
+    marked = with_preceding(sliced, event, previous=["state"])
     marked = marked.withColumn("is_new", ~F.col("state").eqNullSafe(F.col("previous.state")))
     is_new = F.col("is_new").cast("int")
     numbered = with_preceding(marked, event, sums={"before": is_new})
@@ -77,13 +74,14 @@ def revision_history(judged: DataFrame) -> DataFrame:
 
     # A delivery that opens a revision also closes the one before, so it goes to both.
     belongs = F.col("revision_no") == own_revision
+    state = F.first(F.when(belongs, F.col("state")), ignorenulls=True)
     went_back = F.col("state.version_id") < F.col("previous.state.version_id")
     return (
         numbered.withColumn("revision_no", F.explode(F.sequence("before", own_revision)))
         .where(F.col("revision_no") > 0)
         .groupBy(*event, F.col("revision_no").cast("int").alias("revision_no"))
         .agg(
-            *(F.first(F.when(belongs, F.col("state")[name]), True).alias(name) for name in _STATE),
+            *(state[name].alias(name) for name in EVENT_STATE),
             F.count_if(belongs).alias("deliveries"),
             F.min("response_id").alias("from_response_id"),
             F.max(F.when(~belongs, F.col("response_id"))).alias("until_response_id"),
@@ -97,38 +95,14 @@ def leftovers(judged: DataFrame, stored: Mapping[RawTable, DataFrame]) -> DataFr
 
     Loads never delete keyed rows, and replace a run's impacts only with other impacts. A child
     is left over exactly if its own last delivery wasn't within its parent's last one.
+
+    Args:
+        stored: The child tables to examine, as they are before the load.
     """
-    tables = (ANALYSES, MODEL_RUNS, IMPACTS, KP_READINGS)
-    parents = (
-        stack(
-            flatten(judged, table.parent).select(
-                F.lit(table.name).alias("table_name"),
-                F.col(table.parent.key).alias("parent_key"),
-                _place(table.parent).alias("place"),
-            )
-            for table in tables
-        )
-        .groupBy("table_name", "parent_key")
-        .agg(F.max("place").alias("parent_place"))
-    )
-    children = stack(_versions(judged, stored[table], table) for table in tables)
-    last = F.max(F.struct("place", "parent_key"))
-    per_response = children.groupBy("table_name", "row_key", "response_id").agg(
-        last["place"].alias("place"), last["parent_key"].alias("parent_key"), F.count("*").alias("n")
-    )
-    current = last_per_key(per_response, ["table_name", "row_key"], "response_id")
-    rows = F.when(F.col("table_name") == IMPACTS.name, F.col("n")).otherwise(1)
-    return (
-        lookup(current, parents, ["table_name", "parent_key"], "inner")
-        .where(~F.col("place").eqNullSafe(F.col("parent_place")))
-        .select(
-            "table_name",
-            "row_key",
-            "parent_key",
-            F.col("parent_place")[0].alias("parent_response_id"),
-            rows.alias("leftover_rows"),
-        )
-    )
+    tables = dict.fromkeys(level for table in stored for level in (table.parent, table))
+    with cached(judged.drop("body")) as parsed:
+        last = materialize(_last_deliveries(parsed, tables))
+    return stack(_table_leftovers(table, rows, last) for table, rows in stored.items())
 
 
 def impact_replacements(delivered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -140,7 +114,7 @@ def impact_replacements(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     last = delivered.groupBy(run).agg(
         F.count_distinct("response_id").alias("deliveries"), F.max("response_id").alias("last_id")
     )
-    both = stack([stored.select(*IMPACTS.columns), delivered.select(*IMPACTS.columns, "response_id")])
+    both = stack([stored.select(IMPACTS.columns), delivered])
     copies = (
         lookup(both, last, run, "inner")
         .groupBy(*IMPACTS.columns, "deliveries", "last_id")
@@ -156,28 +130,47 @@ def impact_replacements(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _last_entries(record: Column) -> Column:
-    """A parsed object's entries; of a name that it holds twice, only the last."""
-    names, entries = F.map_keys(record), F.map_entries(record)
-
-    def is_last(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
-
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
-
-
-def _place(table: RawTable) -> Column:
-    """Where a table's row was delivered: the response, then its position at each level."""
-    return F.array("response_id", *table.positions)
+def _last_deliveries(judged: DataFrame, tables: Iterable[RawTable]) -> DataFrame:
+    """Each delivered key's last `place`, its parent there, and its `rows` in that response."""
+    deliveries = stack(
+        flatten(judged, table).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("row_key"),
+            F.col((table.parent or table).key).alias("parent_key"),
+            "response_id",
+            F.array("response_id", *table.positions).alias("place"),
+        )
+        for table in tables
+    )
+    per_response = deliveries.groupBy("table_name", "row_key", "response_id").agg(
+        F.max("place").alias("place"),
+        F.max_by("parent_key", "place").alias("parent_key"),
+        F.count("*").alias("rows"),
+    )
+    return last_per_key(per_response, ["table_name", "row_key"], "response_id")
 
 
-def _versions(judged: DataFrame, stored: DataFrame, table: RawTable) -> DataFrame:
-    """A child table's stored and delivered rows, each with the place of the enclosing parent."""
-    return stack([stored.select(table.columns), flatten(judged, table)]).select(
+def _table_leftovers(table: RawTable, stored: DataFrame, last: DataFrame) -> DataFrame:
+    delivered = last.where(F.col("table_name") == table.name)
+    parents = last.where(F.col("table_name") == table.parent.name).select(
+        F.col("row_key").alias("parent_key"),
+        F.col("response_id").alias("parent_response_id"),
+        F.col("place").alias("parent_place"),
+    )
+    children = stored.select(table.key, table.parent.key).toDF("row_key", "parent_key")
+    if not table.keyed:
+        children = children.groupBy(children.columns).agg(F.count("*").alias("rows"))
+    # The parents are joined first, because they rule out nearly all stored rows.
+    candidates = lookup(children, parents, "parent_key", "inner")
+    never_delivered = lookup(candidates, delivered.select("row_key"), "row_key", "left_anti")
+    listed_under = F.slice("place", 1, len(table.positions))
+    dropped = lookup(delivered, parents, "parent_key", "inner").where(
+        listed_under != F.col("parent_place")
+    )
+    return stack([never_delivered, dropped]).select(
         F.lit(table.name).alias("table_name"),
-        F.col(table.key).alias("row_key"),
-        F.col(table.parent.key).alias("parent_key"),
-        "response_id",
-        _place(table.parent).alias("place"),
+        "row_key",
+        "parent_key",
+        "parent_response_id",
+        (F.lit(1) if table.keyed else F.col("rows")).cast("bigint").alias("leftover_rows"),
     )

@@ -80,12 +80,8 @@ def waiting_times(flares: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     """Each flare's wait since the previous one of its region. A wait over `gap` ends a burst."""
     timed = flares.select("flr_id", _REGION, "begin_time").dropna()
     in_bursts = assign_sessions(timed, [_REGION], "begin_time", gap)
-    ordered = with_preceding(
-        sort_into_slices(in_bursts, _REGION, "begin_time", "flr_id"),
-        [_REGION],
-        maxima={"previous": F.struct("begin_time", "flr_id")},
-    )
-    return ordered.select(
+    sliced = sort_into_slices(in_bursts, _REGION, "begin_time", "flr_id")
+    return with_preceding(sliced, [_REGION], previous=["begin_time", "flr_id"]).select(
         *timed.columns,
         F.col("previous.flr_id").alias("previous_flr_id"),
         minutes_between("previous.begin_time", "begin_time").alias("wait_minutes"),

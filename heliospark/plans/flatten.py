@@ -8,7 +8,6 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.columns import ColumnLike
 from heliospark.functions.json_text import variant_to_json
 from heliospark.functions.times import day_of, parse_feed_time
 from heliospark.schemas import EVENT_TABLES, FLARES, KP_READINGS, RawTable
@@ -17,6 +16,9 @@ from heliospark.sources.feeds import accepted_records
 # A daily request covers its own date and this many before it.
 TRAILING_DAYS = 7
 
+# The columns of `delivered_events` whose change makes a delivery a revision.
+EVENT_STATE = ("version_id", "submission_time", "event_time", "class_type", "source_location")
+
 
 def flatten(judged: DataFrame, table: RawTable) -> DataFrame:
     """One row per delivery of a raw table's rows in accepted responses; repeats all stay.
@@ -24,7 +26,7 @@ def flatten(judged: DataFrame, table: RawTable) -> DataFrame:
     The table's columns follow `response_id`, `load_day` and one zero-based position per level.
     A child list that is absent, null or empty gives no rows.
     """
-    rows = judged.withColumnRenamed("end_date", "load_day")
+    rows = judged.where(F.col("feed") == table.feed).withColumnRenamed("end_date", "load_day")
     carried = ["response_id", "load_day"]
     for level in table.levels:
         rows = rows.select(*carried, *_descend_to(level))
@@ -39,9 +41,8 @@ def delivered_events(judged: DataFrame) -> DataFrame:
         for table in EVENT_TABLES
     )
     records = F.posexplode(F.coalesce(*per_feed)).alias("record_pos", "event")
-    return judged.select("response_id", "feed", records).select(
-        "response_id", "record_pos", "feed", "event.*"
-    )
+    events = judged.select("response_id", "feed", F.col("end_date").alias("load_day"), records)
+    return events.select("response_id", "load_day", "record_pos", "feed", "event.*")
 
 
 def started_in_window(events: DataFrame, as_of: date, days: int = TRAILING_DAYS) -> DataFrame:
@@ -55,11 +56,12 @@ def _descend_to(level: RawTable) -> tuple[Column, ...]:
     """The parent's key, and each object of this level as `item` with its position."""
     if level.parent is None:
         return (F.posexplode(accepted_records(level.feed)).alias(level.position, "item"),)
-    return _key(level.parent), F.posexplode(f"item.{level.list_field}").alias(level.position, "item")
+    items = F.posexplode(f"item.{level.list_field}").alias(level.position, "item")
+    return _key(level.parent), items
 
 
 @cache
-def _table_columns(table: RawTable) -> tuple[ColumnLike, ...]:
+def _table_columns(table: RawTable) -> tuple[Column, ...]:
     return _key(table), *(_value(table, name) for name in table.columns[1:])
 
 
@@ -73,12 +75,13 @@ def _key(table: RawTable) -> Column:
     return key.alias(table.key)
 
 
-def _value(table: RawTable, name: str) -> ColumnLike:
+def _value(table: RawTable, name: str) -> Column:
     if table.parent and name == table.parent.key:
-        return name
+        return F.col(name)
+    field = F.col(f"item.{name}")
     if name not in table.json_columns:
-        return f"item.{name}"
-    text = variant_to_json(F.col(f"item.{name}"))
+        return field
+    text = variant_to_json(field)
     # The stored tables hold missing instruments as the JSON text `null`.
     return (F.coalesce(text, F.lit("null")) if name == "instruments" else text).alias(name)
 

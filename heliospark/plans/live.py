@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.functions.columns import nan_to_null
-from heliospark.functions.kp import KP_PERIOD, aurora_chance, is_on_scale
-from heliospark.functions.times import minutes_between, period_number, period_start, time_literal
+from heliospark.functions.kp import KP_PERIOD, aurora_chance, is_on_scale, scale_level
+from heliospark.functions.times import (
+    day_of,
+    minutes_between,
+    period_number,
+    period_start,
+    time_literal,
+)
 from heliospark.operators.frames import stack
 from heliospark.operators.joins import lookup
 from heliospark.operators.sessions import find_pauses
@@ -21,6 +27,9 @@ LONGEST_SILENCE = timedelta(minutes=5)
 
 _MINUTE = timedelta(minutes=1)
 
+# The storm scales that the live feed reports, by their letter.
+_SCALES = {"R": "radio_blackout", "S": "radiation_storm", "G": "geomagnetic_storm"}
+
 
 def usable_polls(polls: DataFrame) -> DataFrame:
     """The polls that have a source, a time and a Kp on the scale."""
@@ -91,6 +100,21 @@ def freshness_by_source(
     )
 
 
+def daily_peaks(polls: DataFrame) -> DataFrame:
+    """Per observed day, the highest Kp and the highest level on each storm scale, of any source."""
+    # A day has few distinct scale texts, so each is parsed only after grouping.
+    per_text = (
+        polls.dropna(subset="observed_time")
+        .groupBy(day_of("observed_time").alias("day"), "storm_scales")
+        .agg(F.max(F.when(is_on_scale("kp_index"), F.col("kp_index"))).alias("kp"))
+    )
+    return per_text.groupBy("day").agg(
+        F.max("kp").alias("max_kp"),
+        aurora_chance(F.max("kp")).alias("aurora_chance"),
+        *(F.max(scale_level("storm_scales", key)).alias(name) for key, name in _SCALES.items()),
+    )
+
+
 def silences(polls: DataFrame, longer_than: timedelta = LONGEST_SILENCE) -> DataFrame:
     """The gaps between a source's neighbouring readings that exceed `longer_than`."""
     pauses = find_pauses(usable_polls(polls), ["source"], "observed_time", longer_than)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliospark.functions.solar import disc_position, instrument_names
+from heliospark.functions.solar import disc_position, instrument_names, notification_times
 from heliospark.functions.times import day_of, minutes_between, month_start
 from heliospark.operators.frames import stack
 from heliospark.plans.flatten import TRAILING_DAYS
@@ -58,14 +58,9 @@ def delays_by_month(
     `missed_events` were submitted after the last daily run whose trailing `days` cover their
     start. Ranks are found in a histogram of whole minutes, which doesn't grow with the events.
     """
-    starts = {
-        "FLR": (flares, "begin_time"),
-        "CME": (cmes, "start_time"),
-        "GST": (storms, "start_time"),
-    }
     last_run = F.date_add(day_of("time"), days).cast("timestamp_ntz") + F.lit(DAILY_RUN_AT)
     histogram = (
-        _typed(starts, "submission_time")
+        _typed(_starts(flares, cmes, storms), "submission_time")
         .select(
             "event_type",
             month_start("time").alias("month"),
@@ -94,6 +89,36 @@ def delays_by_month(
     )
 
 
+def notices_by_month(flares: DataFrame, cmes: DataFrame, storms: DataFrame) -> DataFrame:
+    """Per type and month: the events that were announced, and how long after their start.
+
+    An event's delay runs to its first notification, and is negative for an advance warning.
+    """
+    events = _typed(_starts(flares, cmes, storms), "sent_notifications").dropna(subset="time")
+    delay = minutes_between("time", F.array_min("issued"))
+    return (
+        events.withColumn("issued", notification_times("sent_notifications"))
+        .groupBy("event_type", month_start("time").alias("month"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count(delay).alias("notified_events"),
+            F.sum(F.size("issued")).alias("notifications"),
+            F.avg(delay).alias("mean_minutes"),
+            F.max(delay).alias("max_minutes"),
+        )
+    )
+
+
+def _starts(
+    flares: DataFrame, cmes: DataFrame, storms: DataFrame
+) -> dict[str, tuple[DataFrame, str]]:
+    return {
+        "FLR": (flares, "begin_time"),
+        "CME": (cmes, "start_time"),
+        "GST": (storms, "start_time"),
+    }
+
+
 def _typed(sources: dict[str, tuple[DataFrame, str]], column: str) -> DataFrame:
     """The `event_type`, chosen `time` and one shared column of several staged event tables."""
     return stack(

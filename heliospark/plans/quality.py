@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from heliospark.functions.times import is_malformed_feed_time
 from heliospark.operators.frames import stack
 from heliospark.operators.joins import lookup
 from heliospark.schemas import RawTable
+from heliospark.storage.scratch import materialize
 
 REASONS = ("repeated", "orphan", "malformed_time", "bad_json")
 
@@ -26,8 +27,13 @@ def row_counts(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
 
 
 def defects(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
-    """Each defective row as JSON, once per `reason`, with the number of `rows` it stands for."""
-    return stack(found for table in raw for found in _table_defects(table, raw))
+    """Each defective row as JSON, once per `reason`, with the number of `rows` it stands for.
+
+    Missing and repeated keys are found from the key columns alone and written down. While they
+    are few, Spark broadcasts them, and the wide rows are only scanned and never shuffled.
+    """
+    odd_keys = materialize(_odd_keys(raw))
+    return stack(_table_defects(table, rows, odd_keys) for table, rows in raw.items())
 
 
 def defect_report(counts: DataFrame, found: DataFrame) -> DataFrame:
@@ -103,8 +109,23 @@ def sizes_after_loads(
     )
 
 
-def _table_defects(table: RawTable, raw: Mapping[RawTable, DataFrame]) -> Iterator[DataFrame]:
-    rows = raw[table].select(table.columns)
+def _odd_keys(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
+    """The keys that a table holds more than once, or not at all although a child names them."""
+
+    def keys(rows: DataFrame, of: RawTable, copies: int) -> DataFrame:
+        found = rows.select(F.lit(of.name), of.key, F.lit(copies))
+        return found.toDF("table_name", "key", "copies")
+
+    held = [keys(rows, table, 1) for table, rows in raw.items() if table.keyed]
+    named = [keys(rows, table.parent, 0) for table, rows in raw.items() if table.parent]
+    counted = stack(held + named).groupBy("table_name", "key").agg(F.sum("copies").alias("copies"))
+    return counted.where(F.col("copies") != 1)
+
+
+def _table_defects(table: RawTable, rows: DataFrame, odd_keys: DataFrame) -> DataFrame:
+    def keys_of(owner: RawTable, condition: Column) -> DataFrame:
+        chosen = odd_keys.where((F.col("table_name") == owner.name) & condition)
+        return chosen.select(F.col("key").alias(owner.key))
 
     def reported(found: DataFrame, reason: Column, count: Column) -> DataFrame:
         return found.select(
@@ -115,18 +136,21 @@ def _table_defects(table: RawTable, raw: Mapping[RawTable, DataFrame]) -> Iterat
             count.cast("bigint").alias("rows"),
         )
 
-    bad_time = any_of(map(is_malformed_feed_time, table.time_columns))
-    bad_json = any_of(~is_array_or_json_null(name) for name in table.json_columns)
-    reasons = F.array(F.when(bad_time, "malformed_time"), F.when(bad_json, "bad_json"))
-    yield reported(rows, F.explode(reasons), F.lit(1)).dropna(subset="reason")
+    checks = {
+        "malformed_time": any_of(map(is_malformed_feed_time, table.time_columns)),
+        "bad_json": any_of(~is_array_or_json_null(name) for name in table.json_columns),
+    }
+    checked = rows
+    if table.parent:
+        missing = keys_of(table.parent, F.col("copies") == 0).withColumn("is_orphan", F.lit(True))
+        checked = lookup(rows, missing, table.parent.key)
+        checks["orphan"] = F.col("is_orphan")
+    reasons = F.array(*(F.when(failed, reason) for reason, failed in checks.items()))
+    failing = checked.where(any_of(checks.values()))
+    flawed = reported(failing, F.explode(F.array_compact(reasons)), F.lit(1))
 
     # Whole rows are compared only where their key repeats.
-    shared_keys = rows.groupBy(table.key).count().where(F.col("count") > 1).select(table.key)
-    suspects = lookup(rows, shared_keys, table.key, "left_semi") if table.keyed else rows
-    repeats = suspects.groupBy(table.columns).count().where(F.col("count") > 1)
-    yield reported(repeats, F.lit("repeated"), F.col("count") - 1)
-
-    if table.parent:
-        parent_keys = raw[table.parent].select(table.parent.key)
-        orphans = lookup(rows, parent_keys, table.parent.key, "left_anti")
-        yield reported(orphans, F.lit("orphan"), F.lit(1))
+    if table.keyed:
+        rows = lookup(rows, keys_of(table, F.col("copies") > 1), table.key, "left_semi")
+    repeats = rows.groupBy(table.columns).count().where(F.col("count") > 1)
+    return flawed.unionByName(reported(repeats, F.lit("repeated"), F.col("count") - 1))

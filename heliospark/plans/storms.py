@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.kp import aurora_chance, is_on_scale
+from heliospark.functions.kp import (
+    KP_PERIOD,
+    STORM_KP,
+    STRONG_STORM_KP,
+    aurora_chance,
+    is_on_scale,
+)
+from heliospark.functions.times import minutes_between
+from heliospark.operators.joins import lookup
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
@@ -34,3 +44,22 @@ def profiles(storms: DataFrame, readings: DataFrame) -> DataFrame:
         .select("gst_id", "start_time", *measures, aurora_chance("peak_kp").alias("aurora_chance"))
         .fillna({"readings": 0})
     )
+
+
+def average_course(storms: DataFrame, readings: DataFrame) -> DataFrame:
+    """The valid readings of all storms, per Kp period that ends `hours` after their start."""
+    period_hours = KP_PERIOD // timedelta(hours=1)
+    period = F.ceil(minutes_between("start_time", "observed_time") / (60 * period_hours))
+    starts = storms.select("gst_id", "start_time").dropna()
+    kp = F.col("kp_index")
+    return (
+        lookup(valid_readings(readings), starts, "gst_id", "inner")
+        .groupBy((period * period_hours).alias("hours"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg(kp).alias("mean_kp"),
+            F.max(kp).alias("max_kp"),
+            (F.count_if(kp >= STORM_KP) / F.count("*")).alias("storm_share"),
+            (F.count_if(kp >= STRONG_STORM_KP) / F.count("*")).alias("strong_storm_share"),
+        )
+    )

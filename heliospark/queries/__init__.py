@@ -1,7 +1,8 @@
 """Ready-made queries: functions of `(spark, data_dir)` that return a DataFrame.
 
-A data folder holds the input tables as `<table>.parquet`. Queries that write take an optional
-`output_dir`; without one they use a scratch folder that lasts until the application ends.
+A data folder holds the input tables as `<table>.parquet`, or is a warehouse or a site that the
+jobs have written. Queries that write take an optional `output_dir`; without one they use a
+scratch folder that lasts until the application ends.
 """
 
 from __future__ import annotations
@@ -24,7 +25,18 @@ from heliospark.queries import (
     warehouse,
 )
 
-TOPICS = (feeds, loads, staging, warehouse, publishing, archive, analytics, live, streams, forecasts)
+TOPICS = (
+    feeds,
+    loads,
+    staging,
+    warehouse,
+    publishing,
+    archive,
+    analytics,
+    live,
+    streams,
+    forecasts,
+)
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:

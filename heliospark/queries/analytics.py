@@ -77,6 +77,11 @@ def submission_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.delays_by_month(*read_staged(spark, data_dir, *EVENT_TABLES))
 
 
+def notification_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many events lead to a notification, and how soon the first one goes out."""
+    return observations.notices_by_month(*read_staged(spark, data_dir, *EVENT_TABLES))
+
+
 def cme_best_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every ejection its best measurement of speed, width and direction."""
     return ejections.best_analyses(*read_staged(spark, data_dir, CMES, ANALYSES))
@@ -102,6 +107,12 @@ def arrival_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ejections.arrival_errors(*read_staged(spark, data_dir, ANALYSES, MODEL_RUNS, STORMS))
 
 
+def aurora_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the hits, misses and false alarms of the aurora chance that model runs predict."""
+    tables = (ANALYSES, MODEL_RUNS, STORMS, KP_READINGS)
+    return ejections.forecast_outcomes(*read_staged(spark, data_dir, *tables))
+
+
 def impact_alert_periods(
     spark: SparkSession, data_dir: str, *, margin: timedelta = ejections.ALERT_MARGIN
 ) -> DataFrame:
@@ -114,6 +125,11 @@ def storm_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return storms.profiles(*read_staged(spark, data_dir, STORMS, KP_READINGS))
 
 
+def storm_kp_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlay all storms at their start, to show how long an aurora chance typically lasts."""
+    return storms.average_course(*read_staged(spark, data_dir, STORMS, KP_READINGS))
+
+
 def flare_cme_association(
     spark: SparkSession, data_dir: str, *, within: timedelta = links.LAUNCH_DELAY
 ) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from heliospark.jobs import archive as archive_jobs
 from heliospark.operators.ordering import with_line_position
 from heliospark.plans import archive, calendar
-from heliospark.queries.inputs import output_store, read_timeline
-from heliospark.schemas import ARCHIVE_EVENTS, ARCHIVE_FILES, EVENT_COLUMNS
+from heliospark.queries.inputs import output_store, read_archive, read_timeline
+from heliospark.schemas import ARCHIVE_FILES, EVENT_COLUMNS
+from heliospark.sources.archive import listed_entries, parse_document
 from heliospark.sources.tables import read_table
 
 
@@ -29,7 +30,7 @@ def archive_merge_by_month(
 ) -> DataFrame:
     """Merge the fresh timeline into the archive stored by month, and show what changed."""
     store = output_store(spark, output_dir)
-    archive_jobs.store_by_month(archive.current_events(_entries(spark, data_dir)), store)
+    archive_jobs.store_by_month(archive.current_events(read_archive(spark, data_dir)), store)
     outcomes = archive_jobs.merge_by_month(read_timeline(spark, data_dir), store)
     merged = store.read(archive_jobs.MONTHLY_ARCHIVE).join(
         outcomes.select("event_id", "previous_month", "change"), "event_id", "left"
@@ -40,7 +41,7 @@ def archive_merge_by_month(
 
 def archive_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size of an archive merge before publishing it."""
-    return archive.merge_counts(_entries(spark, data_dir), read_timeline(spark, data_dir))
+    return archive.merge_counts(read_archive(spark, data_dir), read_timeline(spark, data_dir))
 
 
 def export_monthly_documents(
@@ -48,11 +49,33 @@ def export_monthly_documents(
 ) -> DataFrame:
     """Publish the archive as JSON by month, newest first, and return it as read back."""
     site = output_store(spark, output_dir)
-    archive_jobs.export_by_month(archive.current_events(_entries(spark, data_dir)), site)
+    archive_jobs.export_by_month(archive.current_events(read_archive(spark, data_dir)), site)
     written = with_line_position(site.read(archive_jobs.MONTHLY_EXPORT), ["event_month"])
     return written.select("event_month", "position", *EVENT_COLUMNS)
 
 
+def export_timeline_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    page_events: int = archive_jobs.PAGE_EVENTS,
+) -> DataFrame:
+    """Publish the archive as pages of JSON arrays, newest first, and return it as read back."""
+    site = output_store(spark, output_dir)
+    events = archive.current_events(read_archive(spark, data_dir))
+    archive_jobs.export_pages(events, site, page_events)
+    pages = with_line_position(site.read(archive_jobs.PAGED_EXPORT))
+    return listed_entries(pages.toDF("content", "page"), parse_document("content"), "page")
+
+
+def events_by_type(
+    spark: SparkSession, data_dir: str, *, types: tuple[str, ...] = ("CME", "GST")
+) -> DataFrame:
+    """List the whole archive's events of the chosen types."""
+    return calendar.events_of_types(read_archive(spark, data_dir), types)
+
+
 def events_in_month(
     spark: SparkSession,
     data_dir: str,
@@ -61,19 +84,19 @@ def events_in_month(
     types: tuple[str, ...] = ("FLR", "GST"),
 ) -> DataFrame:
     """List one calendar month's events of the chosen types."""
-    return calendar.month_events(_entries(spark, data_dir), month, types)
+    return calendar.month_events(read_archive(spark, data_dir), month, types)
 
 
 def events_on_day(
     spark: SparkSession, data_dir: str, *, day: date = date(2024, 2, 21)
 ) -> DataFrame:
     """List one day's events, newest first."""
-    return calendar.day_events(_entries(spark, data_dir), day)
+    return calendar.day_events(read_archive(spark, data_dir), day)
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the archive's events per day, in total and by type."""
-    return calendar.daily_counts(_entries(spark, data_dir))
+    return calendar.daily_counts(read_archive(spark, data_dir))
 
 
 def month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +112,3 @@ def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each event type's trend over one solar rotation of 27 days."""
     return calendar.rolling_activity(daily_event_counts(spark, data_dir))
-
-
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ARCHIVE_EVENTS)

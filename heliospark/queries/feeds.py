@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from heliospark.jobs.load import judge_for_loading, quarantine_rejected
-from heliospark.plans import feed_audit
+from heliospark.plans import feed_audit, request_ranges
 from heliospark.plans.flatten import TRAILING_DAYS, delivered_events, flatten, started_in_window
 from heliospark.queries.inputs import output_store, read_judged, read_raw
 from heliospark.schemas import (
@@ -84,6 +84,16 @@ def trailing_window(
     return events.select("response_id", "record_pos", "feed", "event_id", "start_time")
 
 
+def feed_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the dates that no accepted response covers, so that they can be fetched again."""
+    return request_ranges.coverage(read_judged(spark, data_dir))
+
+
+def revisions_by_event_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how old events are when loads add or revise them, to size the trailing range."""
+    return request_ranges.news_by_age(read_judged(spark, data_dir))
+
+
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect schema drift: fields that loads ignore, and known fields that go missing."""
     return feed_audit.field_profile(read_judged(spark, data_dir))

@@ -6,12 +6,16 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from heliospark.jobs.transform import TIMELINE
+from heliospark.plans.archive import as_entries
 from heliospark.plans.staging import stage
 from heliospark.plans.timeline import timeline
-from heliospark.schemas import EVENT_TABLES, FEED_RESPONSES, FEEDS, RawTable
+from heliospark.schemas import ARCHIVE_EVENTS, EVENT_TABLES, FEED_RESPONSES, FEEDS, TEXT, RawTable
 from heliospark.sources.feeds import judge_responses
-from heliospark.sources.tables import read_table
+from heliospark.sources.tables import read_table, table_path
+from heliospark.storage import files
 from heliospark.storage.scratch import scratch_folder
 from heliospark.storage.table_store import TableStore
 
@@ -34,6 +38,18 @@ def read_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline(*read_staged(spark, data_dir, *EVENT_TABLES))
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive entries of a data folder, or else the timeline that a job has committed there."""
+    if not files.exists(spark, table_path(data_dir, ARCHIVE_EVENTS)):
+        store = TableStore(spark, data_dir)
+        if TIMELINE in store:
+            events = store.read(TIMELINE)
+            is_published = events.schema["event_time"].dataType == TEXT
+            entries = events if is_published else as_entries(events)
+            return entries.select(F.lit(0).cast("bigint").alias("entry_no"), "*")
+    return read_table(spark, data_dir, ARCHIVE_EVENTS)
+
+
 def read_judged(
     spark: SparkSession, data_dir: str, feeds: Iterable[str] = tuple(FEEDS)
 ) -> DataFrame:

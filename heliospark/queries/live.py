@@ -54,6 +54,11 @@ def reading_freshness(
     return live.freshness_by_source(read_table(spark, data_dir, LIVE_POLLS), run_time, stale_after)
 
 
+def daily_storm_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each day's highest live Kp and its radio, radiation and geomagnetic storm levels."""
+    return live.daily_peaks(read_table(spark, data_dir, LIVE_POLLS))
+
+
 def live_feed_gaps(
     spark: SparkSession, data_dir: str, *, longer_than: timedelta = live.LONGEST_SILENCE
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliospark.jobs.catch_up import LOAD_LOG, catch_up, unfinished_loads, write_loads
+from heliospark.jobs.catch_up import catch_up, read_load_log
 from heliospark.jobs.load import load_responses
 from heliospark.operators.frames import stack
 from heliospark.operators.joins import lookup
@@ -29,9 +29,10 @@ from heliospark.schemas import (
     STORMS,
     RawTable,
 )
+from heliospark.sources.feeds import judge_responses
 from heliospark.sources.tables import read_table
 from heliospark.storage.scratch import materialize
-from heliospark.storage.warehouse import Warehouse
+from heliospark.storage.warehouse import BY_LOAD_DAY, Warehouse
 
 # The column that best tells a table's rows apart in a listing.
 _LABELS = {CMES: "sourceLocation", ANALYSES: "type", IMPACTS: "location"}
@@ -105,19 +106,20 @@ def resume_stopped_loads(
 ) -> DataFrame:
     """Rehearse a stop and restart while catching up, and return each table's size per load.
 
-    The first run finishes the loads through `stop_after` and is abandoned with the later ones
-    written but not committed. The second starts from the folder alone.
+    The first run finishes the loads through `stop_after`. It is abandoned in the middle of the
+    later ones, with their flares written but not committed. The second starts from the folder.
     """
     folder = output_folder(spark, output_dir)
     responses = read_table(spark, data_dir, FEED_RESPONSES)
 
     stopped = Warehouse(spark, folder, seed_dir=data_dir)
     catch_up(stopped, responses, through=stop_after)
-    write_loads(stopped, responses, unfinished_loads(stopped, responses)[:1])
+    later = judge_responses(responses.where(F.col("end_date") > stop_after), [FLARES.feed])
+    stopped.merge(FLARES, flatten(later, FLARES), BY_LOAD_DAY)
 
     restarted = Warehouse(spark, folder, seed_dir=data_dir)
     catch_up(restarted, responses)
-    return restarted.read(LOAD_LOG)
+    return read_load_log(restarted).drop("last_response_id")
 
 
 def _load(

@@ -9,7 +9,8 @@ SELECT fresh.*, coalesce(left(fresh.event_time, 7), 'unknown') AS event_month,
     kept.event_month AS previous_month,
     CASE WHEN kept.event_id IS NULL THEN 'added'
         WHEN (fresh.event_type, fresh.event_time, fresh.description, fresh.severity_score)
-            IS NOT DISTINCT FROM (kept.event_type, kept.event_time, kept.description, kept.severity_score)
+            IS NOT DISTINCT FROM (kept.event_type, kept.event_time, kept.description,
+                kept.severity_score)
             THEN 'unchanged'
         ELSE 'revised' END AS change
 FROM fresh LEFT JOIN current_archive AS kept ON kept.event_id = fresh.event_id

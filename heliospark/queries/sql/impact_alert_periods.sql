@@ -5,7 +5,8 @@ WITH marked AS (
     FROM stage_impacts
     WHERE location <> '' AND arrival_time IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY location ORDER BY arrival_time) AS period_no
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY location ORDER BY arrival_time)
+        AS period_no
     FROM marked
 )
 SELECT location, min(arrival_time) - INTERVAL 6 HOURS AS period_start,

@@ -1,7 +1,8 @@
 -- The entries with an id in every intact archive document.
 WITH parsed AS (
     SELECT file_id, CASE WHEN json_valid(content)
-        AND NOT regexp_matches(regexp_replace(content, '"(\\.|[^"\\])*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
+        AND NOT regexp_matches(regexp_replace(content, '"(\\.|[^"\\])*"', '0', 'g'),
+            '(?i)nan|inf|,\s*[]}]')
         THEN content END AS document
     FROM archive_files
 ), entries AS (

@@ -18,6 +18,7 @@ WHERE NOT CASE table_name
     WHEN 'raw_cme_enlil' THEN list_contains(item ->> '$.enlilList[*].link', row_key)
     WHEN 'raw_cme_impacts' THEN len(json_extract(item, '$.impactList[*]')) > 0
     ELSE list_contains(
-        [parents.parent_key || '-kp-' || n FOR n IN range(len(json_extract(item, '$.allKpIndex[*]')))],
+        [parents.parent_key || '-kp-' || n
+            FOR n IN range(len(json_extract(item, '$.allKpIndex[*]')))],
         row_key) END
 GROUP BY ALL

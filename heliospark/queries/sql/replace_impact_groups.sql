@@ -1,12 +1,14 @@
 -- What each run's last delivered impacts do to its stored ones.
 WITH sent AS (
     SELECT enlil_link, response_id,
-        list_sort(list(json_array(location, arrivalTime, isGlancingBlow, isMinorImpact)::VARCHAR)) AS bag
+        list_sort(list(json_array(location, arrivalTime, isGlancingBlow, isMinorImpact)::VARCHAR))
+            AS bag
     FROM flatten_impacts
     GROUP BY ALL
 ), stored AS (
     SELECT enlil_link,
-        list_sort(list(json_array(location, arrivalTime, isGlancingBlow, isMinorImpact)::VARCHAR)) AS bag
+        list_sort(list(json_array(location, arrivalTime, isGlancingBlow, isMinorImpact)::VARCHAR))
+            AS bag
     FROM raw_cme_impacts
     GROUP BY ALL
 )

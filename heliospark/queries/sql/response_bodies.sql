@@ -1,7 +1,8 @@
 -- Responses with their records; null unless the body is a standard JSON array of objects.
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(body)
-        AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')
+        AND NOT regexp_matches(regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'),
+            '(?i)nan|inf|,\s*[]}]')
         THEN body END AS document
     FROM feed_responses
 )

@@ -21,7 +21,8 @@ WITH RECURSIVE child_lists(parent_table, field, table_name) AS (VALUES
             ELSE child ->> 'link' END,
         row_key, child
     FROM (
-        SELECT * EXCLUDE (children), unnest(children) AS child, generate_subscripts(children, 1) AS n
+        SELECT * EXCLUDE (children), unnest(children) AS child, generate_subscripts(children, 1)
+            AS n
         FROM (
             SELECT response_id, load_day, child_lists.table_name, place, row_key,
                 json_extract(json_extract(item, field), '$[*]') AS children

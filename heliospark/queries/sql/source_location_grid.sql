@@ -1,9 +1,11 @@
 -- Events per type, year and ten-degree cell of the solar disc.
 WITH places AS (
     SELECT event_type, year(event_time)::INTEGER AS year,
-        try_cast(translate(regexp_extract(place, '^([NS]\d\d?)[EW]\d{1,3}$', 1), 'NS', '+-') AS INTEGER)
+        try_cast(translate(regexp_extract(place, '^([NS]\d\d?)[EW]\d{1,3}$', 1), 'NS', '+-')
+            AS INTEGER)
             AS lat,
-        try_cast(translate(regexp_extract(place, '^[NS]\d\d?([EW]\d{1,3})$', 1), 'WE', '+-') AS INTEGER)
+        try_cast(translate(regexp_extract(place, '^[NS]\d\d?([EW]\d{1,3})$', 1), 'WE', '+-')
+            AS INTEGER)
             AS lon,
         abs(lat) <= 90 AND abs(lon) <= 180 AS is_valid
     FROM (

@@ -18,6 +18,7 @@ SELECT
     tilt,
     minorHalfWidth AS minor_half_width,
     speedMeasuredAtHeight AS speed_measured_at_height,
-    CASE WHEN submissionTime SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\dZ' AND submissionTime >= '0001'
+    CASE WHEN submissionTime SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\dZ'
+        AND submissionTime >= '0001'
         THEN try_strptime(submissionTime, '%Y-%m-%dT%H:%MZ') END AS submission_time
 FROM raw_cme_analyses

@@ -5,7 +5,8 @@ SELECT
         THEN try_strptime(startTime, '%Y-%m-%dT%H:%MZ') END AS start_time,
     link,
     linkedEvents AS linked_events,
-    CASE WHEN submissionTime SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\dZ' AND submissionTime >= '0001'
+    CASE WHEN submissionTime SIMILAR TO '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\dZ'
+        AND submissionTime >= '0001'
         THEN try_strptime(submissionTime, '%Y-%m-%dT%H:%MZ') END AS submission_time,
     versionId AS version_id,
     sentNotifications AS sent_notifications

@@ -2,7 +2,8 @@
 WITH grouped AS (
     SELECT event_type, date_trunc('month', started)::DATE AS month, count(*) AS events,
         list_sort(list(date_sub('minute', started, submission_time))) AS delays,
-        count(*) FILTER (submission_time > started::DATE + INTERVAL '7 days 6 hours') AS missed_events
+        count(*) FILTER (submission_time > started::DATE + INTERVAL '7 days 6 hours')
+            AS missed_events
     FROM (
         SELECT 'FLR' AS event_type, begin_time AS started, submission_time FROM stage_flares
         UNION ALL SELECT 'CME', start_time, submission_time FROM stage_cmes

@@ -1,7 +1,8 @@
 -- Each raw table's rows and defects.
 WITH checked(table_name, whole_row, is_orphan, times, texts) AS (
     SELECT 'raw_flr', to_json(r), false,
-        [beginTime, peakTime, endTime, submissionTime], [instruments, linkedEvents, sentNotifications]
+        [beginTime, peakTime, endTime, submissionTime], [instruments, linkedEvents,
+            sentNotifications]
     FROM raw_flr AS r
     UNION ALL
     SELECT 'raw_cme', to_json(r), false,
@@ -12,7 +13,8 @@ WITH checked(table_name, whole_row, is_orphan, times, texts) AS (
         [time21_5, submissionTime], []
     FROM raw_cme_analyses AS r
     UNION ALL
-    SELECT 'raw_cme_enlil', to_json(r), analysis_link NOT IN (SELECT analysis_link FROM raw_cme_analyses),
+    SELECT 'raw_cme_enlil', to_json(r), analysis_link
+        NOT IN (SELECT analysis_link FROM raw_cme_analyses),
         [modelCompletionTime, estimatedShockArrivalTime], []
     FROM raw_cme_enlil AS r
     UNION ALL
@@ -38,7 +40,8 @@ SELECT table_name, count(whole_row) AS row_count,
     row_count - count(DISTINCT whole_row) AS repeated_rows,
     count(*) FILTER (is_orphan) AS orphan_rows,
     count(*) FILTER (list_bool_or([
-        t < '0001' OR t <> coalesce(strftime(try_strptime(t, '%Y-%m-%dT%H:%MZ'), '%Y-%m-%dT%H:%MZ'), '')
+        t < '0001'
+            OR t <> coalesce(strftime(try_strptime(t, '%Y-%m-%dT%H:%MZ'), '%Y-%m-%dT%H:%MZ'), '')
         FOR t IN times])) AS malformed_time_rows,
     count(*) FILTER (list_has_any(texts, (SELECT bad_texts FROM bad))) AS bad_json_rows
 FROM names LEFT JOIN checked USING (table_name)

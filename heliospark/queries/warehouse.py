@@ -71,6 +71,11 @@ def build_warehouse_models(
     )
 
 
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of each raw table, as a load reports them."""
+    return quality.row_counts(read_raw(spark, data_dir, *RAW_TABLES))
+
+
 def warehouse_quality_report(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -23,8 +23,8 @@ STARTUP_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. The master and the resources come from the Spark configuration."""
-    builder = SparkSession.builder.appName("heliospark")
-    return apply_defaults(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    builder = SparkSession.builder.appName("heliospark").config(map=STARTUP_SETTINGS)
+    return apply_defaults(builder.config(map=dict(settings or {})).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

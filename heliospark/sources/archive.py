@@ -7,13 +7,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from heliospark.functions.columns import ColumnLike
 from heliospark.functions.json_text import parse_objects, variant_to_number
 from heliospark.operators.frames import empty_frame
-from heliospark.schemas import ARCHIVE_FILES, EVENT, fields
+from heliospark.schemas import ARCHIVE_FILES, EVENT_COLUMNS, TEXT, fields
 from heliospark.session import apply_defaults
 from heliospark.storage import files
 from heliospark.storage.scratch import cached
@@ -21,11 +22,11 @@ from heliospark.storage.scratch import cached
 log = logging.getLogger(__name__)
 
 # A severity that isn't a number is only blanked; it doesn't spoil the rest of its file.
-_ENTRY = fields(**{field.name: field.dataType for field in EVENT} | {"severity_score": VariantType()})
+_ENTRY = fields(**dict.fromkeys(EVENT_COLUMNS, TEXT) | {"severity_score": VariantType()})
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read the `.json` files at or below a path as `file_id`, `file_name` and `content`.
+def read_documents(spark: SparkSession, path: str, pattern: str = "*.{json,txt}") -> DataFrame:
+    """Read the matching files at or below a path as `file_id`, `file_name` and `content`.
 
     Ids follow the order of the names. An unreadable or empty file has null content, and a
     missing path is an empty archive.
@@ -34,7 +35,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
         log.info("there is no archive at %s yet", path)
         return empty_frame(spark, ARCHIVE_FILES.schema)
     reader = apply_defaults(spark).read.option("ignoreCorruptFiles", True)
-    texts = reader.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    texts = reader.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
     names = pa.array(sorted(texts.inputFiles()), pa.string())
     ids = pa.array(range(len(names)), pa.int64())
     listing = spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
@@ -42,25 +43,34 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return listing.join(contents, "file_name", "left").select(*ARCHIVE_FILES.columns)
 
 
+def parse_document(content: ColumnLike) -> Column:
+    """A document's entries; null unless it is one complete JSON array of objects."""
+    return parse_objects(content, _ENTRY)
+
+
+def listed_entries(documents: DataFrame, parsed: ColumnLike, document_id: str) -> DataFrame:
+    """One row per entry of the parsed documents, as written, with its zero-based `entry_pos`."""
+    entries = documents.select(document_id, F.posexplode(parsed).alias("entry_pos", "entry"))
+    return entries.select(document_id, "entry_pos", "entry.*").withColumn(
+        "severity_score", variant_to_number(F.col("severity_score"))
+    )
+
+
 @contextmanager
 def document_entries(documents: DataFrame) -> Iterator[DataFrame]:
     """Parse documents once, warn of each damaged one, and provide the entries of the others.
 
-    A document counts only if it is one complete JSON array of objects; nothing is salvaged from
-    the rest. Entries carry `file_id` and their zero-based `entry_pos`, and stay as written.
+    Nothing is salvaged from a damaged document. Entries carry `file_id` and `entry_pos`.
     """
     parsed = documents.select(
         "file_id",
         "file_name",
         F.isnull("content").alias("is_unreadable"),
-        parse_objects("content", _ENTRY).alias("entries"),
+        parse_document("content").alias("entries"),
     )
     with cached(parsed):
         _warn_of_damage(parsed)
-        entries = parsed.select("file_id", F.posexplode("entries").alias("entry_pos", "entry"))
-        yield entries.select("file_id", "entry_pos", "entry.*").withColumn(
-            "severity_score", variant_to_number(F.col("severity_score"))
-        )
+        yield listed_entries(parsed, "entries", "file_id")
 
 
 def _warn_of_damage(parsed: DataFrame) -> None:

@@ -61,7 +61,7 @@ def accepted_records(feed: str) -> Column:
 
 
 def record_schema(levels: Sequence[RawTable]) -> T.StructType:
-    """The declared schema of a feed's objects at the first of these levels, child lists included."""
+    """The schema of a feed's objects at the first of these levels, child lists included."""
     table, *below = levels
     derived = {table.key, table.parent.key} if table.parent else {table.key}
     types = {table.key_field: table.schema[table.key].dataType} if table.key_field else {}

@@ -1,4 +1,4 @@
-"""Input tables: Parquet files or folders named `<table>.parquet` under a data folder."""
+"""Input tables of a data folder: named `<table>.parquet`, or committed there by a job."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from heliospark.operators.frames import empty_frame
 from heliospark.schemas import Table
 from heliospark.session import apply_defaults
 from heliospark.storage import files
+from heliospark.storage.table_store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -30,5 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     path = table_path(data_dir, table)
     if files.exists(spark, path):
         return read_files(spark, path, table)
+    store = TableStore(apply_defaults(spark), data_dir)
+    if table.name in store:
+        return store.read(table.name).select(table.columns)
     log.warning("%s is absent and counts as empty", path)
     return empty_frame(spark, table.schema)

@@ -14,16 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under the cluster's shared checkpoint folder, kept until the application ends.
-
-    Only a single-machine session may leave that setting out; it then uses the temporary folder.
-    """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared, label)
+    """A new folder under the cluster's shared folder, kept until the application ends."""
+    return files.make_temporary_folder(spark, _shared_folder(spark), label)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -31,10 +23,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, and lets later joins be planned from the result's real size.
     """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize` for the length of a block, so that a stream's batches leave nothing."""
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with files.short_lived_folder(spark, _shared_folder(spark), "table") as folder:
+        yield _write_and_read(frame, folder)
 
 
 @contextmanager
@@ -45,3 +42,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a single-machine session may do without and use its own disk."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

@@ -7,7 +7,8 @@ So every write goes to a new folder, and a small commit file says which folders
     raw_flr/write=4be1.../month=2024-01/part-....parquet    unchanged since an earlier commit
     raw_flr/write=90ac.../month=2024-02/part-....parquet    rewritten for commit 7
 
-Folders that no commit names, such as those of a stopped job, are never read.
+Folders that the latest commit doesn't name, such as those of a stopped job, are never read.
+Nothing is deleted here; `unused_folders` tells a retention job what it may remove.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from heliospark.storage import files
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 _READ_OPTIONS = {"mode": "FAILFAST"}
 
+# Spark reads a write's folder name as one more partition column.
+_WRITE = "write"
+
 
 @dataclass(frozen=True)
 class _Contents:
@@ -71,7 +75,7 @@ class TableStore:
         return sorted({_partition_of(folder) for folder in self._relative_folders(name)})
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A table's rows, or only those of some partitions."""
+        """A table's rows, or only those of some partitions. A partition column comes last."""
         if name not in self:
             raise FileNotFoundError(f"{self.root} has no finished table {name}")
         contents = self._tables[name]
@@ -83,7 +87,7 @@ class TableStore:
                 return empty_frame(self.spark, schema)
         reader = self.spark.read.format(contents.file_format).schema(schema)
         reader = reader.options(basePath=f"{self.root}/{name}", **_READ_OPTIONS)
-        return reader.load(folders).select(*schema.fieldNames())
+        return reader.load(folders).drop(_WRITE)
 
     def write(
         self,
@@ -92,9 +96,10 @@ class TableStore:
         *,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rows_per_file: int | None = None,
     ) -> None:
         """Replace a whole table. The rows keep their order within and across the written files."""
-        self._tables[name] = self._write(name, rows, partition_by, file_format)
+        self._tables[name] = self._write(name, rows, partition_by, file_format, rows_per_file)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if absent."""
@@ -119,6 +124,24 @@ class TableStore:
         files.write_text(self.spark, self._commit_path(self._version + 1), json.dumps(listed))
         self._version += 1
 
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that hold no current rows: superseded or never committed.
+
+        A running job's writes look the same, so act on this list only while none is running.
+        """
+        unused = []
+        for name in sorted(self._tables):
+            current = set(self._relative_folders(name))
+            partly_current = {folder.partition("/")[0] for folder in current} - current
+            for write in files.list_names(self.spark, f"{self.root}/{name}"):
+                found = [write]
+                if write in partly_current:
+                    partitions = files.list_names(self.spark, f"{self.root}/{name}/{write}")
+                    found = [f"{write}/{partition}" for partition in partitions]
+                if write.startswith(f"{_WRITE}="):
+                    unused += [f"{name}/{folder}" for folder in found if folder not in current]
+        return [f"{self.root}/{folder}" for folder in unused]
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
 
@@ -134,10 +157,12 @@ class TableStore:
         rows: DataFrame,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rows_per_file: int | None = None,
     ) -> _Contents:
-        folder = f"write={uuid.uuid4().hex}"
+        folder = f"{_WRITE}={uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
-        rows.write.save(path, format=file_format, partitionBy=partition_by, **_WRITE_OPTIONS)
+        options = _WRITE_OPTIONS | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
+        rows.write.save(path, format=file_format, partitionBy=partition_by, **options)
         folders = [folder]
         if partition_by:
             folders = [f"{folder}/{each}" for each in files.list_names(self.spark, path)]

@@ -23,6 +23,14 @@ def is_worth_partitioning(spark: SparkSession, *paths: str) -> bool:
     return sum(files.size_in_bytes(spark, path) for path in paths) >= threshold
 
 
+def partition_if_large(store: TableStore, name: str, partition_by: str) -> bool:
+    """Partition a table that has outgrown being kept whole, and say whether it is partitioned."""
+    if name in store and not store.is_partitioned(name):
+        if is_worth_partitioning(store.spark, *store.folders(name)):
+            store.write_partitions(name, store.read(name), partition_by)
+    return store.is_partitioned(name)
+
+
 def merge_into(
     store: TableStore,
     name: str,
@@ -43,11 +51,9 @@ def merge_into(
     Returns:
         The rewritten partitions, or None for the whole table.
     """
-    if not store.is_partitioned(name):
-        if not is_worth_partitioning(store.spark, *store.folders(name)):
-            store.write(name, settle(stack([store.read(name), incoming])))
-            return None
-        store.write_partitions(name, store.read(name), partition_by)
+    if not partition_if_large(store, name, partition_by):
+        store.write(name, settle(stack([store.read(name), incoming])))
+        return None
 
     touched = _touched_partitions(store.read(name), incoming, key, partition_by)
     if touched:

@@ -58,14 +58,15 @@ class Warehouse(TableStore):
         Stored rows compete by the response that wrote them, so responses may be applied again
         or out of order and still give the same table.
         """
-        columns = [*table.columns, "response_id", "load_day", _MONTH]
 
         def settle(versions: DataFrame) -> DataFrame:
             if table.keyed:
-                return last_per_key(versions, [table.key], *order, *table.positions).select(columns)
-            # A replayed response ties with the rows that it wrote; only one of the two may stay.
-            marked = versions.withColumn("is_stored", F.isnull(table.position))
-            return last_groups(marked, table.key, *order, "is_stored").select(columns)
+                kept = last_per_key(versions, [table.key], *order, *table.positions)
+            else:
+                # A replayed response ties with the rows that it wrote; only one may stay.
+                marked = versions.withColumn("is_stored", F.isnull(table.position))
+                kept = last_groups(marked, table.key, *order, "is_stored")
+            return kept.drop(*table.positions, "is_stored")
 
         deliveries = _with_month(deliveries, table)
         if table.name not in self:

@@ -12,8 +12,9 @@ from heliospark.concurrency import run_together
 from heliospark.functions.kp import aurora_chance
 from heliospark.jobs.publish import publish_document
 from heliospark.operators.merge import last_per_key
-from heliospark.operators.ordering import sort_into_slices, with_preceding
+from heliospark.operators.ordering import parquet_slices, with_preceding
 from heliospark.plans.live import latest_poll, usable_polls
+from heliospark.storage.scratch import materialized
 from heliospark.storage.table_store import TableStore
 from heliospark.streaming.batches import for_each_batch, start
 
@@ -48,32 +49,35 @@ def maintain_notices(
 
 
 def append_notices(polls: DataFrame, store: TableStore) -> None:
-    """Append the notices for a batch of polls and commit them with each source's latest poll.
+    """Append the notices for a batch of polls and commit them with each source's latest poll."""
+    known = usable_polls(polls).select(*_POLL, F.lit(True).alias("is_new"))
+    if _LATEST_POLLS in store:
+        known = known.unionByName(store.read(_LATEST_POLLS).withColumn("is_new", F.lit(False)))
+    with materialized(known.distinct().orderBy("source", "is_new", "poll_id")) as in_order:
+        latest = last_per_key(in_order.select(*_POLL), ["source"], "observed_time", "poll_id")
+        run_together(
+            store.spark,
+            partial(store.append, NOTICES, _notices(parquet_slices(in_order))),
+            partial(store.write, _LATEST_POLLS, latest),
+        )
+    store.commit()
+
+
+def _notices(sliced: DataFrame) -> DataFrame:
+    """The new polls that count and change their source's level.
 
     A poll counts if no earlier one was observed later. The previous counted poll is therefore
     the running maximum by observed time and id, which can be computed over many tasks even for
     one source. A repeated poll never exceeds that maximum, so it is never noticed twice.
     """
-    known = usable_polls(polls).select(*_POLL, F.lit(True).alias("is_new"))
-    if _LATEST_POLLS in store:
-        known = known.unionByName(store.read(_LATEST_POLLS).withColumn("is_new", F.lit(False)))
-    sliced = sort_into_slices(known.distinct(), "source", "is_new", "poll_id")
-
     reading = F.struct("observed_time", "poll_id", aurora_chance("kp_index").alias("level"))
-    counts = F.col("is_new") & (F.isnull("previous") | (reading > F.col("previous")))
-    notices = (
-        with_preceding(sliced, ["source"], maxima={"previous": reading})
-        .where(counts & ~reading["level"].eqNullSafe(F.col("previous.level")))
+    counts = F.col("is_new") & (F.isnull("latest") | (reading > F.col("latest")))
+    return (
+        with_preceding(sliced, ["source"], maxima={"latest": reading})
+        .where(counts & ~reading["level"].eqNullSafe(F.col("latest.level")))
         .select(
             *_POLL,
-            F.col("previous.level").alias("previous_chance"),
+            F.col("latest.level").alias("previous_chance"),
             reading["level"].alias("aurora_chance"),
         )
     )
-    latest = last_per_key(sliced.select(*_POLL), ["source"], "observed_time", "poll_id")
-    run_together(
-        store.spark,
-        partial(store.append, NOTICES, notices),
-        partial(store.write, _LATEST_POLLS, latest),
-    )
-    store.commit()

@@ -34,7 +34,9 @@ def read_arrivals(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     return reader.option("recursiveFileLookup", True).parquet(inbox)
 
 
-def start(writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, output_dir: str, name: str, every: str | None
+) -> StreamingQuery:
     """Start a stream whose checkpoint lies beside its output, so that a restart resumes it.
 
     Args:

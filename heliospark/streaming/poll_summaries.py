@@ -1,9 +1,9 @@
 """Tables that summarise the live Kp polls and stay exact however late a poll arrives.
 
 A watermark would drop late polls, and Spark's own state would grow for ever without one. So the
-state is kept in tables partitioned by observation day: the ids of the polls counted so far, and
-summary rows that can be merged with each other. A batch reads and rewrites only the days that
-it touches, and commits both tables together.
+state is kept in two tables that are committed together: the ids of the polls counted so far, and
+summary rows that can be merged with each other. Once a table is large it is partitioned by
+observation day, and a batch reads and rewrites only the days that it touches.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from heliospark.functions.times import day_of, period_start
 from heliospark.operators.frames import distinct_values, stack
 from heliospark.operators.sessions import merge_spans
 from heliospark.plans.live import usable_polls
-from heliospark.storage.scratch import materialize
+from heliospark.storage.scratch import materialized
 from heliospark.storage.table_store import TableStore
+from heliospark.storage.upserts import partition_if_large
 from heliospark.streaming.batches import for_each_batch, start
 
 EPISODE_GAP = timedelta(minutes=30)
@@ -73,33 +74,39 @@ def fold_polls(polls: DataFrame, summary: PollSummary, store: TableStore) -> Non
     """Merge the polls that haven't been counted yet into a summary table, and commit."""
     counted_ids = f"{summary.table}_poll_ids"
     relevant = usable_polls(polls).where(F.col("kp_index") >= summary.lowest_kp)
-    new = _with_day(relevant, "observed_time")
-    days = distinct_values(new, _DAY)
+    relevant = _with_day(relevant, "observed_time")
+
+    # The days to read and rewrite in each table; a table that isn't listed is taken whole.
+    large = [name for name in (summary.table, counted_ids) if partition_if_large(store, name, _DAY)]
+    days = dict.fromkeys(large, distinct_values(relevant, _DAY)) if large else {}
+    if summary.spans_days and days.get(summary.table):
+        days[summary.table] = _reachable_days(days[summary.table], store.partitions(summary.table))
+
+    def update(name: str, added: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        rows = merge(stack([added, store.read(name, days.get(name))]) if name in store else added)
+        if name in days:
+            store.write_partitions(name, rows, _DAY, replacing=days[name])
+        else:
+            store.write(name, rows)
+
+    def merge_summaries(rows: DataFrame) -> DataFrame:
+        return _with_day(summary.merge(rows), summary.time)
+
+    uncounted = relevant.distinct()
     if counted_ids in store:
-        new = new.distinct().join(store.read(counted_ids, days), "poll_id", "left_anti")
-    else:
-        new = new.distinct()
-    new = materialize(new)
-
-    def with_stored(rows: DataFrame, table: str, partitions: list[str]) -> DataFrame:
-        return stack([rows, store.read(table, partitions)]) if table in store else rows
-
-    affected = _affected_days(summary, days, store.partitions(summary.table))
-    merged = summary.merge(with_stored(summary.of_polls(new), summary.table, affected))
-    ids = with_stored(new.select("poll_id", _DAY), counted_ids, days)
-    write = partial(store.write_partitions, partition_by=_DAY)
-    run_together(
-        store.spark,
-        partial(write, summary.table, _with_day(merged, summary.time), replacing=affected),
-        partial(write, counted_ids, ids),
-    )
+        counted = store.read(counted_ids, days.get(counted_ids))
+        uncounted = uncounted.join(counted, "poll_id", "left_anti")
+    with materialized(uncounted) as new:
+        run_together(
+            store.spark,
+            partial(update, summary.table, summary.of_polls(new), merge_summaries),
+            partial(update, counted_ids, new.select("poll_id", _DAY), lambda ids: ids),
+        )
     store.commit()
 
 
-def _affected_days(summary: PollSummary, days: list[str], stored_days: list[str]) -> list[str]:
+def _reachable_days(days: list[str], stored_days: list[str]) -> list[str]:
     """A span is filed under its last day, so a poll can join one of the day before or any later."""
-    if not (summary.spans_days and days):
-        return days
     return stored_days[max(bisect_left(stored_days, days[0]) - 1, 0) :]
 
 

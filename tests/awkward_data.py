@@ -27,6 +27,7 @@ CLASSES = [
 PLACES = ["N10W20", "S05E110", "S00E00", "N90W180", "N91W10", "N10W181", "n10w20", "", " ", None]
 TEXTS = ['say "hi"\t\\', "line\nbreak", "Hα 131 Å", "😀", "～", "Mars", "MARS", "", None]
 NUMBERS = [0.0, 4.67, 5.0, 6.67, 7.0, 9.0, -1.0, 99.0, 450.0, None]
+SCALES = ["R0 S0 G0", "R1 S0 G2", "G3 R2", "S9 G45", "r4 XG5", "", None]
 NON_FINITE = [math.nan, math.inf]
 BAD_JSON = [
     "NaN", "null", "", "[]", "[1]", "[null]", '{"activityID": "e1", "displayName": "A"}',
@@ -83,7 +84,7 @@ def _field(random: Random, table: RawTable, name: str) -> object:
         named = [_skewed_choice(random, EVENT_IDS) for _ in range(random.choice([0, 0, 1, 1, 3]))]
         return json.loads(links(*named))
     if name in table.json_columns:
-        named = [{"displayName": text} for text in random.choices(TEXTS, k=random.randrange(3))]
+        named = [_listed(table, text) for text in random.choices(TEXTS, k=random.randrange(3))]
         return random.choice([named, named, named, None, "plain text", {"b": 1.5, "a": None}])
     by_name = {"classType": CLASSES, "sourceLocation": PLACES}
     by_type = {
@@ -96,6 +97,12 @@ def _field(random: Random, table: RawTable, name: str) -> object:
     return random.choice(by_name.get(name) or by_type[table.schema[name].dataType])
 
 
+def _listed(table: RawTable, name: str | None) -> dict:
+    """An object that serves both as an instrument and as a notification."""
+    issued = _field(Random(f"{table.name} {name}"), table, table.main_time)
+    return {"displayName": name, "messageIssueTime": issued}
+
+
 def _stored_rows(random: Random, table: RawTable) -> list[dict]:
     keys = _keys(table)
     rows = []
@@ -117,7 +124,8 @@ def _record(random: Random, levels: tuple[RawTable, ...]) -> dict:
     table, *below = levels
     # Few different draws, so that the same state is often delivered twice in a row.
     state = Random(random.choice([0, 0, 1, random.random()]))
-    own_fields = [name for name in table.columns[1:] if not table.parent or name != table.parent.key]
+    keys = {level.key for level in table.levels}
+    own_fields = [name for name in table.columns if name not in keys]
     record = {name: _field(state, table, name) for name in own_fields if state.random() < 0.9}
     if table.key_field and random.random() < 0.99:
         record[table.key_field] = _skewed_choice(random, _keys(table))
@@ -127,7 +135,8 @@ def _record(random: Random, levels: tuple[RawTable, ...]) -> dict:
     if random.random() < 0.1:
         record[random.choice(["Note", "reviewState"])] = random.choice([None, {"open": True}])
     if random.random() < 0.02:
-        record[random.choice(sorted(record) or ["note"])] = random.choice(["n/a", 1.5, True, [None]])
+        mistyped = random.choice(["n/a", 1.5, True, [None]])
+        record[random.choice(sorted(record) or ["note"])] = mistyped
     return dict(random.sample(list(record.items()), len(record)))
 
 
@@ -178,7 +187,7 @@ def _polls(random: Random) -> list[dict]:
                 "observed_time": random.choice([observed] * 15 + [None]),
                 "kp_index": _number(random),
                 "source": random.choice(["main"] * 4 + ["Main", "", None, f"s{poll_id % 40}"]),
-                "storm_scales": random.choice(["R0 S0 G0", "R1 S0 G2", None]),
+                "storm_scales": random.choice(SCALES),
             }
         )
     return polls + random.choices(polls, k=60)

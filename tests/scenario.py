@@ -20,7 +20,10 @@ def _ejection(*analyses):
 
 
 def _analysis(speed, first_impacts, second_impacts):
-    runs = [{"link": "r1", "impactList": first_impacts}, {"link": "r2", "impactList": second_impacts}]
+    runs = [
+        {"link": "r1", "impactList": first_impacts},
+        {"link": "r2", "impactList": second_impacts},
+    ]
     return {"link": "a1", "speed": speed, "enlilList": runs}
 
 

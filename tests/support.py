@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from heliospark import schemas
 from heliospark.plans.staging import stage
 from heliospark.schemas import RawTable, Table
+from heliospark.sources.tables import table_path
+from heliospark.storage.upserts import PARTITION_FROM_SETTING
 
 INPUT_TABLES = (
     *schemas.RAW_TABLES,
@@ -26,6 +28,9 @@ INPUT_TABLES = (
     schemas.LIVE_POLLS,
 )
 
+# The setting under which even tiny tables are stored as large ones would be.
+ALWAYS_PARTITION = {PARTITION_FROM_SETTING: "0"}
+
 _JSON_TEXT_COLUMNS = {*schemas.JSON_COLUMNS, "document"}
 
 
@@ -104,7 +109,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+            connection.execute(f"CREATE VIEW {table.name} AS FROM '{table_path(data_dir, table)}'")
         return connection.sql(statement).to_arrow_table()
 
 

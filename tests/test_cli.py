@@ -6,14 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from heliospark.cli import main
+from heliospark.queries.analytics import storm_profiles
+from heliospark.queries.archive import archive_summary
 from heliospark.schemas import FEED_RESPONSES
 from tests.scenario import FIRST_LOAD, RUN_TIME, SECOND_DAY, SECOND_LOAD
-from tests.support import arrow_table, published_events
+from tests.support import arrow_table, published_events, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_two_days_of_operation(tmp_path):
+def test_two_days_of_operation(spark, tmp_path, capsys):
     landing, warehouse, site = (
         f"--{name}={tmp_path / name}" for name in ("landing", "warehouse", "site")
     )
@@ -46,10 +48,20 @@ def test_two_days_of_operation(tmp_path):
         ("calculated_at", "2030-02-02T06:00:00.000000+00:00"),
     ]
 
+    # The ready-made queries read what the jobs wrote.
+    assert rows_of(storm_profiles(spark, f"{tmp_path}/warehouse"), "peak_kp") == [(8.0,)]
+    assert rows_of(archive_summary(spark, f"{tmp_path}/warehouse"), "events") == [(5,)]
+    assert rows_of(archive_summary(spark, f"{tmp_path}/site"), "events", "active_days") == [(6, 5)]
+
+    main(["unused", f"--folder={tmp_path / 'site'}"])
+    (first_edition,) = capsys.readouterr().out.splitlines()
+    assert spark.read.json(first_edition).count() == len(first_ids)
+
 
 def test_a_query_takes_parameters_and_saves_its_result(tmp_path, awkward_dir):
     parameters = ["--set", "month=2024-03-01", "types=CME,SEP"]
-    main(["query", "events_in_month", f"--data={awkward_dir}", f"--save={tmp_path}/out", *parameters])
+    folders = [f"--data={awkward_dir}", f"--save={tmp_path}/out"]
+    main(["query", "events_in_month", *folders, *parameters])
     events = pq.read_table(tmp_path / "out").to_pylist()
     assert {(event["event_type"], event["event_time"].month) for event in events} == {
         ("CME", 3),

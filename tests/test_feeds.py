@@ -1,9 +1,11 @@
 """Judging and flattening responses. The bodies, sound and corrupted, are made up for the tests."""
 
 import json
+from datetime import date
 
 from heliospark.plans.feed_audit import field_profile
 from heliospark.plans.flatten import flatten
+from heliospark.plans.request_ranges import coverage
 from heliospark.schemas import FEED_RESPONSES, FLARES, KP_READINGS
 from heliospark.sources.feeds import judge_responses
 from tests.support import frame, response, rows_of
@@ -59,7 +61,7 @@ def test_an_error_status_rejects_even_a_sound_body(spark):
 
 def test_nested_values_become_json_text_of_equal_value(spark):
     values = [[], [{"displayName": "Hα", "extra": None}], "text", "[]", 1.5, {"a": [True]}]
-    body = [{"flrID": "f", "instruments": value, "linkedEvents": value} for value in [*values, None]]
+    body = [{"flrID": "f", "instruments": each, "linkedEvents": each} for each in [*values, None]]
     flares = flatten(judged(spark, response(1, "FLR", [*body, {"flrID": "f"}])), FLARES)
     *present, null, absent = rows_of(flares, "record_pos", "instruments", "linkedEvents")
     assert [json.loads(row[1]) for row in present] == values
@@ -77,7 +79,20 @@ def test_readings_are_keyed_by_their_place_and_not_by_time(spark):
 
 def test_the_profile_counts_the_last_value_of_a_repeated_name(spark):
     body = '[{"flrID": "a", "note": "x", "Note": "", "note": null}, {"flrID": "b"}]'
-    profile = {row[1]: row[2:] for row in rows_of(field_profile(judged(spark, response(1, "FLR", body))))}
+    rows = rows_of(field_profile(judged(spark, response(1, "FLR", body))))
+    profile = {row[1]: row[2:] for row in rows}
     assert profile["note"] == (True, 0, 1, 1)
     assert profile["Note"] == (False, 1, 0, 1)
     assert profile["peakTime"] == (True, 0, 0, 2)
+
+
+def test_dates_never_asked_for_or_only_rejected_need_a_fetch(spark):
+    answers = [(8, 200), (10, 500), (20, 200)]
+    responses = [response(day, "GST", [], status, date(2024, 3, day)) for day, status in answers]
+    missed = coverage(judged(spark, *responses)).where("needs_fetch")
+    assert [(day.day, asked) for day, asked in rows_of(missed, "day", "responses")] == [
+        (9, 1),
+        (10, 1),
+        (11, 0),
+        (12, 0),
+    ]

@@ -90,19 +90,28 @@ def test_slices_cover_the_range_exactly(spark):
 def test_daily_fetches_land_overlapping_weeks_in_order(spark, tmp_path):
     service = FeedService(URL, token_variable=None, transport=lambda url, _: (200, url))
     for day in (8, 9):
-        fetch_feeds(spark, service, str(tmp_path), datetime(2024, 3, day, 6), connections=2)
+        run_time = datetime(2024, 3, day, 6)
+        fetch_feeds(spark, service, str(tmp_path), run_time, slice_days=1, connections=2)
 
     landed = read_files(spark, str(tmp_path), FEED_RESPONSES).orderBy("response_id").collect()
     assert len({row.response_id for row in landed}) == len(landed) == 2 * 8 * 3
-    assert [row.end_date.day for row in landed if row.feed == "FLR"] == [*range(1, 9), *range(2, 10)]
+    flare_days = [row.end_date.day for row in landed if row.feed == "FLR"]
+    assert flare_days == [*range(1, 9), *range(2, 10)]
     assert all(f"/{row.feed}?startDate={row.start_date}" in row.body for row in landed)
 
 
+def test_a_daily_fetch_is_one_load_of_the_run_day(spark, tmp_path):
+    service = FeedService(URL, token_variable=None, transport=lambda *_: (200, "[]"))
+    fetch_feeds(spark, service, str(tmp_path), datetime(2024, 3, 8, 6), connections=2)
+    landed = read_files(spark, str(tmp_path), FEED_RESPONSES)
+    assert rows_of(landed, "start_date", "end_date") == [(DAY, date(2024, 3, 8))] * 3
+
+
 def test_one_failed_request_lands_nothing(spark, tmp_path):
     def transport(url, _):
         return (404 if "GST?startDate=2024-03-05" in url else 200), "[]"
 
     service = FeedService(URL, token_variable=None, transport=transport)
     with pytest.raises(PythonException, match="GST from 2024-03-05 to 2024-03-05: HTTP status 404"):
-        fetch_feeds(spark, service, str(tmp_path), datetime(2024, 3, 8, 6), connections=2)
+        fetch_feeds(spark, service, str(tmp_path), datetime(2024, 3, 8, 6), slice_days=1)
     assert not list(tmp_path.glob("*.parquet"))

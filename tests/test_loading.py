@@ -7,12 +7,9 @@ from heliospark.jobs.catch_up import LOAD_LOG, catch_up
 from heliospark.jobs.load import QUARANTINE, load_responses
 from heliospark.schemas import FEED_RESPONSES, FLARES, IMPACTS
 from heliospark.session import temporary_settings
-from heliospark.storage.upserts import PARTITION_FROM_SETTING
 from heliospark.storage.warehouse import Warehouse
 from tests.scenario import FIRST_DAY, FIRST_LOAD, SECOND_DAY, SECOND_LOAD
-from tests.support import frame, rows_of, write_tables
-
-ALWAYS_PARTITION = {PARTITION_FROM_SETTING: "0"}
+from tests.support import ALWAYS_PARTITION, frame, response, rows_of, write_tables
 
 # What both loads leave behind.
 FINAL_ROWS = {
@@ -60,7 +57,8 @@ def test_late_and_repeated_loads_change_nothing(spark, tmp_path, layout):
 
 
 def test_a_large_table_is_rewritten_only_in_the_months_a_load_touches(spark, tmp_path):
-    seed = write_tables(tmp_path / "seed", {FLARES: [{"flrID": "s", "peakTime": "2028-01-01T00:00Z"}]})
+    seed_flare = {"flrID": "s", "peakTime": "2028-01-01T00:00Z"}
+    seed = write_tables(tmp_path / "seed", {FLARES: [seed_flare]})
     with temporary_settings(spark, ALWAYS_PARTITION):
         load(spark, tmp_path, FIRST_LOAD, [FLARES], seed)
         before = Warehouse(spark, str(tmp_path))
@@ -97,6 +95,22 @@ def test_catching_up_survives_a_stop_between_two_tables(spark, tmp_path, monkeyp
     assert catch_up(restarted, responses) == []
     assert_final_rows(spark, tmp_path)
     assert rows_of(restarted.read(LOAD_LOG).where("table_name = 'raw_flr'")) == [
-        (FIRST_DAY, "raw_flr", 3, 3),
-        (SECOND_DAY, "raw_flr", 3, 0),
+        (FIRST_DAY, "raw_flr", 3, 3, FIRST_LOAD[-1]["response_id"]),
+        (SECOND_DAY, "raw_flr", 3, 0, SECOND_LOAD[-1]["response_id"]),
+    ]
+
+
+def test_a_finished_load_is_reopened_by_a_later_response(spark, tmp_path):
+    seed = write_tables(tmp_path / "seed", {IMPACTS: [{"enlil_link": "r1"}] * 5})
+    warehouse = Warehouse(spark, str(tmp_path), seed)
+    catch_up(warehouse, frame(spark, FEED_RESPONSES, FIRST_LOAD))
+    retried = response(9, "FLR", [{"flrID": "late"}], day=FIRST_DAY)
+    assert catch_up(warehouse, frame(spark, FEED_RESPONSES, [*FIRST_LOAD, retried])) == [FIRST_DAY]
+
+    logged = warehouse.read(LOAD_LOG).where("table_name IN ('raw_flr', 'raw_cme_impacts')")
+    assert rows_of(logged, "table_name", "last_response_id", "row_count", "row_change") == [
+        ("raw_cme_impacts", 3, 3, -2),
+        ("raw_cme_impacts", 9, 3, 0),
+        ("raw_flr", 3, 3, 3),
+        ("raw_flr", 9, 4, 1),
     ]

@@ -26,8 +26,8 @@ def table(name, data_dir):
 
 def assert_examples(result, expected):
     """The result must hold exactly the expected held-out examples."""
-    actual = result[list(expected.columns)]
-    assert_same_rows(*(pa.Table.from_pandas(each, preserve_index=False) for each in (actual, expected)))
+    both = (result[list(expected.columns)], expected)
+    assert_same_rows(*(pa.Table.from_pandas(each, preserve_index=False) for each in both))
 
 
 def area_under_roc(outcome, score):
@@ -58,7 +58,8 @@ def test_transit_model_beats_the_training_mean(spark, sample, tmp_path):
         table("event_links", sample)
         .query("from_type == 'GST'")
         .merge(table("stage_storms", sample), left_on="from_id", right_on="gst_id")
-        .merge(table("stage_cmes", sample), left_on="to_id", right_on="cme_id", suffixes=("", "_cme"))
+        .rename(columns={"to_id": "cme_id"})
+        .merge(table("stage_cmes", sample), on="cme_id", suffixes=("", "_cme"))
     )
     pairs["actual_hours"] = (pairs.start_time - pairs.start_time_cme).dt.total_seconds() / 3600
     pairs = pairs.query("actual_hours > 0")
@@ -104,10 +105,11 @@ def test_region_model_ranks_days_before_major_flares_first(spark, data_root):
 
 def test_region_inputs_do_not_look_ahead(spark):
     def examples(*days):
-        flares = [{"activeRegionNum": 1, "beginTime": f"{day}T12:00Z", "classType": "X1"} for day in days]
+        flare = {"activeRegionNum": 1, "classType": "X1"}
+        flares = [flare | {"beginTime": f"2023-06-{day}T12:00Z"} for day in days]
         return rows_of(region_day_examples(staged(spark, FLARES, flares)), "day", "inputs")
 
-    assert examples("2023-06-28", "2023-06-29", "2023-06-30") == examples("2023-06-28", "2023-06-29")
+    assert examples(28, 29, 30) == examples(28, 29)
 
 
 @pytest.mark.parametrize(
@@ -154,6 +156,7 @@ def test_clusters_are_tight_and_stable(spark, sample, tmp_path):
 @pytest.mark.parametrize("speeds", [[], [400], [900, 400], [400, 401, 402, 403, 4000]])
 def test_few_shapes_each_get_their_own_cluster(spark, speeds):
     unusable = [float("nan"), -999, 0, 5001, None]
-    rows = [{"analysis_link": "a", "speed": speed, "halfAngle": 30} for speed in speeds * 3 + unusable]
+    analysis = {"analysis_link": "a", "halfAngle": 30}
+    rows = [analysis | {"speed": speed} for speed in speeds * 3 + unusable]
     clustered = shape_families(staged(spark, ANALYSES, rows))
     assert rows_of(clustered, "cluster", "speed") == sorted(list(enumerate(sorted(speeds))) * 3)

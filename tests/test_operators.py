@@ -52,7 +52,8 @@ def brute_force_sessions(rows):
 
 
 def test_choosing_a_row_keeps_it_whole(spark):
-    rows = as_frame(spark, [("a", None, "old"), ("a", 1, "mid"), ("a", 2, None)], "key", "n", "text")
+    versions = [("a", None, "old"), ("a", 1, "mid"), ("a", 2, None)]
+    rows = as_frame(spark, versions, "key", "n", "text")
     assert rows_of(merge.last_per_key(rows, ["key"], "n")) == [("a", 2, None)]
     assert rows_of(merge.first_per_key(rows, ["key"], "n")) == [("a", None, "old")]
 
@@ -68,7 +69,10 @@ def test_groups_are_replaced_with_their_repeats(spark):
 def test_positions_run_across_files_and_splits(spark, tmp_path):
     events = make_events(1)
     rows = as_frame(spark, events, "key", "time", "id")
-    tiny_files = {"spark.sql.files.maxRecordsPerFile": "25", "spark.sql.files.maxPartitionBytes": "700"}
+    tiny_files = {
+        "spark.sql.files.maxRecordsPerFile": "25",
+        "spark.sql.files.maxPartitionBytes": "700",
+    }
     with temporary_settings(spark, tiny_files):
         numbered = ordering.with_position(ordering.sort_into_slices(rows, *rows.columns))
         assert rows_of(numbered) == [(*row, place) for place, row in enumerate(events, 1)]
@@ -80,7 +84,9 @@ def test_positions_run_across_files_and_splits(spark, tmp_path):
         ]
 
 
-def test_running_values_carry_over_the_cuts_in_a_hot_group(spark):
+@pytest.mark.parametrize("most_files", [1000, 0], ids=["broadcast", "shuffled"])
+def test_running_values_carry_over_the_cuts_in_a_hot_group(spark, monkeypatch, most_files):
+    monkeypatch.setattr(ordering, "_MOST_FILES_TO_BROADCAST", most_files)
     events = make_events(2)
     rows = as_frame(spark, events, "key", "time", "id")
     sliced = ordering.sort_into_slices(rows, *rows.columns)
@@ -88,15 +94,27 @@ def test_running_values_carry_over_the_cuts_in_a_hot_group(spark):
     assert largest_slice < len(events) / 4
 
     result = ordering.with_preceding(
-        sliced, ["key"], maxima={"previous": F.struct("time", "id")}, sums={"total": F.col("id")}
+        sliced, ["key"], previous=["id"], maxima={"top": F.col("id")}, sums={"total": F.col("id")}
     )
-    assert rows_of(result, "key", "time", "id", "previous.id", "total") == [
-        (*row, group[place - 1][2] if place else None, sum(each[2] for each in group[:place]))
+    assert ("Broadcast" in executed_plan(result)) == (most_files > 0)
+
+    def from_earlier(rows):
+        ids = [row[2] for row in rows]
+        return (ids[-1], max(ids), sum(ids)) if ids else (None, None, 0)
+
+    assert rows_of(result, "key", "time", "id", "previous.id", "top", "total") == [
+        (*row, *from_earlier(group[:place]))
         for group in by_key(events)
         for place, row in enumerate(group)
     ]
 
 
+def test_files_keep_their_order_beyond_the_padding_of_their_names():
+    names = ["99999-7c1-c999.txt", "99999-7c1-c1000.txt", "100000-7c1.c000.snappy.parquet"]
+    places = [ordering.place_in_write(f"part-{name}") for name in names]
+    assert places == [(99_999, 999), (99_999, 1000), (100_000, 0)]
+
+
 def test_sessions_and_pauses(spark):
     events = make_events(3)
     rows = as_frame(spark, events, "key", "time", "id")
@@ -113,10 +131,10 @@ def test_sessions_and_pauses(spark):
 
 
 def test_a_long_span_unites_the_short_ones_that_it_covers(spark):
-    def span(first, last, count):
+    def span(first, last, count=1):
         return "a", START + timedelta(minutes=first), START + timedelta(minutes=last), count
 
-    given = [span(0, 600, 5), span(60, 70, 1), span(300, 300, 1), span(630, 640, 1), span(671, 671, 1)]
+    given = [span(0, 600, 5), span(60, 70), span(300, 300), span(630, 640), span(671, 671)]
     spans = as_frame(spark, given, "key", "first_time", "last_time", "n")
     merged = sessions.merge_spans(spans, ["key"], GAP, F.sum("n").alias("n"))
     assert rows_of(merged) == [span(0, 640, 8), span(671, 671, 1)]
@@ -140,8 +158,8 @@ def test_asof_join(spark, tolerance):
         tolerance=tolerance,
         tie_break="match",
     )
-    expected = [(-2, None), (-1, None), *((number, best(key, time)) for key, time, number in events)]
-    assert rows_of(joined, "id", "match") == sorted(expected)
+    expected = sorted((number, best(key, time)) for key, time, number in events)
+    assert rows_of(joined, "id", "match") == [(-2, None), (-1, None), *expected]
 
 
 def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark):

@@ -57,7 +57,16 @@ def test_a_top_list_is_cut_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["flare_cme_association", "storm_live_comparison", "cme_impact_forecasts", "event_links"]
+    "name",
+    [
+        "aurora_forecast_skill",
+        "cme_impact_forecasts",
+        "event_links",
+        "flare_cme_association",
+        "leftover_children",
+        "storm_kp_curve",
+        "storm_live_comparison",
+    ],
 )
 def test_large_tables_are_joined_by_key_and_never_broadcast(plan_of, name):
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(name))

@@ -1,6 +1,7 @@
 """Views, marts and published files. The damaged archive files are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -28,10 +29,11 @@ def events_at(spark, **times):
 
 
 def test_malformed_times_are_reported_or_refused(spark, tmp_path, caplog):
-    data_dir = write_tables(tmp_path, {STORMS: [{"gstID": "g", "startTime": "soon"}, {"gstID": "h"}]})
+    storms = [{"gstID": "g", "startTime": "soon"}, {"gstID": "h"}]
+    data_dir = write_tables(tmp_path, {STORMS: storms})
     stage_storms(spark, data_dir)
     assert "raw_gst.startTime has 1 malformed times, such as 'soon'" in caplog.text
-    assert rows_of(spark.sql("SELECT gst_id, start_time FROM stg_gst")) == [("g", None), ("h", None)]
+    assert rows_of(spark.table("stg_gst"), "gst_id", "start_time") == [("g", None), ("h", None)]
 
     with pytest.raises(MalformedTimesError, match="raw_gst.startTime"):
         build_warehouse_models(spark, data_dir, output_dir=str(tmp_path / "marts"), strict=True)
@@ -48,10 +50,17 @@ def test_defective_rows_are_written_with_their_reason(spark, tmp_path):
     data_dir = write_tables(tmp_path, {IMPACTS: [{"enlil_link": "r", "arrivalTime": ""}] * 2})
     warehouse_quality_report(spark, data_dir, output_dir=str(tmp_path))
     defects = TableStore(spark, str(tmp_path)).read(DEFECTS).collect()
-    assert sorted(row.reason for row in defects) == [*["malformed_time"] * 2, *["orphan"] * 2, "repeated"]
+    reasons = Counter(row.reason for row in defects)
+    assert reasons == {"malformed_time": 2, "orphan": 2, "repeated": 1}
     assert all(json.loads(row.row_json)["arrivalTime"] == "" for row in defects)
 
 
+def test_only_whole_copies_count_as_repeats_of_a_keyed_row(spark, tmp_path):
+    storms = [{"gstID": "g"}] * 3 + [{"gstID": "g", "versionId": 2}]
+    report = warehouse_quality_report(spark, write_tables(tmp_path, {STORMS: storms}))
+    assert (STORMS.name, 4, 2, 0, 0, 0) in rows_of(report)
+
+
 def test_an_unreadable_live_feed_falls_back_to_the_stored_outlook(spark, tmp_path):
     data_dir = write_tables(tmp_path, {KP_READINGS: [{"kp_id": "k", "gstID": "g", "kpIndex": 7.0}]})
     (tmp_path / "live_kp.parquet").write_text("not a table")
@@ -120,3 +129,19 @@ def test_a_monthly_export_leaves_no_stale_month(spark, tmp_path):
     archive_jobs.export_by_month(events, site)
     assert TableStore(spark, str(tmp_path)).partitions(name) == ["2024-02", "unknown"]
     assert [event["event_id"] for event in published_events(tmp_path, name)] == ["b", "a", "c"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_are_json_arrays_in_order_that_import_again(spark, tmp_path):
+    times = {f"e{day}": f"2024-01-{day:02d}T00:00:00" for day in range(25, 0, -1)}
+    site, events = TableStore(spark, str(tmp_path)), events_at(spark, **times)
+    archive_jobs.export_pages(events, site, page_events=2)
+
+    index = json.loads((tmp_path / "pages.index.json").read_text())
+    pages = [json.loads((tmp_path / file).read_text()) for file in index["files"]]
+    assert [len(page) for page in pages] == [2] * 12 + [1]
+    assert [event["event_id"] for page in pages for event in page] == list(times)
+    assert list(pages[0][0]) == events.columns
+
+    archive_jobs.import_documents(read_documents(spark, str(tmp_path / "pages")), site)
+    assert rows_of(site.read(archive_jobs.IMPORTED_ENTRIES), *events.columns) == rows_of(events)

@@ -39,9 +39,11 @@ def test_on_sample_data(spark, data_root, name):
         "event_chains",
         "event_timeline",
         "export_monthly_documents",
+        "export_timeline_pages",
         "month_calendar",
         "publish_outlook",
         "refresh_after_warehouse_loss",
+        "resume_stopped_loads",
         "storm_source_flares",
         "stream_live_outlook",
         "stream_storm_episodes",

@@ -8,14 +8,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from heliospark.storage import files
-from heliospark.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
+from heliospark.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialized,
+    scratch_folder,
+)
 from heliospark.storage.table_store import TableStore
 from tests.support import rows_of
 
 
 def numbers(spark, start, end):
     """Rows whose `tens` is their partition."""
-    return spark.range(start, end, 1, 1).withColumn("tens", F.floor(F.col("id") / 10).cast("string"))
+    tens = F.floor(F.col("id") / 10).cast("string")
+    return spark.range(start, end, 1, 1).withColumn("tens", tens)
 
 
 def test_writes_become_visible_together_at_the_commit(spark, tmp_path):
@@ -57,6 +63,21 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert rows_of(store.read("table", ["2"])) == []
 
 
+def test_superseded_and_abandoned_folders_are_listed_and_kept(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write_partitions("table", numbers(spark, 9, 11), "tens")
+    _, superseded = store.folders("table")
+    store.write_partitions("table", numbers(spark, 15, 16), "tens")
+    store.commit()
+    store.write("table", numbers(spark, 0, 1))
+    (abandoned,) = store.folders("table")
+    (tmp_path / "table" / "someone's notes").mkdir()
+
+    unused = TableStore(spark, str(tmp_path)).unused_folders()
+    assert sorted(unused) == sorted([superseded, abandoned])
+    assert all(Path(folder).is_dir() for folder in unused)
+
+
 def test_a_table_that_was_never_finished_cannot_be_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TableStore(spark, str(tmp_path)).read("timeline")
@@ -75,6 +96,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in materialize(numbers(spark, 0, 1)).inputFiles())
 
 
+def test_a_short_lived_table_is_gone_after_its_block_even_on_failure(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    with pytest.raises(OSError, match="power cut"), materialized(numbers(spark, 0, 1)) as rows:
+        assert rows.count() == 1
+        raise OSError("power cut")
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -9,19 +9,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from heliospark.plans.timeline import flare_events
 from heliospark.plans.staging import stage
+from heliospark.plans.timeline import flare_events
 from heliospark.queries import sql
 from heliospark.schemas import CMES, FEED_RESPONSES, FLARES, LIVE_POLLS
 from heliospark.session import temporary_settings
 from heliospark.sources.tables import read_table
 from heliospark.storage.table_store import TableStore
-from heliospark.storage.upserts import PARTITION_FROM_SETTING
 from heliospark.streaming import aurora, feeds, poll_summaries
 from heliospark.streaming.batches import Recording, read_arrivals, replay
 from heliospark.streaming.links import LINKED_PAIRS, maintain_linked_pairs
 from tests.scenario import FIRST_LOAD, SECOND_LOAD
-from tests.support import arrow_table, assert_same_rows, frame, links, rows_of, run_sql, staged
+from tests.support import (
+    ALWAYS_PARTITION,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    links,
+    rows_of,
+    run_sql,
+    staged,
+)
 
 MIDNIGHT = datetime(2024, 3, 10)
 
@@ -60,7 +68,8 @@ def test_summaries_ignore_the_order_in_which_polls_and_their_copies_arrive(
     polls = read_table(spark, awkward_dir, LIVE_POLLS)
     scrambled = polls.withColumn("arrival", F.hash("_metadata.row_index"))
     job = partial(poll_summaries.maintain_summary, summary=summary, output_dir=str(tmp_path))
-    replay(job, Recording(LIVE_POLLS, scrambled, "arrival"), batches=2)
+    with temporary_settings(spark, ALWAYS_PARTITION):
+        replay(job, Recording(LIVE_POLLS, scrambled, "arrival"), batches=2)
 
     expected = run_sql(sql.statement(statement), awkward_dir)
     result = summary.read(TableStore(spark, str(tmp_path))).select(expected.column_names)
@@ -71,11 +80,12 @@ def test_a_late_poll_unites_episodes_across_midnight(spark, tmp_path):
     store, episodes = TableStore(spark, str(tmp_path)), poll_summaries.STORM_EPISODES
 
     def fold(*polls):
-        poll_summaries.fold_polls(frame(spark, LIVE_POLLS, polls), episodes, store)
+        with temporary_settings(spark, ALWAYS_PARTITION):
+            poll_summaries.fold_polls(frame(spark, LIVE_POLLS, polls), episodes, store)
         return rows_of(episodes.read(store), "polls", "peak_kp")
 
-    long_ago = [poll(1, -9000, 5.0), poll(2, -6000, 5.0)]
-    assert len(fold(*long_ago, poll(3, -40, 6.0), poll(4, 20, 7.0))) == 4
+    fold(poll(1, -9000, 5.0), poll(2, -6000, 5.0))
+    assert len(fold(poll(3, -40, 6.0), poll(4, 20, 7.0))) == 4
     oldest_day = store.folders(episodes.table)[0]
     assert fold(poll(5, -10, 5.0), poll(4, 20, 7.0)) == [(1, 5.0), (1, 5.0), (3, 7.0)]
     assert oldest_day in store.folders(episodes.table)
@@ -127,7 +137,8 @@ def test_a_pair_is_found_whichever_side_arrives_late(spark, tmp_path):
         return {"flrID": name, "beginTime": "2024-03-09T23:00Z"}
 
     def cme(name, start, *named):
-        return {"activityID": name, "startTime": f"2024-03-10T{start}Z", "linkedEvents": links(*named)}
+        time = f"2024-03-10T{start}Z"
+        return {"activityID": name, "startTime": time, "linkedEvents": links(*named)}
 
     batches = [
         ([flare("early")], [cme("waiting", "01:00", "late", "late")]),
@@ -150,9 +161,12 @@ def test_a_pair_is_found_whichever_side_arrives_late(spark, tmp_path):
 
 
 def test_partitioned_daily_counts_follow_a_revision_into_another_month(spark, tmp_path):
-    stored = [{"flrID": "f1", "peakTime": "2029-12-24T00:00Z"}, {"flrID": "s", "peakTime": "2028-01-01T00:00Z"}]
+    stored = [
+        {"flrID": "f1", "peakTime": "2029-12-24T00:00Z"},
+        {"flrID": "s", "peakTime": "2028-01-01T00:00Z"},
+    ]
     timeline = flare_events(staged(spark, FLARES, stored))
-    with temporary_settings(spark, {PARTITION_FROM_SETTING: "0"}):
+    with temporary_settings(spark, ALWAYS_PARTITION):
         for load in (SECOND_LOAD, FIRST_LOAD):
             responses = deliver(spark, tmp_path, FEED_RESPONSES, load)
             feeds.maintain_daily_counts(responses, timeline, str(tmp_path)).awaitTermination()
