@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heliospark import queries
 from heliospark.jobs.catch_up import catch_up
-from heliospark.jobs.fetch import SLICE_DAYS, fetch_feeds
+from heliospark.jobs.fetch import SLICE_DAYS, fetch_feeds, land_saved_answers
 from heliospark.jobs.load import load_responses
 from heliospark.jobs.publish import publish
 from heliospark.jobs.refresh import refresh
@@ -32,7 +32,8 @@ from heliospark.schemas import (
     RAW_TABLES,
 )
 from heliospark.session import build_session
-from heliospark.sources.archive import document_entries, read_documents
+from heliospark.sources.archive import document_entries
+from heliospark.sources.documents import read_documents
 from heliospark.sources.feed_service import FeedService
 from heliospark.sources.tables import read_files
 from heliospark.storage.table_store import TableStore
@@ -50,6 +51,7 @@ _LIVE_JOBS = {
 
 _OPTIONS = {
     "--url": {"required": True, "help": "the catalogue's base URL, without a feed's name"},
+    "--answers": {"required": True, "help": "a folder of files like FLR/<start>_<end>.json"},
     "--landing": {"required": True, "help": "the folder of landed responses"},
     "--warehouse": {"required": True, "help": "the folder of the raw tables and marts"},
     "--site": {"required": True, "help": "the folder of the published JSON"},
@@ -72,6 +74,8 @@ _OPTIONS = {
     "--run-time": {"type": datetime.fromisoformat, "help": "an ISO time, in UTC (default: now)"},
     "--strict": {"action": "store_true", "help": "fail on malformed times"},
     "--every": {"help": "keep running and look this often, like '60 seconds' (default: once)"},
+    "--batch-files": {"type": int, "help": "the most files per batch (default: all new ones)"},
+    "--conf": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "Spark settings"},
     "job": {"choices": list(_LIVE_JOBS)},
     "name": {"choices": list(queries.catalogue()), "metavar": "name", "help": "see `list`"},
     "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "query parameters"},
@@ -97,12 +101,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("heliospark").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    options.run(build_session(_by_name(options.conf)), options)
 
 
 def _parser() -> ArgumentParser:
     commands = {
         "fetch": (_fetch, "--url --landing --start --end --slice-days --connections --run-time"),
+        "land": (_land, "--answers --landing --run-time"),
         "load": (_load, "--landing --warehouse --seed --since --feeds"),
         "catch-up": (_catch_up, "--landing --warehouse --seed --since"),
         "transform": (_transform, "--warehouse --seed --run-time --strict"),
@@ -112,14 +117,14 @@ def _parser() -> ArgumentParser:
             "--landing --warehouse --site --seed --since --archive --archive-rows"
             " --run-time --strict",
         ),
-        "stream-loads": (_stream_loads, "--landing --warehouse --seed --every"),
+        "stream-loads": (_stream_loads, "--landing --warehouse --seed --every --batch-files"),
         "stream-site": (
             _stream_site,
-            "--landing --warehouse --site --seed --archive --archive-rows --every",
+            "--landing --warehouse --site --seed --archive --archive-rows --every --batch-files",
         ),
-        "stream-calendar": (_stream_calendar, "--landing --data --output --every"),
-        "stream-links": (_stream_links, "--flares --cmes --output --every"),
-        "stream-live": (_stream_live, "job --polls --output --every"),
+        "stream-calendar": (_stream_calendar, "--landing --data --output --every --batch-files"),
+        "stream-links": (_stream_links, "--flares --cmes --output --every --batch-files"),
+        "stream-live": (_stream_live, "job --polls --output --every --batch-files"),
         "query": (_query, "name --data --set --save"),
         "unused": (_unused, "--folder"),
     }
@@ -127,7 +132,7 @@ def _parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, option_names) in commands.items():
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in option_names.split():
+        for option in [*option_names.split(), "--conf"]:
             subparser.add_argument(option, **_OPTIONS[option])
         subparser.set_defaults(run=run, run_time=datetime.now(timezone.utc))
     subparsers.add_parser("list", help="List the ready-made queries.")
@@ -148,6 +153,11 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _land(spark: SparkSession, options: Namespace) -> None:
+    """Land answers that were saved as JSON files."""
+    land_saved_answers(spark, options.answers, options.landing, options.run_time)
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Merge landed responses into the raw tables."""
     tables = [table for table in RAW_TABLES if table.feed in options.feeds]
@@ -187,7 +197,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_loads(spark: SparkSession, options: Namespace) -> None:
     """Load responses as they land."""
-    responses = read_arrivals(spark, options.landing, FEED_RESPONSES)
+    responses = read_arrivals(spark, options.landing, FEED_RESPONSES, options.batch_files)
     feeds.maintain_raw_tables(
         responses, options.warehouse, seed_dir=options.seed, every=options.every
     ).awaitTermination()
@@ -197,7 +207,7 @@ def _stream_site(spark: SparkSession, options: Namespace) -> None:
     """Load, transform and publish as responses land."""
     with _earlier_archive(spark, options) as earlier:
         feeds.maintain_site(
-            read_arrivals(spark, options.landing, FEED_RESPONSES),
+            read_arrivals(spark, options.landing, FEED_RESPONSES, options.batch_files),
             options.warehouse,
             options.site,
             seed_dir=options.seed,
@@ -208,7 +218,7 @@ def _stream_site(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_calendar(spark: SparkSession, options: Namespace) -> None:
     """Keep daily event counts current as responses land."""
-    responses = read_arrivals(spark, options.landing, FEED_RESPONSES)
+    responses = read_arrivals(spark, options.landing, FEED_RESPONSES, options.batch_files)
     stored = read_timeline(spark, options.data)
     feeds.maintain_daily_counts(
         responses, stored, options.output, every=options.every
@@ -217,8 +227,8 @@ def _stream_calendar(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_links(spark: SparkSession, options: Namespace) -> None:
     """Pair arriving ejections with the flares that they name."""
-    flares = stage(read_arrivals(spark, options.flares, FLARES), FLARES)
-    cmes = stage(read_arrivals(spark, options.cmes, CMES), CMES)
+    flares = stage(read_arrivals(spark, options.flares, FLARES, options.batch_files), FLARES)
+    cmes = stage(read_arrivals(spark, options.cmes, CMES, options.batch_files), CMES)
     links.maintain_linked_pairs(
         flares, cmes, options.output, every=options.every
     ).awaitTermination()
@@ -226,7 +236,7 @@ def _stream_links(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_live(spark: SparkSession, options: Namespace) -> None:
     """Run one of the jobs on the live Kp feed."""
-    polls = read_arrivals(spark, options.polls, LIVE_POLLS)
+    polls = read_arrivals(spark, options.polls, LIVE_POLLS, options.batch_files)
     start_job = _LIVE_JOBS[options.job]
     start_job(polls, output_dir=options.output, every=options.every).awaitTermination()
 
@@ -235,8 +245,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query."""
     query = queries.catalogue()[options.name]
     defaults = query.__kwdefaults__ or {}
-    parameters = {}
-    for name, _, text in (setting.partition("=") for setting in options.set):
+    parameters = {"run_time": options.run_time} if "run_time" in defaults else {}
+    for name, text in _by_name(options.set).items():
         if name not in defaults:
             raise SystemExit(f"{options.name} has no parameter {name}; it has {sorted(defaults)}")
         parameters[name] = _PARAMETER_TYPES.get(type(defaults[name]), str)(text)
@@ -253,6 +263,10 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def _by_name(assignments: Sequence[str]) -> dict[str, str]:
+    return {name: value for name, _, value in (each.partition("=") for each in assignments)}
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.seed)
 

@@ -88,13 +88,14 @@ def write_loads(warehouse: Warehouse, responses: DataFrame, loads: Sequence[Load
     load_days = F.lit(days).cast("array<date>")
     last_ids = F.lit([load.last_response_id for load in loads]).cast("array<bigint>")
     before = {table: warehouse.raw(table) for table in RAW_TABLES}
-    with cached(judge_for_loading(responses.where(F.col("end_date").isin(days)))) as judged:
+    judged = judge_for_loading(responses.where(F.col("end_date").isin(days)))
 
-        def write_log() -> None:
-            delivered = {table: flatten(judged, table) for table in RAW_TABLES}
-            sizes = sizes_after_loads(before, delivered, load_days)
-            last_id = F.map_from_arrays(load_days, last_ids)[F.col("load_day")]
-            warehouse.append(LOAD_LOG, sizes.withColumn("last_response_id", last_id))
+    def write_log() -> None:
+        delivered = {table: flatten(judged, table) for table in RAW_TABLES}
+        sizes = sizes_after_loads(before, delivered, load_days)
+        last_id = F.map_from_arrays(load_days, last_ids)[F.col("load_day")]
+        warehouse.append(LOAD_LOG, sizes.withColumn("last_response_id", last_id))
 
+    with cached(judged, eager=True):
         write_tables = partial(apply_judged, warehouse, judged, order=BY_LOAD_DAY)
         run_together(warehouse.spark, write_tables, write_log)

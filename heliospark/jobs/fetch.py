@@ -11,6 +11,7 @@ from heliospark.functions.times import to_utc
 from heliospark.plans.flatten import TRAILING_DAYS
 from heliospark.sources.feed_service import FeedService
 from heliospark.sources.remote import fetch_responses, plan_requests
+from heliospark.sources.saved_answers import read_saved_answers
 
 log = logging.getLogger(__name__)
 
@@ -40,3 +41,11 @@ def fetch_feeds(
     responses = fetch_responses(requests, service, run_time, connections)
     responses.write.mode("append").parquet(landing_dir)
     log.info("landed the feeds from %s through %s in %s", start, end, landing_dir)
+
+
+def land_saved_answers(
+    spark: SparkSession, answers_dir: str, landing_dir: str, run_time: datetime
+) -> None:
+    """Add answers that were saved as JSON files to the landing folder, as if just fetched."""
+    read_saved_answers(spark, answers_dir, run_time).write.mode("append").parquet(landing_dir)
+    log.info("landed the answers from %s in %s", answers_dir, landing_dir)

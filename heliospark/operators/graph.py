@@ -10,10 +10,12 @@ tasks.
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from heliospark.operators import graph_blocks
 from heliospark.operators.frames import empty_frame, stack
@@ -24,6 +26,7 @@ from heliospark.storage.scratch import materialize
 
 BLOCK_ARCS = 1_000_000
 
+_PASSES_BY_NAME = 3
 _ROOTS = fields(node=TEXT, root=TEXT)
 _LABELS = fields(node=TEXT, hops=INT, origin=TEXT)
 
@@ -77,19 +80,38 @@ def nearest_origins(
 
 
 def _spread(arcs: DataFrame, labels: DataFrame, block_arcs: int) -> DataFrame:
-    """Carry labels along the arcs until no node is offered a better one."""
-    step = partial(graph_blocks.in_blocks, step=graph_blocks.spread_origins, block_arcs=block_arcs)
+    """Carry labels along the arcs until no node is offered a better one.
+
+    Linked nodes tend to have similar names, so a few passes by name usually suffice. After those
+    the arcs are arranged by component, which settles in one pass any that fits in a block.
+    """
     reached = empty_frame(arcs.sparkSession, _LABELS)
-    while True:
+    for passes in count(1):
         known = stack([labels, reached]).withColumnRenamed("node", "source")
-        offers = _by_node(lookup(arcs, known, "source")).mapInArrow(step, _LABELS)
+        labelled = lookup(arcs, known, "source")
+        if passes <= _PASSES_BY_NAME:
+            arranged = _by_node(labelled)
+        else:
+            arranged = _by_component(labelled, blocks=arcs.count() // block_arcs + 1)
+        offers = _in_blocks(arranged, graph_blocks.spread_origins, _LABELS, block_arcs)
         choices = stack(
             [reached.withColumn("is_new", F.lit(False)), offers.withColumn("is_new", F.lit(True))]
         )
         best = materialize(first_per_key(choices, ["node"], "hops", "origin", "is_new"))
-        reached = best.drop("is_new")
-        if best.where("is_new").isEmpty():
-            return stack([labels, reached])
+        reached, changed = best.drop("is_new"), best.where("is_new")
+        if changed.isEmpty():
+            break
+        if passes == _PASSES_BY_NAME:
+            roots = connected_components(arcs, block_arcs).toDF("source", "root")
+            arcs = materialize(lookup(arcs, roots, "source"))
+        if passes >= _PASSES_BY_NAME:
+            arcs = materialize(_in_components_of(arcs, changed))
+    return stack([labels, reached])
+
+
+def _in_components_of(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    entering = lookup(arcs, nodes.select(F.col("node").alias("target")), "target", "left_semi")
+    return lookup(arcs, entering.select("root").distinct(), "root", "left_semi")
 
 
 def _not_into(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -99,8 +121,8 @@ def _not_into(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, seed: int, block_arcs: int) -> tuple[DataFrame, DataFrame]:
     """One pass: each node's root, and the edges between roots that share a node."""
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
-    step = partial(graph_blocks.in_blocks, step=graph_blocks.local_roots, block_arcs=block_arcs)
-    found = materialize(_by_node(_both_ways(edges)).withColumns(ranks).mapInArrow(step, _ROOTS))
+    arcs = _by_node(_both_ways(edges)).withColumns(ranks)
+    found = materialize(_in_blocks(arcs, graph_blocks.local_roots, _ROOTS, block_arcs))
     roots = first_per_key(found, ["node"], F.xxhash64(F.lit(seed), "root"), "root")
     between = (
         lookup(found.toDF("node", "source"), roots.toDF("node", "target"), "node", "inner")
@@ -119,3 +141,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _by_node(arcs: DataFrame) -> DataFrame:
     return arcs.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
+
+
+def _by_component(arcs: DataFrame, blocks: int) -> DataFrame:
+    order = ["root", "source", "target"]
+    return arcs.repartitionByRange(blocks, *order).sortWithinPartitions(order)
+
+
+def _in_blocks(
+    arcs: DataFrame, step: graph_blocks.BlockStep, schema: StructType, block_arcs: int
+) -> DataFrame:
+    work = partial(graph_blocks.in_blocks, step=step, block_arcs=block_arcs)
+    return arcs.mapInArrow(work, schema)

@@ -32,6 +32,8 @@ def in_blocks(
 def local_roots(arcs: pa.Table) -> pa.Table:
     """For each node, the node of lowest rank that the block's arcs connect it to."""
     nodes, source, target = _number_nodes(arcs)
+
+    # Renumber the nodes by rank, so that a lower number is the better root.
     rank = np.empty(len(nodes), dtype=np.int64)
     rank[source] = arcs["source_rank"].to_numpy()
     rank[target] = arcs["target_rank"].to_numpy()
@@ -39,6 +41,8 @@ def local_roots(arcs: pa.Table) -> pa.Table:
     place = np.argsort(by_rank)
     nodes, source, target = nodes.take(by_rank), place[source], place[target]
 
+    # Hang each arc's higher end under its lower one, point every node straight at its root, and
+    # go on with the arcs that still join two roots.
     root = np.arange(len(nodes))
     while source.size:
         np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
@@ -67,6 +71,8 @@ def spread_origins(arcs: pa.Table) -> pa.Table:
         + pc.index_in(known["origin"], origins).to_numpy()
     )
 
+    # A node's neighbours are `neighbours[first_arc[node] : first_arc[node + 1]]`. In each step the
+    # nodes whose label has just improved offer it, one hop longer, to all of theirs.
     by_source = np.argsort(source)
     neighbours = target[by_source]
     first_arc = np.searchsorted(source[by_source], np.arange(len(nodes) + 1))

@@ -100,7 +100,7 @@ def leftovers(judged: DataFrame, stored: Mapping[RawTable, DataFrame]) -> DataFr
         stored: The child tables to examine, as they are before the load.
     """
     tables = dict.fromkeys(level for table in stored for level in (table.parent, table))
-    with cached(judged.drop("body")) as parsed:
+    with cached(judged.drop("body"), eager=True) as parsed:
         last = materialize(_last_deliveries(parsed, tables))
     return stack(_table_leftovers(table, rows, last) for table, rows in stored.items())
 

@@ -1,7 +1,7 @@
 """Ready-made queries: functions of `(spark, data_dir)` that return a DataFrame.
 
 A data folder holds the input tables as `<table>.parquet`, or is a warehouse or a site that the
-jobs have written. Queries that write take an optional `output_dir`; without one they use a
+jobs have written. Batch queries that write take an optional `output_dir`; without one they use a
 scratch folder that lasts until the application ends.
 """
 

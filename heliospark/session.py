@@ -12,12 +12,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Settings that can only be chosen when a session starts. The jobs here run many short queries,
-# so they keep generated code across batches and don't record a call site for every column.
+# Settings that can only be chosen when a session starts. The jobs here run unattended, as many
+# short queries, so they keep generated code across batches and record no call site per column.
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
 }
 
 

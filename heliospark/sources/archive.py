@@ -6,17 +6,13 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from heliospark.functions.columns import ColumnLike
 from heliospark.functions.json_text import parse_objects, variant_to_number
-from heliospark.operators.frames import empty_frame
-from heliospark.schemas import ARCHIVE_FILES, EVENT_COLUMNS, TEXT, fields
-from heliospark.session import apply_defaults
-from heliospark.storage import files
+from heliospark.schemas import EVENT_COLUMNS, TEXT, fields
 from heliospark.storage.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -25,24 +21,6 @@ log = logging.getLogger(__name__)
 _ENTRY = fields(**dict.fromkeys(EVENT_COLUMNS, TEXT) | {"severity_score": VariantType()})
 
 
-def read_documents(spark: SparkSession, path: str, pattern: str = "*.{json,txt}") -> DataFrame:
-    """Read the matching files at or below a path as `file_id`, `file_name` and `content`.
-
-    Ids follow the order of the names. An unreadable or empty file has null content, and a
-    missing path is an empty archive.
-    """
-    if not files.exists(spark, path):
-        log.info("there is no archive at %s yet", path)
-        return empty_frame(spark, ARCHIVE_FILES.schema)
-    reader = apply_defaults(spark).read.option("ignoreCorruptFiles", True)
-    texts = reader.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    names = pa.array(sorted(texts.inputFiles()), pa.string())
-    ids = pa.array(range(len(names)), pa.int64())
-    listing = spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
-    contents = texts.select(F.input_file_name().alias("file_name"), F.col("value").alias("content"))
-    return listing.join(contents, "file_name", "left").select(*ARCHIVE_FILES.columns)
-
-
 def parse_document(content: ColumnLike) -> Column:
     """A document's entries; null unless it is one complete JSON array of objects."""
     return parse_objects(content, _ENTRY)

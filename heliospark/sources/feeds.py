@@ -7,6 +7,7 @@ stored rows with the part of it that happened to be readable.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 
 from heliospark.functions.columns import ColumnLike, any_of
 from heliospark.functions.json_text import parse_objects
-from heliospark.schemas import FEEDS, RawTable, fields
+from heliospark.functions.times import time_literal, to_utc
+from heliospark.schemas import FEED_RESPONSES, FEEDS, RawTable, fields
 
 ACCEPTED = "accepted"
 HTTP_OK = 200
@@ -23,6 +25,21 @@ HTTP_OK = 200
 _Flaw = Callable[[Column, RawTable], Column]
 
 
+def as_responses(answers: DataFrame, fetched_at: datetime) -> DataFrame:
+    """Successful answers, numbered by `request_no`, as rows of `feed_responses`.
+
+    Response ids rise with `fetched_at`, so a later fetch outranks an earlier one when loaded.
+    """
+    first_id = (to_utc(fetched_at) - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    return answers.withColumns(
+        {
+            "response_id": F.col("request_no") + first_id,
+            "fetched_at": time_literal(fetched_at),
+            "http_status": F.lit(HTTP_OK),
+        }
+    ).select(*FEED_RESPONSES.columns)
+
+
 def judge_responses(responses: DataFrame, feeds: Iterable[str] = tuple(FEEDS)) -> DataFrame:
     """Parse each body once with its feed's schema, and add `verdict` and `record_count`.
 

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliospark.functions.times import time_literal, to_utc
-from heliospark.schemas import FEED_RESPONSES, FEEDS
+from heliospark.schemas import FEEDS
 from heliospark.sources import feed_service
 from heliospark.sources.feed_service import FeedService
-from heliospark.sources.feeds import HTTP_OK
-
-_IDS_PER_SECOND = 1_000_000
+from heliospark.sources.feeds import as_responses
 
 # The client travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(feed_service)
@@ -50,8 +47,6 @@ def fetch_responses(
 ) -> DataFrame:
     """The service's answers as rows of `feed_responses`. A request that fails, fails the job.
 
-    Response ids rise with `fetched_at`, so a later fetch outranks an earlier one when loaded.
-
     Args:
         connections: The number of tasks, and so the most requests in flight at once.
     """
@@ -62,14 +57,7 @@ def fetch_responses(
                 body = service.get(request["feed"], request["start_date"], request["end_date"])
                 yield batch.slice(place, 1).append_column("body", pa.array([body], pa.string()))
 
-    seconds = (to_utc(fetched_at) - datetime(1970, 1, 1)) // timedelta(seconds=1)
     answered = requests.repartition(connections, "request_no").mapInArrow(
         ask, requests.withColumn("body", F.lit(None).cast("string")).schema
     )
-    return answered.withColumns(
-        {
-            "response_id": F.col("request_no") + seconds * _IDS_PER_SECOND,
-            "fetched_at": time_literal(fetched_at),
-            "http_status": F.lit(HTTP_OK),
-        }
-    ).select(*FEED_RESPONSES.columns)
+    return as_responses(answered, fetched_at)

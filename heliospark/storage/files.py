@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last name that matches a glob pattern, found without fetching the others from the JVM."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder; 0 if it is absent."""
     file_system, location = _locate(spark, path)

@@ -35,10 +35,16 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame cached for the length of a block. Lost partitions are recomputed."""
+def cached(frame: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep a frame cached for the length of a block. Lost partitions are recomputed.
+
+    Args:
+        eager: Fill the cache first. Scans that start side by side would each compute it.
+    """
     frame.persist()
     try:
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

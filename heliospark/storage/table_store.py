@@ -31,6 +31,9 @@ _READ_OPTIONS = {"mode": "FAILFAST"}
 # Spark reads a write's folder name as one more partition column.
 _WRITE = "write"
 
+_GATHER_EVERY = 32
+_SMALL_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class _Contents:
@@ -54,8 +57,8 @@ class TableStore:
         self.root = root.rstrip("/")
         self._version = 0
         self._tables: dict[str, _Contents] = {}
-        if commits := files.list_names(spark, f"{self.root}/commits"):
-            self._version = int(commits[-1].removesuffix(".json"))
+        if latest := files.last_match(spark, f"{self.root}/commits/*.json"):
+            self._version = int(latest.removesuffix(".json"))
             listed = json.loads(files.read_text(spark, self._commit_path(self._version)))
             self._tables = {name: _Contents(**contents) for name, contents in listed.items()}
 
@@ -78,16 +81,10 @@ class TableStore:
         """A table's rows, or only those of some partitions. A partition column comes last."""
         if name not in self:
             raise FileNotFoundError(f"{self.root} has no finished table {name}")
-        contents = self._tables[name]
-        schema = StructType.fromJson(contents.schema)
-        folders = self.folders(name)
+        folders = self._relative_folders(name)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-            if not folders:
-                return empty_frame(self.spark, schema)
-        reader = self.spark.read.format(contents.file_format).schema(schema)
-        reader = reader.options(basePath=f"{self.root}/{name}", **_READ_OPTIONS)
-        return reader.load(folders).drop(_WRITE)
+        return self._read(name, folders)
 
     def write(
         self,
@@ -102,8 +99,16 @@ class TableStore:
         self._tables[name] = self._write(name, rows, partition_by, file_format, rows_per_file)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an unpartitioned table, creating it if absent."""
-        self._extend(name, self._relative_folders(name), self._write(name, rows))
+        """Add rows to an unpartitioned table, creating it if absent.
+
+        A stream adds a little at a time, so now and then the small folders are gathered into one.
+        """
+        kept = self._relative_folders(name)
+        if len(kept) % _GATHER_EVERY == 0:
+            if small := [folder for folder in kept if self._is_small(name, folder)]:
+                rows = rows.unionByName(self._read(name, small)).hint("rebalance")
+                kept = [folder for folder in kept if folder not in small]
+        self._extend(name, kept, self._write(name, rows))
 
     def write_partitions(
         self, name: str, rows: DataFrame, partition_by: str, replacing: Collection[str] = ()
@@ -148,6 +153,18 @@ class TableStore:
     def _relative_folders(self, name: str) -> list[str]:
         return self._tables[name].folders if name in self else []
 
+    def _is_small(self, name: str, folder: str) -> bool:
+        return files.size_in_bytes(self.spark, f"{self.root}/{name}/{folder}") < _SMALL_BYTES
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        contents = self._tables[name]
+        schema = StructType.fromJson(contents.schema)
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.format(contents.file_format).schema(schema)
+        reader = reader.options(basePath=f"{self.root}/{name}", **_READ_OPTIONS)
+        return reader.load([f"{self.root}/{name}/{folder}" for folder in folders]).drop(_WRITE)
+
     def _extend(self, name: str, kept: list[str], written: _Contents) -> None:
         self._tables[name] = replace(written, folders=kept + written.folders)
 

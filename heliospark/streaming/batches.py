@@ -28,9 +28,17 @@ class Recording:
     arrival: ColumnLike
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """The Parquet files that appear below a folder, as a stream with a table's declared schema."""
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: Table, batch_files: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear below a folder, as a stream with a table's declared schema.
+
+    Args:
+        batch_files: The most files per batch, so that a backlog is worked off in steps.
+    """
     reader = apply_defaults(spark).readStream.schema(table.schema)
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
     return reader.option("recursiveFileLookup", True).parquet(inbox)
 
 

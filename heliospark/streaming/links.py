@@ -57,7 +57,8 @@ def maintain_linked_pairs(
     """Join two streams of staged events and append each pair once to a Parquet table.
 
     Either side may be submitted weeks late, so no watermark expires the join's state. It holds
-    a few narrow columns per event, and is kept on disk and not on the heap.
+    a few narrow columns per event, and is kept on disk and not on the heap. An event that arrives
+    again doesn't repeat its pairs.
 
     Args:
         state_partitions: How many parts the state is divided into, fixed at the first start;
@@ -66,7 +67,7 @@ def maintain_linked_pairs(
     settings = dict(_STATE_ON_DISK)
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    pairs = linked_pairs(flares, cmes)
+    pairs = linked_pairs(flares, cmes).dropDuplicates(["cme_id", "flr_id"])
     writer = pairs.writeStream.format("parquet").option("path", f"{output_dir}/{LINKED_PAIRS}")
     with temporary_settings(pairs.sparkSession, settings):
         return start(writer, output_dir, LINKED_PAIRS, every)

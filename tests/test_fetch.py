@@ -5,9 +5,9 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
-from heliospark.jobs.fetch import fetch_feeds
+from heliospark.jobs.fetch import fetch_feeds, land_saved_answers
 from heliospark.schemas import FEED_RESPONSES
 from heliospark.sources import feed_service
 from heliospark.sources.feed_service import TOKEN_VARIABLE, FeedService, FetchError
@@ -115,3 +115,21 @@ def test_one_failed_request_lands_nothing(spark, tmp_path):
     with pytest.raises(PythonException, match="GST from 2024-03-05 to 2024-03-05: HTTP status 404"):
         fetch_feeds(spark, service, str(tmp_path), datetime(2024, 3, 8, 6), slice_days=1)
     assert not list(tmp_path.glob("*.parquet"))
+
+
+def test_saved_answers_land_in_the_order_of_their_names(spark, tmp_path):
+    def land(name, text):
+        (tmp_path / "saved" / "GST").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "saved" / "GST" / name).write_text(text)
+        landing = str(tmp_path / f"landing {name}")
+        land_saved_answers(spark, str(tmp_path / "saved"), landing, datetime(2024, 3, 9))
+        return read_files(spark, landing, FEED_RESPONSES)
+
+    land("2024-03-01_2024-03-08.json", '[\n{"gstID": "g"}\n]')
+    landed = land("2024-02-23_2024-03-01 again.json", "")
+    assert [row[1:] for row in rows_of(landed, "response_id", "feed", "end_date", "body")] == [
+        ("GST", DAY, None),
+        ("GST", date(2024, 3, 8), '[\n{"gstID": "g"}\n]'),
+    ]
+    with pytest.raises(PySparkException, match="undated.json isn't named"):
+        land("undated.json", "[]")

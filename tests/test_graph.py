@@ -105,3 +105,10 @@ def test_nearest_origins_have_no_depth_limit(spark):
     found = nearest(spark, edges, origins)
     assert found["n1000"] == (1000, "n0000")
     assert found == search(edges, origins)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_nearest_origins_along_a_chain_whose_names_are_scattered(spark):
+    chain = [f"n{number}" for number in Random(2).sample(range(3000), 3000)]
+    edges = [*pairwise(chain), *pairwise("abcd"), *pairwise("xyz")]
+    assert nearest(spark, edges, [chain[0], "a"]) == search(edges, [chain[0], "a"])

@@ -13,7 +13,8 @@ from heliospark.queries.live import current_conditions
 from heliospark.queries.staging import stage_storms
 from heliospark.queries.warehouse import DEFECTS, build_warehouse_models, warehouse_quality_report
 from heliospark.schemas import ARCHIVE_EVENTS, FLARES, IMPACTS, KP_READINGS, STORMS
-from heliospark.sources.archive import document_entries, read_documents
+from heliospark.sources.archive import document_entries
+from heliospark.sources.documents import read_documents
 from heliospark.storage.table_store import TableStore
 from tests.support import frame, published_events, rows_of, staged, write_tables
 

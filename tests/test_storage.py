@@ -1,13 +1,14 @@
 """Commits, partitions and scratch folders."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from heliospark.storage import files
+from heliospark.storage import files, table_store
 from heliospark.storage.scratch import (
     SHARED_FOLDER_SETTING,
     materialize,
@@ -63,6 +64,16 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     assert rows_of(store.read("table", ["2"])) == []
 
 
+def test_small_appends_are_gathered_without_losing_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "_GATHER_EVERY", 2)
+    for number in range(3):
+        store = TableStore(spark, str(tmp_path))
+        store.append("table", numbers(spark, number, number + 1))
+        store.commit()
+    assert len(store.folders("table")) == 1
+    assert rows_of(store.read("table"), "id") == [(0,), (1,), (2,)]
+
+
 def test_superseded_and_abandoned_folders_are_listed_and_kept(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.write_partitions("table", numbers(spark, 9, 11), "tens")
@@ -91,6 +102,14 @@ def test_a_text_file_is_replaced_without_leftovers(spark, tmp_path):
     assert not list(tmp_path.rglob("*.draft"))
 
 
+def test_the_last_match_is_found_by_name_and_not_by_age(spark, tmp_path):
+    assert files.last_match(spark, f"{tmp_path}/absent/*.json") is None
+    for number in Random(0).sample(range(50), 50):
+        (tmp_path / f"{number:03d}.json").touch()
+    (tmp_path / "999.draft").touch()
+    assert files.last_match(spark, f"{tmp_path}/*.json") == "049.json"
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert all(shared in file for file in materialize(numbers(spark, 0, 1)).inputFiles())

@@ -143,6 +143,7 @@ def test_a_pair_is_found_whichever_side_arrives_late(spark, tmp_path):
     batches = [
         ([flare("early")], [cme("waiting", "01:00", "late", "late")]),
         ([flare("late")], [cme("tardy", "00:00", "early"), cme("too slow", "01:01", "early")]),
+        ([flare("early")], [cme("waiting", "01:00", "late")]),
     ]
     for flares, cmes in batches:
         maintain_linked_pairs(
