@@ -20,10 +20,10 @@ from heliospark.concurrency import run_together
 from heliospark.jobs.load import apply_judged, judge_for_loading
 from heliospark.operators.frames import empty_frame, stack
 from heliospark.plans.flatten import flatten
-from heliospark.plans.quality import sizes_after_loads
+from heliospark.plans.loading import BY_LOAD_DAY, sizes_after_loads
 from heliospark.schemas import BIGINT, DATE, RAW_TABLES, TEXT, fields
 from heliospark.storage.scratch import cached
-from heliospark.storage.warehouse import BY_LOAD_DAY, Warehouse
+from heliospark.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

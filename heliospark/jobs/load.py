@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from heliospark.concurrency import run_together
 from heliospark.plans.flatten import flatten
+from heliospark.plans.loading import BY_RESPONSE
 from heliospark.plans.quality import row_counts
 from heliospark.schemas import FEED_RESPONSES, FEEDS, RAW_TABLES, RawTable
 from heliospark.sources.feeds import ACCEPTED, is_accepted, judge_responses
 from heliospark.storage.scratch import cached
 from heliospark.storage.table_store import TableStore
-from heliospark.storage.warehouse import BY_RESPONSE, Warehouse
+from heliospark.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

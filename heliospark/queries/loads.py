@@ -17,6 +17,7 @@ from heliospark.operators.frames import stack
 from heliospark.operators.joins import lookup
 from heliospark.plans.feed_audit import impact_replacements
 from heliospark.plans.flatten import flatten
+from heliospark.plans.loading import BY_LOAD_DAY
 from heliospark.queries.inputs import output_folder, read_judged
 from heliospark.schemas import (
     ANALYSES,
@@ -32,7 +33,7 @@ from heliospark.schemas import (
 from heliospark.sources.feeds import judge_responses
 from heliospark.sources.tables import read_table
 from heliospark.storage.scratch import materialize
-from heliospark.storage.warehouse import BY_LOAD_DAY, Warehouse
+from heliospark.storage.warehouse import Warehouse
 
 # The column that best tells a table's rows apart in a listing.
 _LABELS = {CMES: "sourceLocation", ANALYSES: "type", IMPACTS: "location"}

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# A write option for folders whose completeness is known in another way.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -53,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
     """Write a small UTF-8 file under a hidden name, then rename it, so it is never seen in part.
 
-    An existing file is an error unless `replace` is set.
+    An existing file is a `FileExistsError` unless `replace` is set.
     """
     file_system, location = _locate(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.draft")
@@ -62,9 +65,13 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Fal
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+    if not replace:
+        move(spark, draft.toString(), path)
+        return
+    # Only Hadoop's `FileContext` can rename onto an existing file.
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE if replace else rename.NONE
+    options[0] = rename.OVERWRITE
     context = _hadoop(spark, "FileContext").getFileContext(location.toUri(), file_system.getConf())
     context.rename(draft, location, options)
 

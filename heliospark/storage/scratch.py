@@ -61,5 +61,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+    frame.write.options(**files.NO_SUCCESS_MARKER).parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

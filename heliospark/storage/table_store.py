@@ -24,8 +24,8 @@ from pyspark.sql.types import StructType
 from heliospark.operators.frames import empty_frame
 from heliospark.storage import files
 
-# JSON tables keep their nulls, and a damaged line is an error. Parquet ignores both options.
-_WRITE_OPTIONS = {"ignoreNullFields": "false"}
+# JSON tables keep their nulls, and a damaged line in one is an error.
+_WRITE_OPTIONS = {"ignoreNullFields": "false", **files.NO_SUCCESS_MARKER}
 _READ_OPTIONS = {"mode": "FAILFAST"}
 
 # Spark reads a write's folder name as one more partition column.

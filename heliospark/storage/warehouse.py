@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.functions.times import month_label, parse_feed_time
 from heliospark.operators.frames import empty_frame, stack
-from heliospark.operators.merge import last_groups, last_per_key
+from heliospark.plans.loading import BY_RESPONSE, latest_versions
 from heliospark.schemas import RawTable
 from heliospark.sources.tables import read_table, table_path
 from heliospark.storage.table_store import TableStore
 from heliospark.storage.upserts import is_worth_partitioning, merge_into
 
-# The orders in which deliveries can outrank each other.
-BY_RESPONSE = ("response_id",)
-BY_LOAD_DAY = ("load_day", "response_id")
-
 _MONTH = "month"
 
 
@@ -53,21 +50,8 @@ class Warehouse(TableStore):
     def merge(
         self, table: RawTable, deliveries: DataFrame, order: Sequence[str] = BY_RESPONSE
     ) -> None:
-        """Replace stored rows by their keys' last deliveries, without committing.
-
-        Stored rows compete by the response that wrote them, so responses may be applied again
-        or out of order and still give the same table.
-        """
-
-        def settle(versions: DataFrame) -> DataFrame:
-            if table.keyed:
-                kept = last_per_key(versions, [table.key], *order, *table.positions)
-            else:
-                # A replayed response ties with the rows that it wrote; only one may stay.
-                marked = versions.withColumn("is_stored", F.isnull(table.position))
-                kept = last_groups(marked, table.key, *order, "is_stored")
-            return kept.drop(*table.positions, "is_stored")
-
+        """Replace stored rows by their keys' last deliveries, without committing."""
+        settle = partial(latest_versions, table=table, order=order)
         deliveries = _with_month(deliveries, table)
         if table.name not in self:
             seed = _with_month(self.raw(table), table)

@@ -5,7 +5,6 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from heliospark.storage import files, table_store
@@ -46,7 +45,7 @@ def test_only_the_first_of_two_concurrent_jobs_commits(spark, tmp_path):
     first.write("table", numbers(spark, 0, 1))
     second.write("table", numbers(spark, 1, 2))
     first.commit()
-    with pytest.raises(Py4JJavaError, match="already exists"):
+    with pytest.raises(FileExistsError):
         second.commit()
     assert rows_of(TableStore(spark, str(tmp_path)).read("table"), "id") == [(0,)]
 
