@@ -62,13 +62,14 @@ def impact_forecasts(
     cmes: DataFrame, analyses: DataFrame, runs: DataFrame, impacts: DataFrame
 ) -> DataFrame:
     """Every predicted impact beside its run, analysis and ejection; an orphan keeps its row."""
-    wide = impacts.select("enlil_link", "location", "arrival_time", "is_glancing_blow")
-    for parent in (
-        runs.select("enlil_link", "analysis_link", "model_completion_time"),
+    # Joined from the top down, so that the impacts are shuffled only once.
+    wide = cmes.select("cme_id", "start_time", "source_location")
+    for children in (
         analyses.select("analysis_link", "cme_id", "is_most_accurate", "speed"),
-        cmes.select("cme_id", "start_time", "source_location"),
+        runs.select("enlil_link", "analysis_link", "model_completion_time"),
+        impacts.select("enlil_link", "location", "arrival_time", "is_glancing_blow"),
     ):
-        wide = lookup(wide, parent, parent.columns[0])
+        wide = lookup(children, wide, wide.columns[0])
     return wide.withColumns(
         {
             "transit_minutes": minutes_between("start_time", "arrival_time"),

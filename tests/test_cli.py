@@ -1,6 +1,7 @@
 """The command line, from landed files to a published site."""
 
 import json
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,10 @@ import pytest
 from heliospark.cli import main
 from heliospark.queries.analytics import storm_profiles
 from heliospark.queries.archive import archive_summary
-from heliospark.schemas import FEED_RESPONSES
+from heliospark.schemas import FEED_RESPONSES, LIVE_POLLS
+from heliospark.storage.table_store import TableStore
+from heliospark.streaming.aurora import LIVE_OUTLOOK_FILE
+from heliospark.streaming.feeds import DAILY_COUNTS
 from tests.scenario import FIRST_LOAD, RUN_TIME, SECOND_DAY, SECOND_LOAD
 from tests.support import arrow_table, published_events, rows_of
 
@@ -58,6 +62,33 @@ def test_two_days_of_operation(spark, tmp_path, capsys):
     assert spark.read.json(first_edition).count() == len(first_ids)
 
 
+def test_saved_answers_are_landed_and_streamed_to_a_site_and_a_calendar(spark, tmp_path):
+    def folders(*names):
+        return [f"--{name}={tmp_path / name}" for name in names]
+
+    (tmp_path / "answers" / "GST").mkdir(parents=True)
+    (tmp_path / "answers" / "GST" / "2030-01-25_2030-02-01.json").write_text(FIRST_LOAD[2]["body"])
+    main(["land", *folders("answers", "landing")])
+    main(["stream-site", *folders("landing", "warehouse", "site")])
+    main(["stream-calendar", *folders("landing", "output"), f"--data={tmp_path / 'warehouse'}"])
+
+    assert [event["event_id"] for event in published_events(tmp_path / "site")] == ["g1"]
+    counts = TableStore(spark, f"{tmp_path}/output").read(DAILY_COUNTS)
+    assert rows_of(counts) == [(date(2030, 1, 31), "GST", 1)]
+
+
+def test_a_backlog_of_polls_is_taken_file_by_file(tmp_path):
+    (tmp_path / "polls").mkdir()
+    for poll_id in range(3):
+        poll = {"poll_id": poll_id, "observed_time": RUN_TIME, "kp_index": 5.0 + poll_id}
+        pq.write_table(arrow_table(LIVE_POLLS, [poll]), tmp_path / "polls" / f"{poll_id}.parquet")
+
+    folders = [f"--polls={tmp_path / 'polls'}", f"--output={tmp_path}"]
+    main(["stream-live", "outlook", *folders, "--batch-files=1"])
+    assert json.loads((tmp_path / LIVE_OUTLOOK_FILE).read_text())["aurora_chance"] == "high"
+    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]"))) == 3
+
+
 def test_a_query_takes_parameters_and_saves_its_result(tmp_path, awkward_dir):
     parameters = ["--set", "month=2024-03-01", "types=CME,SEP"]
     folders = [f"--data={awkward_dir}", f"--save={tmp_path}/out"]
