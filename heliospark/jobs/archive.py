@@ -77,7 +77,7 @@ def export_pages(events: DataFrame, site: TableStore, page_events: int = PAGE_EV
     This is the form that a browser parses in one call and that `import_documents` takes back in.
     An archive of at most `page_events` becomes a single document.
     """
-    documents = archive.as_pages(_writable(events), page_events).orderBy("page").select("document")
+    documents = archive.as_pages(_writable(events), page_events)
     publish_table(site, PAGED_EXPORT, documents, file_format="text", rows_per_file=1)
 
 

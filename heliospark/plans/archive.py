@@ -149,13 +149,20 @@ def published_order() -> list[Column]:
 
 
 def as_pages(events: DataFrame, page_events: int) -> DataFrame:
-    """The events in published order as JSON arrays of `page_events` each: `page` and `document`."""
-    numbered = with_position(sort_into_slices(events, *published_order()))
-    page = F.ceil(F.col("position") / page_events).alias("page")
+    """One `document` per page, in published order: a JSON array of up to `page_events` events."""
+    if page_events < 1:
+        raise ValueError("a page must hold at least one event")
     placed = F.struct("position", F.struct(*EVENT_COLUMNS).alias("event"))
     in_order = F.sort_array(F.collect_list(placed))["event"]
-    document = F.to_json(in_order, {"ignoreNullFields": "false"})
-    return numbered.groupBy(page).agg(document.alias("document"))
+    return (
+        with_position(sort_into_slices(events, *published_order()))
+        .withColumn("page", F.ceil(F.col("position") / page_events))
+        .repartitionByRange("page")
+        .groupBy("page")
+        .agg(F.to_json(in_order, {"ignoreNullFields": "false"}).alias("document"))
+        .orderBy("page")
+        .select("document")
+    )
 
 
 def _has_id() -> Column:
