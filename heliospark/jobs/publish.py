@@ -12,10 +12,8 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from heliospark.concurrency import run_together
 from heliospark.jobs.transform import OUTLOOK, TIMELINE
@@ -58,13 +56,12 @@ def publish_archive(
     history = [site.read(TIMELINE) if TIMELINE in site else empty_frame(site.spark, EVENT)]
     if earlier is not None:
         history.append(earlier)
-    merged = archive.merge_archive(stack(history), timeline).orderBy(archive.published_order())
-    written = Observation()
-    counted = merged.observe(written, F.count("*").alias("rows"))
-    write = partial(publish_table, site, TIMELINE, counted)
-    _, fresh_rows = run_together(site.spark, write, timeline.count)
+    merged = archive.merge_archive(stack(history), timeline)
+    publish_table(site, TIMELINE, merged.orderBy(archive.published_order()))
 
-    report = PublishReport(written.get["rows"], fresh_rows)
+    # Each event is one line, so the published files can be counted without parsing them.
+    lines = site.spark.read.text(site.folders(TIMELINE))
+    report = PublishReport(*run_together(site.spark, lines.count, timeline.count))
     log.info("published %d events, from %d fresh rows", report.merged_rows, report.fresh_rows)
     return report
 

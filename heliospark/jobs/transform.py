@@ -26,8 +26,10 @@ class MalformedTimesError(ValueError):
     """A strict run met times that cannot be parsed."""
 
 
-def transform(raw: Tables, store: TableStore, run_time: datetime, *, strict: bool = False) -> None:
-    """Expose the raw tables' staging views and replace both marts in one commit."""
+def transform(
+    raw: Tables, store: TableStore, run_time: datetime, *, strict: bool = False
+) -> Tables:
+    """Expose and return the raw tables' staging views, and replace both marts in one commit."""
     staged = expose_views(raw, strict=strict)
     run_together(
         store.spark,
@@ -35,6 +37,7 @@ def transform(raw: Tables, store: TableStore, run_time: datetime, *, strict: boo
         partial(write_outlook, staged, store, run_time),
     )
     store.commit()
+    return staged
 
 
 def expose_views(raw: Tables, *, strict: bool = False) -> dict[RawTable, DataFrame]:

@@ -62,13 +62,16 @@ def build_warehouse_models(
 ) -> DataFrame:
     """Expose the seven staging views, rebuild both marts, and describe all nine."""
     store = output_store(spark, output_dir)
-    transform.transform(read_raw(spark, data_dir, *RAW_TABLES), store, run_time, strict=strict)
-    views = {view_name(table): staged_name(table.main_time) for table in RAW_TABLES}
-    marts = {TIMELINE: "event_time", OUTLOOK: "last_observed_time"}
-    return stack(
-        [describe_model(name, "view", spark.table(name), time) for name, time in views.items()]
-        + [describe_model(name, "table", store.read(name), time) for name, time in marts.items()]
-    )
+    raw = read_raw(spark, data_dir, *RAW_TABLES)
+    views = [
+        describe_model(view_name(table), "view", rows, staged_name(table.main_time))
+        for table, rows in transform.transform(raw, store, run_time, strict=strict).items()
+    ]
+    marts = [
+        describe_model(TIMELINE, "table", store.read(TIMELINE), "event_time"),
+        describe_model(OUTLOOK, "table", store.read(OUTLOOK), "last_observed_time"),
+    ]
+    return stack(views + marts)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from heliospark.operators.frames import empty_frame
 from heliospark.storage import files
 
 # JSON tables keep their nulls, and a damaged line in one is an error.
@@ -159,8 +158,6 @@ class TableStore:
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         contents = self._tables[name]
         schema = StructType.fromJson(contents.schema)
-        if not folders:
-            return empty_frame(self.spark, schema)
         reader = self.spark.read.format(contents.file_format).schema(schema)
         reader = reader.options(basePath=f"{self.root}/{name}", **_READ_OPTIONS)
         return reader.load([f"{self.root}/{name}/{folder}" for folder in folders]).drop(_WRITE)

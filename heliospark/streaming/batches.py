@@ -18,6 +18,9 @@ from heliospark.session import apply_defaults
 from heliospark.storage import files
 from heliospark.storage.scratch import scratch_folder
 
+# By default Spark skips a file dated a week before the newest one, as a restored copy may be.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -39,7 +42,7 @@ def read_arrivals(
     reader = apply_defaults(spark).readStream.schema(table.schema)
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
-    return reader.option("recursiveFileLookup", True).parquet(inbox)
+    return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).parquet(inbox)
 
 
 def start(

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -89,6 +90,21 @@ def test_a_backlog_of_polls_is_taken_file_by_file(tmp_path):
     assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]"))) == 3
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "job"),
+    [
+        ("fetch", ["url", "landing"], "fetch_feeds"),
+        ("catch-up", ["landing", "warehouse"], "catch_up"),
+        ("stream-loads", ["landing", "warehouse"], "feeds.maintain_raw_tables"),
+        ("stream-links", ["flares", "cmes", "output"], "links.maintain_linked_pairs"),
+    ],
+)
+def test_a_command_starts_its_job_with_fitting_arguments(tmp_path, command, options, job):
+    with patch(f"heliospark.cli.{job}", autospec=True) as stand_in:
+        main([command, *(f"--{option}={tmp_path}" for option in options)])
+    stand_in.assert_called_once()
+
+
 def test_a_query_takes_parameters_and_saves_its_result(tmp_path, awkward_dir):
     parameters = ["--set", "month=2024-03-01", "types=CME,SEP"]
     folders = [f"--data={awkward_dir}", f"--save={tmp_path}/out"]

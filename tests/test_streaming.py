@@ -1,6 +1,7 @@
 """Streams under late, repeated and reordered arrivals, and across restarts."""
 
 import json
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -132,6 +133,17 @@ def test_a_running_stream_publishes_the_outlook_after_each_batch(spark, tmp_path
         running.stop()
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    polls = deliver(spark, tmp_path, LIVE_POLLS, [poll(1, 0, 1.0)])
+    aurora.maintain_live_outlook(polls, str(tmp_path)).awaitTermination()
+
+    deliver(spark, tmp_path, LIVE_POLLS, [poll(2, 1, 7.0)])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(tmp_path / LIVE_POLLS.name / "1.parquet", (long_ago, long_ago))
+    aurora.maintain_live_outlook(polls, str(tmp_path)).awaitTermination()
+    assert json.loads((tmp_path / aurora.LIVE_OUTLOOK_FILE).read_text())["poll_id"] == 2
+
+
 def test_a_pair_is_found_whichever_side_arrives_late(spark, tmp_path):
     def flare(name):
         return {"flrID": name, "beginTime": "2024-03-09T23:00Z"}
