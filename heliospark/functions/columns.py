@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -30,3 +32,8 @@ def nan_to_null(number: ColumnLike) -> Column:
 def finite_or_null(number: ColumnLike) -> Column:
     """Null for NaN and the infinities, which JSON cannot express."""
     return F.when(F.abs(number) < float("inf"), as_column(number))
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a costly expression to a lambda variable, so that `use` may mention it many times."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heliospark.functions.columns import ColumnLike, as_column
+from heliospark.functions.columns import ColumnLike, as_column, evaluated_once
 from heliospark.schemas import BOOLEAN, TEXT, fields
 
 _STANDARD_JSON = {
@@ -31,12 +29,12 @@ def parse_array(text: ColumnLike, element: T.DataType) -> Column:
         intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["arrays"]) == 1)
         return F.when(intact, F.get(parsed["arrays"], 0))
 
-    return _evaluated_once(F.from_json(envelope, schema, _STANDARD_JSON), unwrap)
+    return evaluated_once(F.from_json(envelope, schema, _STANDARD_JSON), unwrap)
 
 
 def parse_objects(text: ColumnLike, schema: T.StructType) -> Column:
     """The objects, or null unless the text is one complete JSON array of objects of that schema."""
-    return _evaluated_once(
+    return evaluated_once(
         parse_array(text, schema), lambda objects: F.when(F.forall(objects, F.isnotnull), objects)
     )
 
@@ -64,8 +62,3 @@ def variant_to_json(value: Column) -> Column:
 def variant_to_number(value: Column) -> Column:
     """A VARIANT as a double if it is a JSON number; null for all else, quoted numbers included."""
     return F.to_json(value).try_cast("double")
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a costly expression to a lambda variable, so that `use` may mention it many times."""
-    return F.get(F.transform(F.array(value), use), 0)
