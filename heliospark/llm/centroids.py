@@ -9,6 +9,7 @@ import numpy as np
 
 _SPLIT_ROUNDS = 5
 _REFINING_ROUNDS = 4
+_CROWDED = 1.5
 _NEAR_LINKS = 24
 _FAR_LINKS = 4
 _BEAM = 16
@@ -37,10 +38,7 @@ class CentroidGraph:
         random = np.random.default_rng(0)
         centroids = np.array(list(_balanced_means(sample, min(lists, len(sample)), random)))
         for _ in range(_REFINING_ROUNDS):
-            _, cluster = np.unique(_nearest(sample, centroids, 1)[:, 0], return_inverse=True)
-            sums = np.zeros((cluster.max() + 1, sample.shape[1]))
-            np.add.at(sums, cluster, sample)
-            centroids = sums / np.bincount(cluster)[:, None]
+            centroids = _refined(sample, centroids, random)
 
         near = _nearest(centroids, centroids, _NEAR_LINKS + 1)
         far = random.integers(len(centroids), size=(len(centroids), _FAR_LINKS))
@@ -104,6 +102,19 @@ def _balanced_means(
     yield from _balanced_means(high, parts - parts // 2, random)
 
 
+def _refined(points: np.ndarray, centroids: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """One round of k-means, in which the emptiest clusters make way for splits of crowded ones."""
+    _, cluster = np.unique(_nearest(points, centroids, 1)[:, 0], return_inverse=True)
+    sizes = np.bincount(cluster)
+    means = np.zeros((len(sizes), points.shape[1]))
+    np.add.at(means, cluster, points / sizes[cluster, None])
+    by_size = np.argsort(sizes)
+    for emptiest, crowded in zip(by_size[: len(sizes) // 2], by_size[::-1]):
+        if sizes[crowded] > _CROWDED * sizes.mean():
+            means[[emptiest, crowded]] = list(_balanced_means(points[cluster == crowded], 2, random))
+    return means
+
+
 def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """Each vector's nearest centroids, nearest first."""
     count, step = min(count, len(centroids)), max(_MATRIX_CELLS // len(centroids), 1)
