@@ -2,33 +2,39 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heliospark.functions.columns import ColumnLike, as_column, evaluated_once
-from heliospark.schemas import BOOLEAN, TEXT, fields
+from heliospark.schemas import TEXT, fields
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
 
 
 def parse_array(text: ColumnLike, element: T.DataType) -> Column:
     """The elements, or null unless the text is one complete JSON array of that element type.
 
     On its own, `from_json` ignores trailing text, wraps a lone object into an array and blanks
-    mistyped fields. Inside an envelope with a closing mark, each of these becomes visible.
+    mistyped fields. So the text is parsed as a value between two marks in a map. Whatever else it
+    holds adds a key to that map or displaces a mark, and it cannot forge marks that it can't know.
     """
-    envelope = F.concat(F.lit('{"arrays":['), as_column(text), F.lit('],"closed":true}'))
-    schema = fields(arrays=T.ArrayType(T.ArrayType(element)), closed=BOOLEAN, damage=TEXT)
+    before, after = F.lit(f'{{"marked":{{"{_OPENING}":'), F.lit(f',"{_CLOSING}":null}}}}')
+    schema = fields(marked=T.MapType(TEXT, T.ArrayType(element)), damage=TEXT)
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["arrays"]) == 1)
-        return F.when(intact, F.get(parsed["arrays"], 0))
+        has_both_marks = F.map_keys(parsed["marked"]) == F.lit([_OPENING, _CLOSING])
+        intact = has_both_marks & parsed["damage"].isNull()
+        return F.when(intact, F.get(F.map_values(parsed["marked"]), 0))
 
+    envelope = F.concat(before, as_column(text), after)
     return evaluated_once(F.from_json(envelope, schema, _STANDARD_JSON), unwrap)
 
 

@@ -6,9 +6,22 @@ from datetime import date
 from heliospark.plans.feed_audit import field_profile
 from heliospark.plans.flatten import flatten
 from heliospark.plans.request_ranges import coverage
-from heliospark.schemas import FEED_RESPONSES, FLARES, KP_READINGS
+from heliospark.queries.analytics import event_links
+from heliospark.queries.archive import import_archive_files
+from heliospark.queries.warehouse import warehouse_quality_report
+from heliospark.schemas import ARCHIVE_FILES, FEED_RESPONSES, FLARES, KP_READINGS
 from heliospark.sources.feeds import judge_responses
-from tests.support import frame, response, rows_of
+from tests.support import frame, response, rows_of, write_tables
+
+# Text after a complete array that would close or extend JSON put around it.
+TRAILING_JSON = [
+    '],"x":[[]',
+    '],"closed":true} junk',
+    ',"x":[]',
+    "}} junk",
+    '},"x":{"y":1',
+    '},"marked":{"y":[]',
+]
 
 
 def with_run(run):
@@ -22,6 +35,7 @@ VERDICTS = [
     ("accepted", "FLR", '[{"flrID": "f", "instruments": [{"a": 1, "a": 2}]}]'),
     ("accepted", "CME", with_run({"link": "r", "au": 2, "impactList": [{}]})),
     ("unknown_feed", "flr", []),
+    *(("malformed", "FLR", '[{"flrID":"a"}]' + tail) for tail in TRAILING_JSON),
     ("malformed", "FLR", None),
     ("malformed", "FLR", ""),
     ("malformed", "FLR", '{"flrID": "f"}'),
@@ -96,3 +110,15 @@ def test_dates_never_asked_for_or_only_rejected_need_a_fetch(spark):
         (11, 0),
         (12, 0),
     ]
+
+
+def test_trailing_json_spoils_archive_files_and_lists_of_links(spark, tmp_path):
+    tails = list(enumerate(["", *TRAILING_JSON]))
+    files = [{"file_id": n, "content": f'[{{"event_id":"e{n}"}}]{tail}'} for n, tail in tails]
+    flares = [{"flrID": f"f{n}", "linkedEvents": '[{"activityID":"c"}]' + tail} for n, tail in tails]
+    data_dir = write_tables(tmp_path, {ARCHIVE_FILES: files, FLARES: flares})
+
+    assert rows_of(import_archive_files(spark, data_dir), "event_id") == [("e0",)]
+    assert rows_of(event_links(spark, data_dir), "from_id", "to_id") == [("f0", "c")]
+    report = rows_of(warehouse_quality_report(spark, data_dir), "table_name", "bad_json_rows")
+    assert (FLARES.name, len(TRAILING_JSON)) in report
