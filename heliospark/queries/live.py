@@ -15,7 +15,6 @@ from heliospark.plans import live
 from heliospark.queries.inputs import RUN_TIME, read_staged
 from heliospark.schemas import KP_READINGS, LIVE_POLLS
 from heliospark.sources.tables import read_table
-from heliospark.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +30,12 @@ def current_conditions(
     (readings,) = read_staged(spark, data_dir, KP_READINGS)
     nothing = live.latest_poll(empty_frame(spark, LIVE_POLLS.schema))
     try:
-        polled = materialize(live.latest_poll(read_table(spark, data_dir, LIVE_POLLS)))
+        latest = live.latest_poll(read_table(spark, data_dir, LIVE_POLLS)).toArrow()
     except (PySparkException, Py4JJavaError):
         log.warning("the live feed cannot be read; showing the stored outlook", exc_info=True)
         polled = nothing
+    else:
+        polled = spark.createDataFrame(latest, nothing.schema) if latest else nothing
     return stack(
         live.conditions(poll, readings, run_time, stale_after).select(
             F.lit(scenario).alias("scenario"), "*"

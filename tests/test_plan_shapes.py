@@ -40,6 +40,17 @@ def test_a_month_reads_other_entries_only_by_id_and_number(plan_of):
     assert ["entry_no", "event_id"] in columns_read(plan)
 
 
+def test_chosen_types_are_filtered_at_the_scan(plan_of):
+    plan = plan_of("events_by_type")
+    assert "In(event_type, [CME,GST])" in plan
+    assert ["entry_no", "event_id"] in columns_read(plan)
+
+
+def test_storms_without_a_flare_are_never_shuffled_by_flare(plan_of):
+    last_join = re.search(r"Join \[(\w+)#.*LeftOuter", plan_of("storm_source_flares"))
+    assert last_join[1] == "gst_id"
+
+
 def test_merge_counts_read_only_ids(plan_of):
     read = columns_read(plan_of("archive_merge_counts"))
     assert read == [["activityID"], ["event_id"], ["flrID"], ["gstID"]]
