@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from heliospark import queries
 from heliospark.jobs.catch_up import catch_up
+from heliospark.jobs.export import superseded_exports
 from heliospark.jobs.fetch import SLICE_DAYS, fetch_feeds, land_saved_answers
 from heliospark.jobs.load import load_responses
 from heliospark.jobs.publish import publish
 from heliospark.jobs.refresh import refresh
-from heliospark.jobs.transform import transform
+from heliospark.jobs.transform import update_marts
 from heliospark.plans.staging import stage
 from heliospark.queries.inputs import read_timeline
 from heliospark.schemas import (
@@ -36,6 +37,8 @@ from heliospark.sources.archive import document_entries
 from heliospark.sources.documents import read_documents
 from heliospark.sources.feed_service import FeedService
 from heliospark.sources.tables import read_files
+from heliospark.storage.landing import unhandled_responses
+from heliospark.storage.site import Site
 from heliospark.storage.table_store import TableStore
 from heliospark.storage.warehouse import Warehouse
 from heliospark.streaming import aurora, feeds, links, poll_summaries
@@ -159,36 +162,39 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Merge landed responses into the raw tables."""
+    """Merge newly landed responses into the raw tables."""
     tables = [table for table in RAW_TABLES if table.feed in options.feeds]
-    load_responses(_warehouse(spark, options), _responses(spark, options), tables)
+    warehouse = _warehouse(spark, options)
+    load_responses(warehouse, _new_responses(warehouse, options), tables)
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Apply the daily loads that haven't finished yet, and log the table sizes."""
-    catch_up(_warehouse(spark, options), _responses(spark, options))
+    landed = read_files(spark, options.landing, FEED_RESPONSES)
+    catch_up(_warehouse(spark, options), _since(landed, options))
 
 
 def _transform(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the timeline and the outlook from the raw tables."""
+    """Bring the timeline and the outlook up to date with the raw tables."""
     warehouse = _warehouse(spark, options)
-    raw = {table: warehouse.raw(table) for table in RAW_TABLES}
-    transform(raw, warehouse, options.run_time, strict=options.strict)
+    update_marts(warehouse, options.run_time, strict=options.strict)
+    warehouse.commit()
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the outlook and the merged archive as JSON."""
     with _earlier_archive(spark, options) as earlier:
-        publish(TableStore(spark, options.warehouse), TableStore(spark, options.site), earlier)
+        publish(TableStore(spark, options.warehouse), Site(spark, options.site), earlier)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Load, transform and publish."""
+    warehouse = _warehouse(spark, options)
     with _earlier_archive(spark, options) as earlier:
         refresh(
-            _warehouse(spark, options),
-            _responses(spark, options),
-            TableStore(spark, options.site),
+            warehouse,
+            _new_responses(warehouse, options),
+            Site(spark, options.site),
             options.run_time,
             earlier=earlier,
             strict=options.strict,
@@ -259,7 +265,9 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """Print the superseded and abandoned folders, which may be removed while no job runs."""
-    for folder in TableStore(spark, options.folder).unused_folders():
+    site = Site(spark, options.folder)
+    store = site if site.edition.number else TableStore(spark, options.folder)
+    for folder in [*store.unused_folders(), *superseded_exports(spark, options.folder)]:
         print(folder)
 
 
@@ -271,8 +279,11 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.seed)
 
 
-def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
-    responses = read_files(spark, options.landing, FEED_RESPONSES)
+def _new_responses(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return _since(unhandled_responses(warehouse, options.landing), options)
+
+
+def _since(responses: DataFrame, options: Namespace) -> DataFrame:
     if options.since is None:
         return responses
     return responses.where(F.col("fetched_at") >= F.lit(options.since).cast("timestamp_ntz"))

@@ -1,4 +1,4 @@
-"""Keep a large archive as a table: import it, merge into it by month, and export it."""
+"""Keep a large archive as a table: import it, and merge into it by month."""
 
 from __future__ import annotations
 
@@ -7,12 +7,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.columns import finite_or_null
-from heliospark.jobs.publish import publish_table
 from heliospark.operators.frames import distinct_values
 from heliospark.operators.merge import replace_groups
 from heliospark.plans import archive
-from heliospark.schemas import EVENT_COLUMNS
 from heliospark.sources.archive import document_entries
 from heliospark.storage.scratch import materialize
 from heliospark.storage.table_store import TableStore
@@ -21,10 +18,6 @@ log = logging.getLogger(__name__)
 
 IMPORTED_ENTRIES = "archive_entries"
 MONTHLY_ARCHIVE = "archive_by_month"
-MONTHLY_EXPORT = "calendar"
-PAGED_EXPORT = "pages"
-
-PAGE_EVENTS = 1000
 
 _MONTH = "event_month"
 
@@ -39,7 +32,8 @@ def import_documents(documents: DataFrame, store: TableStore) -> None:
 def store_by_month(events: DataFrame, store: TableStore) -> None:
     """Start the monthly archive from events with distinct ids, unless it exists already."""
     if MONTHLY_ARCHIVE not in store:
-        store.write_partitions(MONTHLY_ARCHIVE, archive.with_event_month(events), _MONTH)
+        by_month = archive.with_event_month(events).hint("rebalance", _MONTH)
+        store.write(MONTHLY_ARCHIVE, by_month, partition_by=_MONTH)
         store.commit()
 
 
@@ -49,38 +43,15 @@ def merge_by_month(timeline: DataFrame, store: TableStore) -> DataFrame:
     Only months that gain, lose or revise an event are rewritten. An event whose time has moved
     leaves its old month in the same commit in which it enters the new one.
     """
-    outcomes = materialize(archive.merge_outcomes(store.read(MONTHLY_ARCHIVE), timeline))
+    fresh = archive.with_event_month(archive.merge_archive(timeline))
+    outcomes = materialize(archive.merge_outcomes(store.read(MONTHLY_ARCHIVE), fresh))
     changed = outcomes.where(F.col("change") != "unchanged")
     both_months = F.explode(F.array(_MONTH, "previous_month")).alias(_MONTH)
     months = distinct_values(changed.select(both_months), _MONTH)
     if months:
-        merged = replace_groups(store.read(MONTHLY_ARCHIVE, months), changed, "event_id")
+        by_month = changed.hint("rebalance", _MONTH)
+        merged = replace_groups(store.read(MONTHLY_ARCHIVE, months), by_month, "event_id")
         store.write_partitions(MONTHLY_ARCHIVE, merged, _MONTH, replacing=months)
         store.commit()
     log.info("rewrote %d months of the archive", len(months))
     return outcomes
-
-
-def export_by_month(events: DataFrame, site: TableStore) -> None:
-    """Publish events as one JSON folder per month, newest first, in place of an earlier export.
-
-    The sort spreads a busy month over many files, whose names keep the order.
-    """
-    by_month = archive.with_event_month(_writable(events))
-    ordered = by_month.orderBy(_MONTH, *archive.published_order())
-    publish_table(site, MONTHLY_EXPORT, ordered, partition_by=_MONTH)
-
-
-def export_pages(events: DataFrame, site: TableStore, page_events: int = PAGE_EVENTS) -> None:
-    """Publish events as JSON array documents, one per file and newest first.
-
-    This is the form that a browser parses in one call and that `import_documents` takes back in.
-    An archive of at most `page_events` becomes a single document.
-    """
-    documents = archive.as_pages(_writable(events), page_events)
-    publish_table(site, PAGED_EXPORT, documents, file_format="text", rows_per_file=1)
-
-
-def _writable(events: DataFrame) -> DataFrame:
-    severity = finite_or_null("severity_score")
-    return events.select(*EVENT_COLUMNS).withColumn("severity_score", severity)

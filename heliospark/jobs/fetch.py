@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -12,8 +11,7 @@ from heliospark.plans.flatten import TRAILING_DAYS
 from heliospark.sources.feed_service import FeedService
 from heliospark.sources.remote import fetch_responses, plan_requests
 from heliospark.sources.saved_answers import read_saved_answers
-
-log = logging.getLogger(__name__)
+from heliospark.storage.landing import land_run
 
 # A daily run's range fits one slice, so its answers share an end date and form one load.
 SLICE_DAYS = TRAILING_DAYS + 1
@@ -33,19 +31,17 @@ def fetch_feeds(
     """Add the three feeds' answers for a range of dates to the landing folder.
 
     The range defaults to the run's UTC date and the seven days before it, so that successive
-    runs overlap and pick up revisions. If one request fails, nothing is landed.
+    runs overlap and pick up revisions. If one request fails, nothing is landed. Repeating a run
+    that has landed, as a scheduler may, fetches and lands nothing.
     """
     end = end or to_utc(run_time).date()
     start = start or end - timedelta(days=TRAILING_DAYS)
-    requests = plan_requests(spark, start, end, slice_days=slice_days)
-    responses = fetch_responses(requests, service, run_time, connections)
-    responses.write.mode("append").parquet(landing_dir)
-    log.info("landed the feeds from %s through %s in %s", start, end, landing_dir)
+    requests = plan_requests(spark, start, end, slice_days=slice_days, parts=service.parts)
+    land_run(fetch_responses(requests, service, run_time, connections), landing_dir, run_time)
 
 
 def land_saved_answers(
     spark: SparkSession, answers_dir: str, landing_dir: str, run_time: datetime
 ) -> None:
     """Add answers that were saved as JSON files to the landing folder, as if just fetched."""
-    read_saved_answers(spark, answers_dir, run_time).write.mode("append").parquet(landing_dir)
-    log.info("landed the answers from %s in %s", answers_dir, landing_dir)
+    land_run(read_saved_answers(spark, answers_dir, run_time), landing_dir, run_time)

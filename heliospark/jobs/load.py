@@ -16,6 +16,7 @@ from heliospark.plans.loading import BY_RESPONSE
 from heliospark.plans.quality import row_counts
 from heliospark.schemas import FEED_RESPONSES, FEEDS, RAW_TABLES, RawTable
 from heliospark.sources.feeds import ACCEPTED, is_accepted, judge_responses
+from heliospark.storage.landing import record_handled
 from heliospark.storage.scratch import cached
 from heliospark.storage.table_store import TableStore
 from heliospark.storage.warehouse import Warehouse
@@ -41,9 +42,17 @@ def load_responses(
     A key's last delivery replaces its whole row, whatever its version or submission time says.
     Keyed rows are never deleted. A run's impacts are replaced by the last response that lists any.
     """
+    report = write_load(warehouse, responses, tables)
+    warehouse.commit()
+    return report
+
+
+def write_load(
+    warehouse: Warehouse, responses: DataFrame, tables: Sequence[RawTable] = RAW_TABLES
+) -> LoadReport:
+    """Like `load_responses`, but leaves the commit to the caller."""
     with cached(judge_for_loading(responses, {table.feed for table in tables})) as judged:
         verdicts = apply_judged(warehouse, judged, tables)
-    warehouse.commit()
     counts = dict(row_counts({table: warehouse.raw(table) for table in tables}).collect())
     for name, count in counts.items():
         log.info("%s has %d rows", name, count)
@@ -62,13 +71,15 @@ def apply_judged(
     tables: Sequence[RawTable] = RAW_TABLES,
     order: Sequence[str] = BY_RESPONSE,
 ) -> dict[str, int]:
-    """Report the verdicts, then write the tables and the quarantine without committing them."""
+    """Report the verdicts, then write the tables, the quarantine and the ids handled."""
     verdicts = report_verdicts(judged)
 
     def merge(table: RawTable) -> None:
         warehouse.merge(table, flatten(judged, table), order)
 
     writes = [partial(merge, table) for table in tables]
+    if verdicts:
+        writes.append(partial(record_handled, warehouse, judged))
     if verdicts.keys() - {ACCEPTED}:
         writes.append(partial(quarantine_rejected, warehouse, judged))
     run_together(warehouse.spark, *writes)

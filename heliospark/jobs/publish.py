@@ -1,92 +1,90 @@
 """Publish the marts as JSON in a site folder that a static page can fetch from.
 
     outlook.json           the aurora outlook: one object, or `null`
-    timeline.index.json    the current files of the archive, newest first
-    timeline/...           those files, with one event per line
+    timeline.index.json    the archive's documents, newest first; see `storage.site`
 
 The published archive is the durable history. It holds everything even if the warehouse is lost.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliospark.concurrency import run_together
 from heliospark.jobs.transform import OUTLOOK, TIMELINE
 from heliospark.operators.frames import empty_frame, stack
-from heliospark.operators.ordering import place_in_write
+from heliospark.operators.joins import broadcast_if_small, key_bytes
+from heliospark.operators.merge import last_per_key
 from heliospark.plans import archive
 from heliospark.plans.outlook import as_documents
-from heliospark.schemas import EVENT
+from heliospark.schemas import EVENT, EVENT_COLUMNS
 from heliospark.storage import files
-from heliospark.storage.table_store import TableStore
+from heliospark.storage.scratch import materialized
+from heliospark.storage.site import Edition, Site, month_of
+from heliospark.storage.table_store import TableStore, changed_partitions
 
 log = logging.getLogger(__name__)
 
 OUTLOOK_FILE = "outlook.json"
 
+# Receives the added and revised events, with `change` and `previous_time`.
+ChangeSink = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class PublishReport:
-    """The size of the published archive, and how many timeline rows were merged into it."""
+    """The size of the published archive, and of the timeline that is merged into it."""
 
     merged_rows: int
     fresh_rows: int
 
 
-def publish(marts: TableStore, site: TableStore, earlier: DataFrame | None = None) -> PublishReport:
+def publish(marts: TableStore, site: Site, earlier: DataFrame | None = None) -> PublishReport:
     """Publish the merged archive and then the outlook. The marts are only read."""
-    report = publish_archive(marts.read(TIMELINE), site, earlier)
-    publish_document(marts.read(OUTLOOK), f"{site.root}/{OUTLOOK_FILE}")
-    return report
+    return release(marts, site, prepare_edition(marts, site, earlier))
 
 
 def publish_archive(
-    timeline: DataFrame, site: TableStore, earlier: DataFrame | None = None
+    timeline: DataFrame, site: Site, earlier: DataFrame | None = None
 ) -> PublishReport:
-    """Merge the timeline into the site's archive, so that revisions win and history survives.
+    """Merge a timeline into the site's archive, so that revisions win and history survives.
+
+    A damaged document of the site is reported and left as it is, and all others are kept.
 
     Args:
         earlier: Entries of another archive to take in. The site's own events outrank them.
     """
-    history = [site.read(TIMELINE) if TIMELINE in site else empty_frame(site.spark, EVENT)]
-    if earlier is not None:
-        history.append(earlier)
-    merged = archive.merge_archive(stack(history), timeline)
-    publish_table(site, TIMELINE, merged.orderBy(archive.published_order()))
-
-    # Each event is one line, so the published files can be counted without parsing them.
-    lines = site.spark.read.text(site.folders(TIMELINE))
-    report = PublishReport(*run_together(site.spark, lines.count, timeline.count))
-    log.info("published %d events, from %d fresh rows", report.merged_rows, report.fresh_rows)
-    return report
+    site.publish(_merged_edition(timeline, site, site.find_damaged(), earlier))
+    return _report(timeline, site)
+
 
+def prepare_edition(
+    marts: TableStore,
+    site: Site,
+    earlier: DataFrame | None = None,
+    on_changes: ChangeSink | None = None,
+) -> Edition:
+    """Write the archive's next edition without publishing it yet; see `publish_archive`.
 
-def publish_table(
-    site: TableStore,
-    name: str,
-    rows: DataFrame,
-    *,
-    partition_by: str | None = None,
-    file_format: str = "json",
-    rows_per_file: int | None = None,
-) -> None:
-    """Replace a published table, and the index that lists its files in order."""
-    site.write(
-        name, rows, partition_by=partition_by, file_format=file_format, rows_per_file=rows_per_file
-    )
-    site.commit()
-    paths = [
-        f"{folder.removeprefix(site.root + '/')}/{file_name}"
-        for folder in site.folders(name)
-        for file_name in sorted(files.list_names(site.spark, folder), key=place_in_write)
-    ]
-    index = json.dumps({"files": paths}, indent=2)
-    files.write_text(site.spark, f"{site.root}/{name}.index.json", index, replace=True)
+    Of a timeline kept by month, only the ids in months changed since the last edition are merged.
+    """
+    timeline, damaged = marts.read(TIMELINE), site.find_damaged()
+    version = marts.version(TIMELINE) if marts.is_partitioned(TIMELINE) else None
+    if version and site.edition.built_from and site.edition.files.keys().isdisjoint(damaged):
+        changed = marts.read(TIMELINE, changed_partitions(site.edition.built_from, version))
+        timeline = timeline.join(_ids_of(changed), "event_id", "left_semi")
+    return _merged_edition(timeline, site, damaged, earlier, on_changes, version)
+
+
+def release(marts: TableStore, site: Site, edition: Edition) -> PublishReport:
+    """Make a prepared edition current, and publish the outlook."""
+    site.publish(edition)
+    publish_document(marts.read(OUTLOOK), f"{site.root}/{OUTLOOK_FILE}")
+    return _report(marts.read(TIMELINE), site)
 
 
 def publish_document(row: DataFrame, path: str) -> None:
@@ -94,3 +92,69 @@ def publish_document(row: DataFrame, path: str) -> None:
     documents = as_documents(row).collect()
     text = documents[0]["document"] if documents else "null"
     files.write_text(row.sparkSession, path, text, replace=True)
+
+
+def _merged_edition(
+    timeline: DataFrame,
+    site: Site,
+    damaged: list[str],
+    earlier: DataFrame | None,
+    on_changes: ChangeSink | None = None,
+    built_from: list[str] | None = None,
+) -> Edition:
+    """Rewrite the months that gain, lose or revise an event, or that hold a damaged document.
+
+    The other months are scanned for the incoming ids, but neither sorted nor written.
+    """
+    current, listed = site.edition, site.edition.files
+    sound = [name for name in listed if name not in damaged]
+    incoming = archive.merge_archive(timeline, _to_take_in(site, damaged, earlier))
+    incoming = archive.with_sorting_month(archive.publishable(incoming))
+    known = _published(site, sound)
+    if sound:
+        known = known.join(_ids_of(incoming), "event_id", "left_semi")
+
+    outcomes = archive.merge_outcomes(known, incoming)
+    with materialized(outcomes.where(F.col("change") != "unchanged")) as changes:
+        entered, left, size = changes.agg(
+            F.collect_set("event_month"), F.collect_set("previous_month"), key_bytes("event_id")
+        ).first()
+        if months := {*entered, *left, *(month_of(name) for name in damaged if name in listed)}:
+            stored = _published(site, [name for name in sound if month_of(name) in months])
+            changed_ids = broadcast_if_small(changes.select("event_id"), size)
+            kept = stored.join(changed_ids, "event_id", "left_anti")
+            listed = site.write_months(kept.union(changes.select(kept.columns)), months)
+        if on_changes:
+            on_changes(changes.select(*EVENT_COLUMNS, "change", "previous_time"))
+
+    edition = Edition(current.number, listed, damaged, built_from)
+    is_same = edition == current and current.number
+    return edition if is_same else replace(edition, number=current.number + 1)
+
+
+def _to_take_in(site: Site, damaged: list[str], earlier: DataFrame | None) -> DataFrame | None:
+    """The given entries, outranked by those of the site's set-aside documents that are sound."""
+    usable = [name for name in site.edition.set_aside if name not in damaged]
+    if not usable:
+        return earlier
+    entries = site.entries({name: number for number, name in enumerate(usable)})
+    recovered = last_per_key(entries, ["event_id"], "file_id").select(*EVENT_COLUMNS)
+    return recovered if earlier is None else stack([recovered, earlier])
+
+
+def _published(site: Site, documents: list[str]) -> DataFrame:
+    events = empty_frame(site.spark, EVENT)
+    if documents:
+        events = site.entries(dict.fromkeys(documents, 0)).select(*EVENT_COLUMNS)
+    return archive.with_sorting_month(events)
+
+
+def _ids_of(events: DataFrame) -> DataFrame:
+    ids = events.select("event_id")
+    return broadcast_if_small(ids, ids.agg(key_bytes("event_id")).first()[0])
+
+
+def _report(timeline: DataFrame, site: Site) -> PublishReport:
+    report = PublishReport(sum(site.edition.files.values()), timeline.count())
+    log.info("published %d events, from %d fresh rows", report.merged_rows, report.fresh_rows)
+    return report

@@ -7,14 +7,19 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliospark.jobs.load import LoadReport, load_responses
-from heliospark.jobs.publish import PublishReport, publish
-from heliospark.jobs.transform import transform
+from heliospark.jobs.load import LoadReport, write_load
+from heliospark.jobs.publish import PublishReport, prepare_edition, release
+from heliospark.jobs.transform import update_marts
 from heliospark.schemas import RAW_TABLES, RawTable
-from heliospark.storage.table_store import TableStore
+from heliospark.storage.site import Edition, Site
 from heliospark.storage.warehouse import Warehouse
 
+CHANGE_LOG = "change_log"
+
+_LAST_RUN = "last_refresh"
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -27,22 +32,42 @@ class RefreshReport:
 def refresh(
     warehouse: Warehouse,
     responses: DataFrame,
-    site: TableStore,
+    site: Site,
     run_time: datetime,
     *,
     earlier: DataFrame | None = None,
     tables: Sequence[RawTable] = RAW_TABLES,
     strict: bool = False,
 ) -> RefreshReport:
-    """Load the responses, rebuild the views and marts, and publish them.
+    """Load the responses, update the views and marts, publish them, and log what that changed.
 
-    Each step commits only when it has finished and gives the same result when repeated. To
-    recover from a stop at any point, run the whole refresh again.
+    Everything is written first and counts only from one commit of the warehouse. A run that stops
+    before it has changed nothing, and its responses stay unhandled. If one stops just after it,
+    the next run publishes the edition that was prepared.
 
     Args:
         earlier: Entries of an archive to take in besides the site's own.
-        strict: Fail on malformed times, before the marts or the site change.
+        strict: Fail on malformed times, before anything changes.
     """
-    loaded = load_responses(warehouse, responses, tables)
-    transform({table: warehouse.raw(table) for table in tables}, warehouse, run_time, strict=strict)
-    return RefreshReport(loaded, publish(warehouse, site, earlier))
+    run_no = _finish_last_run(warehouse, site) + 1
+
+    def log_changes(changes: DataFrame) -> None:
+        warehouse.append(CHANGE_LOG, changes.select(F.lit(run_no).alias("run_no"), "*"))
+
+    loaded = write_load(warehouse, responses, tables)
+    update_marts(warehouse, run_time, tables, strict=strict)
+    edition = prepare_edition(warehouse, site, earlier, log_changes)
+    record = F.lit(run_no).alias("run_no"), F.lit(edition.to_json()).alias("edition")
+    warehouse.write(_LAST_RUN, warehouse.spark.range(1, numPartitions=1).select(*record))
+    warehouse.commit()
+    return RefreshReport(loaded, release(warehouse, site, edition))
+
+
+def _finish_last_run(warehouse: Warehouse, site: Site) -> int:
+    """Publish the last run's edition if it is still waiting, and return that run's number."""
+    if _LAST_RUN not in warehouse:
+        return 0
+    run_no, text = warehouse.read(_LAST_RUN).first()
+    if site.is_next(edition := Edition.from_json(text)):
+        site.publish(edition)
+    return run_no

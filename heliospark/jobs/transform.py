@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliospark.concurrency import run_together
+from heliospark.functions.times import month_label
 from heliospark.plans import outlook, staging, timeline
-from heliospark.schemas import EVENT_TABLES, KP_READINGS, RawTable
-from heliospark.storage.table_store import TableStore
+from heliospark.schemas import EVENT_TABLES, KP_READINGS, RAW_TABLES, RawTable
+from heliospark.storage.table_store import TableStore, changed_partitions
+from heliospark.storage.warehouse import MONTH, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +43,40 @@ def transform(
     return staged
 
 
+def update_marts(
+    warehouse: Warehouse,
+    run_time: datetime,
+    tables: Sequence[RawTable] = RAW_TABLES,
+    *,
+    strict: bool = False,
+) -> None:
+    """Like `transform` for a warehouse, without committing, and at the cost of what changed.
+
+    The timeline is kept by month, newest first within each, and remembers the raw folders that it
+    was built from. Only months loaded since are checked and derived again, and of those only the
+    ones whose events differ are written. A `strict` run checks the times of all months.
+    """
+    built_from, version = warehouse.built_from(TIMELINE), None
+    if all(table.name in warehouse for table in EVENT_TABLES):
+        version = warehouse.version(*(table.name for table in tables))
+    months = changed_partitions(built_from, version) if built_from and version else None
+
+    staged = _register_views({table: warehouse.raw(table) for table in tables})
+    checked = {table: warehouse.raw(table, None if strict else months) for table in tables}
+    run_together(
+        warehouse.spark,
+        partial(check_times, checked, strict=strict),
+        partial(_update_timeline, warehouse, months),
+        partial(write_outlook, staged, warehouse, run_time),
+    )
+    if version:
+        warehouse.record_sources(TIMELINE, version)
+
+
 def expose_views(raw: Tables, *, strict: bool = False) -> dict[RawTable, DataFrame]:
     """Check the raw tables' times, then register and return their staging views."""
     check_times(raw, strict=strict)
-    staged = {table: staging.stage(rows, table) for table, rows in raw.items()}
-    for table, rows in staged.items():
-        rows.createOrReplaceTempView(staging.view_name(table))
-    return staged
+    return _register_views(raw)
 
 
 def check_times(raw: Tables, *, strict: bool = False) -> None:
@@ -70,3 +100,28 @@ def write_timeline(staged: Tables, store: TableStore) -> None:
 def write_outlook(staged: Tables, store: TableStore, run_time: datetime) -> None:
     """Write the outlook mart without committing it."""
     store.write(OUTLOOK, outlook.outlook(staged[KP_READINGS], run_time))
+
+
+def _register_views(raw: Tables) -> dict[RawTable, DataFrame]:
+    staged = {table: staging.stage(rows, table) for table, rows in raw.items()}
+    for table, rows in staged.items():
+        rows.createOrReplaceTempView(staging.view_name(table))
+    return staged
+
+
+def _update_timeline(warehouse: Warehouse, months: Collection[str] | None) -> None:
+    """Rewrite those of some months whose events have changed, or with None all."""
+    staged = (staging.stage(warehouse.raw(table, months), table) for table in EVENT_TABLES)
+    events = timeline.timeline(*staged).withColumn(MONTH, month_label("event_time"))
+    if months is None:
+        warehouse.write(TIMELINE, timeline.newest_first(events, MONTH), partition_by=MONTH)
+        return
+    before, after = _checksums(warehouse.read(TIMELINE, months)), _checksums(events)
+    if changed := [month for month in months if before.get(month) != after.get(month)]:
+        in_order = timeline.newest_first(events.where(F.col(MONTH).isin(changed)), MONTH)
+        warehouse.write_partitions(TIMELINE, in_order, MONTH, replacing=changed)
+
+
+def _checksums(events: DataFrame) -> dict[str, object]:
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    return dict(events.groupBy(MONTH).agg(F.sum(row_hash)).collect())

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 * 2**20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -21,3 +23,16 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def key_bytes(key: str) -> Column:
+    """An aggregate: about what a text column's values take in a join's hash table."""
+    return F.coalesce(F.sum(F.octet_length(key) + 32), F.lit(0))
+
+
+def broadcast_if_small(keys: DataFrame, measured_bytes: int) -> DataFrame:
+    """Let a few keys travel to a large table's rows. Many keys meet those in a shuffle instead.
+
+    Spark would size the keys like the wide rows that they come from, and always shuffle.
+    """
+    return F.broadcast(keys) if measured_bytes <= BROADCAST_BYTES else keys

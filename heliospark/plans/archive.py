@@ -11,10 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliospark.functions.columns import finite_or_null
 from heliospark.functions.times import format_iso_time, month_label, parse_archive_time
 from heliospark.operators.frames import stack
 from heliospark.operators.merge import first_per_key, last_per_key
-from heliospark.operators.ordering import sort_into_slices, with_position
 from heliospark.schemas import EVENT_COLUMNS, RawTable
 
 FRESH = "fresh"
@@ -56,40 +56,37 @@ def as_entries(timeline: DataFrame) -> DataFrame:
     return timeline.withColumn("event_time", format_iso_time("event_time")).select(*EVENT_COLUMNS)
 
 
-def merge_archive(entries: DataFrame, timeline: DataFrame) -> DataFrame:
-    """One event per id: the timeline's row if there is one, else the archive's last entry.
+def merge_archive(timeline: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """One event per id: the timeline's row if there is one, else the last entry (`is_archived`).
 
     Among timeline rows of one id the one without a time wins, then the oldest, then the smallest
     type. Repeats on both sides and the merge itself are settled in a single aggregation.
     """
-    candidates = stack(
-        [
-            as_entries(timeline).withColumn("is_archived", F.lit(False)),
-            with_ids(entries).withColumn("is_archived", F.lit(True)),
-        ]
-    )
-    latest_first = [F.bitwise_not(name) for name in _PLACE_COLUMNS if name in entries.columns]
+    candidates = as_entries(timeline).withColumn("is_archived", F.lit(False))
+    if entries is not None:
+        candidates = stack([candidates, with_ids(entries).withColumn("is_archived", F.lit(True))])
+    latest_first = [F.bitwise_not(name) for name in _PLACE_COLUMNS if name in candidates.columns]
     order = ["is_archived", *latest_first, "event_time", "event_type"]
-    return first_per_key(candidates, ["event_id"], *order).select(*EVENT_COLUMNS)
+    return first_per_key(candidates, ["event_id"], *order).select(*EVENT_COLUMNS, "is_archived")
 
 
-def merge_outcomes(archive: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Each timeline id's winning row, and what it does to an archive that has one row per id.
+def merge_outcomes(archive: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What each row of `merge_archive` does to an archive that has one row per id.
 
-    `change` is `added`, `revised` or `unchanged`, and `previous_month` is where the id was kept.
+    `change` is `added`, `revised` or `unchanged`; only a timeline row revises. `previous_time` and
+    `previous_month` tell how the archive has the id.
     """
-    fresh = first_per_key(as_entries(timeline), ["event_id"], "event_time", "event_type")
     values = F.struct(*EVENT_COLUMNS[1:])
     before = archive.select(
         "event_id", values.alias("before"), F.col("event_month").alias("previous_month")
     )
     change = (
         F.when(F.isnull("before"), "added")
-        .when(F.col("before") == values, "unchanged")
+        .when(F.col("is_archived") | (F.col("before") == values), "unchanged")
         .otherwise("revised")
     )
-    compared = with_event_month(fresh).join(before, "event_id", "left")
-    return compared.withColumn("change", change).drop("before")
+    added = {"change": change, "previous_time": F.col("before.event_time")}
+    return incoming.join(before, "event_id", "left").withColumns(added).drop("before")
 
 
 def merge_counts(entries: DataFrame, timeline: DataFrame) -> DataFrame:
@@ -143,25 +140,45 @@ def with_event_month(events: DataFrame) -> DataFrame:
     return events.withColumn("event_month", month_label(parse_archive_time("event_time")))
 
 
+def with_sorting_month(events: DataFrame) -> DataFrame:
+    """Add an `event_month` that never contradicts the order of the time texts.
+
+    That is the month of any time that begins like one. Other texts get the nearest label of that
+    shape: no time is `0000-00`, `2024/03/01` is `2024-99` and `soon` is `9999-99`.
+    """
+    text = F.coalesce("event_time", F.lit(""))
+    start = F.regexp_extract(text, r"\A(\d{4}-\d{0,2}|\d{0,4})", 1)
+    lowest, highest = (F.overlay(F.lit(label), start, 1) for label in ("0000-00", "9999-99"))
+    return events.withColumn("event_month", F.when(text < lowest, lowest).otherwise(highest))
+
+
+def publishable(events: DataFrame) -> DataFrame:
+    """Events with null for a severity that JSON cannot express."""
+    return events.withColumn("severity_score", finite_or_null("severity_score"))
+
+
 def published_order() -> list[Column]:
     """By descending time text, so that events without one come last, and then by id."""
     return [F.coalesce("event_time", F.lit("")).desc(), F.col("event_id")]
 
 
-def as_pages(events: DataFrame, page_events: int) -> DataFrame:
-    """One `document` per page, in published order: a JSON array of up to `page_events` events."""
+def as_pages(numbered: DataFrame, page_events: int, *folders: str) -> DataFrame:
+    """One `document` per `page`, in order: a JSON array of up to `page_events` events.
+
+    Args:
+        numbered: Events with their `position` from 1.
+        folders: Columns by which the pages will be partitioned when written.
+    """
     if page_events < 1:
         raise ValueError("a page must hold at least one event")
     placed = F.struct("position", F.struct(*EVENT_COLUMNS).alias("event"))
     in_order = F.sort_array(F.collect_list(placed))["event"]
     return (
-        with_position(sort_into_slices(events, *published_order()))
-        .withColumn("page", F.ceil(F.col("position") / page_events))
-        .repartitionByRange("page")
-        .groupBy("page")
+        numbered.withColumn("page", F.ceil(F.col("position") / page_events))
+        .repartitionByRange(*folders, "page")
+        .groupBy(*folders, "page")
         .agg(F.to_json(in_order, {"ignoreNullFields": "false"}).alias("document"))
-        .orderBy("page")
-        .select("document")
+        .sortWithinPartitions(*folders, "page")
     )
 
 

@@ -51,6 +51,11 @@ def started_in_window(events: DataFrame, as_of: date, days: int = TRAILING_DAYS)
     return timed.where(day_of("start_time").between(as_of - timedelta(days=days), as_of))
 
 
+def start_column(table: RawTable) -> str:
+    """The time of an event table by which the catalogue selects a range of dates."""
+    return "beginTime" if table is FLARES else "startTime"
+
+
 @cache
 def _descend_to(level: RawTable) -> tuple[Column, ...]:
     """The parent's key, and each object of this level as `item` with its position."""
@@ -92,7 +97,7 @@ def _common_fields(table: RawTable, record: Column) -> Column:
 
     return F.struct(
         record[table.key_field].alias("event_id"),
-        record["beginTime" if table is FLARES else "startTime"].alias("start_time"),
+        record[start_column(table)].alias("start_time"),
         record[table.main_time].alias("event_time"),
         record["versionId"].alias("version_id"),
         record["submissionTime"].alias("submission_time"),

@@ -31,12 +31,13 @@ def latest_versions(
     """Of a table's stored and delivered rows together, those that the table keeps.
 
     That is each key's last row, or in a table of groups all rows of the key's last response.
+    Delivered rows have their position columns; in stored ones those are null.
     """
     if table.keyed:
-        return last_per_key(versions, [table.key], *order, *table.positions).drop(*table.positions)
+        return last_per_key(versions, [table.key], *order, *table.positions)
     # A replayed response ties with the rows that it wrote; only one of the two may stay.
     marked = versions.withColumn("is_stored", F.isnull(table.position))
-    return last_groups(marked, table.key, *order, "is_stored").drop(*table.positions, "is_stored")
+    return last_groups(marked, table.key, *order, "is_stored").drop("is_stored")
 
 
 def sizes_after_loads(

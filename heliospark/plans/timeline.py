@@ -33,9 +33,9 @@ def timeline(flares: DataFrame, cmes: DataFrame, storms: DataFrame) -> DataFrame
     return stack([flare_events(flares), cme_events(cmes), storm_events(storms)])
 
 
-def newest_first(events: DataFrame) -> DataFrame:
+def newest_first(events: DataFrame, *within: str) -> DataFrame:
     """Timeline rows by descending time, those without one last, ties by id and type."""
-    return events.orderBy(F.desc_nulls_last("event_time"), "event_id", "event_type")
+    return events.orderBy(*within, F.desc_nulls_last("event_time"), "event_id", "event_type")
 
 
 def _as_events(

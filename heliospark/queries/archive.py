@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.jobs import archive as archive_jobs
-from heliospark.operators.ordering import with_line_position
+from heliospark.jobs import export
 from heliospark.plans import archive, calendar
-from heliospark.queries.inputs import output_store, read_archive, read_timeline
+from heliospark.queries.inputs import output_folder, output_store, read_archive, read_timeline
 from heliospark.schemas import ARCHIVE_FILES, EVENT_COLUMNS
 from heliospark.sources.archive import listed_entries, parse_document
 from heliospark.sources.tables import read_table
@@ -48,9 +48,9 @@ def export_monthly_documents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the archive as JSON by month, newest first, and return it as read back."""
-    site = output_store(spark, output_dir)
-    archive_jobs.export_by_month(archive.current_events(read_archive(spark, data_dir)), site)
-    written = with_line_position(site.read(archive_jobs.MONTHLY_EXPORT), ["event_month"])
+    site_dir = output_folder(spark, output_dir)
+    export.export_by_month(archive.current_events(read_archive(spark, data_dir)), site_dir)
+    written = export.read_monthly_export(spark, site_dir)
     return written.select("event_month", "position", *EVENT_COLUMNS)
 
 
@@ -59,14 +59,13 @@ def export_timeline_pages(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    page_events: int = archive_jobs.PAGE_EVENTS,
+    page_events: int = export.PAGE_EVENTS,
 ) -> DataFrame:
     """Publish the archive as pages of JSON arrays, newest first, and return it as read back."""
-    site = output_store(spark, output_dir)
+    site_dir = output_folder(spark, output_dir)
     events = archive.current_events(read_archive(spark, data_dir))
-    archive_jobs.export_pages(events, site, page_events)
-    pages = with_line_position(site.read(archive_jobs.PAGED_EXPORT))
-    return listed_entries(pages.toDF("content", "page"), parse_document("content"), "page")
+    export.export_pages(events, site_dir, page_events)
+    return listed_entries(export.read_pages(spark, site_dir), parse_document("content"), "page")
 
 
 def events_by_type(

@@ -12,11 +12,19 @@ from heliospark.jobs.transform import TIMELINE
 from heliospark.plans.archive import as_entries
 from heliospark.plans.staging import stage
 from heliospark.plans.timeline import timeline
-from heliospark.schemas import ARCHIVE_EVENTS, EVENT_TABLES, FEED_RESPONSES, FEEDS, TEXT, RawTable
+from heliospark.schemas import (
+    ARCHIVE_EVENTS,
+    EVENT_COLUMNS,
+    EVENT_TABLES,
+    FEED_RESPONSES,
+    FEEDS,
+    RawTable,
+)
 from heliospark.sources.feeds import judge_responses
 from heliospark.sources.tables import read_table, table_path
 from heliospark.storage import files
 from heliospark.storage.scratch import scratch_folder
+from heliospark.storage.site import Site
 from heliospark.storage.table_store import TableStore
 
 # Queries that depend on the clock default to this UTC time, so that results can be reproduced.
@@ -39,13 +47,12 @@ def read_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive entries of a data folder, or else the timeline that a job has committed there."""
+    """The archive entries of a data folder, or else its published archive or its timeline mart."""
     if not files.exists(spark, table_path(data_dir, ARCHIVE_EVENTS)):
-        store = TableStore(spark, data_dir)
-        if TIMELINE in store:
-            events = store.read(TIMELINE)
-            is_published = events.schema["event_time"].dataType == TEXT
-            entries = events if is_published else as_entries(events)
+        if (site := Site(spark, data_dir)).edition.number:
+            return site.events().select(F.col("position").alias("entry_no"), *EVENT_COLUMNS)
+        if TIMELINE in (store := TableStore(spark, data_dir)):
+            entries = as_entries(store.read(TIMELINE))
             return entries.select(F.lit(0).cast("bigint").alias("entry_no"), "*")
     return read_table(spark, data_dir, ARCHIVE_EVENTS)
 

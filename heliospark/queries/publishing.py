@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliospark.functions.times import day_of
 from heliospark.jobs.publish import OUTLOOK_FILE, publish_archive, publish_document
-from heliospark.jobs.refresh import refresh
+from heliospark.jobs.refresh import CHANGE_LOG, refresh
 from heliospark.jobs.transform import TIMELINE
-from heliospark.operators.ordering import with_line_position
-from heliospark.plans.archive import FRESH, with_origin
+from heliospark.plans.archive import FRESH, with_ids, with_origin
 from heliospark.plans.outlook import outlook
 from heliospark.queries.inputs import (
     RUN_TIME,
     output_folder,
-    output_store,
     read_raw,
     read_staged,
     read_timeline,
@@ -33,8 +32,11 @@ from heliospark.schemas import (
     fields,
 )
 from heliospark.sources.archive import document_entries
+from heliospark.sources.documents import read_documents, write_documents
 from heliospark.sources.tables import read_table
-from heliospark.storage.table_store import TableStore
+from heliospark.storage.landing import land_new, unhandled_responses
+from heliospark.storage.scratch import materialize
+from heliospark.storage.site import Site
 from heliospark.storage.warehouse import Warehouse
 
 
@@ -60,11 +62,9 @@ def publish_timeline(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the fresh timeline into the archive documents and publish the result, newest first."""
-    site = output_store(spark, output_dir)
-    with document_entries(read_table(spark, data_dir, ARCHIVE_FILES)) as earlier:
-        publish_archive(read_timeline(spark, data_dir), site, earlier)
-    published = with_line_position(site.read(TIMELINE))
-    traced = with_origin(published, read_raw(spark, data_dir, *EVENT_TABLES), F.lit(FRESH))
+    site = Site(spark, output_folder(spark, output_dir))
+    _publish_stored_events(spark, data_dir, site)
+    traced = with_origin(site.events(), read_raw(spark, data_dir, *EVENT_TABLES), F.lit(FRESH))
     return traced.select(*EVENT_COLUMNS, "origin", "position")
 
 
@@ -79,7 +79,7 @@ def daily_refresh(
     """Run the daily chain: load the three feeds, rebuild views and marts, and publish."""
     folder = output_folder(spark, output_dir)
     warehouse = Warehouse(spark, f"{folder}/warehouse", seed_dir=data_dir)
-    site = TableStore(spark, f"{folder}/site")
+    site = Site(spark, f"{folder}/site")
     responses = read_table(spark, data_dir, FEED_RESPONSES)
     with document_entries(read_table(spark, data_dir, ARCHIVE_FILES)) as earlier:
         refresh(warehouse, responses, site, run_time, earlier=earlier, strict=strict)
@@ -96,14 +96,72 @@ def refresh_after_warehouse_loss(
     """Rebuild a lost warehouse from the feeds alone, keeping all history that the archive holds."""
     folder = output_folder(spark, output_dir)
     warehouse = Warehouse(spark, f"{folder}/warehouse")
-    site = TableStore(spark, f"{folder}/site")
+    site = Site(spark, f"{folder}/site")
     responses = read_table(spark, data_dir, FEED_RESPONSES)
     earlier = read_table(spark, data_dir, ARCHIVE_EVENTS)
     refresh(warehouse, responses, site, run_time, earlier=earlier)
     return _traced_to_loads(site, warehouse)
 
 
-def _traced_to_loads(site: TableStore, warehouse: Warehouse) -> DataFrame:
+def refresh_new_responses(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Rehearse three days of refreshes that each handle only what is new, and list their changes.
+
+    The first run finds what was fetched before yesterday, the second what was fetched before today,
+    and the third everything.
+    """
+    folder = output_folder(spark, output_dir)
+    site, landing_dir = Site(spark, f"{folder}/site"), f"{folder}/landing"
+    if not site.edition.number:
+        _publish_stored_events(spark, data_dir, site)
+    responses, today = read_table(spark, data_dir, FEED_RESPONSES), run_time.date()
+    before = [responses.where(day_of("fetched_at") < day) for day in (today - timedelta(1), today)]
+    for fetched in (*before, responses):
+        land_new(fetched, landing_dir)
+        warehouse = Warehouse(spark, f"{folder}/warehouse", seed_dir=data_dir)
+        refresh(warehouse, unhandled_responses(warehouse, landing_dir), site, run_time)
+    return warehouse.read(CHANGE_LOG)
+
+
+def restore_published_archive(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Rehearse a restore from nothing but a copy of the published JSON, and publish on top of it."""
+    folder = output_folder(spark, output_dir)
+    lost_site = Site(spark, f"{folder}/lost-site")
+    _publish_stored_events(spark, data_dir, lost_site)
+    published = lost_site.documents(lost_site.edition.files)
+    write_documents(published.withColumnRenamed("content", "document"), f"{folder}/copy")
+
+    warehouse, site = Warehouse(spark, f"{folder}/warehouse"), Site(spark, f"{folder}/site")
+    responses = read_table(spark, data_dir, FEED_RESPONSES)
+    with document_entries(read_documents(spark, f"{folder}/copy")) as copied:
+        restored_ids = materialize(with_ids(copied).select("event_id"))
+        refresh(warehouse, responses, site, run_time, earlier=copied)
+
+    events = with_ids(site.events()).drop("position")
+    flagged = {"was_restored": restored_ids, "is_fresh": warehouse.read(TIMELINE)}
+    for flag, rows in flagged.items():
+        ids = rows.select("event_id", F.lit(True).alias(flag)).distinct()
+        events = events.join(ids, "event_id", "left")
+    return events.fillna(False)
+
+
+def _publish_stored_events(spark: SparkSession, data_dir: str, site: Site) -> None:
+    with document_entries(read_table(spark, data_dir, ARCHIVE_FILES)) as earlier:
+        publish_archive(read_timeline(spark, data_dir), site, earlier)
+
+
+def _traced_to_loads(site: Site, warehouse: Warehouse) -> DataFrame:
     origin = F.when(F.isnull("response_id"), "warehouse").otherwise("feed")
     raw = {table: warehouse.raw(table) for table in EVENT_TABLES}
-    return with_origin(site.read(TIMELINE), raw, origin)
+    return with_origin(site.events().drop("position"), raw, origin)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heliospark.functions.times import day_of, parse_feed_time
-from heliospark.jobs.transform import TIMELINE
 from heliospark.operators.frames import stack
 from heliospark.plans.archive import FRESH, with_origin
 from heliospark.plans.live import latest_poll
@@ -31,6 +30,7 @@ from heliospark.schemas import (
 )
 from heliospark.sources.tables import read_table
 from heliospark.storage.scratch import scratch_folder
+from heliospark.storage.site import Site
 from heliospark.storage.table_store import TableStore
 from heliospark.storage.warehouse import Warehouse
 from heliospark.streaming import aurora, feeds, links, poll_summaries
@@ -71,7 +71,7 @@ def stream_archive_refresh(
     replay(job, _responses(spark, data_dir))
     warehouse = Warehouse(spark, warehouse_dir)
     raw = {table: warehouse.raw(table) for table in EVENT_TABLES}
-    return with_origin(TableStore(spark, site_dir).read(TIMELINE), raw, F.lit(FRESH))
+    return with_origin(Site(spark, site_dir).events().drop("position"), raw, F.lit(FRESH))
 
 
 def stream_calendar_counts(spark: SparkSession, data_dir: str) -> DataFrame:

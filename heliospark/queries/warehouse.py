@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from heliospark.jobs import transform
+from heliospark.jobs.reconcile import FINDINGS, reconcile
 from heliospark.jobs.transform import OUTLOOK, TIMELINE
 from heliospark.operators.frames import stack
 from heliospark.operators.ordering import parquet_slices, with_position
@@ -14,7 +15,8 @@ from heliospark.plans import quality
 from heliospark.plans.outlook import daily_outlooks
 from heliospark.plans.staging import describe_model, staged_name, view_name
 from heliospark.queries.inputs import RUN_TIME, output_store, read_raw, read_staged
-from heliospark.schemas import EVENT_TABLES, KP_READINGS, RAW_TABLES
+from heliospark.schemas import BACKFILL_RESPONSES, EVENT_TABLES, KP_READINGS, RAW_TABLES
+from heliospark.sources.tables import read_table
 
 DEFECTS = "defective_rows"
 
@@ -88,3 +90,13 @@ def warehouse_quality_report(
     store.write(DEFECTS, quality.defects(raw))
     store.commit()
     return quality.defect_report(quality.row_counts(raw), store.read(DEFECTS))
+
+
+def reconcile_warehouse(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Find the rows that a new fetch of older dates shows to be missing, outdated or withdrawn."""
+    store = output_store(spark, output_dir)
+    responses = read_table(spark, data_dir, BACKFILL_RESPONSES)
+    reconcile(read_raw(spark, data_dir, *RAW_TABLES), responses, store)
+    return store.read(FINDINGS)

@@ -247,6 +247,9 @@ FEED_RESPONSES = Table(
     ),
 )
 
+# Answers to a new fetch of older dates. They are compared with the warehouse, not loaded.
+BACKFILL_RESPONSES = Table("backfill_responses", FEED_RESPONSES.schema)
+
 # A published event. Its time is text, so that old entries survive exactly as written.
 EVENT = fields(
     event_id=TEXT, event_type=TEXT, event_time=TEXT, description=TEXT, severity_score=DOUBLE

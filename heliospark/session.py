@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # JSON permits a name twice in one object, and its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Listing some years of monthly folders is quicker without a Spark job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 # Settings that can only be chosen when a session starts. The jobs here run unattended, as many

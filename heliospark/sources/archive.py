@@ -47,13 +47,14 @@ def document_entries(documents: DataFrame) -> Iterator[DataFrame]:
         parse_document("content").alias("entries"),
     )
     with cached(parsed):
-        _warn_of_damage(parsed)
+        damaged = parsed.where(F.isnull("entries")).select("file_name", "is_unreadable")
+        # The shuffle lets all documents be parsed in parallel before the names are streamed here.
+        for file_name, is_unreadable in damaged.hint("rebalance").toLocalIterator():
+            warn_of_damage(file_name, is_unreadable=is_unreadable)
         yield listed_entries(parsed, "entries", "file_id")
 
 
-def _warn_of_damage(parsed: DataFrame) -> None:
-    damaged = parsed.where(F.isnull("entries")).select("file_name", "is_unreadable")
-    # The shuffle lets all documents be parsed in parallel before the names are streamed here.
-    for file_name, is_unreadable in damaged.hint("rebalance").toLocalIterator():
-        problem = "unreadable" if is_unreadable else "malformed"
-        log.warning("archive file %s is %s and counts as empty", file_name, problem)
+def warn_of_damage(file_name: str, *, is_unreadable: bool) -> None:
+    """Log that a document is passed over, and why."""
+    problem = "unreadable" if is_unreadable else "malformed"
+    log.warning("archive file %s is %s and counts as empty", file_name, problem)

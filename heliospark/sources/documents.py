@@ -34,3 +34,9 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*.{json,txt}"
     ids = pa.array(range(len(names)), pa.int64())
     listing = spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
     return listing.join(contents, "file_name", "left").select(*ARCHIVE_FILES.columns)
+
+
+def write_documents(rows: DataFrame, path: str, *folders: str) -> None:
+    """Write each row's `document` as a file, into a new folder and its subfolders by column."""
+    writer = rows.select(*folders, "document").write.partitionBy(*folders)
+    writer.options(maxRecordsPerFile=1, **files.NO_SUCCESS_MARKER).text(path)

@@ -46,6 +46,8 @@ class FeedService:
         attempts: How often to try after a timeout, throttling or a server error.
         backoff_seconds: The wait before the second attempt. It doubles for each further one.
         transport: Performs a request; replace it to go through a proxy or a recording.
+        parts: For a catalogue that can deal a range's events into several answers, asked for with
+            `&part=...&parts=...`: how many. This keeps a body small however dense the days are.
     """
 
     base_url: str
@@ -54,10 +56,12 @@ class FeedService:
     attempts: int = 3
     backoff_seconds: float = 2
     transport: Transport = http_get
+    parts: int = 1
 
-    def get(self, feed: str, start: date, end: date) -> str:
+    def get(self, feed: str, start: date, end: date, part: int = 0) -> str:
         """The body for a feed's events from `start` through `end`, or a `FetchError`."""
-        query = urlencode({"startDate": start, "endDate": end, **self._credentials()})
+        share = {"part": part, "parts": self.parts} if self.parts > 1 else {}
+        query = urlencode({"startDate": start, "endDate": end, **share, **self._credentials()})
         url = f"{self.base_url.rstrip('/')}/{feed}?{query}"
         status = None
         for attempt in range(self.attempts):

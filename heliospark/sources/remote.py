@@ -26,19 +26,22 @@ def plan_requests(
     *,
     slice_days: int = 1,
     feeds: Iterable[str] = tuple(FEEDS),
+    parts: int = 1,
 ) -> DataFrame:
-    """Cut the dates from `start` through `end` into one numbered request per feed and slice."""
+    """One numbered request per slice of the dates from `start` through `end`, feed and part."""
     if end < start or slice_days < 1:
         raise ValueError("the range must not be empty, and a slice must span at least a day")
     feeds = list(feeds)
     slices = (end - start).days // slice_days + 1
-    first_day = F.date_add(F.lit(start), (F.col("id") * slice_days).cast("int"))
-    per_feed = spark.range(slices).select("id", F.posexplode(F.lit(feeds)).alias("place", "feed"))
+    first_day = F.date_add(F.lit(start), (F.floor(F.col("id") / parts) * slice_days).cast("int"))
+    each_feed = F.posexplode(F.lit(feeds)).alias("place", "feed")
+    per_feed = spark.range(slices * parts).select("id", each_feed)
     return per_feed.select(
         (F.col("id") * len(feeds) + F.col("place")).alias("request_no"),
         "feed",
         first_day.alias("start_date"),
         F.least(F.date_add(first_day, slice_days - 1), F.lit(end)).alias("end_date"),
+        (F.col("id") % parts).alias("part"),
     )
 
 
@@ -54,7 +57,9 @@ def fetch_responses(
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, request in enumerate(batch.to_pylist()):
-                body = service.get(request["feed"], request["start_date"], request["end_date"])
+                body = service.get(
+                    request["feed"], request["start_date"], request["end_date"], request["part"]
+                )
                 yield batch.slice(place, 1).append_column("body", pa.array([body], pa.string()))
 
     answered = requests.repartition(connections, "request_no").mapInArrow(

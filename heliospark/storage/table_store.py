@@ -23,10 +23,6 @@ from pyspark.sql.types import StructType
 
 from heliospark.storage import files
 
-# JSON tables keep their nulls, and a damaged line in one is an error.
-_WRITE_OPTIONS = {"ignoreNullFields": "false", **files.NO_SUCCESS_MARKER}
-_READ_OPTIONS = {"mode": "FAILFAST"}
-
 # Spark reads a write's folder name as one more partition column.
 _WRITE = "write"
 
@@ -38,10 +34,10 @@ _SMALL_BYTES = 128 * 2**20
 class _Contents:
     """Where a table's current rows are, relative to the table's folder."""
 
-    file_format: str
     schema: dict
     partition_by: str | None
     folders: list[str]
+    built_from: list[str] | None = None
 
 
 class TableStore:
@@ -85,17 +81,17 @@ class TableStore:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._read(name, folders)
 
-    def write(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        rows_per_file: int | None = None,
-    ) -> None:
+    def built_from(self, name: str) -> list[str] | None:
+        """The `version` of the tables that a table was derived from, if its writer recorded it."""
+        return self._tables[name].built_from if name in self else None
+
+    def version(self, *names: str) -> list[str]:
+        """What identifies the current rows of some tables; see `changed_partitions`."""
+        return [f"{name}/{folder}" for name in names for folder in self._relative_folders(name)]
+
+    def write(self, name: str, rows: DataFrame, *, partition_by: str | None = None) -> None:
         """Replace a whole table. The rows keep their order within and across the written files."""
-        self._tables[name] = self._write(name, rows, partition_by, file_format, rows_per_file)
+        self._tables[name] = self._write(name, rows, partition_by)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table, creating it if absent.
@@ -114,14 +110,17 @@ class TableStore:
     ) -> None:
         """Replace the partitions that have rows, and empty the others named in `replacing`.
 
-        A table that wasn't partitioned is replaced whole. The rows are rebalanced first, so that
-        a large partition is split over many tasks and a small one isn't scattered over many files.
+        The rows are written by the tasks that hold them, without a shuffle.
         """
-        written = self._write(name, rows.hint("rebalance", partition_by), partition_by)
+        written = self._write(name, rows, partition_by)
         gone = {*replacing, *map(_partition_of, written.folders)}
-        earlier = self._relative_folders(name) if self.is_partitioned(name) else []
+        earlier = self._relative_folders(name)
         self._extend(name, [each for each in earlier if _partition_of(each) not in gone], written)
 
+    def record_sources(self, name: str, version: list[str]) -> None:
+        """Note that a table is now up to date with this version of its sources."""
+        self._tables[name] = replace(self._tables[name], built_from=version)
+
     def commit(self) -> None:
         """Make all writes since the last commit visible at once."""
         listed = {name: asdict(contents) for name, contents in sorted(self._tables.items())}
@@ -156,31 +155,26 @@ class TableStore:
         return files.size_in_bytes(self.spark, f"{self.root}/{name}/{folder}") < _SMALL_BYTES
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
-        contents = self._tables[name]
-        schema = StructType.fromJson(contents.schema)
-        reader = self.spark.read.format(contents.file_format).schema(schema)
-        reader = reader.options(basePath=f"{self.root}/{name}", **_READ_OPTIONS)
-        return reader.load([f"{self.root}/{name}/{folder}" for folder in folders]).drop(_WRITE)
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[name].schema))
+        paths = [f"{self.root}/{name}/{folder}" for folder in folders]
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*paths).drop(_WRITE)
 
     def _extend(self, name: str, kept: list[str], written: _Contents) -> None:
         self._tables[name] = replace(written, folders=kept + written.folders)
 
-    def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-        rows_per_file: int | None = None,
-    ) -> _Contents:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> _Contents:
         folder = f"{_WRITE}={uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
-        options = _WRITE_OPTIONS | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
-        rows.write.save(path, format=file_format, partitionBy=partition_by, **options)
+        rows.write.options(**files.NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by)
         folders = [folder]
         if partition_by:
             folders = [f"{folder}/{each}" for each in files.list_names(self.spark, path)]
-        return _Contents(file_format, rows.schema.jsonValue(), partition_by, folders)
+        return _Contents(rows.schema.jsonValue(), partition_by, folders)
+
+
+def changed_partitions(earlier: Collection[str], later: Collection[str]) -> set[str]:
+    """The partitions that were written or emptied between two versions of partitioned tables."""
+    return {_partition_of(folder) for folder in {*earlier} ^ {*later}}
 
 
 def _partition_of(folder: str) -> str:

@@ -1,34 +1,18 @@
-"""Merges into stored tables that rewrite no more than they must."""
+"""Merges into partitioned tables that move no more rows than they must."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.operators.frames import distinct_values, stack
-from heliospark.operators.joins import lookup
-from heliospark.storage import files
+from heliospark.operators.joins import broadcast_if_small, key_bytes, lookup
+from heliospark.storage.scratch import materialized
 from heliospark.storage.table_store import TableStore
 
-# A table below this size is kept whole: rewriting it is cheaper than tending many tiny files.
-PARTITION_FROM_SETTING = "spark.heliospark.partitionFromBytes"
-_PARTITION_FROM_BYTES = 512 * 2**20
-
-
-def is_worth_partitioning(spark: SparkSession, *paths: str) -> bool:
-    """Whether the table in these files or folders has outgrown being rewritten whole."""
-    threshold = int(spark.conf.get(PARTITION_FROM_SETTING, str(_PARTITION_FROM_BYTES)))
-    return sum(files.size_in_bytes(spark, path) for path in paths) >= threshold
-
-
-def partition_if_large(store: TableStore, name: str, partition_by: str) -> bool:
-    """Partition a table that has outgrown being kept whole, and say whether it is partitioned."""
-    if name in store and not store.is_partitioned(name):
-        if is_worth_partitioning(store.spark, *store.folders(name)):
-            store.write_partitions(name, store.read(name), partition_by)
-    return store.is_partitioned(name)
+Settle = Callable[[DataFrame], DataFrame]
 
 
 def merge_into(
@@ -38,45 +22,47 @@ def merge_into(
     *,
     key: str,
     partition_by: str,
-    settle: Callable[[DataFrame], DataFrame],
-) -> set[str] | None:
-    """Merge rows into a stored table without committing.
+    settle: Settle,
+    seed: DataFrame | None = None,
+) -> set[str]:
+    """Merge rows into a table without committing, and return the partitions rewritten.
 
-    A small table is rewritten whole. Once it has grown it is partitioned, and from then on only
-    the partitions that the incoming keys touch are rewritten.
+    Those are the ones that incoming rows go to, and the ones where their keys are stored now. A
+    revision can move a row, so its key is sought in the whole table. That reads one column, and
+    skips the row groups outside the incoming range of keys.
 
     Args:
-        settle: Reduces stored and incoming rows together to those that the table keeps.
-
-    Returns:
-        The rewritten partitions, or None for the whole table.
+        settle: Reduces rows to those that the table keeps. It sees the incoming rows first, and
+            then the result together with the stored rows of the same keys.
+        seed: The rows that the table starts with if it doesn't exist yet.
     """
-    if not partition_if_large(store, name, partition_by):
-        store.write(name, settle(stack([store.read(name), incoming])))
-        return None
-
-    touched = _touched_partitions(store.read(name), incoming, key, partition_by)
-    if touched:
-        merged = settle(stack([store.read(name, touched), incoming]))
+    with materialized(settle(incoming)) as batch:
+        targets, lowest, highest, size = batch.agg(
+            F.collect_set(partition_by), F.min(key), F.max(key), key_bytes(key)
+        ).first()
+        keys = broadcast_if_small(batch.select(key), size)
+        if name not in store:
+            merged = merge_rows(seed, batch, keys, partition_by, settle)
+            store.write(name, merged, partition_by=partition_by)
+            return set(store.partitions(name))
+        if not targets:
+            return set()
+
+        elsewhere = store.read(name).where(
+            ~F.col(partition_by).isin(targets) & F.col(key).between(lowest, highest)
+        )
+        moved_from = distinct_values(lookup(elsewhere, keys, key, "left_semi"), partition_by)
+        touched = {*targets, *moved_from}
+        merged = merge_rows(store.read(name, touched), batch, keys, partition_by, settle)
         store.write_partitions(name, merged, partition_by, replacing=touched)
-    return touched
+        return touched
 
 
-def _touched_partitions(
-    stored: DataFrame, incoming: DataFrame, key: str, partition_by: str
-) -> set[str]:
-    """The partitions that incoming rows go to, and those where their keys are stored now.
-
-    A revision can move a row to another partition, so its key is sought in the whole table.
-    That reads one column, and skips the row groups outside the incoming range of keys.
-    """
-    targets, lowest, highest = incoming.agg(
-        F.collect_set(partition_by), F.min(key), F.max(key)
-    ).first()
-    if not targets:
-        return set()
-    elsewhere = stored.where(
-        ~F.col(partition_by).isin(targets) & F.col(key).between(lowest, highest)
-    )
-    holding_keys = lookup(elsewhere, incoming.select(key).distinct(), key, "left_semi")
-    return {*targets, *distinct_values(holding_keys, partition_by)}
+def merge_rows(
+    stored: DataFrame, batch: DataFrame, keys: DataFrame, partition_by: str, settle: Settle
+) -> DataFrame:
+    """Settle a batch against the stored rows of its keys. All others go from scan to write."""
+    untouched = lookup(stored, keys, keys.columns, "left_anti")
+    contested = lookup(stored, keys, keys.columns, "left_semi")
+    settled = settle(stack([contested, batch])).select(stored.columns)
+    return untouched.union(settled.hint("rebalance", partition_by))

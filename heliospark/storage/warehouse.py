@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliospark.functions.times import month_label, parse_feed_time
-from heliospark.operators.frames import empty_frame, stack
+from heliospark.operators.frames import empty_frame
 from heliospark.plans.loading import BY_RESPONSE, latest_versions
 from heliospark.schemas import RawTable
-from heliospark.sources.tables import read_table, table_path
+from heliospark.sources.tables import read_table
 from heliospark.storage.table_store import TableStore
-from heliospark.storage.upserts import is_worth_partitioning, merge_into
+from heliospark.storage.upserts import merge_into
 
-_MONTH = "month"
+MONTH = "month"
 
 
 class Warehouse(TableStore):
     """A table store for the raw tables.
 
     Each raw row also records the `response_id` and `load_day` of the response that last wrote it.
-    Large tables are partitioned by the month of their main time.
+    The tables are partitioned by the month of their main time.
 
     Args:
         root: The folder of the warehouse. It need not exist yet.
@@ -35,10 +35,14 @@ class Warehouse(TableStore):
         super().__init__(spark, root)
         self._seed_dir = seed_dir
 
-    def raw(self, table: RawTable) -> DataFrame:
-        """A raw table's rows with `response_id` and `load_day`, which are null for seed rows."""
+    def raw(self, table: RawTable, months: Collection[str] | None = None) -> DataFrame:
+        """A raw table's rows with `response_id` and `load_day`, which are null for seed rows.
+
+        Args:
+            months: Only these partitions need be read. A seed has none and is read whole.
+        """
         if table.name in self:
-            return self.read(table.name).drop(_MONTH)
+            return self.read(table.name, months).drop(MONTH)
         if self._seed_dir is None:
             seed = empty_frame(self.spark, table.schema)
         else:
@@ -51,21 +55,16 @@ class Warehouse(TableStore):
         self, table: RawTable, deliveries: DataFrame, order: Sequence[str] = BY_RESPONSE
     ) -> None:
         """Replace stored rows by their keys' last deliveries, without committing."""
-        settle = partial(latest_versions, table=table, order=order)
-        deliveries = _with_month(deliveries, table)
-        if table.name not in self:
-            seed = _with_month(self.raw(table), table)
-            if not self._has_large_seed(table):
-                self.write(table.name, settle(stack([seed, deliveries])))
-                return
-            self.write_partitions(table.name, seed, _MONTH)
-        merge_into(self, table.name, deliveries, key=table.key, partition_by=_MONTH, settle=settle)
-
-    def _has_large_seed(self, table: RawTable) -> bool:
-        if self._seed_dir is None:
-            return False
-        return is_worth_partitioning(self.spark, table_path(self._seed_dir, table))
+        merge_into(
+            self,
+            table.name,
+            _with_month(deliveries, table),
+            key=table.key,
+            partition_by=MONTH,
+            settle=partial(latest_versions, table=table, order=order),
+            seed=None if table.name in self else _with_month(self.raw(table), table),
+        )
 
 
 def _with_month(rows: DataFrame, table: RawTable) -> DataFrame:
-    return rows.withColumn(_MONTH, month_label(parse_feed_time(table.main_time)))
+    return rows.withColumn(MONTH, month_label(parse_feed_time(table.main_time)))

@@ -17,12 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from heliospark.functions.times import day_of, month_label, parse_feed_time
 from heliospark.jobs.load import load_responses
 from heliospark.jobs.refresh import refresh
-from heliospark.jobs.transform import TIMELINE
 from heliospark.operators.merge import last_per_key
 from heliospark.plans.flatten import delivered_events
 from heliospark.schemas import RAW_TABLES, RawTable
 from heliospark.sources.feeds import judge_responses
-from heliospark.storage.scratch import cached
+from heliospark.storage.site import Site
 from heliospark.storage.table_store import TableStore
 from heliospark.storage.upserts import merge_into
 from heliospark.storage.warehouse import Warehouse
@@ -60,7 +59,7 @@ def maintain_site(
     run_time: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """After each batch of responses, rebuild the marts and publish the outlook and the archive.
+    """After each batch of responses, update the marts and publish the outlook and the archive.
 
     Args:
         earlier: Entries of the archive to start from; read only until the site has its own.
@@ -68,13 +67,13 @@ def maintain_site(
     """
 
     def refresh_site(batch: DataFrame) -> None:
-        site = TableStore(batch.sparkSession, site_dir)
+        site = Site(batch.sparkSession, site_dir)
         refresh(
             Warehouse(batch.sparkSession, warehouse_dir, seed_dir),
             batch,
             site,
             run_time or datetime.now(timezone.utc),
-            earlier=None if TIMELINE in site else earlier,
+            earlier=None if site.edition.number else earlier,
             tables=tables,
         )
 
@@ -92,7 +91,7 @@ def maintain_daily_counts(
     store = TableStore(timeline.sparkSession, output_dir)
     if _EVENT_DAYS not in store:
         stored = timeline.withColumns(dict.fromkeys(_ARRIVAL, F.lit(None).cast("bigint")))
-        store.write(_EVENT_DAYS, _event_days(stored, F.col("event_time")))
+        store.write(_EVENT_DAYS, _event_days(stored, F.col("event_time")), partition_by="month")
         _recount(store)
         store.commit()
 
@@ -107,10 +106,10 @@ def _move_events(batch: DataFrame, store: TableStore) -> None:
         return last_per_key(versions, ["event_id", "event_type"], *_ARRIVAL)
 
     delivered = delivered_events(judge_responses(batch)).withColumnRenamed("feed", "event_type")
-    with cached(_event_days(delivered, parse_feed_time("event_time"))) as incoming:
-        months = merge_into(
-            store, _EVENT_DAYS, incoming, key="event_id", partition_by="month", settle=settle
-        )
+    incoming = _event_days(delivered, parse_feed_time("event_time"))
+    months = merge_into(
+        store, _EVENT_DAYS, incoming, key="event_id", partition_by="month", settle=settle
+    )
     _recount(store, months)
     store.commit()
 

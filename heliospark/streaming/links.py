@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,17 @@ from heliospark.functions.solar import linked_ids
 from heliospark.functions.times import minutes_between, period_number
 from heliospark.plans.links import LAUNCH_DELAY
 from heliospark.session import temporary_settings
+from heliospark.storage import files
 from heliospark.streaming.batches import start
 
 LINKED_PAIRS = "flare_cme_links"
 
+# Both are fixed when a stream first starts: how many parts its state is divided into, and over
+# how many keys the ejections that name one flare are spread. Each flare is kept once per key.
+STATE_PARTITIONS_SETTING = "spark.heliospark.links.statePartitions"
+SPREAD_SETTING = "spark.heliospark.links.spread"
+
+_SPREAD = 4
 _BLOCK = timedelta(days=1)
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,11 +32,13 @@ _STATE_ON_DISK = {
 }
 
 
-def linked_pairs(flares: DataFrame, cmes: DataFrame, within: timedelta = LAUNCH_DELAY) -> DataFrame:
+def linked_pairs(
+    flares: DataFrame, cmes: DataFrame, within: timedelta = LAUNCH_DELAY, spread: int = _SPREAD
+) -> DataFrame:
     """Each staged ejection with the flares it names that began at most `within` before it.
 
-    Works on streams and on tables. The day of the flare is part of the join key, so the many
-    ejections that may name one flare are spread over their days and don't share a task.
+    Works on streams and on tables. The join key also holds the day and one of `spread` salts, so
+    the many ejections that may name one flare don't share a task.
     """
     earliest = F.col("start_time") - F.lit(within)
     days = F.sequence(period_number(earliest, _BLOCK), period_number("start_time", _BLOCK))
@@ -38,8 +47,10 @@ def linked_pairs(flares: DataFrame, cmes: DataFrame, within: timedelta = LAUNCH_
     begun = flares.dropna(subset="begin_time").select(
         "flr_id", "class_type", "begin_time", period_number("begin_time", _BLOCK).alias("day")
     )
+    every_salt = begun.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     return (
-        mentions.join(begun, ["flr_id", "day"])
+        mentions.withColumn("salt", F.pmod(F.hash("cme_id"), F.lit(spread)))
+        .join(every_salt, ["flr_id", "day", "salt"])
         .where(F.col("begin_time").between(earliest, F.col("start_time")))
         .select("cme_id", "flr_id", "class_type", "begin_time", "start_time")
         .withColumn("delay_minutes", minutes_between("begin_time", "start_time"))
@@ -61,13 +72,22 @@ def maintain_linked_pairs(
     again doesn't repeat its pairs.
 
     Args:
-        state_partitions: How many parts the state is divided into, fixed at the first start;
-            by default the session's number of shuffle partitions.
+        state_partitions: Applies if `STATE_PARTITIONS_SETTING` is unset. Without either, the state
+            has the session's number of shuffle partitions.
     """
-    settings = dict(_STATE_ON_DISK)
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    pairs = linked_pairs(flares, cmes).dropDuplicates(["cme_id", "flr_id"])
-    writer = pairs.writeStream.format("parquet").option("path", f"{output_dir}/{LINKED_PAIRS}")
-    with temporary_settings(pairs.sparkSession, settings):
+    spark, settings = flares.sparkSession, dict(_STATE_ON_DISK)
+    if partitions := spark.conf.get(STATE_PARTITIONS_SETTING, None) or state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    pairs = linked_pairs(flares, cmes, spread=_spread_of(spark, output_dir))
+    writer = pairs.dropDuplicates(["cme_id", "flr_id"]).writeStream.format("parquet")
+    with temporary_settings(spark, settings):
+        writer = writer.option("path", f"{output_dir}/{LINKED_PAIRS}")
         return start(writer, output_dir, LINKED_PAIRS, every)
+
+
+def _spread_of(spark: SparkSession, output_dir: str) -> int:
+    """The spread of the stream's first start. With another, stored flares would be missed."""
+    path = f"{output_dir}/checkpoints/{LINKED_PAIRS}.spread"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, spark.conf.get(SPREAD_SETTING, str(_SPREAD)))
+    return int(files.read_text(spark, path))

@@ -2,8 +2,8 @@
 
 A watermark would drop late polls, and Spark's own state would grow for ever without one. So the
 state is kept in two tables that are committed together: the ids of the polls counted so far, and
-summary rows that can be merged with each other. Once a table is large it is partitioned by
-observation day, and a batch reads and rewrites only the days that it touches.
+summary rows that can be merged with each other. Both are partitioned by observation day, and a
+batch reads and rewrites only the days that it touches.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from heliospark.operators.sessions import merge_spans
 from heliospark.plans.live import usable_polls
 from heliospark.storage.scratch import materialized
 from heliospark.storage.table_store import TableStore
-from heliospark.storage.upserts import partition_if_large
 from heliospark.streaming.batches import for_each_batch, start
 
 EPISODE_GAP = timedelta(minutes=30)
@@ -76,32 +75,28 @@ def fold_polls(polls: DataFrame, summary: PollSummary, store: TableStore) -> Non
     relevant = usable_polls(polls).where(F.col("kp_index") >= summary.lowest_kp)
     relevant = _with_day(relevant, "observed_time")
 
-    # The days to read and rewrite in each table; a table that isn't listed is taken whole.
-    large = [name for name in (summary.table, counted_ids) if partition_if_large(store, name, _DAY)]
-    days = dict.fromkeys(large, distinct_values(relevant, _DAY)) if large else {}
-    if summary.spans_days and days.get(summary.table):
-        days[summary.table] = _reachable_days(days[summary.table], store.partitions(summary.table))
+    days = distinct_values(relevant, _DAY)
+    summary_days = days
+    if summary.spans_days and days:
+        summary_days = _reachable_days(days, store.partitions(summary.table))
 
-    def update(name: str, added: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        rows = merge(stack([added, store.read(name, days.get(name))]) if name in store else added)
-        if name in days:
-            store.write_partitions(name, rows, _DAY, replacing=days[name])
-        else:
-            store.write(name, rows)
+    def stored(name: str, partitions: list[str]) -> list[DataFrame]:
+        return [store.read(name, partitions)] if name in store else []
 
-    def merge_summaries(rows: DataFrame) -> DataFrame:
-        return _with_day(summary.merge(rows), summary.time)
+    def update_summary(new: DataFrame) -> None:
+        rows = stack([summary.of_polls(new), *stored(summary.table, summary_days)])
+        merged = _with_day(summary.merge(rows), summary.time).hint("rebalance", _DAY)
+        store.write_partitions(summary.table, merged, _DAY, replacing=summary_days)
+
+    def update_ids(new: DataFrame) -> None:
+        added = new.select("poll_id", _DAY).hint("rebalance", _DAY)
+        store.write_partitions(counted_ids, stack([added, *stored(counted_ids, days)]), _DAY)
 
     uncounted = relevant.distinct()
     if counted_ids in store:
-        counted = store.read(counted_ids, days.get(counted_ids))
-        uncounted = uncounted.join(counted, "poll_id", "left_anti")
+        uncounted = uncounted.join(store.read(counted_ids, days), "poll_id", "left_anti")
     with materialized(uncounted) as new:
-        run_together(
-            store.spark,
-            partial(update, summary.table, summary.of_polls(new), merge_summaries),
-            partial(update, counted_ids, new.select("poll_id", _DAY), lambda ids: ids),
-        )
+        run_together(store.spark, partial(update_summary, new), partial(update_ids, new))
     store.commit()
 
 

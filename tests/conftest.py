@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from heliospark.queries import catalogue
 from heliospark.session import build_session, temporary_settings
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,16 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query by name on some hand-written tables, and returns its sorted rows."""
+
+    def run(name, tables, **parameters):
+        return rows_of(catalogue()[name](spark, write_tables(tmp_path, tables), **parameters))
+
+    return run
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Settings under which a few rows are planned and cut up as a large table would be."""

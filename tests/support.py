@@ -18,19 +18,16 @@ from heliospark import schemas
 from heliospark.plans.staging import stage
 from heliospark.schemas import RawTable, Table
 from heliospark.sources.tables import table_path
-from heliospark.storage.upserts import PARTITION_FROM_SETTING
 
 INPUT_TABLES = (
     *schemas.RAW_TABLES,
     schemas.FEED_RESPONSES,
+    schemas.BACKFILL_RESPONSES,
     schemas.ARCHIVE_EVENTS,
     schemas.ARCHIVE_FILES,
     schemas.LIVE_POLLS,
 )
 
-# The setting under which even tiny tables are stored as large ones would be.
-ALWAYS_PARTITION = {PARTITION_FROM_SETTING: "0"}
-
 _JSON_TEXT_COLUMNS = {*schemas.JSON_COLUMNS, "document"}
 
 
@@ -81,6 +78,21 @@ def response(
     }
 
 
+def march(day: int, hour: int = 0, minute: int = 0) -> datetime:
+    """A moment in March 2024."""
+    return datetime(2024, 3, day, hour, minute)
+
+
+def sent(day: int, hour: int = 0, minute: int = 0) -> str:
+    """A moment in March 2024 as the feeds write it."""
+    return f"{march(day, hour, minute):%Y-%m-%dT%H:%MZ}"
+
+
+def listed(columns: str, *rows: tuple) -> list[dict]:
+    """Rows from tuples, for columns named in one text. Values left out at the end are null."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
 def links(*ids: str) -> str:
     """The stored text of a list of links."""
     return json.dumps([{"activityID": each} for each in ids])
@@ -92,11 +104,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def published_events(site: Path, name: str = "timeline") -> list[dict]:
-    """A published table's events, read as a page would: through the index, file by file."""
-    index = json.loads((site / f"{name}.index.json").read_text())
-    lines = (line for file in index["files"] for line in (site / file).read_bytes().splitlines())
-    return [json.loads(line) for line in lines]
+def indexed_files(index: Path) -> list[Path]:
+    """The files that a published index lists, in order."""
+    return [index.parent / name for name in json.loads(index.read_text())["files"]]
+
+
+def published_events(site: Path) -> list[dict]:
+    """The published archive, read as a page would: through the index, file by file."""
+    documents = indexed_files(site / "timeline.index.json")
+    return [event for file in documents for event in json.loads(file.read_bytes())]
 
 
 def executed_plan(result: DataFrame) -> str:

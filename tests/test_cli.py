@@ -14,7 +14,7 @@ from heliospark.schemas import FEED_RESPONSES, LIVE_POLLS
 from heliospark.storage.table_store import TableStore
 from heliospark.streaming.aurora import LIVE_OUTLOOK_FILE
 from heliospark.streaming.feeds import DAILY_COUNTS
-from tests.scenario import FIRST_LOAD, RUN_TIME, SECOND_DAY, SECOND_LOAD
+from tests.scenario import FIRST_LOAD, RUN_TIME, SECOND_LOAD
 from tests.support import arrow_table, published_events, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -35,7 +35,7 @@ def test_two_days_of_operation(spark, tmp_path, capsys):
     assert first_ids == ["f1", "g1", "f0", "old", "f2"]
 
     pq.write_table(arrow_table(FEED_RESPONSES, SECOND_LOAD), tmp_path / "landing" / "2.parquet")
-    main(["refresh", landing, warehouse, site, f"--since={SECOND_DAY}", f"--run-time={RUN_TIME}"])
+    main(["refresh", landing, warehouse, site, f"--run-time={RUN_TIME}"])
     assert [list(event.values()) for event in published_events(tmp_path / "site")] == [
         ["f1", "FLR", "2030-02-01T00:05:00", "Class X1.0 solar flare", 1.0],
         ["g1", "GST", "2030-01-31T15:00:00", "Geomagnetic storm", None],
@@ -59,8 +59,8 @@ def test_two_days_of_operation(spark, tmp_path, capsys):
     assert rows_of(archive_summary(spark, f"{tmp_path}/site"), "events", "active_days") == [(6, 5)]
 
     main(["unused", f"--folder={tmp_path / 'site'}"])
-    (first_edition,) = capsys.readouterr().out.splitlines()
-    assert spark.read.json(first_edition).count() == len(first_ids)
+    (january,) = capsys.readouterr().out.splitlines()
+    assert rows_of(spark.read.json(january), "event_id") == [("f1",), ("g1",)]
 
 
 def test_saved_answers_are_landed_and_streamed_to_a_site_and_a_calendar(spark, tmp_path):

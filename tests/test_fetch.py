@@ -1,5 +1,6 @@
 """Fetching through stand-in transports. The access key is made up for the tests."""
 
+import json
 from datetime import date, datetime
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
@@ -8,11 +9,13 @@ import pytest
 from pyspark.errors import PySparkException, PythonException
 
 from heliospark.jobs.fetch import fetch_feeds, land_saved_answers
-from heliospark.schemas import FEED_RESPONSES
+from heliospark.jobs.load import load_responses
+from heliospark.schemas import FEED_RESPONSES, IMPACTS
 from heliospark.sources import feed_service
 from heliospark.sources.feed_service import TOKEN_VARIABLE, FeedService, FetchError
 from heliospark.sources.remote import plan_requests
 from heliospark.sources.tables import read_files
+from heliospark.storage.warehouse import Warehouse
 from tests.support import rows_of
 
 URL = "https://catalogue.example/events"
@@ -107,6 +110,27 @@ def test_a_daily_fetch_is_one_load_of_the_run_day(spark, tmp_path):
     assert rows_of(landed, "start_date", "end_date") == [(DAY, date(2024, 3, 8))] * 3
 
 
+def test_a_retried_fetch_lands_and_loads_once(spark, tmp_path):
+    run = {"link": "r", "impactList": [{"location": "Mars"}]}
+    body = json.dumps([{"activityID": "c", "cmeAnalyses": [{"link": "a", "enlilList": [run]}]}])
+    service = FeedService(URL, None, transport=lambda url, _: (200, body if "CME" in url else "[]"))
+    for _ in range(2):
+        fetch_feeds(spark, service, f"{tmp_path}/landing", datetime(2024, 3, 8, 6), connections=2)
+
+    landed = read_files(spark, f"{tmp_path}/landing", FEED_RESPONSES)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert load_responses(warehouse, landed, [IMPACTS]).row_counts == {IMPACTS.name: 1}
+    assert [folder.name for folder in (tmp_path / "landing").iterdir()] == ["fetched=2024-03-08"]
+
+
+def test_dense_days_are_asked_for_in_parts(spark, tmp_path):
+    service = FeedService(URL, None, transport=lambda url, _: (200, url), parts=2)
+    fetch_feeds(spark, service, str(tmp_path), datetime(2024, 3, 8, 6), connections=2)
+    landed = read_files(spark, str(tmp_path), FEED_RESPONSES).where("feed = 'GST'")
+    week = f"{URL}/GST?startDate=2024-03-01&endDate=2024-03-08"
+    assert rows_of(landed, "body") == [(f"{week}&part=0&parts=2",), (f"{week}&part=1&parts=2",)]
+
+
 def test_one_failed_request_lands_nothing(spark, tmp_path):
     def transport(url, _):
         return (404 if "GST?startDate=2024-03-05" in url else 200), "[]"
@@ -114,7 +138,7 @@ def test_one_failed_request_lands_nothing(spark, tmp_path):
     service = FeedService(URL, token_variable=None, transport=transport)
     with pytest.raises(PythonException, match="GST from 2024-03-05 to 2024-03-05: HTTP status 404"):
         fetch_feeds(spark, service, str(tmp_path), datetime(2024, 3, 8, 6), slice_days=1)
-    assert not list(tmp_path.glob("*.parquet"))
+    assert not list(tmp_path.rglob("*.parquet"))
 
 
 def test_saved_answers_land_in_the_order_of_their_names(spark, tmp_path):

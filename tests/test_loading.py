@@ -1,15 +1,17 @@
 """Loads into the warehouse: revisions, reruns, partitions and stops."""
 
+from itertools import takewhile
+
 import pytest
 
 from heliospark import schemas
 from heliospark.jobs.catch_up import LOAD_LOG, catch_up
 from heliospark.jobs.load import QUARANTINE, load_responses
 from heliospark.schemas import FEED_RESPONSES, FLARES, IMPACTS
-from heliospark.session import temporary_settings
+from heliospark.storage.table_store import TableStore
 from heliospark.storage.warehouse import Warehouse
 from tests.scenario import FIRST_DAY, FIRST_LOAD, SECOND_DAY, SECOND_LOAD
-from tests.support import ALWAYS_PARTITION, frame, response, rows_of, write_tables
+from tests.support import executed_plan, frame, response, rows_of, write_tables
 
 # What both loads leave behind.
 FINAL_ROWS = {
@@ -47,22 +49,19 @@ def test_the_last_delivery_wins_and_bad_responses_are_set_aside(spark, tmp_path,
     assert rows_of(quarantine, "verdict", "body") == [("missing_key", SECOND_LOAD[-1]["body"])]
 
 
-@pytest.mark.parametrize("layout", [{}, ALWAYS_PARTITION], ids=["whole", "partitioned"])
-def test_late_and_repeated_loads_change_nothing(spark, tmp_path, layout):
-    with temporary_settings(spark, layout):
-        for responses in (SECOND_LOAD, FIRST_LOAD, SECOND_LOAD):
-            load(spark, tmp_path, responses, [FLARES, IMPACTS])
+def test_late_and_repeated_loads_change_nothing(spark, tmp_path):
+    for responses in (SECOND_LOAD, FIRST_LOAD, SECOND_LOAD):
+        load(spark, tmp_path, responses, [FLARES, IMPACTS])
     assert_final_rows(spark, tmp_path, [FLARES, IMPACTS])
     assert Warehouse(spark, str(tmp_path)).read(QUARANTINE).count() == 1
 
 
-def test_a_large_table_is_rewritten_only_in_the_months_a_load_touches(spark, tmp_path):
+def test_a_table_is_rewritten_only_in_the_months_a_load_touches(spark, tmp_path):
     seed_flare = {"flrID": "s", "peakTime": "2028-01-01T00:00Z"}
     seed = write_tables(tmp_path / "seed", {FLARES: [seed_flare]})
-    with temporary_settings(spark, ALWAYS_PARTITION):
-        load(spark, tmp_path, FIRST_LOAD, [FLARES], seed)
-        before = Warehouse(spark, str(tmp_path))
-        load(spark, tmp_path, SECOND_LOAD, [FLARES], seed)
+    load(spark, tmp_path, FIRST_LOAD, [FLARES], seed)
+    before = Warehouse(spark, str(tmp_path))
+    load(spark, tmp_path, SECOND_LOAD, [FLARES], seed)
     after = Warehouse(spark, str(tmp_path))
 
     assert before.partitions(FLARES.name) == ["2028-01", "2029-11", "2030-01", "unknown"]
@@ -76,6 +75,28 @@ def test_a_large_table_is_rewritten_only_in_the_months_a_load_touches(spark, tmp
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("table", [FLARES, IMPACTS], ids=["keyed", "groups"])
+def test_a_small_batch_sends_no_untouched_row_through_a_shuffle(spark, tmp_path, monkeypatch, table):
+    write, plans = TableStore._write, []
+
+    def explain_and_write(store, name, rows, *arguments):
+        if name == table.name:
+            plans.append(executed_plan(rows))
+        return write(store, name, rows, *arguments)
+
+    monkeypatch.setattr(TableStore, "_write", explain_and_write)
+    history = [{table.key: f"k{n}", table.main_time: "2030-02-01T00:00Z"} for n in range(500)]
+    seed = write_tables(tmp_path / "seed", {table: history})
+    for responses in (FIRST_LOAD, SECOND_LOAD):
+        load(spark, tmp_path, responses, [table], seed)
+        top, below = plans.pop().split("Union")[:2]
+        untouched = "\n".join(takewhile(lambda line: ":" in line[:8], below.splitlines()[1:]))
+        assert "FileScan" in untouched and "LeftAnti" in untouched
+        assert "Shuffle" not in top + untouched
+    assert Warehouse(spark, str(tmp_path)).raw(table).count() == 503
+
+
 def test_catching_up_survives_a_stop_between_two_tables(spark, tmp_path, monkeypatch):
     responses = frame(spark, FEED_RESPONSES, FIRST_LOAD + SECOND_LOAD)
     merge = Warehouse.merge

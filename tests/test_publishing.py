@@ -1,13 +1,17 @@
 """Views, marts and published files. The damaged archive files are made up for the tests."""
 
 import json
+import shutil
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from heliospark.jobs import archive as archive_jobs
+from heliospark.jobs import export
 from heliospark.jobs.publish import PublishReport, publish_archive
 from heliospark.jobs.transform import OUTLOOK, TIMELINE, MalformedTimesError
+from heliospark.plans.archive import published_order, with_sorting_month
 from heliospark.plans.timeline import flare_events
 from heliospark.queries.live import current_conditions
 from heliospark.queries.staging import stage_storms
@@ -15,8 +19,19 @@ from heliospark.queries.warehouse import DEFECTS, build_warehouse_models, wareho
 from heliospark.schemas import ARCHIVE_EVENTS, FLARES, IMPACTS, KP_READINGS, STORMS
 from heliospark.sources.archive import document_entries
 from heliospark.sources.documents import read_documents
+from heliospark.storage import scratch
+from heliospark.storage import site as site_module
+from heliospark.storage.site import INDEX_FILE, Site
 from heliospark.storage.table_store import TableStore
-from tests.support import frame, published_events, rows_of, staged, write_tables
+from tests.support import (
+    executed_plan,
+    frame,
+    indexed_files,
+    published_events,
+    rows_of,
+    staged,
+    write_tables,
+)
 
 
 def timeline_of(spark, **peaks):
@@ -71,6 +86,11 @@ def test_an_unreadable_live_feed_falls_back_to_the_stored_outlook(spark, tmp_pat
     ]
 
 
+def test_a_failing_scratch_folder_is_not_taken_for_a_dead_live_feed(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: "nowhere://scratch")
+    assert ("online", "live") in rows_of(current_conditions(spark, awkward_dir), "scenario", "origin")
+
+
 def test_archive_files_are_merged_and_each_damaged_one_is_named(spark, tmp_path, caplog):
     old = {"event_id": "old", "event_time": "2020-01-01T00:00:00"}
     documents = {
@@ -83,7 +103,7 @@ def test_archive_files_are_merged_and_each_damaged_one_is_named(spark, tmp_path,
     for name, content in documents.items():
         (tmp_path / "earlier" / name).write_text(content)
 
-    site = TableStore(spark, str(tmp_path / "site"))
+    site = Site(spark, str(tmp_path / "site"))
     with document_entries(read_documents(spark, str(tmp_path / "earlier"))) as earlier:
         report = publish_archive(timeline_of(spark, f="2024-03-10T02:30Z"), site, earlier)
 
@@ -100,11 +120,72 @@ def test_archive_files_are_merged_and_each_damaged_one_is_named(spark, tmp_path,
 def test_published_history_outlives_the_warehouse(spark, tmp_path):
     with document_entries(read_documents(spark, str(tmp_path / "missing"))) as earlier:
         first = timeline_of(spark, a="2024-01-01T00:00Z", b=None)
-        publish_archive(first, TableStore(spark, str(tmp_path)), earlier)
-    publish_archive(timeline_of(spark, c="2024-02-01T00:00Z"), TableStore(spark, str(tmp_path)))
+        publish_archive(first, Site(spark, str(tmp_path)), earlier)
+    publish_archive(timeline_of(spark, c="2024-02-01T00:00Z"), Site(spark, str(tmp_path)))
     assert [event["event_id"] for event in published_events(tmp_path)] == ["c", "a", "b"]
 
 
+PEAKS = {"a": "2024-03-01T00:00Z", "b": "2024-02-03T00:00Z", "c": "2024-02-02T00:00Z"}
+PEAKS |= {"d": "2024-02-01T00:00Z", "e": "2024-01-01T00:00Z", "f": None}
+
+
+@pytest.fixture
+def site_copy(spark, tmp_path, monkeypatch):
+    """A copy of nothing but the JSON files of a site that has two events per document."""
+    monkeypatch.setattr(site_module, "DOCUMENT_EVENTS", 2)
+    publish_archive(timeline_of(spark, **PEAKS), Site(spark, str(tmp_path / "site")))
+    return shutil.copytree(tmp_path / "site", tmp_path / "copy", ignore=shutil.ignore_patterns(".*"))
+
+
+def ids_after_publishing(spark, folder, **peaks):
+    publish_archive(timeline_of(spark, **peaks), Site(spark, str(folder)))
+    return "".join(event["event_id"] for event in published_events(folder))
+
+
+def test_the_published_files_alone_restore_all_history(spark, site_copy):
+    assert {file.suffix for file in site_copy.rglob("*") if file.is_file()} == {".json"}
+    with document_entries(read_documents(spark, str(site_copy / "timeline"))) as imported:
+        assert rows_of(imported, "event_id") == [(name,) for name in PEAKS]
+    assert ids_after_publishing(spark, site_copy, e="2024-04-01T00:00Z") == "eabcdf"
+    positions = rows_of(Site(spark, str(site_copy)).events(), "position", "event_id")
+    assert positions == list(enumerate("eabcdf", 1))
+    assert "Shuffle" not in executed_plan(Site(spark, str(site_copy)).events())
+
+    (site_copy / INDEX_FILE).write_text("{")
+    assert ids_after_publishing(spark, site_copy, g=None) == "eabcdfg"
+
+
+def test_a_damaged_document_is_named_and_left_alone_until_repaired(spark, site_copy, caplog):
+    _, _, holding_d, holding_e, _ = indexed_files(site_copy / INDEX_FILE)
+    sound = holding_d.read_text()
+    holding_d.write_text(f"<<<<<<< ours\n{sound}")
+    holding_e.write_text("")
+
+    assert ids_after_publishing(spark, site_copy, g=None) == "abcfg"
+    assert f"{holding_d} is malformed" in caplog.text and f"{holding_e} is unreadable" in caplog.text
+    assert holding_d.read_text() == f"<<<<<<< ours\n{sound}"
+    assert str(holding_d.parent) not in Site(spark, str(site_copy)).unused_folders()
+
+    holding_d.write_text(sound)
+    assert ids_after_publishing(spark, site_copy) == "abcdfg"
+
+
+def test_the_second_of_two_rival_publications_fails(spark, tmp_path):
+    first, second = Site(spark, str(tmp_path)), Site(spark, str(tmp_path))
+    publish_archive(timeline_of(spark, a=None), first)
+    with pytest.raises(FileExistsError):
+        publish_archive(timeline_of(spark, b=None), second)
+
+
+def test_sorting_months_keep_the_order_of_any_time_texts(spark):
+    starts = ["2024-03-01"[:length] for length in range(10)]
+    times = [None, *map("".join, product(starts, ["", *"\n -/09:zé"], ["", *"-0z"]))]
+    events = with_sorting_month(events_at(spark, **{str(n): time for n, time in enumerate(times)}))
+    months = [row.event_month for row in events.orderBy(published_order()).collect()]
+    assert months == sorted(months, reverse=True)
+    assert {"2024-03", "0000-00", "9999-99"} <= set(months)
+
+
 def test_a_revision_moves_an_event_and_leaves_other_months_alone(spark, tmp_path):
     store, name = TableStore(spark, str(tmp_path)), archive_jobs.MONTHLY_ARCHIVE
     events = events_at(spark, old="2020-05-01T00:00:00", moved="2024-01-31T23:55:00")
@@ -123,26 +204,38 @@ def test_a_revision_moves_an_event_and_leaves_other_months_alone(spark, tmp_path
     assert store.folders(name) == merged_folders
 
 
+def json_lines(index):
+    return [json.loads(line) for file in indexed_files(index) for line in file.open()]
+
+
 def test_a_monthly_export_leaves_no_stale_month(spark, tmp_path):
-    site, name = TableStore(spark, str(tmp_path)), archive_jobs.MONTHLY_EXPORT
-    archive_jobs.export_by_month(events_at(spark, a="2024-01-05T00:00:00"), site)
+    export.export_by_month(events_at(spark, a="2024-01-05T00:00:00"), str(tmp_path))
     events = events_at(spark, a="2024-02-05T00:00:00", b="2024-02-06T00:00:00", c="soon")
-    archive_jobs.export_by_month(events, site)
-    assert TableStore(spark, str(tmp_path)).partitions(name) == ["2024-02", "unknown"]
-    assert [event["event_id"] for event in published_events(tmp_path, name)] == ["b", "a", "c"]
+    export.export_by_month(events, str(tmp_path))
+
+    folder = tmp_path / export.MONTHLY_EXPORT
+    months = sorted(each.name for each in folder.iterdir() if each.is_dir())
+    assert months == ["event_month=2024-02", "event_month=unknown"]
+    assert rows_of(spark.read.json(str(folder)), "event_id") == [("a",), ("b",), ("c",)]
+    assert [event["event_id"] for event in json_lines(folder / "_index.json")] == ["b", "a", "c"]
+    (earlier,) = export.superseded_exports(spark, str(tmp_path))
+    assert rows_of(spark.read.json(earlier), "event_time") == [("2024-01-05T00:00:00",)]
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_pages_are_json_arrays_in_order_that_import_again(spark, tmp_path):
-    times = {f"e{day}": f"2024-01-{day:02d}T00:00:00" for day in range(25, 0, -1)}
-    site, events = TableStore(spark, str(tmp_path)), events_at(spark, **times)
-    archive_jobs.export_pages(events, site, page_events=2)
-
-    index = json.loads((tmp_path / "pages.index.json").read_text())
-    pages = [json.loads((tmp_path / file).read_text()) for file in index["files"]]
-    assert [len(page) for page in pages] == [2] * 12 + [1]
+def test_pages_are_json_arrays_in_shards_that_import_again(spark, tmp_path):
+    times = {f"e{minute}": f"2024-01-01T00:{minute:02d}:00" for minute in range(49, 0, -1)}
+    events, folder = events_at(spark, **times), tmp_path / export.PAGED_EXPORT
+    export.export_pages(events, str(tmp_path), page_events=2, shard_pages=2)
+
+    index = json_lines(folder / "_index.json")
+    pages = [json.loads((folder / entry["file"]).read_text()) for entry in index]
+    assert [entry["page"] for entry in index] == list(range(1, 26))
+    assert [len(page) for page in pages] == [2] * 24 + [1]
     assert [event["event_id"] for page in pages for event in page] == list(times)
     assert list(pages[0][0]) == events.columns
+    assert max(Counter(file.parent for file in folder.glob("documents/*/part-*")).values()) == 2
 
-    archive_jobs.import_documents(read_documents(spark, str(tmp_path / "pages")), site)
-    assert rows_of(site.read(archive_jobs.IMPORTED_ENTRIES), *events.columns) == rows_of(events)
+    store = TableStore(spark, str(tmp_path / "imported"))
+    archive_jobs.import_documents(read_documents(spark, str(folder / "documents")), store)
+    assert rows_of(store.read(archive_jobs.IMPORTED_ENTRIES), *events.columns) == rows_of(events)

@@ -19,10 +19,14 @@ from heliospark.sources.tables import read_table
 from heliospark.storage.table_store import TableStore
 from heliospark.streaming import aurora, feeds, poll_summaries
 from heliospark.streaming.batches import Recording, read_arrivals, replay
-from heliospark.streaming.links import LINKED_PAIRS, maintain_linked_pairs
+from heliospark.streaming.links import (
+    LINKED_PAIRS,
+    SPREAD_SETTING,
+    STATE_PARTITIONS_SETTING,
+    maintain_linked_pairs,
+)
 from tests.scenario import FIRST_LOAD, SECOND_LOAD
 from tests.support import (
-    ALWAYS_PARTITION,
     arrow_table,
     assert_same_rows,
     frame,
@@ -69,8 +73,7 @@ def test_summaries_ignore_the_order_in_which_polls_and_their_copies_arrive(
     polls = read_table(spark, awkward_dir, LIVE_POLLS)
     scrambled = polls.withColumn("arrival", F.hash("_metadata.row_index"))
     job = partial(poll_summaries.maintain_summary, summary=summary, output_dir=str(tmp_path))
-    with temporary_settings(spark, ALWAYS_PARTITION):
-        replay(job, Recording(LIVE_POLLS, scrambled, "arrival"), batches=2)
+    replay(job, Recording(LIVE_POLLS, scrambled, "arrival"), batches=2)
 
     expected = run_sql(sql.statement(statement), awkward_dir)
     result = summary.read(TableStore(spark, str(tmp_path))).select(expected.column_names)
@@ -81,8 +84,7 @@ def test_a_late_poll_unites_episodes_across_midnight(spark, tmp_path):
     store, episodes = TableStore(spark, str(tmp_path)), poll_summaries.STORM_EPISODES
 
     def fold(*polls):
-        with temporary_settings(spark, ALWAYS_PARTITION):
-            poll_summaries.fold_polls(frame(spark, LIVE_POLLS, polls), episodes, store)
+        poll_summaries.fold_polls(frame(spark, LIVE_POLLS, polls), episodes, store)
         return rows_of(episodes.read(store), "polls", "peak_kp")
 
     fold(poll(1, -9000, 5.0), poll(2, -6000, 5.0))
@@ -173,16 +175,32 @@ def test_a_pair_is_found_whichever_side_arrives_late(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_partitioned_daily_counts_follow_a_revision_into_another_month(spark, tmp_path):
+def test_a_much_named_flare_is_spread_as_the_first_start_was_set_up(spark, tmp_path):
+    time = "2024-03-09T23:00Z"
+    cmes = [{"activityID": str(n), "startTime": time, "linkedEvents": links("f")} for n in range(60)]
+    for spread, *arrivals in (("8", [{"flrID": "f", "beginTime": time}], []), ("50", [], cmes)):
+        streams = (
+            stage(deliver(spark, tmp_path, table, rows), table)
+            for table, rows in zip((FLARES, CMES), arrivals)
+        )
+        with temporary_settings(spark, {SPREAD_SETTING: spread, STATE_PARTITIONS_SETTING: "3"}):
+            maintain_linked_pairs(*streams, str(tmp_path)).awaitTermination()
+
+    assert spark.read.parquet(str(tmp_path / LINKED_PAIRS)).count() == 60
+    reader = spark.read.format("statestore").option("joinSide", "left")
+    state = reader.load(str(tmp_path / "checkpoints" / LINKED_PAIRS))
+    assert rows_of(state.select("partition_id").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_daily_counts_follow_a_revision_into_another_month(spark, tmp_path):
     stored = [
         {"flrID": "f1", "peakTime": "2029-12-24T00:00Z"},
         {"flrID": "s", "peakTime": "2028-01-01T00:00Z"},
     ]
     timeline = flare_events(staged(spark, FLARES, stored))
-    with temporary_settings(spark, ALWAYS_PARTITION):
-        for load in (SECOND_LOAD, FIRST_LOAD):
-            responses = deliver(spark, tmp_path, FEED_RESPONSES, load)
-            feeds.maintain_daily_counts(responses, timeline, str(tmp_path)).awaitTermination()
+    for load in (SECOND_LOAD, FIRST_LOAD):
+        responses = deliver(spark, tmp_path, FEED_RESPONSES, load)
+        feeds.maintain_daily_counts(responses, timeline, str(tmp_path)).awaitTermination()
 
     counts = TableStore(spark, str(tmp_path)).read(feeds.DAILY_COUNTS).where("event_type = 'FLR'")
     days = [None, date(2028, 1, 1), date(2029, 11, 5), date(2030, 2, 1)]
