@@ -1,10 +1,9 @@
 """Connected components and nearest origins in undirected graphs of any depth.
 
 Edges are rows of two text columns, `source` and `target`. Each pass range-partitions them by
-node, and every task follows its own arcs as far as they lead. A long chain therefore costs a
-pass only where it crosses partitions, and a hub's arcs are split over as many tasks as they
-need. Each pass is written to the shared scratch folder, so a lost executor repeats only its own
-tasks.
+node, and every task follows its own arcs as far as they lead. It leaves a smaller graph to the
+next pass, and a hub's arcs are split over as many tasks as they need. Each pass is written to the
+shared scratch folder, so a lost executor repeats only its own tasks.
 """
 
 from __future__ import annotations
@@ -26,9 +25,10 @@ from heliospark.storage.scratch import materialize
 
 BLOCK_ARCS = 1_000_000
 
-_PASSES_BY_NAME = 3
+_EDGE = ("source", "target", "length")
 _ROOTS = fields(node=TEXT, root=TEXT)
 _LABELS = fields(node=TEXT, hops=INT, origin=TEXT)
+_FINDINGS = StructType([*_LABELS, *fields(source=TEXT, length=INT, block=TEXT)])
 
 # The block steps travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(graph_blocks)
@@ -75,43 +75,60 @@ def nearest_origins(
     neighbours = materialize(first_per_key(adjacent, ["node"], "origin"))
 
     # The origins and their neighbours are now settled, and they are usually most of the graph.
-    onward = _not_into(arcs.where(F.isnull("origin")).select("source", "target"), neighbours)
-    return stack([themselves, _spread(materialize(onward), neighbours, block_arcs)])
+    onward = _not_into(arcs.where("origin IS NULL AND source != target"), neighbours).select(
+        F.least("source", "target"), F.greatest("source", "target"), F.lit(1)
+    )
+    remaining = materialize(onward.toDF(*_EDGE).distinct())
+    return stack([themselves, _spread(remaining, neighbours, block_arcs)])
 
 
-def _spread(arcs: DataFrame, labels: DataFrame, block_arcs: int) -> DataFrame:
-    """Carry labels along the arcs until no node is offered a better one.
+def _spread(edges: DataFrame, labels: DataFrame, block_arcs: int) -> DataFrame:
+    """Carry labels along the edges until no node is offered a better one.
 
-    Linked nodes tend to have similar names, so a few passes by name usually suffice. After those
-    the arcs are arranged by component, which settles in one pass any that fits in a block.
+    Each pass also bypasses nodes of few neighbours by longer edges, so a chain or a tree shrinks
+    by a share of its nodes per pass however they are named. Once the rest has settled, the passes
+    are undone in reverse, and every bypassed node takes its label from its last neighbours.
     """
-    reached = empty_frame(arcs.sparkSession, _LABELS)
-    for passes in count(1):
-        known = stack([labels, reached]).withColumnRenamed("node", "source")
-        labelled = lookup(arcs, known, "source")
-        if passes <= _PASSES_BY_NAME:
-            arranged = _by_node(labelled)
-        else:
-            arranged = _by_component(labelled, blocks=arcs.count() // block_arcs + 1)
-        offers = _in_blocks(arranged, graph_blocks.spread_origins, _LABELS, block_arcs)
-        choices = stack(
-            [reached.withColumn("is_new", F.lit(False)), offers.withColumn("is_new", F.lit(True))]
-        )
-        best = materialize(first_per_key(choices, ["node"], "hops", "origin", "is_new"))
-        reached, changed = best.drop("is_new"), best.where("is_new")
-        if changed.isEmpty():
+    bypasses = []
+    for passes in count():
+        if edges.isEmpty():
+            break
+        found = materialize(_spread_pass(edges, labels, passes, block_arcs))
+        labels = _best_labels(labels, found.dropna(subset="origin"))
+        if labels.where("is_new").isEmpty():
             break
-        if passes == _PASSES_BY_NAME:
-            roots = connected_components(arcs, block_arcs).toDF("source", "root")
-            arcs = materialize(lookup(arcs, roots, "source"))
-        if passes >= _PASSES_BY_NAME:
-            arcs = materialize(_in_components_of(arcs, changed))
-    return stack([labels, reached])
+        arcs = found.dropna(subset="source").withColumnRenamed("node", "target")
+        edges = arcs.where(F.isnull("block")).select(*_EDGE)
+        bypasses.append(arcs.dropna(subset="block").select("block", *_EDGE))
+
+    for arcs in reversed(bypasses):
+        by_block = _with_source_labels(arcs, labels).groupBy("block")
+        labels = _best_labels(labels, by_block.applyInArrow(graph_blocks.spread_origins, _LABELS))
+    return labels.select(_LABELS.names)
+
+
+def _spread_pass(edges: DataFrame, labels: DataFrame, seed: int, block_arcs: int) -> DataFrame:
+    """See `graph_blocks.spread_and_bypass`. Each edge is owned by the end with the lower hash."""
+    ranks = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in _EDGE[:2]]
+    arcs = _both_ways(edges).withColumn("is_owned", ranks[0] < ranks[1])
+    degrees = arcs.groupBy("source").agg(F.count("*").alias("degree"))
+    arcs = lookup(arcs, _with_source_labels(degrees, labels), "source")
+    # Only the arcs of a node that is too busy to be bypassed are split between tasks.
+    spread = F.when(F.col("degree") > graph_blocks.BYPASS_DEGREE, F.col("target"))
+    arranged = arcs.repartitionByRange("source", spread).sortWithinPartitions("source", "target")
+    return _in_blocks(arranged, graph_blocks.spread_and_bypass, _FINDINGS, block_arcs)
 
 
-def _in_components_of(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    entering = lookup(arcs, nodes.select(F.col("node").alias("target")), "target", "left_semi")
-    return lookup(arcs, entering.select("root").distinct(), "root", "left_semi")
+def _with_source_labels(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    return lookup(arcs, labels.select(F.col("node").alias("source"), "hops", "origin"), "source")
+
+
+def _best_labels(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    choices = stack(
+        rows.select(*_LABELS.names, F.lit(rows is offers).alias("is_new"))
+        for rows in (labels, offers)
+    )
+    return materialize(first_per_key(choices, ["node"], "hops", "origin", "is_new"))
 
 
 def _not_into(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -136,18 +153,14 @@ def _contract(edges: DataFrame, seed: int, block_arcs: int) -> tuple[DataFrame,
 def _both_ways(edges: DataFrame) -> DataFrame:
     forward = F.struct("source", "target")
     backward = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return edges.select(F.inline(F.array(forward, backward)))
+    others = edges.drop("source", "target").columns
+    return edges.select(F.inline(F.array(forward, backward)), *others)
 
 
 def _by_node(arcs: DataFrame) -> DataFrame:
     return arcs.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
 
 
-def _by_component(arcs: DataFrame, blocks: int) -> DataFrame:
-    order = ["root", "source", "target"]
-    return arcs.repartitionByRange(blocks, *order).sortWithinPartitions(order)
-
-
 def _in_blocks(
     arcs: DataFrame, step: graph_blocks.BlockStep, schema: StructType, block_arcs: int
 ) -> DataFrame:

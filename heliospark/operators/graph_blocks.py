@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 BlockStep = Callable[[pa.Table], pa.Table]
 
+# Joining the neighbours of a node with more edges than this would take more than it saves.
+BYPASS_DEGREE = 3
+
 _UNREACHED = np.iinfo(np.int64).max
 
 
@@ -72,17 +75,18 @@ def spread_origins(arcs: pa.Table) -> pa.Table:
     )
 
     # A node's neighbours are `neighbours[first_arc[node] : first_arc[node + 1]]`. In each step the
-    # nodes whose label has just improved offer it, one hop longer, to all of theirs.
+    # nodes whose label has just improved offer it, longer by the arc, to all of theirs.
     by_source = np.argsort(source)
-    neighbours = target[by_source]
+    neighbours, lengths = target[by_source], arcs["length"].to_numpy().astype(np.int64)[by_source]
     first_arc = np.searchsorted(source[by_source], np.arange(len(nodes) + 1))
     label = given.copy()
     frontier = np.flatnonzero(given != _UNREACHED)
     while frontier.size:
         degree = first_arc[frontier + 1] - first_arc[frontier]
         shift = np.repeat(first_arc[frontier + 1] - degree.cumsum(), degree)
-        reached = neighbours[shift + np.arange(shift.size)]
-        offer = np.repeat(label[frontier] + hop, degree)
+        followed = shift + np.arange(shift.size)
+        reached = neighbours[followed]
+        offer = np.repeat(label[frontier], degree) + lengths[followed] * hop
         frontier = np.unique(reached[offer < label[reached]])
         np.minimum.at(label, reached, offer)
 
@@ -97,6 +101,63 @@ def spread_origins(arcs: pa.Table) -> pa.Table:
     )
 
 
+def spread_and_bypass(arcs: pa.Table) -> pa.Table:
+    """Spread origins over a block of arcs, then bypass the nodes that it may.
+
+    The graph has each edge as two arcs, of which one `is_owned`. A node may go if this block owns
+    all its `degree` edges, since no other block then removes a neighbour or adds to its edges.
+
+    Returns the improved labels; the owned edges that are left, from `source` to `node`; and, marked
+    with this `block`, the arcs that led to each bypassed `node` when it went.
+    """
+    nodes, source, target = _number_nodes(arcs)
+    is_owned = arcs["is_owned"].to_numpy()
+    edges = np.column_stack([source, target, arcs["length"].to_numpy()])[is_owned]
+    degree = np.zeros(len(nodes), dtype=np.int64)
+    degree[source] = arcs["degree"].to_numpy()
+    may_go = np.bincount(edges[:, :2].ravel(), minlength=len(nodes)) == degree
+
+    def named(rows: np.ndarray) -> pa.Table:
+        ends = {"source": nodes.take(rows[:, 0]), "node": nodes.take(rows[:, 1])}
+        return pa.table(ends | {"length": rows[:, 2]})
+
+    left, bypassed = map(named, _bypass(edges, may_go))
+    block = pa.repeat(repr((arcs["source"][0].as_py(), arcs["target"][0].as_py())), len(bypassed))
+    found = [spread_origins(arcs), left, bypassed.append_column("block", block)]
+    return pa.concat_tables(found, promote_options="default")
+
+
+def _bypass(edges: np.ndarray, may_go: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace nodes of few neighbours by edges between those.
+
+    Edges are rows of two ends and a length. Each round takes nodes that aren't next to each other.
+    """
+    random, bypassed = np.random.default_rng(0), [edges[:0]]
+    while True:
+        arcs = np.concatenate([edges, edges[:, [1, 0, 2]]])
+        degree = np.bincount(arcs[:, 1], minlength=len(may_go))
+        goes = may_go & (degree > 0) & (degree <= BYPASS_DEGREE)
+        if not goes.any():
+            return edges, np.concatenate(bypassed)
+        turn = random.permutation(len(goes))
+        goes[arcs[goes[arcs[:, 0]] & (turn[arcs[:, 0]] < turn[arcs[:, 1]]), 1]] = False
+
+        inward = arcs[goes[arcs[:, 1]]]
+        inward = inward[np.argsort(inward[:, 1])]
+        bypassed.append(inward)
+        pieces = [edges[~goes[edges[:, :2]].any(axis=1)]]
+        for one, other in ((inward[:-1], inward[1:]), (inward[:-2], inward[2:])):
+            around = np.column_stack([one[:, 0], other[:, 0], one[:, 2] + other[:, 2]])
+            pieces.append(around[one[:, 1] == other[:, 1]])
+        edges = _shortest_per_pair(np.concatenate(pieces))
+
+
+def _shortest_per_pair(edges: np.ndarray) -> np.ndarray:
+    edges[:, :2].sort(axis=1)
+    edges = edges[np.lexsort(edges.T[::-1])]
+    return edges[np.diff(edges[:, :2], axis=0, prepend=-1).any(axis=1)]
+
+
 def _number_nodes(arcs: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct nodes, and each arc's two ends as indexes into them."""
     ends = pa.concat_arrays(arcs["source"].chunks + arcs["target"].chunks).dictionary_encode()

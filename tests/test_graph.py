@@ -1,8 +1,10 @@
 """The graph operators against breadth-first search."""
 
+import math
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -64,6 +66,7 @@ def test_a_block_spreads_origins(edges, origins):
     known = [node if node in origins else None for node in arcs["source"].to_pylist()]
     arcs = arcs.append_column("origin", pa.array(known, pa.string()))
     arcs = arcs.append_column("hops", pa.array([None if o is None else 0 for o in known], "int32"))
+    arcs = arcs.append_column("length", [[1] * len(known)])
     spread = graph_blocks.spread_origins(arcs).to_pylist()
     assert {row["node"]: (row["hops"], row["origin"]) for row in spread} == {
         node: label for node, label in search(edges, origins).items() if node not in origins
@@ -84,10 +87,9 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle_over_many_blocks(spark):
     assert_components(rows_of(found), edges)
 
 
-def nearest(spark, edges, origins):
-    found = graph.nearest_origins(
-        spark.createDataFrame(edge_table(edges)), spark.createDataFrame(pa.table({"node": origins}))
-    )
+def nearest(spark, edges, origins, **options):
+    frames = (spark.createDataFrame(rows) for rows in (edge_table(edges), pa.table({"node": origins})))
+    found = graph.nearest_origins(*frames, **options)
     return {node: (hops, origin) for node, hops, origin in found.collect()}
 
 
@@ -96,7 +98,7 @@ def test_nearest_origins_over_many_partitions(spark):
     random = Random(1)
     edges = [(f"n{random.randrange(120)}", f"n{random.randrange(120)}") for _ in range(170)]
     origins = [f"n{number}" for number in range(0, 130, 9)]
-    assert nearest(spark, edges, origins) == search(edges, origins)
+    assert nearest(spark, edges, origins, block_arcs=20) == search(edges, origins)
 
 
 def test_nearest_origins_have_no_depth_limit(spark):
@@ -108,7 +110,9 @@ def test_nearest_origins_have_no_depth_limit(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_nearest_origins_along_a_chain_whose_names_are_scattered(spark):
+def test_a_chain_of_scattered_names_takes_logarithmically_many_passes(spark):
     chain = [f"n{number}" for number in Random(2).sample(range(3000), 3000)]
-    edges = [*pairwise(chain), *pairwise("abcd"), *pairwise("xyz")]
-    assert nearest(spark, edges, [chain[0], "a"]) == search(edges, [chain[0], "a"])
+    edges, origins = [*pairwise(chain), *pairwise("abcd"), *pairwise("xyz")], [chain[0], "a"]
+    with patch.object(graph, "_spread_pass", wraps=graph._spread_pass) as one_pass:
+        assert nearest(spark, edges, origins, block_arcs=100) == search(edges, origins)
+    assert one_pass.call_count <= 2 * math.log2(len(chain))
