@@ -105,7 +105,7 @@ def superseded_exports(spark: SparkSession, site_dir: str) -> list[str]:
 
 
 def _writable(events: DataFrame) -> DataFrame:
-    return archive.publishable(events.select(*EVENT_COLUMNS))
+    return archive.with_finite_severity(events.select(*EVENT_COLUMNS))
 
 
 def _read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,8 +108,8 @@ def _merged_edition(
     """
     current, listed = site.edition, site.edition.files
     sound = [name for name in listed if name not in damaged]
-    incoming = archive.merge_archive(timeline, _to_take_in(site, damaged, earlier))
-    incoming = archive.with_sorting_month(archive.publishable(incoming))
+    taken_in = _to_take_in(site, damaged, earlier)
+    incoming = archive.with_sorting_month(archive.merge_archive(timeline, taken_in))
     known = _published(site, sound)
     if sound:
         known = known.join(_ids_of(incoming), "event_id", "left_semi")

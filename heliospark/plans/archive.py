@@ -152,7 +152,7 @@ def with_sorting_month(events: DataFrame) -> DataFrame:
     return events.withColumn("event_month", F.when(text < lowest, lowest).otherwise(highest))
 
 
-def publishable(events: DataFrame) -> DataFrame:
+def with_finite_severity(events: DataFrame) -> DataFrame:
     """Events with null for a severity that JSON cannot express."""
     return events.withColumn("severity_score", finite_or_null("severity_score"))
 

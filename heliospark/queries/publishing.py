@@ -11,7 +11,7 @@ from heliospark.functions.times import day_of
 from heliospark.jobs.publish import OUTLOOK_FILE, publish_archive, publish_document
 from heliospark.jobs.refresh import CHANGE_LOG, refresh
 from heliospark.jobs.transform import TIMELINE
-from heliospark.plans.archive import FRESH, with_ids, with_origin
+from heliospark.plans.archive import FRESH, with_finite_severity, with_ids, with_origin
 from heliospark.plans.outlook import outlook
 from heliospark.queries.inputs import (
     RUN_TIME,
@@ -148,7 +148,7 @@ def restore_published_archive(
         restored_ids = materialize(with_ids(copied).select("event_id"))
         refresh(warehouse, responses, site, run_time, earlier=copied)
 
-    events = with_ids(site.events()).drop("position")
+    events = with_finite_severity(with_ids(site.events())).drop("position")
     flagged = {"was_restored": restored_ids, "is_fresh": warehouse.read(TIMELINE)}
     for flag, rows in flagged.items():
         ids = rows.select("event_id", F.lit(True).alias(flag)).distinct()

@@ -31,7 +31,7 @@ from heliospark.operators.ordering import parquet_slices, place_in_write, with_p
 from heliospark.plans.archive import as_pages, published_order
 from heliospark.schemas import fields
 from heliospark.session import apply_defaults
-from heliospark.sources.archive import listed_entries, parse_document, warn_of_damage
+from heliospark.sources.archive import parse_document, warn_of_damage
 from heliospark.sources.documents import write_documents
 from heliospark.storage import files
 from heliospark.storage.scratch import materialized
@@ -97,7 +97,11 @@ class Site:
 
     def entries(self, numbered: Mapping[str, int]) -> DataFrame:
         """The entries of some documents, with their `entry_pos` and the document's `file_id`."""
-        return listed_entries(self.documents(numbered), parse_document("content"), "file_id")
+        entry = F.posexplode(parse_document("content")).alias("entry_pos", "entry")
+        entries = self.documents(numbered).select("file_id", entry)
+        # A severity that isn't finite is written in quotes, and has to come back as it was.
+        severity = F.col("severity_score").try_cast("double")
+        return entries.select("file_id", "entry_pos", "entry.*").withColumn("severity_score", severity)
 
     def documents(self, numbered: Mapping[str, int]) -> DataFrame:
         """Those of some documents that can be read, as `file_name`, `content` and `file_id`."""
