@@ -111,7 +111,7 @@ def _refined(points: np.ndarray, centroids: np.ndarray, random: np.random.Genera
     by_size = np.argsort(sizes)
     for emptiest, crowded in zip(by_size[: len(sizes) // 2], by_size[::-1]):
         if sizes[crowded] > _CROWDED * sizes.mean():
-            means[[emptiest, crowded]] = list(_balanced_means(points[cluster == crowded], 2, random))
+            means[emptiest], means[crowded] = _balanced_means(points[cluster == crowded], 2, random)
     return means
 
 

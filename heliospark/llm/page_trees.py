@@ -233,12 +233,32 @@ def _attach(node: Node, parent: Node, is_furniture: bool) -> None:
     if is_furniture and not _wraps_the_article(node):
         node.children, node.blocks, node.has_heading = [], [], False
     parent.has_heading |= node.has_heading
+    _read_boxes_as_paragraphs(node)
+    _append(node, parent.children)
+
+
+def _append(node: Node, siblings: list[Node]) -> None:
     node.shape = (node.label, *(child.shape for child in node.children))
     can_repeat = node.label not in BARE_BOXES and node.tag != "article"
-    if can_repeat and parent.children and parent.children[-1].shape == node.shape:
-        parent.children[-1].absorb(node)
+    if can_repeat and siblings and siblings[-1].shape == node.shape:
+        siblings[-1].absorb(node)
     else:
-        parent.children.append(node)
+        siblings.append(node)
+
+
+def _read_boxes_as_paragraphs(node: Node) -> None:
+    """Some sites set each paragraph in a bare `div`: under a title, or at least three in a row."""
+    boxes = [each for each in node.children if each.shape == ("div",) and _is_text(each)]
+    if len(boxes) >= (1 if any(each.tag == "h1" for each in node.children) else 3):
+        for box in boxes:
+            box.tag = box.label = "p"
+        children, node.children = node.children, []
+        for child in children:
+            _append(child, node.children)
+
+
+def _is_text(node: Node) -> bool:
+    return any(2 * block.unlinked > len(block.text) for block in node.blocks)
 
 
 def _wraps_the_article(node: Node) -> bool:

@@ -201,7 +201,7 @@ class Parsing:
         # The first and last interval may go on in other blocks, so their windows are passed on.
         is_open = (interval[firsts] == 0) | (interval[firsts] == intervals[back[firsts], -1])
         firsts, counts = firsts[is_open], counts[is_open]
-        leads, suffixes = (block[name].take(rows[firsts]).to_pylist() for name in ("lead", "suffix"))
+        leads, suffixes = block.select(["lead", "suffix"]).take(rows[firsts]).to_pydict().values()
         yield _rows(
             FINDINGS,
             text_id=pa.array(text_ids[firsts], mask=(counts > 1) | (text_ids[firsts] < 0)),

@@ -30,7 +30,7 @@ CAPTURE_TIME = datetime(2024, 3, 12, 18)
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """One and a half times all words, with sources weighing 3, 1, 2 in turn, in up to two epochs."""
+    """One and a half times all words in up to two epochs, with sources weighing 3, 1, 2 in turn."""
     return mix_sources(docs, (3, 1, 2), total_share=1.5, max_epochs=2)
 
 

@@ -3,7 +3,8 @@
 Every page's tree is aligned with the wrapper by simple tree matching (Yang, 1991), and the nodes
 that find no partner become new slots (Zhai and Liu, "Web data extraction based on partial tree
 alignment", 2005). Text that a slot holds on most pages is template. The slot richest in varying
-text is the article's body, even on a page whose own article is short.
+text is the article's body, even on a page whose own article is short. A slot that repeats as
+byline and text holds readers' comments.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ _PROSE_WITNESSES = 5
 _EDGE_CHARACTERS = 24
 _NEW_TEXT_SHARE = 0.1
 _MENU_LINK_SHARE = 0.8
+_BYLINE_LENGTH = 60
 _MARKED_CONTENT_BONUS = 4
 
 
@@ -33,6 +35,7 @@ class Slot:
         self.pages = 0
         self.texts: Counter[str] = Counter()
         self.varying_prose = 0.0
+        self.holds_comments = False
 
     def is_constant(self, text: str, *, in_prose: bool = False) -> bool:
         """Whether enough of the pages that have this slot agree on the text."""
@@ -54,6 +57,7 @@ def main_texts(pages: Sequence[str]) -> list[str]:
     for node in witnesses:
         node.slot.pages += 1
         node.slot.texts.update({block.text for block in node.blocks})
+        node.slot.holds_comments |= _looks_like_comments(node)
     for node in witnesses:
         if node.tag not in PROSE:
             node.slot.varying_prose += _varying_prose(node) / node.repeats / node.slot.pages
@@ -130,6 +134,16 @@ def _different_articles(trees: Iterable[Node]) -> Iterator[Node]:
         seen.update(*edges)
 
 
+def _looks_like_comments(node: Node) -> bool:
+    """Whether a node is a list of like boxes that each hold a short byline beside a text."""
+    if node.tag != "div" or node.repeats < 2:
+        return False
+    parts = [each for each in node.walk() if each.blocks]
+    if len(parts) < 2 or any(each.tag not in ("div", "p") for each in parts):
+        return False
+    return min(max(len(block.text) for block in each.blocks) for each in parts) <= _BYLINE_LENGTH
+
+
 def _varying_prose(node: Node) -> int:
     """The characters outside links and template in a node's own text and running text."""
     own = sum(block.unlinked for block in node.blocks if not node.slot.is_constant(block.text))
@@ -160,8 +174,11 @@ def _body_score(path: list[Node]) -> tuple[bool, float, int]:
         return False, 0, 0
     marked = [each for each in path if each.tag in ("article", "main")]
     varying = _varying_prose(node) / node.repeats + node.slot.varying_prose
-    is_titled = any(each.tag == "article" and each.has_heading for each in marked)
-    return is_titled, varying * (_MARKED_CONTENT_BONUS if marked else 1), characters
+    if any(each.slot.holds_comments for each in path):
+        varying = 0
+    elif marked or any(each.tag == "h1" and _varying_prose(each) for each in node.children):
+        varying *= _MARKED_CONTENT_BONUS
+    return any(each.tag == "article" and each.has_heading for each in marked), varying, characters
 
 
 def _article(tree: Node) -> Iterator[Block]:
@@ -183,7 +200,7 @@ def _article(tree: Node) -> Iterator[Block]:
 
 
 def _content(node: Node, *, is_marked: bool, in_prose: bool = False) -> Iterator[Block]:
-    """All text in a node but template, menus and nested articles, which are readers' comments."""
+    """All text in a node but template, menus and readers' comments, as nested articles are."""
     can_be_menu = node.tag in ("div", "section") or node.tag in ("ul", "ol") and not is_marked
     if can_be_menu and _is_mostly_links(node):
         return
@@ -195,7 +212,7 @@ def _content(node: Node, *, is_marked: bool, in_prose: bool = False) -> Iterator
         if not node.slot.is_constant(block.text, in_prose=in_prose):
             yield block
     for child in node.children:
-        if child.tag != "article" or child.has_heading:
+        if child.has_heading or not (child.tag == "article" or child.slot.holds_comments):
             yield from _content(child, is_marked=is_marked, in_prose=in_prose)
 
 

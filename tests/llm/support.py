@@ -26,7 +26,8 @@ SYLLABLES = {
 
 def prose(rng: random.Random, words: int, lang: str = "en") -> str:
     """Words put together from a language's syllables."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:

@@ -37,7 +37,8 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary):
     ]
 
     docs = with_clashes(documents(spark, rows), "n_tokens token_ids decoded")
-    encoded = bpe.encode(docs, vocabulary, ("doc_id", "n_tokens"), round_trip=True, shard_bytes=9000)
+    keep = ("doc_id", "n_tokens")
+    encoded = bpe.encode(docs, vocabulary, keep, round_trip=True, shard_bytes=9000)
     assert rows_of(encoded) == in_order(expected)
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert rows_of(decoded) == in_order((row[0], row[3]) for row in expected)

@@ -26,6 +26,11 @@ LAYOUTS = {
         <div class=k8><p>{constant}</div></div><div class=k9>{noise}</div>""",
     "bare boxes": """<div>Welcome</div><div><h2>{title}</h2>{body}</div>
         <div><p>{constant}</p></div><div>{noise}</div>""",
+    "comments in the body": """<div class=a1>{noise}</div><div class=a2><h1>{title}</h1>{body}
+        <div class=a3><h3>Have your say</h3><div class=a4><div>Ann</div><p>{long_noise}</p></div>
+        <div class=a4><div>Bo</div><p>{noise}</p></div></div></div>""",
+    "boxes as paragraphs": """<div><a href=/>Home</a></div><div><h1>{title}</h1>{boxes}</div>
+        <div><p>{noise}<p>{noise} {noise}<p>{constant}</div>""",
     "table": """<table><tr><td><a href=/>{noise}</a><td><h1>{title}</h1>{body}<td>{constant}
         <tr><td>Printed {noise}</table>""",
     "all in a form": """<form><div class="page has-sidebar"><div role=navigation>{noise}</div>
@@ -43,6 +48,7 @@ def site(layout, pages, seed=9):
         html = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{block}</p>" for block in blocks),
+            boxes="".join(f"<div>{block}</div>" for block in blocks),
             noise=prose(rng, 12),
             long_noise=prose(rng, 300),
             constant=constant,
@@ -60,7 +66,8 @@ def test_copies_and_near_copies_do_not_turn_an_article_into_template():
     rng = random.Random(4)
     text = prose(rng, 200)
     bodies = [text, text, *(edited(rng, text, 2) for _ in range(8))]
-    pages = [f"<nav>{n}</nav><div><h1>Same</h1><p>Also<p>{body}</div>" for n, body in enumerate(bodies)]
+    layout = "<nav>{}</nav><div><h1>Same</h1><p>Also<p>{}</div>"
+    pages = [layout.format(*numbered) for numbered in enumerate(bodies)]
     assert main_texts(pages) == [f"Same\nAlso\n{body}" for body in bodies]
 
 

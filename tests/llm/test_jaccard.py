@@ -13,7 +13,8 @@ from tests.support import rows_of
 def brute_force(rows, width, threshold):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = [shingles(text) for _, text in rows]
     partners = [

@@ -54,7 +54,8 @@ def test_exactly_the_repeated_bytes_go(spark, as_if_large, width, block_rows):
 
 @pytest.mark.parametrize("rows", [[], [(1, prose(random.Random(0), 80)), (2, None)]])
 def test_nothing_goes_without_a_repeat(spark, rows):
-    assert in_order(remove_repeats(documents(spark, rows)).collect()) == list(brute_force(rows, 200))
+    found = remove_repeats(documents(spark, rows)).collect()
+    assert in_order(found) == list(brute_force(rows, 200))
 
 
 @settings(deadline=None)

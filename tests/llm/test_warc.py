@@ -37,14 +37,16 @@ def archive(spark, tmp_path_factory):
 
 def ids_at(spark, archive, *urls, as_prefix=False):
     asked = table(spark, PAGES, [(None, url) for url in urls])
-    return [n for (n,) in rows_of(read_archive(asked, str(archive), as_prefix=as_prefix), "page_id")]
+    records = read_archive(asked, str(archive), as_prefix=as_prefix)
+    return [page_id for (page_id,) in rows_of(records, "page_id")]
 
 
 def test_every_page_comes_back_and_large_copies_revisit_the_last(spark, archive, as_if_large):
     expected = []
     for page_id, _, html in ROWS:
         payload = (html or "").encode()
-        kind = ("revisit", 19, None) if html == LARGE and page_id != 19 else ("response", None, payload)
+        is_copy = html == LARGE and page_id != 19
+        kind = ("revisit", 19, None) if is_copy else ("response", None, payload)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     records = read_archive(table(spark, PAGES, ROWS), str(archive))
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
@@ -52,8 +54,8 @@ def test_every_page_comes_back_and_large_copies_revisit_the_last(spark, archive,
 
 
 def test_lookups_find_exactly_their_key_or_prefix(spark, archive):
-    urls = ("HTTP://big.example:80/1/", "https://big.example/1#x", "https://none.example/", "hot.example/same")
-    assert ids_at(spark, archive, *urls) == [1, *range(20, 60)]
+    urls = ("HTTP://big.example:80/1/", "https://big.example/1#x", "https://none.example/")
+    assert ids_at(spark, archive, *urls, "hot.example/same") == [1, *range(20, 60)]
     assert ids_at(spark, archive, "https://big.example", as_prefix=True) == [None, *range(20)]
 
 
