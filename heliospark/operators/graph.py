@@ -8,6 +8,7 @@ shared scratch folder, so a lost executor repeats only its own tasks.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
 from itertools import count
 
@@ -21,7 +22,7 @@ from heliospark.operators.frames import empty_frame, stack
 from heliospark.operators.joins import lookup
 from heliospark.operators.merge import first_per_key
 from heliospark.schemas import INT, TEXT, fields
-from heliospark.storage.scratch import materialize
+from heliospark.storage.scratch import latest_materialized, materialize, materialized
 
 BLOCK_ARCS = 1_000_000
 
@@ -42,10 +43,10 @@ def connected_components(edges: DataFrame, block_arcs: int = BLOCK_ARCS) -> Data
     its nodes are named.
     """
     contractions: list[DataFrame] = []
-    edges = materialize(edges)
-    while not edges.isEmpty():
-        roots, edges = _contract(edges, len(contractions), block_arcs)
-        contractions.append(roots)
+    with latest_materialized() as supersede:
+        while not (edges := supersede(edges)).isEmpty():
+            roots, edges = _contract(edges, len(contractions), block_arcs)
+            contractions.append(roots)
 
     components = empty_frame(edges.sparkSession, _ROOTS)
     for roots in reversed(contractions):
@@ -90,21 +91,24 @@ def _spread(edges: DataFrame, labels: DataFrame, block_arcs: int) -> DataFrame:
     are undone in reverse, and every bypassed node takes its label from its last neighbours.
     """
     bypasses = []
-    for passes in count():
-        if edges.isEmpty():
-            break
-        found = materialize(_spread_pass(edges, labels, passes, block_arcs))
-        labels = _best_labels(labels, found.dropna(subset="origin"))
-        if labels.where("is_new").isEmpty():
-            break
-        arcs = found.dropna(subset="source").withColumnRenamed("node", "target")
-        edges = arcs.where(F.isnull("block")).select(*_EDGE)
-        bypasses.append(arcs.dropna(subset="block").select("block", *_EDGE))
-
-    for arcs in reversed(bypasses):
-        by_block = _with_source_labels(arcs, labels).groupBy("block")
-        labels = _best_labels(labels, by_block.applyInArrow(graph_blocks.spread_origins, _LABELS))
-    return labels.select(_LABELS.names)
+    with ExitStack() as tables, latest_materialized() as supersede:
+        for passes in count():
+            if edges.isEmpty():
+                break
+            findings = _spread_pass(edges, labels, passes, block_arcs)
+            found = tables.enter_context(materialized(findings))
+            labels = supersede(_best_labels(labels, found.dropna(subset="origin")))
+            if labels.where("is_new").isEmpty():
+                break
+            arcs = found.dropna(subset="source").withColumnRenamed("node", "target")
+            edges = arcs.where(F.isnull("block")).select(*_EDGE)
+            bypasses.append(arcs.dropna(subset="block").select("block", *_EDGE))
+
+        for arcs in reversed(bypasses):
+            by_block = _with_source_labels(arcs, labels).groupBy("block")
+            offers = by_block.applyInArrow(graph_blocks.spread_origins, _LABELS)
+            labels = supersede(_best_labels(labels, offers))
+        return materialize(labels.select(_LABELS.names))
 
 
 def _spread_pass(edges: DataFrame, labels: DataFrame, seed: int, block_arcs: int) -> DataFrame:
@@ -128,7 +132,7 @@ def _best_labels(labels: DataFrame, offers: DataFrame) -> DataFrame:
         rows.select(*_LABELS.names, F.lit(rows is offers).alias("is_new"))
         for rows in (labels, offers)
     )
-    return materialize(first_per_key(choices, ["node"], "hops", "origin", "is_new"))
+    return first_per_key(choices, ["node"], "hops", "origin", "is_new")
 
 
 def _not_into(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -147,7 +151,7 @@ def _contract(edges: DataFrame, seed: int, block_arcs: int) -> tuple[DataFrame,
         .select("source", "target")
         .distinct()
     )
-    return roots, materialize(between)
+    return roots, between
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

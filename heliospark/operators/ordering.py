@@ -132,7 +132,8 @@ def _named(columns: Mapping[str, Column]) -> list[Column]:
 
 def _broadcast_if_few(per_slice: DataFrame, sliced: DataFrame) -> DataFrame:
     """Spark would size one row per slice like the rows themselves, and shuffle those to join it."""
-    is_small = len(sliced.inputFiles()) <= _MOST_FILES_TO_BROADCAST
+    # The files are counted inside the JVM, without fetching their names.
+    is_small = len(sliced._jdf.inputFiles()) <= _MOST_FILES_TO_BROADCAST
     return F.broadcast(per_slice) if is_small else per_slice
 
 

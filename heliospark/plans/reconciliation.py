@@ -46,7 +46,10 @@ def findings(stored: Tables, fetched: Tables, covered: DataFrame) -> DataFrame:
         found.select(F.lit(table.name).alias("table_name"), "*")
         for table in stored
         if table.keyed
-        for found in (_differing(table, stored, fetched), _withdrawn(table, stored, fetched, covered))
+        for found in (
+            _differing(table, stored, fetched),
+            _withdrawn(table, stored, fetched, covered),
+        )
     )
 
 
@@ -81,7 +84,8 @@ def _comparable(table: RawTable, name: str) -> Column:
 def _runs_with_other_impacts(stored: Tables, fetched: Tables) -> DataFrame:
     """The fetched runs that have some impact more or less often than is stored."""
     old = stored[IMPACTS].join(fetched[IMPACTS.parent], IMPACTS.key, "left_semi")
-    signed = stack([old.withColumn("sign", F.lit(-1)), fetched[IMPACTS].withColumn("sign", F.lit(1))])
+    sides = {-1: old, 1: fetched[IMPACTS]}
+    signed = stack(rows.withColumn("sign", F.lit(sign)) for sign, rows in sides.items())
     surplus = signed.groupBy(IMPACTS.columns).agg(F.sum("sign").alias("surplus"))
     marked = surplus.where("surplus != 0").select(IMPACTS.key, F.lit(True).alias("other_impacts"))
     return marked.distinct()

@@ -135,7 +135,7 @@ def restore_published_archive(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Rehearse a restore from nothing but a copy of the published JSON, and publish on top of it."""
+    """Rehearse a restore from a copy of the published JSON alone, and publish on top of it."""
     folder = output_folder(spark, output_dir)
     lost_site = Site(spark, f"{folder}/lost-site")
     _publish_stored_events(spark, data_dir, lost_site)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,18 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(frame, folder)
 
 
+@contextmanager
+def latest_materialized() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a `materialize` for a loop's state, which removes each table once the next exists."""
+    with ExitStack() as current:
+
+        def write(frame: DataFrame) -> DataFrame:
+            with current.pop_all():
+                return current.enter_context(materialized(frame))
+
+        yield write
+
+
 @contextmanager
 def cached(frame: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
     """Keep a frame cached for the length of a block. Lost partitions are recomputed.

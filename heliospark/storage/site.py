@@ -98,10 +98,10 @@ class Site:
     def entries(self, numbered: Mapping[str, int]) -> DataFrame:
         """The entries of some documents, with their `entry_pos` and the document's `file_id`."""
         entry = F.posexplode(parse_document("content")).alias("entry_pos", "entry")
-        entries = self.documents(numbered).select("file_id", entry)
+        listed = self.documents(numbered).select("file_id", entry)
+        entries = listed.select("file_id", "entry_pos", "entry.*")
         # A severity that isn't finite is written in quotes, and has to come back as it was.
-        severity = F.col("severity_score").try_cast("double")
-        return entries.select("file_id", "entry_pos", "entry.*").withColumn("severity_score", severity)
+        return entries.withColumn("severity_score", F.col("severity_score").try_cast("double"))
 
     def documents(self, numbered: Mapping[str, int]) -> DataFrame:
         """Those of some documents that can be read, as `file_name`, `content` and `file_id`."""

@@ -28,8 +28,8 @@ def versions_by_day(*loads):
     """A response per day from 1 March on, each with some versions of one storm."""
     columns = "gstID startTime versionId"
     bodies = (listed(columns, *(("g", sent(1), version) for version in load)) for load in loads)
-    numbered = enumerate(bodies, 1)
-    return {FEED_RESPONSES: [response(n, "GST", body, day=date(2024, 3, n)) for n, body in numbered]}
+    daily = [response(n, "GST", body, day=date(2024, 3, n)) for n, body in enumerate(bodies, 1)]
+    return {FEED_RESPONSES: daily}
 
 
 def test_a_state_that_returns_is_a_new_revision(answer):

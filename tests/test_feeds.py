@@ -11,7 +11,7 @@ from heliospark.queries.archive import import_archive_files
 from heliospark.queries.warehouse import warehouse_quality_report
 from heliospark.schemas import ARCHIVE_FILES, FEED_RESPONSES, FLARES, KP_READINGS
 from heliospark.sources.feeds import judge_responses
-from tests.support import frame, response, rows_of, write_tables
+from tests.support import frame, links, response, rows_of, write_tables
 
 # Text after a complete array that would close or extend JSON put around it.
 TRAILING_JSON = [
@@ -115,7 +115,7 @@ def test_dates_never_asked_for_or_only_rejected_need_a_fetch(spark):
 def test_trailing_json_spoils_archive_files_and_lists_of_links(spark, tmp_path):
     tails = list(enumerate(["", *TRAILING_JSON]))
     files = [{"file_id": n, "content": f'[{{"event_id":"e{n}"}}]{tail}'} for n, tail in tails]
-    flares = [{"flrID": f"f{n}", "linkedEvents": '[{"activityID":"c"}]' + tail} for n, tail in tails]
+    flares = [{"flrID": f"f{n}", "linkedEvents": links("c") + tail} for n, tail in tails]
     data_dir = write_tables(tmp_path, {ARCHIVE_FILES: files, FLARES: flares})
 
     assert rows_of(import_archive_files(spark, data_dir), "event_id") == [("e0",)]

@@ -88,7 +88,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle_over_many_blocks(spark):
 
 
 def nearest(spark, edges, origins, **options):
-    frames = (spark.createDataFrame(rows) for rows in (edge_table(edges), pa.table({"node": origins})))
+    frames = map(spark.createDataFrame, (edge_table(edges), pa.table({"node": origins})))
     found = graph.nearest_origins(*frames, **options)
     return {node: (hops, origin) for node, hops, origin in found.collect()}
 

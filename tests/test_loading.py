@@ -77,7 +77,7 @@ def test_a_table_is_rewritten_only_in_the_months_a_load_touches(spark, tmp_path)
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("table", [FLARES, IMPACTS], ids=["keyed", "groups"])
-def test_a_small_batch_sends_no_untouched_row_through_a_shuffle(spark, tmp_path, monkeypatch, table):
+def test_a_small_batch_shuffles_no_untouched_row(spark, tmp_path, monkeypatch, table):
     write, plans = TableStore._write, []
 
     def explain_and_write(store, name, rows, *arguments):

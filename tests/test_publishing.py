@@ -86,9 +86,10 @@ def test_an_unreadable_live_feed_falls_back_to_the_stored_outlook(spark, tmp_pat
     ]
 
 
-def test_a_failing_scratch_folder_is_not_taken_for_a_dead_live_feed(spark, awkward_dir, monkeypatch):
+def test_a_failing_scratch_folder_is_no_dead_live_feed(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(scratch, "_shared_folder", lambda _: "nowhere://scratch")
-    assert ("online", "live") in rows_of(current_conditions(spark, awkward_dir), "scenario", "origin")
+    conditions = current_conditions(spark, awkward_dir)
+    assert ("online", "live") in rows_of(conditions, "scenario", "origin")
 
 
 def test_archive_files_are_merged_and_each_damaged_one_is_named(spark, tmp_path, caplog):
@@ -134,7 +135,8 @@ def site_copy(spark, tmp_path, monkeypatch):
     """A copy of nothing but the JSON files of a site that has two events per document."""
     monkeypatch.setattr(site_module, "DOCUMENT_EVENTS", 2)
     publish_archive(timeline_of(spark, **PEAKS), Site(spark, str(tmp_path / "site")))
-    return shutil.copytree(tmp_path / "site", tmp_path / "copy", ignore=shutil.ignore_patterns(".*"))
+    hidden = shutil.ignore_patterns(".*")
+    return shutil.copytree(tmp_path / "site", tmp_path / "copy", ignore=hidden)
 
 
 def ids_after_publishing(spark, folder, **peaks):
@@ -162,7 +164,8 @@ def test_a_damaged_document_is_named_and_left_alone_until_repaired(spark, site_c
     holding_e.write_text("")
 
     assert ids_after_publishing(spark, site_copy, g=None) == "abcfg"
-    assert f"{holding_d} is malformed" in caplog.text and f"{holding_e} is unreadable" in caplog.text
+    assert f"{holding_d} is malformed" in caplog.text
+    assert f"{holding_e} is unreadable" in caplog.text
     assert holding_d.read_text() == f"<<<<<<< ours\n{sound}"
     assert str(holding_d.parent) not in Site(spark, str(site_copy)).unused_folders()
 

@@ -61,7 +61,7 @@ def test_one_revision_rewrites_only_its_months_and_equals_a_full_rebuild(spark,
     assert rows_of(marts[0].read(TIMELINE)) == rows_of(marts[1].read(TIMELINE))
 
 
-def test_a_stop_on_either_side_of_the_commit_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+def test_a_stop_around_the_commit_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     def power_cut(*_):
         raise OSError("power cut")
 
@@ -85,6 +85,7 @@ def test_a_new_fetch_shows_missing_outdated_and_withdrawn_rows(spark, tmp_path):
         return {"link": link, "impactList": [{"location": place} for place in places]}
 
     runs = [run_with("same", "Io", "Mars"), run_with("fewer", "Io"), run_with("none")]
+    ejection = {"activityID": "c", "cmeAnalyses": [{"link": "a", "enlilList": runs}]}
     flares = [
         {"flrID": "same", "instruments": [{"b": 2, "a": 1}]},
         {"flrID": "revised", "note": "x", "classType": "", "linkedEvents": []},
@@ -95,7 +96,7 @@ def test_a_new_fetch_shows_missing_outdated_and_withdrawn_rows(spark, tmp_path):
         schemas.BACKFILL_RESPONSES: [
             response(1, "FLR", [{"flrID": "same", "note": "superseded"}]),
             response(2, "FLR", flares),
-            response(3, "CME", [{"activityID": "c", "cmeAnalyses": [{"link": "a", "enlilList": runs}]}]),
+            response(3, "CME", [ejection]),
             response(4, "FLR", json.dumps(flares)[:-1], day=date(2024, 2, 22)),
         ],
         schemas.FLARES: [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from heliospark.storage import files, table_store
 from heliospark.storage.scratch import (
     SHARED_FOLDER_SETTING,
+    latest_materialized,
     materialize,
     materialized,
     scratch_folder,
@@ -123,6 +124,17 @@ def test_a_short_lived_table_is_gone_after_its_block_even_on_failure(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before, rows = set(shared.iterdir()), numbers(spark, 0, 1)
+    with latest_materialized() as supersede:
+        for _ in range(3):
+            rows = supersede(rows.union(rows))
+            assert len(set(shared.iterdir()) - before) == 1
+        assert rows.count() == 8
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -23,6 +23,7 @@ from heliospark.streaming.links import (
     LINKED_PAIRS,
     SPREAD_SETTING,
     STATE_PARTITIONS_SETTING,
+    linked_pairs,
     maintain_linked_pairs,
 )
 from tests.scenario import FIRST_LOAD, SECOND_LOAD
@@ -31,6 +32,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     links,
+    listed,
     rows_of,
     run_sql,
     staged,
@@ -175,21 +177,24 @@ def test_a_pair_is_found_whichever_side_arrives_late(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_much_named_flare_is_spread_as_the_first_start_was_set_up(spark, tmp_path):
-    time = "2024-03-09T23:00Z"
-    cmes = [{"activityID": str(n), "startTime": time, "linkedEvents": links("f")} for n in range(60)]
-    for spread, *arrivals in (("8", [{"flrID": "f", "beginTime": time}], []), ("50", [], cmes)):
+    time, named = "2024-03-09T23:00Z", links("f")
+    cmes = listed("activityID startTime linkedEvents", *((str(n), time, named) for n in range(60)))
+    flares = [{"flrID": "f", "beginTime": time}]
+    for spread, *arrivals in (("8", flares, []), ("50", [], cmes)):
         streams = (
             stage(deliver(spark, tmp_path, table, rows), table)
             for table, rows in zip((FLARES, CMES), arrivals)
         )
         with temporary_settings(spark, {SPREAD_SETTING: spread, STATE_PARTITIONS_SETTING: "3"}):
-            maintain_linked_pairs(*streams, str(tmp_path)).awaitTermination()
+            stream = maintain_linked_pairs(*streams, str(tmp_path))
+            stream.awaitTermination()
 
     assert spark.read.parquet(str(tmp_path / LINKED_PAIRS)).count() == 60
-    reader = spark.read.format("statestore").option("joinSide", "left")
-    state = reader.load(str(tmp_path / "checkpoints" / LINKED_PAIRS))
-    assert rows_of(state.select("partition_id").distinct()) == [(0,), (1,), (2,)]
+    assert {each.numShufflePartitions for each in stream.lastProgress.stateOperators} == {3}
+    pairs = linked_pairs(staged(spark, FLARES, flares), staged(spark, CMES, cmes), spread=8)
+    assert len(set(pairs.select(F.spark_partition_id()).collect())) > 3
 
 
 def test_daily_counts_follow_a_revision_into_another_month(spark, tmp_path):
