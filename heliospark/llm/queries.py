@@ -28,6 +28,50 @@ from heliospark.storage.scratch import scratch_folder
 
 CAPTURE_TIME = datetime(2024, 3, 12, 18)
 
+# Two of the results stated in DuckDB SQL, as a second opinion for the tests.
+WARC_RECORDS_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(strlen(payload) >= 1000 AND page_id < last_id, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', last_id, NULL) AS refers_to
+FROM (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS last_id
+    FROM pages
+)
+"""
+
+SIMILAR_DOCUMENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[n : n + 3], ' ') FOR n IN range(1, greatest(len(words) - 2, 2))]
+    ) AS shingle
+    FROM worded
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
+), sized AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS partner
+    FROM sized AS a JOIN sized AS b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION
+    SELECT partner, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n_shingles, min(origin) AS component_id, count(DISTINCT partner) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN links USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
 
 def standard_mix(docs: DataFrame) -> Mix:
     """One and a half times all words in up to two epochs, with sources weighing 3, 1, 2 in turn."""
