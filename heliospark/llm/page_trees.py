@@ -100,7 +100,8 @@ class Node:
 def parse_page(html: str) -> Node:
     """The tree of any text read as HTML, however malformed."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    html = html.removeprefix("\N{BOM}")
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     return builder.finish()
 

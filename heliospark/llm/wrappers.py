@@ -204,15 +204,16 @@ def _content(node: Node, *, is_marked: bool, in_prose: bool = False) -> Iterator
     can_be_menu = node.tag in ("div", "section") or node.tag in ("ul", "ol") and not is_marked
     if can_be_menu and _is_mostly_links(node):
         return
-    if node.tag not in PROSE:
+    if node.label not in PROSE:
         in_prose = node.tag == "article" or _varying_prose(node) > 0
-    elif node.label != node.tag:
-        in_prose = False
     for block in node.blocks:
         if not node.slot.is_constant(block.text, in_prose=in_prose):
             yield block
     for child in node.children:
-        if child.has_heading or not (child.tag == "article" or child.slot.holds_comments):
+        if child.tag == "table" and in_prose and any(map(_varying_prose, child.walk())):
+            # A table of data keeps its headings, though every article's table may have the same.
+            yield from (block for cell in child.walk() for block in cell.blocks)
+        elif child.has_heading or not (child.tag == "article" or child.slot.holds_comments):
             yield from _content(child, is_marked=is_marked, in_prose=in_prose)
 
 

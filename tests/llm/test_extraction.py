@@ -78,6 +78,13 @@ def test_text_is_decoded_and_kept_in_page_order():
     assert main_texts([html]) == ["A & b\nbold é<p>\nnext\none\ntwo\nloose end\ncell\nnext"]
 
 
+def test_table_headings_and_lines_that_only_some_articles_share_stay():
+    rng = random.Random(5)
+    rows = [(prose(rng, 30), "Often" if n % 3 else prose(rng, 3), "Name", str(n)) for n in range(9)]
+    layout = "<div><p class=t>{}<p class=t>{}</p><table><tr><th>{}<tr><td>{}</table></div>"
+    assert main_texts([layout.format(*row) for row in rows]) == ["\n".join(row) for row in rows]
+
+
 def test_very_deep_and_very_wide_pages_stay_whole():
     wide = ["".join(f"<h2>{page} {n}</h2><p>{n} {page}" for n in range(3000)) for page in "ab"]
     deep, *texts = main_texts(["<div>" * 5000 + "deep", *wide])

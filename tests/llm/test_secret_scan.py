@@ -3,7 +3,6 @@
 import random
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,11 +58,11 @@ def test_only_candidates_of_a_stored_index_are_verified(spark):
 
 
 def test_redaction_covers_overlapping_secrets_once(spark):
-    texts = [f"﻿😀 token={HEX}zz, then {ACCESS}", f"{HEX}{ACCESS}﻿.", "clean", "", None]
+    texts = [f"\N{BOM}😀 token={HEX}zz, then {ACCESS}", f"{HEX}{ACCESS}\N{BOM}.", "clean", "", None]
     scanned = find_secrets(documents(spark, enumerate(texts)))
     assert [text for _, text in rows_of(scanned.select("doc_id", redacted("text", "spans")))] == [
-        "﻿😀 token=[REDACTED], then [REDACTED]",
-        "[REDACTED]﻿.",
+        "\N{BOM}😀 token=[REDACTED], then [REDACTED]",
+        "[REDACTED]\N{BOM}.",
         *texts[2:],
     ]
 
