@@ -32,8 +32,8 @@ class CentroidGraph:
     def fit(cls, sample: np.ndarray, lists: int) -> CentroidGraph:
         """Cluster a sample into at most so many lists of about equal size, and link those.
 
-        Each centroid links to its nearest ones, to a few at random that shorten paths, and to the
-        next by number, so that all can be reached.
+        Each centroid links to its nearest ones, and back to some that have it among theirs, which
+        leads to outliers. A few random links shorten paths, and a ring lets all be reached.
         """
         random = np.random.default_rng(0)
         centroids = np.array(list(_balanced_means(sample, min(lists, len(sample)), random)))
@@ -42,7 +42,9 @@ class CentroidGraph:
 
         near = _nearest(centroids, centroids, _NEAR_LINKS + 1)
         far = random.integers(len(centroids), size=(len(centroids), _FAR_LINKS))
-        return cls(centroids, np.column_stack([near, far, np.roll(np.arange(len(near)), -1)]))
+        numbers, back = np.arange(len(near)), near.copy()
+        np.put_along_axis(back, near, numbers[:, None], axis=0)
+        return cls(centroids, np.column_stack([near, back, far, np.roll(numbers, -1)]))
 
     def assign(self, vectors: np.ndarray, replicas: int, ratio: float) -> list[np.ndarray]:
         """Each vector's lists, the nearest first.

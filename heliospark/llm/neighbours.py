@@ -31,7 +31,7 @@ LIST_ROWS = 256
 MAX_LISTS = 16_384
 SAMPLE_VALUES = 2**23
 REPLICAS = 4
-TARGET_RECALL = 0.97
+TARGET_RECALL = 0.99
 TILE_ROWS = 2048
 
 _REPLICATION_RATIO = 1.1
