@@ -195,7 +195,8 @@ def _schedule(quotas: DataFrame, block_words: int) -> DataFrame:
 
     numbers = quotas.sparkSession.range(2**bits).toDF("slot")
     points = numbers.withColumn("cell", _van_der_corput(F.col("slot"), bits))
-    slots = materialize(points.join(owners, "cell").select("source", "slot"))
+    # Spark would size the cells like the few sources that they come from, and broadcast them all.
+    slots = materialize(points.join(owners.hint("merge"), "cell").select("source", "slot"))
     return _with_sums(slots, ["source"], ["slot"], block=F.lit(1))
 
 
