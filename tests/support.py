@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from heliospark import schemas
 from heliospark.plans.staging import stage
 from heliospark.schemas import RawTable, Table
-from heliospark.sources.tables import table_path
 
 INPUT_TABLES = (
     *schemas.RAW_TABLES,
@@ -124,8 +123,8 @@ def executed_plan(result: DataFrame) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM '{table_path(data_dir, table)}'")
+        for file in filter(Path.is_file, Path(data_dir).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(statement).to_arrow_table()
 
 
