@@ -91,23 +91,38 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The rows of `docs`, each once for every epoch in which the mix takes from it.
+    """The rows of `docs` in the mix's order, each once for every epoch that takes from it.
 
-    Where the mix ends inside a document, that row's `text` ends there too. Of rows that agree in
-    `doc_id`, `source` and `text`, any one stands for all.
+    A row stands where its first piece does, so the weights hold along the rows too, to within a
+    document's length. Where the mix ends inside a document, that row's `text` ends there too. Of
+    rows that agree in `doc_id`, `source` and `text`, any one stands for all.
     """
     uses = (
         mix.pieces.groupBy("row_id", "epoch")
-        .agg(F.sum("words").alias("words"))
+        .agg(
+            F.sum("words").alias("words"),
+            F.min("slot").alias("slot"),
+            F.min_by("slot_offset", "slot").alias("slot_offset"),
+        )
         .join(mix.documents.select("row_id", "row_digest", "size"), "row_id")
     )
-    rows = docs.select(_row_digest().alias("row_digest"), F.struct("*").alias("row"))
-    used = lookup(uses, rows.dropDuplicates(["row_digest"]), "row_digest", "inner")
+    used = lookup(uses, _one_row_per_digest(docs, mix.documents), "row_digest", "inner")
 
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
     cut = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
     text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row.text"))
-    return used.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    placed = used.select("slot", "slot_offset", F.col("row").withField("text", text).alias("row"))
+    return placed.orderBy("slot", "slot_offset").select("row.*")
+
+
+def _one_row_per_digest(docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each `row_digest` with a whole `row`."""
+    counts = documents.groupBy("row_digest").count()
+    # Once written, the repeats have a known size: if they are few, no other text is shuffled here.
+    repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
+    rows = docs.select(_row_digest().alias("row_digest"), F.struct("*").alias("row"))
+    one_of_each = lookup(rows, repeated, "row_digest", "left_semi").dropDuplicates(["row_digest"])
+    return lookup(rows, repeated, "row_digest", "left_anti").union(one_of_each)
 
 
 def _row_digest() -> Column:

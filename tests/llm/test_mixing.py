@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from heliospark.llm.mixing import mix_sources, mixed_documents
@@ -28,7 +29,7 @@ def plan(docs):
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return with_clashes(documents(spark, corpus()), "size row row_id row_digest words epoch")
+    return with_clashes(documents(spark, corpus()), "size row row_id row_digest words epoch slot")
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,15 @@ def test_mixed_documents_hold_the_taken_words(docs, mix):
     assert sum(words, Counter()) == TARGETS
 
 
+def test_mixed_documents_are_written_in_the_order_of_the_schedule(docs, mix, tmp_path, as_if_large):
+    mixed_documents(docs, mix).write.parquet(str(tmp_path / "mixed"))
+    parts = [pq.read_table(each) for each in sorted(tmp_path.glob("mixed/*.parquet"))]
+    pieces = rows_of(mix.pieces, "slot", "slot_offset", "row_id", "epoch", "doc_id")
+    scheduled = [doc_id for _, _, doc_id in dict.fromkeys(piece[2:] for piece in pieces)]
+    assert len(parts) > 1
+    assert [doc_id for part in parts for doc_id in part["doc_id"].to_pylist()] == scheduled
+
+
 def test_named_weights_leave_other_sources_out_and_cut_the_last_document(spark):
     rows = [(1, " a\nb c d e f", None, "web"), (2, "g h i j", None, None), (3, "k l", None, "spam")]
     docs = documents(spark, rows)
