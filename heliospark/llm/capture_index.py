@@ -24,11 +24,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.functions.columns import ColumnLike
+from heliospark.functions.columns import ColumnLike, evaluated_once
 from heliospark.llm.arrays import Batches
 from heliospark.llm.columns import url_part
 from heliospark.llm.task_files import TaskFile, open_file
-from heliospark.llm.warc_records import compress, decompress
+from heliospark.llm.warc_records import NO_URL, compress, decompress
 from heliospark.schemas import BIGINT, TEXT, fields
 from heliospark.storage import files
 
@@ -37,21 +37,26 @@ SHARDS_FILE = "shards.json"
 CAPTURE = fields(page_id=BIGINT, url=TEXT, digest=TEXT, file=TEXT, offset=BIGINT, length=BIGINT)
 
 _LAST_CHARACTER = "\U0010ffff"
+_BLANK_OR_CONTROL = r"[\x00-\x20\x7f]|%[01][0-9a-f]|%7f"
 
 
 def url_key(url: ColumnLike) -> Column:
     """The sort key of a URL: `https://www.Example.org/A/?y&x#top` gives `org,example)/a?x&y`.
 
-    Reversing the host keeps a domain and its subdomains together. Null counts as empty.
+    Reversing the host keeps a domain and its subdomains together. Null counts as empty, and a URL
+    has the same key as the escaped form in which a record's header names it.
     """
-    url = F.lower(url)
+    url = F.regexp_replace(F.lower(url), _BLANK_OR_CONTROL, "%20")
+    return evaluated_once(F.regexp_replace(url, f"^(?:%20)++|^{NO_URL}$", ""), _host_first)
+
+
+def _host_first(url: Column) -> Column:
     host = F.regexp_replace(url_part(url, "host"), r"^www\d*\.|\.$", "")
     port = F.regexp_replace(F.concat(F.lit(":"), url_part(url, "port")), r"^:(80|443)?$", "")
     path = F.regexp_replace(url_part(url, "path"), r"^/|/$", "")
     query = F.array_join(F.sort_array(F.split(url_part(url, "query"), "&")), "&")
     place = F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), port, F.lit(")/"), path)
-    key = F.concat_ws("?", place, F.nullif(query, F.lit("")))
-    return F.regexp_replace(key, r"[\x00-\x20]", "%20")
+    return F.concat_ws("?", place, F.nullif(query, F.lit("")))
 
 
 def write_index(captures: DataFrame, folder: str, time: str, block_lines: int) -> None:

@@ -32,11 +32,12 @@ from heliospark.llm.capture_index import (
 )
 from heliospark.llm.columns import or_empty, quotient
 from heliospark.llm.task_files import TaskFile, open_file
-from heliospark.llm.warc_records import page_record, parse_record
+from heliospark.llm.warc_records import REVISIT, page_record, parse_record
 from heliospark.llm.working_tables import working_tables
 from heliospark.operators.joins import lookup
 from heliospark.schemas import BIGINT, TEXT, fields
 from heliospark.storage import files
+from heliospark.storage.scratch import materialize
 
 REVISIT_FROM_BYTES = 1000
 FILE_BYTES = 2**30
@@ -113,7 +114,7 @@ def read_archive(urls: DataFrame, folder: str, *, as_prefix: bool = False) -> Da
 
     URLs match if their `url_key` does, and a record is returned once however often that is asked
     for. A revisit has the length and digest of the full payload, but no `payload`: that is in the
-    record of `refers_to_url`. Payloads are checked against their digests.
+    record of `refers_to_url` (see `resolve_revisits`). Payloads are checked against their digests.
 
     Args:
         as_prefix: Read all that lies below each URL, such as a whole host.
@@ -128,6 +129,23 @@ def read_archive(urls: DataFrame, folder: str, *, as_prefix: bool = False) -> Da
     )
 
 
+def resolve_revisits(records: DataFrame, folder: str) -> DataFrame:
+    """Give the revisits among rows of `read_archive` the `payload` that they refer to.
+
+    Each response is looked up and read once, however many records revisit it, and need not be among
+    the rows. All rows and columns stay.
+    """
+    is_revisit = F.col("record_type").eqNullSafe(REVISIT)
+    revisits = materialize(records.where(is_revisit).drop("payload"))
+    payloads = (
+        read_archive(revisits.select(F.col("refers_to_url").alias("url")), folder)
+        .where(~is_revisit)
+        .select("payload_digest", "payload")
+        .dropDuplicates(["payload_digest"])
+    )
+    return records.where(~is_revisit).unionByName(lookup(revisits, payloads, "payload_digest"))
+
+
 def _write_records(
     batches: Batches, folder: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -10,9 +10,9 @@ import zlib
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
+NO_URL = "about:blank"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_NO_URL = "about:blank"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
@@ -82,7 +82,7 @@ def _record_id(page: dict, digest: str, date: str) -> str:
 
 
 def _target(url: str | None) -> str:
-    return _UNSAFE_IN_HEADER.sub(lambda match: quote(match[0]), url or _NO_URL)
+    return _UNSAFE_IN_HEADER.sub(lambda match: quote(match[0]), url or NO_URL)
 
 
 def _head(first_line: str, fields: dict) -> bytes:

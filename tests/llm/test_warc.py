@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from heliospark.llm.capture_index import url_key
-from heliospark.llm.warc import read_archive, write_archive
+from heliospark.llm.warc import read_archive, resolve_revisits, write_archive
 from heliospark.llm.warc_records import compress, decompress, page_record, parse_record
 from tests.llm.support import PAGES, in_order, prose, table, with_clashes
 from tests.support import rows_of
@@ -59,6 +59,17 @@ def test_lookups_find_exactly_their_key_or_prefix(spark, archive):
     assert ids_at(spark, archive, "https://big.example", as_prefix=True) == [None, *range(20)]
 
 
+def test_a_revisit_leads_to_its_payload_whatever_the_url_of_the_response(spark, tmp_path):
+    urls = [None, " https://a.example/", "https://b.example/x\ty?z\n&z!", "https://c.example/\x7f"]
+    payloads = [str(number) * 1000 for number in range(len(urls))]
+    asked = [(n, f"https://copy.example/{n}", html) for n, html in enumerate([*payloads, "own"])]
+    stored = [(10 + n, *page) for n, page in enumerate(zip(urls, payloads))]
+    write_archive(table(spark, PAGES, asked + stored), str(tmp_path), TIME)
+    records = read_archive(table(spark, PAGES, asked), str(tmp_path))
+    resolved = rows_of(resolve_revisits(records, str(tmp_path)), "page_id", "payload")
+    assert resolved == [(page_id, html.encode()) for page_id, _, html in asked]
+
+
 def test_the_files_are_plain_gzip_and_the_index_is_sorted(archive):
     records = b"".join(gzip.decompress(each.read_bytes()) for each in archive.glob("records/*.gz"))
     assert records.count(b"WARC/1.1\r\nWARC-Type: ") == len(ROWS)
