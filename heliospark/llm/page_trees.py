@@ -21,6 +21,8 @@ _LAYOUT = set(
 )
 # Without a class, two of these play different parts in a layout even if they look alike.
 BARE_BOXES = frozenset("div table tr td".split())
+# The label of an `h1` in a header, which may name the site or the article.
+HEADER_TITLE = "h1 in a header"
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_TEXT = set(
     "title script style noscript template svg canvas iframe object audio video "
@@ -70,11 +72,15 @@ class Block(NamedTuple):
 
 
 class Node:
-    """A block element, or several neighbours of equal shape. Furniture is kept as an empty leaf."""
+    """A block element, or several neighbours of equal shape. Furniture is kept without its text.
+
+    Nodes of different pages are aligned by their `match_label`, or without one by their `label`.
+    """
 
     def __init__(self, tag: str, label: str) -> None:
         self.tag = tag
         self.label = label
+        self.match_label: str | None = None
         self.children: list[Node] = []
         self.blocks: list[Block] = []
         self.repeats = 1
@@ -138,6 +144,9 @@ class _TreeBuilder(HTMLParser):
                 self._end_block()
             return
         attributes = {name: value or "" for name, value in attrs}
+        if tag in HEADINGS:
+            # A heading's id is made from its words, and says nothing of its part in the layout.
+            attributes.pop("id", None)
         is_block = tag in PROSE or tag in _LAYOUT or tag in _FURNITURE_TAGS
         is_furniture = tag in _FURNITURE_TAGS or bool(attributes) and _marks_furniture(attributes)
         if is_block:
@@ -232,12 +241,20 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _attach(node: Node, parent: Node, is_furniture: bool) -> None:
     if is_furniture and not _wraps_the_article(node):
-        node.children, node.blocks, node.has_heading = [], [], False
+        node.children, node.blocks, node.has_heading = _header_titles(node), [], False
     parent.has_heading |= node.has_heading
     _read_boxes_as_paragraphs(node)
     _append(node, parent.children)
 
 
+def _header_titles(furniture: Node) -> list[Node]:
+    is_header = "header" in furniture.label.lower()
+    titles = [each for each in furniture.walk() if each.tag == "h1" and each is not furniture]
+    for title in titles:
+        title.label, title.shape = HEADER_TITLE, (HEADER_TITLE, *title.shape[1:])
+    return titles if is_header else []
+
+
 def _append(node: Node, siblings: list[Node]) -> None:
     node.shape = (node.label, *(child.shape for child in node.children))
     can_repeat = node.label not in BARE_BOXES and node.tag != "article"
@@ -264,7 +281,7 @@ def _is_text(node: Node) -> bool:
 
 def _wraps_the_article(node: Node) -> bool:
     """Whether something marked as furniture holds the article, like a form around a whole page."""
-    tags = {each.tag for each in node.walk()}
+    tags = {each.tag for each in node.walk() if each.label != HEADER_TITLE}
     if "main" in tags or {"h1", "article"} <= tags:
         return True
     blocks = (block for each in node.walk() for block in each.blocks)

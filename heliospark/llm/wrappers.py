@@ -10,10 +10,19 @@ byline and text holds readers' comments.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
-from heliospark.llm.page_trees import BARE_BOXES, PROSE, Block, Node, parse_page
+from heliospark.llm.page_trees import (
+    BARE_BOXES,
+    HEADER_TITLE,
+    HEADINGS,
+    PROSE,
+    Block,
+    Node,
+    parse_page,
+)
 
 # Longer lists of children are aligned stretch by stretch, which keeps the cost linear.
 _MOST_CHILDREN = 64
@@ -24,6 +33,11 @@ _NEW_TEXT_SHARE = 0.1
 _MENU_LINK_SHARE = 0.8
 _BYLINE_LENGTH = 60
 _MARKED_CONTENT_BONUS = 4
+# How English, French, German and Spanish pages head their comments, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\d\W]*(?:reader\S* )?"
+    r"(?:comments?|responses?|repl(?:y|ies)|commentaires?|kommentare?|comentarios?)[\d\W]*"
+)
 
 
 class Slot:
@@ -38,7 +52,12 @@ class Slot:
         self.holds_comments = False
 
     def is_constant(self, text: str, *, in_prose: bool = False) -> bool:
-        """Whether enough of the pages that have this slot agree on the text."""
+        """Whether enough of the pages that have this slot agree on the text.
+
+        A title in a header is taken for the site's name until it is seen to vary.
+        """
+        if self.label == HEADER_TITLE and len(self.texts) < 2:
+            return True
         least, share = (_PROSE_WITNESSES, 0.9) if in_prose else (2, 0.5)
         return self.texts[text] >= max(least, share * self.pages)
 
@@ -49,6 +68,7 @@ _Pairs = list[tuple[Slot, Node]]
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The article of each of some pages of one site."""
     trees = {html: parse_page(html) for html in dict.fromkeys(pages)}
+    _forget_unique_classes(list(trees.values()))
     wrapper = Slot("body")
     for tree in trees.values():
         _align(wrapper, tree)
@@ -66,9 +86,19 @@ def main_texts(pages: Sequence[str]) -> list[str]:
     return ["\n".join(block.text for block in articles[html]) for html in pages]
 
 
+def _forget_unique_classes(trees: list[Node]) -> None:
+    """Let boxes match whose class no other page has, since some sites make up names per page."""
+    boxes = [[node for node in tree.walk() if node.tag not in PROSE] for tree in trees]
+    pages = Counter(label for nodes in boxes for label in {node.label for node in nodes})
+    for nodes in boxes:
+        for node in nodes:
+            if pages[node.label] == 1 and node.label != node.tag:
+                node.match_label = f"{node.tag}.*"
+
+
 def match_trees(slot: Slot, node: Node) -> _Pairs:
     """Simple tree matching: the most pairs of equal label that keep parents and sibling order."""
-    if slot.label != node.label:
+    if slot.label != (node.match_label or node.label):
         return []
     pairs = [(slot, node)]
     stretches = math.ceil(max(len(slot.children), len(node.children)) / _MOST_CHILDREN)
@@ -110,7 +140,7 @@ def _align(wrapper: Slot, tree: Node) -> None:
             if child.slot:
                 anchor = child.slot
             else:
-                child.slot = Slot(child.label)
+                child.slot = Slot(child.match_label or child.label)
                 added.setdefault(anchor, []).append(child.slot)
         if added:
             merged = added.get(None, [])
@@ -136,14 +166,28 @@ def _different_articles(trees: Iterable[Node]) -> Iterator[Node]:
 
 def _looks_like_comments(node: Node) -> bool:
     """Whether a node is a list of like boxes that each hold a short byline beside a text."""
-    if node.tag != "div" or node.repeats < 2:
+    if node.tag not in ("div", "li") or node.repeats < 2:
         return False
     parts = [each for each in node.walk() if each.blocks]
-    if len(parts) < 2 or any(each.tag not in ("div", "p") for each in parts):
+    is_boxed = any(each.tag == "div" for each in node.walk())
+    if not is_boxed or len(parts) < 2 or any(each.tag not in ("div", "p") for each in parts):
         return False
     return min(max(len(block.text) for block in each.blocks) for each in parts) <= _BYLINE_LENGTH
 
 
+def _is_comments(node: Node) -> bool:
+    """Whether a node lies in a slot for comments, or holds boxes that a heading calls so."""
+    if node.slot.holds_comments or not node.children:
+        return node.slot.holds_comments
+    heading, *rest = node.children
+    return (
+        heading.tag in HEADINGS - {"h1"}
+        and len(heading.blocks) == 1
+        and _COMMENTS_HEADING.fullmatch(heading.blocks[0].text) is not None
+        and all(each.label != "p" for each in rest)
+    )
+
+
 def _varying_prose(node: Node) -> int:
     """The characters outside links and template in a node's own text and running text."""
     own = sum(block.unlinked for block in node.blocks if not node.slot.is_constant(block.text))
@@ -174,7 +218,7 @@ def _body_score(path: list[Node]) -> tuple[bool, float, int]:
         return False, 0, 0
     marked = [each for each in path if each.tag in ("article", "main")]
     varying = _varying_prose(node) / node.repeats + node.slot.varying_prose
-    if any(each.slot.holds_comments for each in path):
+    if any(map(_is_comments, path)):
         varying = 0
     elif marked or any(each.tag == "h1" and _varying_prose(each) for each in node.children):
         varying *= _MARKED_CONTENT_BONUS
@@ -193,10 +237,29 @@ def _article(tree: Node) -> Iterator[Block]:
     top = titled[-1] if titled else max(len(path) - 2, 0)
     for parent, own in zip(path[top:], path[top + 1 :]):
         yield from (block for block in parent.blocks if not parent.slot.is_constant(block.text))
-        for sibling in parent.children:
-            continues = sibling.label == own.label and own.label not in BARE_BOXES
-            if sibling is not own and (continues or sibling.tag in PROSE or _has_title(sibling)):
-                yield from _content(sibling, is_marked=False)
+        for part in _other_parts(parent, own, is_titled_box=bool(titled) and parent is not tree):
+            yield from _content(part, is_marked=False)
+
+
+def _other_parts(parent: Node, body: Node, *, is_titled_box: bool) -> Iterator[Node]:
+    """The body's siblings that belong to the article: its title, running text and like boxes.
+
+    A box that holds both title and body may also hold a lead between the two, and further boxes of
+    paragraphs that an advert or another emptied box cuts off from the body.
+    """
+    is_after_title = is_after_body = is_cut_off = False
+    for sibling in parent.children:
+        has_title = _has_title(sibling)
+        is_twin = sibling.label == body.label and body.label not in BARE_BOXES
+        is_plain = sibling.tag == "div" and all(each.label == "p" for each in sibling.children)
+        is_lead = is_after_title and not is_after_body
+        resumes = is_after_body and is_cut_off and bool(sibling.children)
+        continues = is_twin or is_titled_box and is_plain and (is_lead or resumes)
+        if sibling is not body and (continues or sibling.tag in PROSE or has_title):
+            yield sibling
+        is_after_title |= has_title
+        is_after_body |= sibling is body
+        is_cut_off = not sibling.blocks and not sibling.children
 
 
 def _content(node: Node, *, is_marked: bool, in_prose: bool = False) -> Iterator[Block]:
@@ -213,11 +276,17 @@ def _content(node: Node, *, is_marked: bool, in_prose: bool = False) -> Iterator
         if child.tag == "table" and in_prose and any(map(_varying_prose, child.walk())):
             # A table of data keeps its headings, though every article's table may have the same.
             yield from (block for cell in child.walk() for block in cell.blocks)
-        elif child.has_heading or not (child.tag == "article" or child.slot.holds_comments):
+        elif child.has_heading or not (child.tag == "article" or _is_comments(child)):
             yield from _content(child, is_marked=is_marked, in_prose=in_prose)
 
 
 def _is_mostly_links(node: Node) -> bool:
-    blocks = [block for each in node.walk() for block in each.blocks]
+    """Whether links make up a node's text, leaving aside a template heading above them."""
+    blocks = [
+        block
+        for each in node.walk()
+        for block in each.blocks
+        if not (each.tag in HEADINGS and each.slot.is_constant(block.text))
+    ]
     linked = sum(len(block.text) - block.unlinked for block in blocks)
     return linked > _MENU_LINK_SHARE * sum(len(block.text) for block in blocks)

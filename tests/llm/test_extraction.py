@@ -35,6 +35,20 @@ LAYOUTS = {
         <tr><td>Printed {noise}</table>""",
     "all in a form": """<form><div class="page has-sidebar"><div role=navigation>{noise}</div>
         <article class="post tag-menu"><h1>{title}</h1>{body}<p>{constant}</p></article></div>""",
+    "comments as a list": """<div class=b><h1>{title}</h1>{body}
+        <ol><li><div>Ann</div><p>{long_noise}</p><li><div>Bo</div><p>{noise}</p></ol></div>""",
+    "comments under a count": """<article><h1>{title}</h1>{body}<div class=z>
+        <h3>{number} Comments</h3><div class=y><p><b>Ann</b>: {long_noise}</div></div></article>""",
+    "cut by an advert": """<div><h1>{title}</h1><div><p>{first}</p></div><div class=ad>{noise}</div>
+        <div>{rest}</div></div><div><p>{constant}</p></div>""",
+    "with a lead": """<main><h1>{title}</h1><div class=u>{first}</div><div class=v>{rest}</div>
+        <div class=w>{noise}</div></main>""",
+    "title in a header": """<header><h1>The Site</h1></header><div class=post>
+        <header><h1>{title}</h1><p>{noise}</header><div class=v>{body}</div></div>""",
+    "names made up per page": """<div class=c{number}x>{noise}</div><div class=c{number}y>
+        <h1>{title}</h1>{body}<div class=c{number}z>{constant}</div></div>""",
+    "anchors and further links": """<article><h1 id=social-life>{title}</h1>{body}<div class=r>
+        <h3>Other readers also liked these stories</h3><ul><li><a href=/>{noise}</a></ul></div>""",
 }
 
 
@@ -48,6 +62,9 @@ def site(layout, pages, seed=9):
         html = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{block}</p>" for block in blocks),
+            number=number,
+            first=blocks[0],
+            rest="".join(f"<p>{block}</p>" for block in blocks[1:]),
             boxes="".join(f"<div>{block}</div>" for block in blocks),
             noise=prose(rng, 12),
             long_noise=prose(rng, 300),
@@ -71,6 +88,12 @@ def test_copies_and_near_copies_do_not_turn_an_article_into_template():
     assert main_texts(pages) == [f"Same\nAlso\n{body}" for body in bodies]
 
 
+def test_a_lone_page_loses_the_name_of_its_site_but_no_section_called_responses():
+    html = """<header><h1>The Site</h1></header>
+        <div><p>What was said first<section><h2>Responses</h2><p>None</section></div>"""
+    assert main_texts([html]) == ["What was said first\nResponses\nNone"]
+
+
 def test_text_is_decoded_and_kept_in_page_order():
     html = """<article><h1> A &amp;\n b </h1><p><b>bo</b>ld &#233;&lt;p&gt;<br><p>next<!-- no -->
         <ul><li>one<li><a href=/>two</a></ul>loose<style>p {}</style> end<p hidden>unseen</p>
