@@ -51,8 +51,8 @@ class Mix:
     def taken(self) -> DataFrame:
         """Every document with its source's figures and the words `taken`, repeats counted."""
         per_row = self.pieces.groupBy("row_id").agg(F.sum("words").alias("taken"))
-        counted = self.documents.join(per_row, "row_id", "left").fillna({"taken": 0})
-        return lookup(counted, self.targets, "source")
+        counted = self.documents.join(_growing(per_row), "row_id", "left")
+        return lookup(counted.fillna({"taken": 0}), self.targets, "source")
 
 
 def mix_sources(
@@ -86,7 +86,7 @@ def mix_sources(
     targets = materialize(_targets(documents, weights, total_share, max_epochs))
     quotas = targets.select("source", F.round("target").cast("long").alias("quota"))
     blocks = _shuffled_blocks(documents, quotas, max_epochs, block_words, seed)
-    pieces = lookup(blocks, _schedule(quotas, block_words), ["source", "block"], "inner")
+    pieces = lookup(blocks, _growing(_schedule(quotas, block_words)), ["source", "block"], "inner")
     return Mix(documents, targets, pieces.drop("block"))
 
 
@@ -104,7 +104,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
             F.min("slot").alias("slot"),
             F.min_by("slot_offset", "slot").alias("slot_offset"),
         )
-        .join(mix.documents.select("row_id", "row_digest", "size"), "row_id")
+        .join(_growing(mix.documents.select("row_id", "row_digest", "size")), "row_id")
     )
     used = lookup(uses, _one_row_per_digest(docs, mix.documents), "row_digest", "inner")
 
@@ -125,6 +125,11 @@ def _one_row_per_digest(docs: DataFrame, documents: DataFrame) -> DataFrame:
     return lookup(rows, repeated, "row_digest", "left_anti").union(one_of_each)
 
 
+def _growing(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows that grow with the corpus, which it tends to underrate."""
+    return rows.hint("merge")
+
+
 def _row_digest() -> Column:
     return text_digest(F.to_json(F.struct("doc_id", "source", F.sha2("text", 256))))
 
@@ -210,8 +215,7 @@ def _schedule(quotas: DataFrame, block_words: int) -> DataFrame:
 
     numbers = quotas.sparkSession.range(2**bits).toDF("slot")
     points = numbers.withColumn("cell", _van_der_corput(F.col("slot"), bits))
-    # Spark would size the cells like the few sources that they come from, and broadcast them all.
-    slots = materialize(points.join(owners.hint("merge"), "cell").select("source", "slot"))
+    slots = materialize(points.join(_growing(owners), "cell").select("source", "slot"))
     return _with_sums(slots, ["source"], ["slot"], block=F.lit(1))
 
 
