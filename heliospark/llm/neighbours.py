@@ -120,7 +120,7 @@ def search(
 
     usable = _usable(queries).where(F.size("embedding") == index.graph.centroids.shape[1])
     probes = _with_lists(usable, index.graph, lambda graph, rows: [probe(graph, q) for q in rows])
-    return _scan(index.postings, probes, k, tile_rows)
+    return _scan(_contenders(index.postings, k), probes, k, tile_rows)
 
 
 def exact_search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -144,6 +144,18 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return first_per_key(rows.where(is_finite & is_nonzero), ["vec_id"], "embedding")
 
 
+def _contenders(postings: DataFrame, k: int) -> DataFrame:
+    """The postings that can be among some query's `k` nearest, which leaves every result as it is.
+
+    Copies of a vector tie, so the `k` least ids other than the query's own beat all the rest.
+    Without this, the queries among a large group of copies would each be compared with all of it.
+    """
+    # Spark applies this limit in each task before the shuffle, so no task gets a whole group.
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    ranked = postings.withColumn("place", place)
+    return materialize(ranked.where(F.col("place") <= k + 1).drop("place"))
+
+
 def _sample(vectors: DataFrame, rows: int, wanted: int) -> DataFrame:
     return vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(rows, 1))) < wanted)
 

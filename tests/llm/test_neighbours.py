@@ -49,6 +49,14 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert rows_of(found) == [(0, 1, 3, 0), (0, 2, 1, 3), (0, 3, 2, 3), (0, 4, 4, 5)]
 
 
+def test_among_many_copies_the_least_ids_other_than_the_own_are_nearest(spark):
+    rows = table(spark, EMBEDDINGS, [*((n, [1, 0]) for n in range(500)), (500, [1, 2])])
+    found = search(build_index(rows), rows.where("vec_id IN (0, 1, 499, 500)"), k=2)
+    nearest = {0: (1, 2), 1: (0, 2), 499: (0, 1), 500: (0, 1)}
+    expected = [(query, vec_id) for query, ids in nearest.items() for vec_id in ids]
+    assert rows_of(found, "query_id", "vec_id") == expected
+
+
 def test_an_empty_index_finds_nothing(spark):
     nothing = table(spark, EMBEDDINGS, [])
     assert search(build_index(nothing), table(spark, EMBEDDINGS, [(1, [1])])).collect() == []
