@@ -89,6 +89,9 @@ def identify_languages(
 ) -> DataFrame:
     """Give every row its likeliest language, `lang_pred`, and that one's probability, `score`.
 
+    The languages compete with an unknown one in which all n-grams are equally likely. So a text
+    that fits none of them, such as one in another script, gets the nearest with a score near 0.
+
     Only the whole `text` decides, and a tie goes to the language that sorts first. A text that is
     null or has no letter gets `und` and 0, as does every text if the model knows no language.
     Each input row gives one row, of the columns in `keep` except any named like the two new ones.
@@ -129,14 +132,17 @@ def _best_languages(
     if not undetermined:
         return np.zeros(len(texts), dtype=int), np.zeros(len(texts))
     letters, lengths = _letters(texts)
-    evidence = np.repeat(log_priors[:, None], len(texts), axis=1)
+    # The last row is the unknown language's, which is taken to be as rare as the rarest known one.
+    evidence = np.repeat(np.append(log_priors, log_priors.min())[:, None], len(texts), axis=1)
     for rows, features, counts in _sparse_counts(letters, lengths):
         starts, _ = runs(rows)
         terms = log_probabilities.take(features, axis=1) * counts
-        evidence[:, rows[starts]] += np.add.reduceat(terms, starts, axis=1)
-    posterior = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        evidence[:-1, rows[starts]] += np.add.reduceat(terms, starts, axis=1)
+        evidence[-1, rows[starts]] -= np.log(_FEATURES) * np.add.reduceat(counts, starts)
+    odds = np.exp(evidence - evidence.max(axis=0))
+    posterior = odds[:-1].max(axis=0) / odds.sum(axis=0)
     has_letter = np.maximum.reduceat(letters, offsets_of(lengths)[:-1]) > _SPACE
-    return np.where(has_letter, evidence.argmax(axis=0), undetermined), posterior * has_letter
+    return np.where(has_letter, evidence[:-1].argmax(axis=0), undetermined), posterior * has_letter
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -38,6 +38,14 @@ def test_the_whole_text_decides_and_nothing_else(spark, model):
     assert found[3:] == [(3, "und", 0), (4, "und", 0), (5, "und", 0), (5, "und", 0)]
 
 
+def test_a_text_in_no_learned_language_scores_near_zero(spark, model):
+    rng = random.Random(4)
+    texts = ["Μια πρόταση σε άλλη γλώσσα", "これは別の言語で書かれた文です"]
+    texts.append("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)))
+    found = identify_languages(documents(spark, enumerate(texts)), model).collect()
+    assert all(row.lang_pred in SYLLABLES and row.score < 0.01 for row in found)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "nn"), (2, "same words", "nb")])
     found = identify_languages(docs, train_language_model(docs))

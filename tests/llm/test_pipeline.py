@@ -22,6 +22,7 @@ ROWS = [
     (None, GERMAN, "de", None),
     (5, None, "en", "a"),
     (6, "12 34", None, "b"),
+    (7, prose(RNG, 100, "ru"), None, "b"),
 ]
 REDACTED = FRENCH.replace(" ", ",password=[REDACTED] ", 1)
 
