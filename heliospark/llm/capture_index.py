@@ -37,7 +37,7 @@ SHARDS_FILE = "shards.json"
 CAPTURE = fields(page_id=BIGINT, url=TEXT, digest=TEXT, file=TEXT, offset=BIGINT, length=BIGINT)
 
 _LAST_CHARACTER = "\U0010ffff"
-_BLANK_OR_CONTROL = r"[\x00-\x20\x7f]|%[01][0-9a-f]|%7f"
+_ESCAPED_IN_HEADERS = r"[\x00-\x20\x7f]|%[01][0-9a-f]|%7f|^<|^%3c"
 
 
 def url_key(url: ColumnLike) -> Column:
@@ -46,7 +46,7 @@ def url_key(url: ColumnLike) -> Column:
     Reversing the host keeps a domain and its subdomains together. Null counts as empty, and a URL
     has the same key as the escaped form in which a record's header names it.
     """
-    url = F.regexp_replace(F.lower(url), _BLANK_OR_CONTROL, "%20")
+    url = F.regexp_replace(F.lower(url), _ESCAPED_IN_HEADERS, "%20")
     return evaluated_once(F.regexp_replace(url, f"^(?:%20)++|^{NO_URL}$", ""), _host_first)
 
 
@@ -59,10 +59,10 @@ def _host_first(url: Column) -> Column:
     return F.concat_ws("?", place, F.nullif(query, F.lit("")))
 
 
-def write_index(captures: DataFrame, folder: str, time: str, block_lines: int) -> None:
-    """Index rows of `CAPTURE`. Very many captures of one URL are spread over several shards."""
-    line = F.concat_ws(" ", "key", F.lit(time), F.to_json(F.struct(*CAPTURE.names)))
-    order = ("key", "file", "offset")
+def write_index(captures: DataFrame, folder: str, block_lines: int) -> None:
+    """Index rows of `CAPTURE` and `time`. Very many of one URL are spread over several shards."""
+    line = F.concat_ws(" ", "key", "time", F.to_json(F.struct(*CAPTURE.names)))
+    order = ("key", "time", "file", "offset")
     spark = captures.sparkSession
     write = partial(_write_shard, folder=files.qualified(spark, folder), block_lines=block_lines)
     shards = (

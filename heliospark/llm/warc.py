@@ -1,4 +1,4 @@
-"""Write pages as WARC archives with a capture index, and read records back by URL.
+"""Write pages as WARC archives or index a crawler's own, and read records back by URL.
 
     <folder>/records/*.warc.gz    standard archives that any WARC tool reads
     <folder>/index/               see `capture_index`
@@ -9,17 +9,18 @@ files named by the index count; a retried task may leave a spare one behind.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructType
 
 from heliospark.functions.times import to_utc
 from heliospark.llm.arrays import Batches, by_bytes, runs
@@ -32,7 +33,7 @@ from heliospark.llm.capture_index import (
 )
 from heliospark.llm.columns import or_empty, quotient
 from heliospark.llm.task_files import TaskFile, open_file
-from heliospark.llm.warc_records import REVISIT, page_record, parse_record
+from heliospark.llm.warc_records import REVISIT, page_record, parse_record, scan_captures
 from heliospark.llm.working_tables import working_tables
 from heliospark.operators.joins import lookup
 from heliospark.schemas import BIGINT, TEXT, fields
@@ -53,7 +54,9 @@ RECORD = fields(
     payload=BinaryType(),
 )
 
+_TIMED_CAPTURE = StructType([*CAPTURE, *fields(time=TEXT)])
 _FILE_RECORDS = 100_000
+_BATCH_CAPTURES = 10_000
 _BATCH_BYTES = 2**20
 
 
@@ -76,8 +79,7 @@ def write_archive(
     A folder that already holds a finished archive is a `FileExistsError`.
     """
     spark = pages.sparkSession
-    if files.exists(spark, f"{folder}/index/{SHARDS_FILE}"):
-        raise FileExistsError(folder)
+    index = _new_index(spark, folder)
     time = to_utc(captured_at)
     payload = or_empty("html").cast("binary")
     rows = pages.select(
@@ -106,7 +108,28 @@ def write_archive(
             .withColumn("original", F.when(is_revisit, F.col("original")))
             .mapInArrow(write, CAPTURE)
         )
-        write_index(captures, f"{folder}/index", f"{time:%Y%m%d%H%M%S}", block_lines)
+        write_index(captures.withColumn("time", F.lit(f"{time:%Y%m%d%H%M%S}")), index, block_lines)
+
+
+def index_archives(
+    spark: SparkSession, archives: str, folder: str, *, block_lines: int = BLOCK_LINES
+) -> None:
+    """Index all `*.warc.gz` files below `archives`, so that `read_archive` on `folder` reads them.
+
+    The files stay where they are, and each is streamed once by one task. Responses and revisits are
+    indexed, with a null `page_id` unless `write_archive` wrote them; records of other types are
+    passed over. Payloads are read as stored, with any HTTP encoding left on. A file that is damaged
+    or isn't compressed record by record fails the job and is named, and no index is committed.
+
+    A folder that already holds a finished index is a `FileExistsError`.
+    """
+    index = _new_index(spark, folder)
+    listed = spark.read.load(
+        archives, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    )
+    captures = listed.select("_metadata.file_path").mapInArrow(_scan_files, _TIMED_CAPTURE)
+    with working_tables(spark) as store:
+        write_index(store(captures), index, block_lines)
 
 
 def read_archive(urls: DataFrame, folder: str, *, as_prefix: bool = False) -> DataFrame:
@@ -146,6 +169,24 @@ def resolve_revisits(records: DataFrame, folder: str) -> DataFrame:
     return records.where(~is_revisit).unionByName(lookup(revisits, payloads, "payload_digest"))
 
 
+def _new_index(spark: SparkSession, folder: str) -> str:
+    if files.exists(spark, f"{folder}/index/{SHARDS_FILE}"):
+        raise FileExistsError(folder)
+    return f"{folder}/index"
+
+
+def _scan_files(batches: Batches) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_TIMED_CAPTURE)
+    for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+        with open_file(uri) as stream:
+            captures = (capture | {"file": uri} for capture in scan_captures(stream))
+            try:
+                while found := list(islice(captures, _BATCH_CAPTURES)):
+                    yield pa.RecordBatch.from_pylist(found, schema)
+            except (KeyError, ValueError, zlib.error) as error:
+                raise ValueError(f"{uri} is no sound archive: {error!r}") from error
+
+
 def _write_records(
     batches: Batches, folder: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -165,15 +206,18 @@ def _write_records(
 
 
 def _read_records(batches: Batches, folder: str) -> Iterator[pa.RecordBatch]:
-    """Read sorted captures, with one range read for those that directly follow each other."""
+    """Read sorted captures, with one range read for those that directly follow each other.
+
+    A capture's `file` is a name in the folder, or the URI of an archive that lies elsewhere.
+    """
     schema = to_arrow_schema(RECORD)
     for batch in batches:
         starts = batch["offset"].to_numpy()
         ends = starts + batch["length"].to_numpy()
         file = batch["file"].dictionary_encode().indices.to_numpy().astype(np.int64)
         for first, count in zip(*runs((file << 32) + starts // _BATCH_BYTES)):
-            stretch = slice(first, first + count)
-            with open_file(f"{folder}/{batch['file'][first]}") as stream:
+            stretch, name = slice(first, first + count), batch["file"][first].as_py()
+            with open_file(name if "/" in name else f"{folder}/{name}") as stream:
                 members = _read_ranges(stream, starts[stretch], ends[stretch])
                 yield pa.RecordBatch.from_pylist([parse_record(each) for each in members], schema)
 

@@ -7,15 +7,20 @@ import hashlib
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
 NO_URL = "about:blank"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]|^<")
 _BLANK_LINE = b"\r\n\r\n"
+_SHA1 = re.compile(r"(?i)sha-?1:(?:([A-Z2-7]{32})|([0-9a-f]{40}))")
 _GZIP = 31
+_READ_BYTES = 2**16
+_HEAD_BYTES = 2**20
 
 
 def compress(data: bytes) -> bytes:
@@ -54,26 +59,82 @@ def page_record(page: dict, date: str) -> bytes:
 
 
 def parse_record(member: bytes) -> dict:
-    """Read what `page_record` wrote. A wrong length or payload digest is a `ValueError`."""
-    fields, rest = _split_head(decompress(member))
-    if len(rest) != int(fields["Content-Length"]) + len(_BLANK_LINE):
-        raise ValueError(f"record {fields['WARC-Record-ID']} has the wrong length")
-    http, payload = _split_head(rest[: -len(_BLANK_LINE)])
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:"))
-    is_response = fields["WARC-Type"] == RESPONSE
-    if is_response and hashlib.sha1(payload).digest() != digest:
-        raise ValueError(f"record {fields['WARC-Record-ID']} doesn't match its digest")
-    page_id, refers_to = fields.get("WARC-Page-ID"), fields.get("WARC-Refers-To-Page-ID")
-    return {
-        "page_id": page_id and int(page_id),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "payload_bytes": int(http["Content-Length"]),
-        "payload_digest": digest.hex(),
-        "refers_to": refers_to and int(refers_to),
-        "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
-        "payload": payload if is_response else None,
+    """Read a response or a revisit. A wrong length or SHA-1 of the payload is a `ValueError`."""
+    data = decompress(member)
+    fields, rest = _checked_head(data, len(data))
+    http, payload = {}, rest[: -len(_BLANK_LINE)]
+    if payload.startswith(b"HTTP/"):
+        http, payload = _split_head(payload)
+    url, stated = _url_in(fields["warc-target-uri"]), _stated_digest(fields)
+    record = {
+        "page_id": _number(fields.get("warc-page-id")),
+        "url": url,
+        "record_type": fields["warc-type"],
     }
+    if fields["warc-type"] == REVISIT:
+        return record | {
+            "payload_bytes": _number(http.get("content-length")),
+            "payload_digest": stated,
+            "refers_to": _number(fields.get("warc-refers-to-page-id")),
+            "refers_to_url": _url_in(fields.get("warc-refers-to-target-uri", url)),
+        }
+    digest = hashlib.sha1(payload).hexdigest()
+    if stated not in (None, digest):
+        raise ValueError(f"record {fields['warc-record-id']} doesn't match its digest")
+    return record | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload}
+
+
+def scan_captures(archive: BinaryIO) -> Iterator[dict]:
+    """Where each response and revisit of an archive lies, and what its header says of it.
+
+    A damaged record, or a gzip member of several records, is a `ValueError` or a `zlib.error`.
+    """
+    offset, pending = 0, b""
+    while pending := pending or archive.read(_READ_BYTES):
+        member, head, length, size = zlib.decompressobj(_GZIP), b"", 0, 0
+        while not member.eof:
+            if not (chunk := pending or archive.read(_READ_BYTES)):
+                raise ValueError(f"the record at byte {offset} is cut off")
+            data, pending = member.decompress(chunk), member.unused_data
+            head += data[: _HEAD_BYTES - len(head)]
+            length += len(chunk) - len(pending)
+            size += len(data)
+        fields, _ = _checked_head(head, size)
+        if fields["warc-type"] in (RESPONSE, REVISIT):
+            yield {
+                "page_id": _number(fields.get("warc-page-id")),
+                "url": _url_in(fields["warc-target-uri"]),
+                "digest": _stated_digest(fields),
+                "time": re.sub(r"\D", "", fields["warc-date"])[:14],
+                "offset": offset,
+                "length": length,
+            }
+        offset += length
+
+
+def _checked_head(data: bytes, size: int) -> tuple[dict[str, str], bytes]:
+    """Split the beginning of a record, whose header must account for all its `size` bytes."""
+    fields, rest = _split_head(data)
+    block_bytes = size - (len(data) - len(rest)) - len(_BLANK_LINE)
+    if _number(fields.get("content-length")) != block_bytes:
+        raise ValueError(f"record {fields.get('warc-record-id')} has the wrong length")
+    return fields, rest
+
+
+def _stated_digest(fields: dict[str, str]) -> str | None:
+    if match := _SHA1.fullmatch(fields.get("warc-payload-digest", "")):
+        in_base32, in_hex = match.groups()
+        return base64.b32decode(in_base32, casefold=True).hex() if in_base32 else in_hex.lower()
+    return None
+
+
+def _number(value: str | None) -> int | None:
+    return int(value) if value and value.removeprefix("-").isdecimal() else None
+
+
+def _url_in(value: str) -> str:
+    """Some writers of WARC 1.0 set a URL in angle brackets."""
+    return value[1:-1] if value.startswith("<") and value.endswith(">") else value
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:
@@ -91,5 +152,7 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
+    """A header's fields by their names in lower case, and all that follows it."""
     head, _, rest = data.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}, rest
