@@ -11,26 +11,22 @@ little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructType
 
-from heliospark.llm.arrays import Batches, by_bytes, offsets_of, pack, ranges, unpack
+from heliospark.llm.arrays import Batches, by_bytes, pack, unpack
 from heliospark.llm.merge_replay import encode_words, pair_table
+from heliospark.llm.word_split import SPLIT_PATTERN, character_kinds, split_words
 from heliospark.schemas import BIGINT, fields
 from heliospark.storage import files
 
-# The published pattern that cuts text into words for byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-SHARD_BYTES = 4 * 2**20
+SHARD_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -79,18 +75,18 @@ def encode(
         added.add("decoded", BinaryType())
     carried = [name for name in keep if name not in added.names]
     schema = StructType([*docs.select(carried).schema, *added])
-    pattern = vocabulary.pattern
+    pattern, ranks = vocabulary.pattern, dict(vocabulary.ranks)
     tables = docs.sparkSession.sparkContext.broadcast(
-        (dict(vocabulary.ranks), pair_table(vocabulary.ranks), vocabulary.spellings())
+        (character_kinds(), ranks, pair_table(ranks), vocabulary.spellings())
     )
 
     def encode_shards(batches: Batches) -> Iterator[pa.RecordBatch]:
-        ranks, pairs, spellings = tables.value
+        kinds, ranks, pairs, spellings = tables.value
         for shard in by_bytes(batches, "text", shard_bytes):
-            ids, offsets = _encode_texts(shard["text"], pattern, ranks, pairs)
-            columns = [pa.array(np.diff(offsets)), pack(ids, offsets)]
+            ids = _encode_texts(*split_words(shard["text"], pattern, kinds), ranks, pairs)
+            columns = [pa.array(np.diff(unpack(ids, np.uint32)[1])), ids]
             if round_trip:
-                columns.append(_decode_ids(columns[-1], spellings))
+                columns.append(_decode_ids(ids, spellings))
             yield pa.record_batch([*shard.select(carried).columns, *columns], schema.names)
 
     return docs.select(*dict.fromkeys([*carried, "text"])).mapInArrow(encode_shards, schema)
@@ -116,24 +112,20 @@ def decode(
 
 
 def _encode_texts(
-    texts: pa.Array, pattern: str, ranks: Mapping[bytes, int], pairs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the offset of each text's ids."""
-    split = regex.compile(pattern).findall
-    numbers: dict[str, int] = defaultdict(count().__next__)
-    worded = [
-        np.fromiter(map(numbers.__getitem__, split(text or "")), np.int32)
-        for text in texts.to_pylist()
-    ]
-    ids, word_offsets = encode_words([word.encode() for word in numbers], ranks, pairs)
-
-    sequence = np.concatenate(worded)
-    lengths = np.diff(word_offsets)[sequence]
-    first_words = offsets_of(np.array([len(text) for text in worded]))
-    return ids[ranges(word_offsets[sequence], lengths)], offsets_of(lengths)[first_words]
+    words: pa.Array, first_words: np.ndarray, ranks: Mapping[bytes, int], pairs: np.ndarray
+) -> pa.Array:
+    """The ids of each text, from one replay over the distinct words of all."""
+    numbered = words.dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+    word_ids = pack(*encode_words(distinct, ranks, pairs))
+    return _joined(word_ids, numbered.indices.to_numpy(), first_words)
 
 
 def _decode_ids(token_ids: pa.Array, spellings: pa.Array) -> pa.Array:
-    ids, offsets = unpack(token_ids, np.uint32)
-    data, token_offsets = unpack(spellings.take(ids), np.uint8)
-    return pack(data, token_offsets[offsets])
+    return _joined(spellings, *unpack(token_ids, np.uint32))
+
+
+def _joined(pieces: pa.Array, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For the numbers between each two offsets, one value made of the pieces that they name."""
+    named = pa.ListArray.from_arrays(offsets.astype(np.int32), pieces.take(numbers))
+    return pc.binary_join(named, b"")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping, Sequence
+from itertools import repeat
 
 import numpy as np
 
@@ -32,9 +33,11 @@ def encode_words(
     A word that is a token itself stays whole. In any other the pair of lowest rank is merged, the
     leftmost first, until no pair has a rank.
     """
-    whole = np.array([ranks.get(word, _NONE) for word in words], dtype=np.int32)
-    spelled = [b"\0" if word in ranks else word for word in words]
-    lengths = np.array([len(word) + 1 for word in spelled], dtype=np.int64)
+    whole = np.fromiter(map(ranks.get, words, repeat(_NONE)), np.int32)
+    spelled = list(words)
+    for number in np.flatnonzero(whole != _NONE).tolist():
+        spelled[number] = b"\0"
+    lengths = np.fromiter(map(len, spelled), np.int64) + 1
     gaps = offsets_of(lengths)
 
     byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int32)

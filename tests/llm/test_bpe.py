@@ -1,9 +1,12 @@
 """Byte-level BPE against the tiktoken library and against merging one pair at a time."""
 
 import random
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +14,7 @@ from hypothesis import strategies as st
 from heliospark.llm import bpe
 from heliospark.llm.inputs import multilingual_vocabulary
 from heliospark.llm.merge_replay import encode_words, pair_table
+from heliospark.llm.word_split import SPLIT_PATTERN, character_kinds, split_words
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, in_order, prose, with_clashes
 from tests.support import rows_of
 
@@ -44,12 +48,36 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, vocabulary):
     assert rows_of(decoded) == in_order((row[0], row[3]) for row in expected)
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\S+ ?|\s+"], ids=["usual", "another"])
+def test_any_white_space_splits_as_in_tiktoken(spark, vocabulary, pattern):
+    rng = random.Random(8)
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    pieces = [*spaces, *" " * 30, *"a the 's ' 7 ! é € 語 😀".split() * 3]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)]
+    library = tiktoken.Encoding(
+        "test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
+    docs = documents(spark, enumerate(texts))
+    encoded = bpe.encode(docs, bpe.Vocabulary(vocabulary.ranks, pattern), shard_bytes=2000)
+    found = [np.frombuffer(ids, "<u4").tolist() for _, _, ids in rows_of(encoded)]
+    assert found == [library.encode_ordinary(text) for text in texts]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_without_text_there_are_no_tokens(spark, vocabulary, rows):
     encoded = bpe.encode(documents(spark, rows), vocabulary, round_trip=True)
     assert rows_of(encoded) == [(doc_id, 0, b"", b"") for doc_id, _ in rows]
 
 
+def test_a_shard_is_cut_where_the_pattern_matches():
+    texts = ["".join(each) for n in range(6) for each in product("' \n\u3000sreé7", repeat=n)]
+    texts += ["I'm he'd we'll you've don't 'L 'l", "'", "ll"]
+    texts.append("".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
+    words, offsets = split_words(pa.array(texts), SPLIT_PATTERN, character_kinds())
+    found = pa.LargeListArray.from_arrays(offsets, words.cast(pa.string())).to_pylist()
+    assert found == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+
+
 def one_merge_at_a_time(word, ranks):
     parts = [word] if word in ranks else [bytes([byte]) for byte in word]
     while merges := [
