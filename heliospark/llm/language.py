@@ -85,20 +85,27 @@ def train_language_model(
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    model: LanguageModel,
+    keep: Sequence[str] = ("doc_id",),
+    *,
+    unknown_odds: float = 0.0,
 ) -> DataFrame:
     """Give every row its likeliest language, `lang_pred`, and that one's probability, `score`.
 
-    The languages compete with an unknown one in which all n-grams are equally likely. So a text
-    that fits none of them, such as one in another script, gets the nearest with a score near 0.
-
     Only the whole `text` decides, and a tie goes to the language that sorts first. A text that is
     null or has no letter gets `und` and 0, as does every text if the model knows no language.
     Each input row gives one row, of the columns in `keep` except any named like the two new ones.
+
+    Args:
+        unknown_odds: The prior odds that a text is in no learned language. If above 0, a language
+            in which all n-grams are equally likely competes too. A text that fits none of the
+            others, such as one in another script, then gets the nearest with a score near 0.
     """
+    log_priors = np.append(model.log_priors, np.log(unknown_odds) if unknown_odds > 0 else -np.inf)
     carried = [name for name in keep if name not in ("lang_pred", "score")]
     names = pa.array([*model.languages, UNDETERMINED])
-    weights = docs.sparkSession.sparkContext.broadcast((model.log_priors, model.log_probabilities))
+    weights = docs.sparkSession.sparkContext.broadcast((log_priors, model.log_probabilities))
 
     def classify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
@@ -127,13 +134,15 @@ def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _best_languages(
     texts: pa.Array, log_priors: np.ndarray, log_probabilities: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language by number, where the one after the last is `und`, and its posterior."""
-    undetermined = len(log_priors)
+    """Each text's language by number, where the one after the last is `und`, and its posterior.
+
+    The last prior is the unknown language's, which needs no row of probabilities.
+    """
+    undetermined = len(log_probabilities)
     if not undetermined:
         return np.zeros(len(texts), dtype=int), np.zeros(len(texts))
     letters, lengths = _letters(texts)
-    # The last row is the unknown language's, which is taken to be as rare as the rarest known one.
-    evidence = np.repeat(np.append(log_priors, log_priors.min())[:, None], len(texts), axis=1)
+    evidence = np.repeat(log_priors[:, None], len(texts), axis=1)
     for rows, features, counts in _sparse_counts(letters, lengths):
         starts, _ = runs(rows)
         terms = log_probabilities.take(features, axis=1) * counts

@@ -42,8 +42,10 @@ def test_a_text_in_no_learned_language_scores_near_zero(spark, model):
     rng = random.Random(4)
     texts = ["Μια πρόταση σε άλλη γλώσσα", "これは別の言語で書かれた文です"]
     texts.append("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)))
-    found = identify_languages(documents(spark, enumerate(texts)), model).collect()
-    assert all(row.lang_pred in SYLLABLES and row.score < 0.01 for row in found)
+    docs = documents(spark, [*enumerate(texts), *labelled(5, 50, 20)])
+    found = identify_languages(docs, model, ["lang"], unknown_odds=0.01).collect()
+    assert all(row.lang_pred in SYLLABLES for row in found)
+    assert all(row.score > 0.99 if row.lang else row.score < 0.01 for row in found)
 
 
 def test_a_tie_goes_to_the_first_language(spark):
