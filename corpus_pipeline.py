@@ -20,17 +20,21 @@ from heliospark.llm.secret_scan import find_secrets, redacted
 from heliospark.storage.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
+UNKNOWN_LANGUAGE_ODDS = 0.01
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not more likely than not in one language.
 
     The model learns from the documents' own `lang`. If none has one, all texts with a letter stay.
+    A text that fits no learned language, such as an unlabelled one in another script, goes.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    scored = identify_languages(_beside_text(docs), model, keep=("text", "row"))
+    scored = identify_languages(
+        _beside_text(docs), model, keep=("text", "row"), unknown_odds=UNKNOWN_LANGUAGE_ODDS
+    )
     return _with_text(scored.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
