@@ -9,7 +9,6 @@ byline and text holds readers' comments.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,9 +22,8 @@ from heliospark.llm.page_trees import (
     Node,
     parse_page,
 )
+from heliospark.llm.tree_matching import Match, Shape, match_trees
 
-# Longer lists of children are aligned stretch by stretch, which keeps the cost linear.
-_MOST_CHILDREN = 64
 # A paragraph within running text is template only if this many different articles have it.
 _PROSE_WITNESSES = 5
 _EDGE_CHARACTERS = 24
@@ -96,43 +94,23 @@ def _forget_unique_classes(trees: list[Node]) -> None:
                 node.match_label = f"{node.tag}.*"
 
 
-def match_trees(slot: Slot, node: Node) -> _Pairs:
-    """Simple tree matching: the most pairs of equal label that keep parents and sibling order."""
-    if slot.label != (node.match_label or node.label):
-        return []
-    pairs = [(slot, node)]
-    stretches = math.ceil(max(len(slot.children), len(node.children)) / _MOST_CHILDREN)
-    for part in range(stretches):
-        slots, nodes = (
-            children[len(children) * part // stretches : len(children) * (part + 1) // stretches]
-            for children in (slot.children, node.children)
-        )
-        pairs += _match_sequences(slots, nodes)
-    return pairs
-
-
-def _match_sequences(slots: list[Slot], nodes: list[Node]) -> _Pairs:
-    # A cell holds its number of pairs, the last subtree's pairs and the cell that it extends.
-    row = [(0, [], None)] * (len(nodes) + 1)
-    for slot in slots:
-        above, row = row, row[:1]
-        for column, node in enumerate(nodes):
-            best = above[column + 1] if above[column + 1][0] >= row[-1][0] else row[-1]
-            pairs = match_trees(slot, node)
-            if above[column][0] + len(pairs) > best[0]:
-                best = (above[column][0] + len(pairs), pairs, above[column])
-            row.append(best)
-    matched, cell = [], row[-1]
-    while cell:
-        _, pairs, cell = cell
-        matched += pairs
-    return matched
+def _slot_shape(slot: Slot) -> Shape:
+    return (slot.label, *map(_slot_shape, slot.children))
+
+
+def _node_shape(node: Node) -> Shape:
+    return (node.match_label or node.label, *map(_node_shape, node.children))
+
+
+def _assign(slot: Slot, node: Node, match: Match) -> None:
+    node.slot = slot
+    for i, j, below in match.children:
+        _assign(slot.children[i], node.children[j], below)
 
 
 def _align(wrapper: Slot, tree: Node) -> None:
     """Give every node a slot. One without a partner gets a new slot after its left neighbour's."""
-    for slot, node in match_trees(wrapper, tree):
-        node.slot = slot
+    _assign(wrapper, tree, match_trees(_slot_shape(wrapper), _node_shape(tree)))
     for parent in tree.walk():
         added: dict[Slot | None, list[Slot]] = {}
         anchor = None

@@ -115,6 +115,16 @@ def test_very_deep_and_very_wide_pages_stay_whole():
     assert [text.count("\n") for text in texts] == [5999, 5999]
 
 
+@pytest.mark.parametrize("place", [0, 4, 12])
+def test_a_very_wide_page_does_not_spoil_the_short_ones(place):
+    rng = random.Random(6)
+    articles = [[("h1", prose(rng, 5)), ("p", prose(rng, 60))] for _ in range(13)]
+    articles[place] += [(tag, prose(rng, 8)) for _ in range(200) for tag in ("h2", "p")]
+    layout = "<div class=a>{}<div class=b>Thank you for reading.</div><div class=c>Bye.</div></div>"
+    pages = [layout.format("".join(f"<{t}>{text}</{t}>" for t, text in each)) for each in articles]
+    assert main_texts(pages) == ["\n".join(text for _, text in each) for each in articles]
+
+
 PIECES = "<p> </p> <div> </div> <li> <a href> </a> <nav> <article> <h1> <![x <!-- <script> &# < x"
 
 
