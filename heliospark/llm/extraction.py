@@ -1,32 +1,49 @@
 """Extract the main text of web pages by wrapper induction.
 
-Spark brings the pages of each host together in groups of bounded size, salting a large host over
-as many groups as it needs. Each group induces its own wrapper from all of its pages (see
-`wrappers`), so every page is parsed once and none is left out of the learning.
+Every page is parsed once. The distinct tree shapes of a host are aligned in groups of bounded size,
+and so are the groups' wrappers, until the host has one (see `wrappers`). Spark then counts what
+each slot holds over all of the host's different articles, and every page is read by those counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+import json
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from heliospark.llm import wrappers
 from heliospark.llm.arrays import Batches, by_bytes
-from heliospark.llm.columns import or_empty, url_part
-from heliospark.llm.wrappers import main_texts
+from heliospark.llm.columns import or_empty, text_digest, url_part
+from heliospark.llm.page_copies import PASSAGE, different_pages, passages, text_key
+from heliospark.llm.page_trees import HEADER_TITLE, PROSE, Node, pack_tree, parse_page, unpack_tree
+from heliospark.llm.working_tables import Store, working_tables
 from heliospark.operators.joins import lookup
 from heliospark.storage.scratch import materialize
 
 GROUP_PAGES = 64
 
-_GROUP_CHARACTERS = 16 * 2**20
 _BATCH_BYTES = 2**20
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_CACHED_LAYOUTS = 64
+# Within a host, `page` stands for the html and `layout` for the tree's shape. Nodes are numbered in
+# the order of `Node.walk`.
+_PARSED = f"""
+    page_id long, url string, host long, page long, layout binary, tree string, shape string,
+    classes array<string>, comments array<int>, passages array<{PASSAGE}>,
+    blocks array<struct<node: int, box: int, text: long, prose: double, in_header: boolean>>
+"""
+_ALIGNED = "host long, layout binary, group binary, slots array<int>, shape string"
+_RESULT = "page_id long, url string, text string"
+
+_Rows = Iterator[list[dict]]
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
@@ -41,44 +58,191 @@ def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataF
     markup and text alone. Other columns are ignored.
 
     Args:
-        group_pages: About how many pages of a host induce a wrapper together.
+        group_pages: About how many pages of distinct shape are aligned at a time. The template is
+            always counted over the whole host.
     """
     hosted = pages.select(
         F.col("page_id").cast("long"),
         "url",
         or_empty("html").alias("html"),
-        F.lower(url_part("url", "host")).alias("host"),
+        F.xxhash64(F.lower(url_part("url", "host"))).alias("host"),
     )
-    groups = hosted.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
-    # Once written, the large hosts have a known size: if they are few, they are broadcast.
-    large_hosts = materialize(groups.where("groups > 1"))
-    salt = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    return (
-        lookup(hosted, large_hosts, "host")
-        .select("page_id", "url", "html", F.xxhash64("host", salt).alias("group"))
+    with working_tables(pages.sparkSession) as store:
+        parsed = materialize(_mapped(hosted, _parse, _PARSED))
+        layouts = _host_slots(store(_shapes(parsed)), max(group_pages, 2), store)
+        witnesses = (
+            parsed.select("page", "layout", "comments", "blocks")
+            .dropDuplicates(["page"])
+            .join(store(different_pages(parsed)).hint("merge"), "page", "left_semi")
+        )
+        counts = _slot_counts(store(lookup(witnesses, layouts, "layout")), store)
+        nodes = layouts.select("host", "layout", F.posexplode("slots").alias("node", "slot"))
+        figures = F.struct("node", "pages", "holds_comments", "varies", "varying_prose", "texts")
+        templates = materialize(
+            lookup(nodes, counts, ["host", "slot"], "inner")
+            .groupBy("layout")
+            .agg(F.to_json(F.collect_list(figures)).alias("template"))
+        )
+    trees = parsed.select("page_id", "url", "layout", "tree")
+    return _mapped(lookup(trees, templates, "layout"), _extract, _RESULT)
+
+
+def _shapes(parsed: DataFrame) -> DataFrame:
+    """Each `layout` with its `host`, its `shape` and the `unique` classes, of one page only."""
+    unique = (
+        parsed.select("host", "page", "layout", F.explode("classes").alias("label"))
+        .groupBy("host", "label")
+        .agg((F.min("page") == F.max("page")).alias("is_unique"), F.min("layout").alias("layout"))
+        .where("is_unique")
+        .groupBy("layout")
+        .agg(F.collect_list("label").alias("unique"))
+    )
+    return lookup(parsed.select("host", "layout", "shape").distinct(), unique, "layout")
+
+
+def _host_slots(shapes: DataFrame, group_shapes: int, store: Store) -> DataFrame:
+    """Each `layout` with its `host`, and the `slots` of its nodes in that host's one wrapper."""
+    groups = shapes.groupBy("host").agg(F.ceil(F.count("*") / group_shapes).alias("groups"))
+    salt = F.pmod(F.xxhash64("layout"), F.col("groups"))
+    grouped = (
+        lookup(shapes, groups, "host")
+        .withColumn("group", text_digest(F.concat_ws(" ", "host", salt)))
         .repartition("group")
-        .sortWithinPartitions("group", "page_id", "html")
-        .mapInArrow(
-            partial(_extract, most_pages=4 * group_pages), "page_id long, url string, text string"
+        .sortWithinPartitions("group", F.desc(F.length("shape")), "shape")
+    )
+    aligned = store(_mapped(grouped, _align, _ALIGNED))
+    members, partial = aligned.where("shape IS NULL"), aligned.where("shape IS NOT NULL")
+    if partial.isEmpty():
+        return members.select("host", "layout", "slots")
+
+    no_classes = F.lit(None).cast("array<string>").alias("unique")
+    merged = _host_slots(partial.select("host", "layout", "shape", no_classes), group_shapes, store)
+    moves = merged.select(F.col("layout").alias("group"), F.col("slots").alias("moves"))
+    slots = F.transform("slots", lambda slot: F.coalesce(F.get("moves", slot), slot))
+    return store(lookup(members, moves, "group").select("host", "layout", slots.alias("slots")))
+
+
+def _slot_counts(witnesses: DataFrame, store: Store) -> DataFrame:
+    """The figures of a `Slot` per `host` and `slot`. Only `texts` that can be template stay."""
+
+    def slot_of(node: str) -> Column:
+        return F.get("slots", F.col(node))
+
+    key = ["host", "slot"]
+    slots = store(
+        witnesses.select("host", "comments", F.posexplode("slots").alias("node", "slot"))
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("pages"),
+            F.max(F.array_contains("comments", F.col("node"))).alias("holds_comments"),
+        )
+    )
+    # Decimals add up to the same in any order.
+    prose = F.col("prose").cast("decimal(18,6)")
+    texts = (
+        witnesses.select("host", "slots", F.inline("blocks"))
+        .withColumns({"slot": slot_of("node"), "box": slot_of("box")})
+        .groupBy(*key, "box", "in_header", "text")
+        .agg(F.count("*").alias("count"), F.sum(prose).alias("prose"))
+    )
+    least = F.greatest(F.lit(wrappers.LEAST_WITNESSES), wrappers.LEAST_SHARE * F.col("pages"))
+    is_constant = F.col("count") >= least
+    held = store(
+        lookup(texts, slots, key)
+        .groupBy(*key, "box", "in_header")
+        .agg(
+            (F.count("*") > 1).alias("varies"),
+            F.collect_list(F.when(is_constant, F.array("text", "count"))).alias("texts"),
+            F.sum(F.when(~is_constant, F.col("prose"))).alias("prose"),
         )
     )
+    boxes = (
+        held.where("varies OR NOT in_header")
+        .groupBy("host", F.col("box").alias("slot"))
+        .agg(F.sum("prose").cast("double").alias("prose"))
+    )
+    return (
+        slots.join(held.select(*key, "varies", "texts"), key, "left")
+        .join(boxes, key, "left")
+        .withColumn("varying_prose", F.col("prose") / F.col("pages"))
+        .fillna({"varies": False, "varying_prose": 0.0})
+    )
+
+
+def _mapped(frame: DataFrame, function: Callable[[Batches], _Rows], columns: str) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def as_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(rows, schema) for rows in function(batches))
+
+    return frame.mapInArrow(as_batches, columns)
+
 
+def _parse(batches: Batches) -> _Rows:
+    for batch in by_bytes(batches, "html", _BATCH_BYTES):
+        yield [row | _describe(row["host"], row["html"]) for row in batch.to_pylist()]
 
-def _extract(batches: Batches, most_pages: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in by_bytes(batches, "html", _BATCH_BYTES) for row in batch.to_pylist())
-    for _, group in groupby(rows, itemgetter("group")):
-        while pages := _take(group, most_pages):
-            for page, text in zip(pages, main_texts([page["html"] for page in pages])):
-                page["text"] = text
-            yield pa.RecordBatch.from_pylist(pages, _RESULT)
-
-
-def _take(group: Iterator[dict], most_pages: int) -> list[dict]:
-    """The next pages that fit in memory together; a group with more is worked on in turns."""
-    pages, characters = [], 0
-    for page in group:
-        pages.append(page)
-        characters += len(page["html"])
-        if len(pages) == most_pages or characters >= _GROUP_CHARACTERS:
-            break
-    return pages
+
+def _describe(host: int, html: str) -> dict:
+    tree = parse_page(html)
+    shape = json.dumps(wrappers.tree_shape(tree))
+    return {
+        "page": text_key(f"{host} {html}"),
+        "layout": xxhash.xxh3_128_digest(f"{host} {shape}".encode()),
+        "tree": json.dumps(pack_tree(tree), ensure_ascii=False, separators=(",", ":")),
+        "shape": shape,
+        "classes": sorted(wrappers.box_classes(tree)),
+        "comments": [n for n, node in enumerate(tree.walk()) if wrappers.looks_like_comments(node)],
+        "passages": passages(tree),
+        "blocks": list(_blocks(tree)),
+    }
+
+
+def _blocks(tree: Node) -> Iterator[tuple]:
+    """Each node's distinct texts, with what they add to the running text of the box around."""
+    boxes: dict[Node, tuple[int, int]] = {}
+    for number, node in enumerate(tree.walk()):
+        box, repeats = boxes[node] if node.tag in PROSE else (number, node.repeats)
+        boxes.update(dict.fromkeys(node.children, (box, repeats)))
+        unlinked: dict[str, int] = {}
+        for block in node.blocks:
+            unlinked[block.text] = unlinked.get(block.text, 0) + block.unlinked
+        for text, characters in unlinked.items():
+            yield number, box, text_key(text), characters / repeats, node.label == HEADER_TITLE
+
+
+def _align(batches: Batches) -> _Rows:
+    """A row per layout with its `slots`, and one with the `shape` of each wrapper left to merge."""
+    rows = (row for batch in by_bytes(batches, "shape", _BATCH_BYTES) for row in batch.to_pylist())
+    for (host, group, groups), found in groupby(rows, itemgetter("host", "group", "groups")):
+        members = list(found)
+        wrapper, slots = wrappers.align_shapes(
+            (json.loads(row.pop("shape")), set(row["unique"] or ())) for row in members
+        )
+        yield [row | {"slots": own} for row, own in zip(members, slots)]
+        if groups > 1:
+            yield [{"host": host, "layout": group, "shape": json.dumps(wrapper)}]
+
+
+def _extract(batches: Batches) -> _Rows:
+    slots_of = lru_cache(_CACHED_LAYOUTS)(_read_slots)
+    for batch in by_bytes(batches, "tree", _BATCH_BYTES):
+        rows = batch.to_pylist()
+        for row in rows:
+            tree, slots = unpack_tree(json.loads(row["tree"])), slots_of(row["template"] or "[]")
+            for number, node in enumerate(tree.walk()):
+                node.slot = slots.get(number) or wrappers.Slot(node.label)
+                node.slot.label = node.label
+            row["text"] = wrappers.article_text(tree)
+        yield rows
+
+
+def _read_slots(template: str) -> dict[int, wrappers.Slot]:
+    """The slots of a layout by node, still without their labels."""
+    slots = {}
+    for figures in json.loads(template):
+        slot = slots[figures["node"]] = wrappers.Slot("")
+        slot.pages, slot.holds_comments = figures["pages"], figures["holds_comments"]
+        slot.varies, slot.varying_prose = figures["varies"], figures["varying_prose"]
+        slot.texts.update(dict(figures.get("texts", ())))
+    return slots

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -112,6 +112,22 @@ def parse_page(html: str) -> Node:
     return builder.finish()
 
 
+def pack_tree(node: Node) -> tuple:
+    """A tree as nested sequences, which JSON can hold."""
+    children = [pack_tree(child) for child in node.children]
+    return node.tag, node.label, node.repeats, node.has_heading, node.blocks, children
+
+
+def unpack_tree(packed: Sequence) -> Node:
+    """The finished tree that `pack_tree` was given."""
+    tag, label, repeats, has_heading, blocks, children = packed
+    node = Node(tag, label)
+    node.repeats, node.has_heading = repeats, has_heading
+    node.blocks = [Block(*block) for block in blocks]
+    node.children = [unpack_tree(child) for child in children]
+    return node
+
+
 class _Open(NamedTuple):
     """An element whose end is still to come, and the node that receives its text."""
 

@@ -1,4 +1,4 @@
-"""Induce a site's wrapper from a bounded group of its pages, and read each page through it.
+"""Induce a site's wrapper from its pages, and read each page through it.
 
 Every page's tree is aligned with the wrapper by simple tree matching (Yang, 1991), and the nodes
 that find no partner become new slots (Zhai and Liu, "Web data extraction based on partial tree
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 
+from heliospark.llm.page_copies import different_articles, text_key
 from heliospark.llm.page_trees import (
     BARE_BOXES,
     HEADER_TITLE,
@@ -24,10 +25,12 @@ from heliospark.llm.page_trees import (
 )
 from heliospark.llm.tree_matching import Match, Shape, match_trees
 
+# No text is template unless this many different articles have it, and this share of its slot's.
+LEAST_WITNESSES = 2
+LEAST_SHARE = 0.5
+
 # A paragraph within running text is template only if this many different articles have it.
 _PROSE_WITNESSES = 5
-_EDGE_CHARACTERS = 24
-_NEW_TEXT_SHARE = 0.1
 _MENU_LINK_SHARE = 0.8
 _BYLINE_LENGTH = 60
 _MARKED_CONTENT_BONUS = 4
@@ -45,7 +48,8 @@ class Slot:
         self.label = label
         self.children: list[Slot] = []
         self.pages = 0
-        self.texts: Counter[str] = Counter()
+        self.texts: Counter[int] = Counter()
+        self.varies = False
         self.varying_prose = 0.0
         self.holds_comments = False
 
@@ -54,10 +58,10 @@ class Slot:
 
         A title in a header is taken for the site's name until it is seen to vary.
         """
-        if self.label == HEADER_TITLE and len(self.texts) < 2:
+        if self.label == HEADER_TITLE and not self.varies:
             return True
-        least, share = (_PROSE_WITNESSES, 0.9) if in_prose else (2, 0.5)
-        return self.texts[text] >= max(least, share * self.pages)
+        least, share = (_PROSE_WITNESSES, 0.9) if in_prose else (LEAST_WITNESSES, LEAST_SHARE)
+        return self.texts[text_key(text)] >= max(least, share * self.pages)
 
 
 _Pairs = list[tuple[Slot, Node]]
@@ -71,26 +75,59 @@ def main_texts(pages: Sequence[str]) -> list[str]:
     for tree in trees.values():
         _align(wrapper, tree)
 
-    witnesses = [node for tree in _different_articles(trees.values()) for node in tree.walk()]
+    witnesses = [node for tree in different_articles(trees.values()) for node in tree.walk()]
     for node in witnesses:
         node.slot.pages += 1
-        node.slot.texts.update({block.text for block in node.blocks})
-        node.slot.holds_comments |= _looks_like_comments(node)
+        node.slot.texts.update({text_key(block.text) for block in node.blocks})
+        node.slot.varies = len(node.slot.texts) > 1
+        node.slot.holds_comments |= looks_like_comments(node)
     for node in witnesses:
         if node.tag not in PROSE:
             node.slot.varying_prose += _varying_prose(node) / node.repeats / node.slot.pages
 
-    articles = {html: sorted(_article(tree)) for html, tree in trees.items()}
-    return ["\n".join(block.text for block in articles[html]) for html in pages]
+    articles = {html: article_text(tree) for html, tree in trees.items()}
+    return [articles[html] for html in pages]
+
+
+def article_text(tree: Node) -> str:
+    """The article of a page whose nodes have their slots."""
+    return "\n".join(block.text for block in sorted(_article(tree)))
+
+
+def align_shapes(shapes: Iterable[tuple[Shape, Container[str]]]) -> tuple[Shape, list[list[int]]]:
+    """The wrapper of some shapes, each given with the classes that no other page has.
+
+    For each shape follows the place of its every node in the wrapper, both as `Node.walk` counts.
+    """
+    wrapper = Slot("body")
+    trees = [_bare_tree(shape, unique) for shape, unique in shapes]
+    for tree in trees:
+        _align(wrapper, tree)
+    shape = _slot_shape(wrapper)
+    _align(wrapper, whole := _bare_tree(shape, ()))
+    places = {node.slot: place for place, node in enumerate(whole.walk())}
+    return shape, [[places[node.slot] for node in tree.walk()] for tree in trees]
+
+
+def box_classes(tree: Node) -> set[str]:
+    """The labels of the elements that lay a page out and have a name."""
+    return {node.label for node in tree.walk() if node.tag not in PROSE and node.label != node.tag}
+
+
+def _bare_tree(shape: Shape, unique: Container[str]) -> Node:
+    label, *children = shape
+    node = Node(label.partition(".")[0], label)
+    node.match_label = f"{node.tag}.*" if label in unique else None
+    node.children = [_bare_tree(child, unique) for child in children]
+    return node
 
 
 def _forget_unique_classes(trees: list[Node]) -> None:
     """Let boxes match whose class no other page has, since some sites make up names per page."""
-    boxes = [[node for node in tree.walk() if node.tag not in PROSE] for tree in trees]
-    pages = Counter(label for nodes in boxes for label in {node.label for node in nodes})
-    for nodes in boxes:
-        for node in nodes:
-            if pages[node.label] == 1 and node.label != node.tag:
+    pages = Counter(label for tree in trees for label in box_classes(tree))
+    for tree in trees:
+        for node in tree.walk():
+            if pages[node.label] == 1:
                 node.match_label = f"{node.tag}.*"
 
 
@@ -98,8 +135,9 @@ def _slot_shape(slot: Slot) -> Shape:
     return (slot.label, *map(_slot_shape, slot.children))
 
 
-def _node_shape(node: Node) -> Shape:
-    return (node.match_label or node.label, *map(_node_shape, node.children))
+def tree_shape(node: Node) -> Shape:
+    """All of a tree that matters to its alignment."""
+    return (node.match_label or node.label, *map(tree_shape, node.children))
 
 
 def _assign(slot: Slot, node: Node, match: Match) -> None:
@@ -110,7 +148,7 @@ def _assign(slot: Slot, node: Node, match: Match) -> None:
 
 def _align(wrapper: Slot, tree: Node) -> None:
     """Give every node a slot. One without a partner gets a new slot after its left neighbour's."""
-    _assign(wrapper, tree, match_trees(_slot_shape(wrapper), _node_shape(tree)))
+    _assign(wrapper, tree, match_trees(_slot_shape(wrapper), tree_shape(tree)))
     for parent in tree.walk():
         added: dict[Slot | None, list[Slot]] = {}
         anchor = None
@@ -127,22 +165,7 @@ def _align(wrapper: Slot, tree: Node) -> None:
             parent.slot.children = merged
 
 
-def _different_articles(trees: Iterable[Node]) -> Iterator[Node]:
-    """The pages that aren't near copies of earlier ones, which would make an article look constant.
-
-    A block counts as seen if its beginning or its end has been.
-    """
-    seen: set[str] = set()
-    for tree in trees:
-        texts = [block.text for node in tree.walk() for block in node.blocks]
-        edges = [(text[:_EDGE_CHARACTERS], text[-_EDGE_CHARACTERS:]) for text in texts]
-        new = sum(len(text) for text, ends in zip(texts, edges) if seen.isdisjoint(ends))
-        if new > _NEW_TEXT_SHARE * sum(map(len, texts)):
-            yield tree
-        seen.update(*edges)
-
-
-def _looks_like_comments(node: Node) -> bool:
+def looks_like_comments(node: Node) -> bool:
     """Whether a node is a list of like boxes that each hold a short byline beside a text."""
     if node.tag not in ("div", "li") or node.repeats < 2:
         return False

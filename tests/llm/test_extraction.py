@@ -148,5 +148,42 @@ def test_hosts_are_learned_apart_and_a_large_one_is_split(spark, as_if_large):
     assert rows_of(extract_main_text(pages, group_pages=25)) == in_order(expected)
 
 
+def signed_articles(rng, count, box="story"):
+    """Pages of several shapes with an unmarked line of template among the article's paragraphs."""
+    for number in range(count):
+        parts = [(tag, prose(rng, 20)) for tag in ["h1", "p", *["h3", "p"] * (number % 7)]]
+        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in parts)
+        html = f"<div class={box}>{body}<address>Thanks for reading this {box}.</address></div>"
+        yield html, "\n".join(text for _, text in parts)
+
+
+def assert_extracted(spark, known, **options):
+    rows = [(n, f"https://site.example/{n}", html) for n, (html, _) in enumerate(known)]
+    texts = extract_main_text(table(spark, PAGES, rows), **options)
+    assert rows_of(texts, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(known)]
+
+
+def test_many_copies_of_one_page_do_not_hide_the_template(spark):
+    known = list(signed_articles(random.Random(7), 21))
+    assert_extracted(spark, known + known[:1] * 3000)
+
+
+@pytest.mark.parametrize("group_pages", [3, 64])
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, group_pages):
+    rng = random.Random(8)
+    known = [*signed_articles(rng, 600), *signed_articles(rng, 5, "recipe")]
+    assert_extracted(spark, known, group_pages=group_pages)
+
+
+def test_counts_over_whole_hosts_find_the_article_in_any_layout(spark):
+    rows = [
+        (n, f"https://site{host}.example/{n}", html, text)
+        for host, layout in enumerate(LAYOUTS)
+        for n, (html, text) in enumerate(site(layout, 12))
+    ]
+    expected = [(page_id, url, text) for page_id, url, _, text in rows]
+    assert rows_of(extract_main_text(table(spark, PAGES, rows), 4)) == in_order(expected)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, PAGES, [])).collect() == []
