@@ -1,6 +1,10 @@
 """Tell a site's different articles from near copies, which would make an article look constant.
 
-A block counts as seen if its beginning or its end has been.
+A block is new if earlier ones lack most of its marks, which are drawn from its whole length by
+min-hashing. A page is a different article if a tenth of its text is new. Text that it shares with
+earlier pages stays out of that sum, so a long template can't hide a short article. But a page that
+adds a mere line, or adds text under a known title, is measured against all of its text: that is
+what a date or an advert beside a copied article looks like.
 """
 
 from __future__ import annotations
@@ -8,22 +12,31 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliospark.llm.page_trees import Node
+from heliospark.llm.page_trees import HEADER_TITLE, Node
 
-PASSAGE = "struct<length: int, marks: array<long>>"
+PASSAGE = "struct<length: int, is_title: boolean, is_headline: boolean, marks: array<long>>"
 
-_EDGE_CHARACTERS = 24
 _NEW_TEXT_SHARE = 0.1
+_LINE_CHARACTERS = 80
+_SHINGLE_BYTES = 24
+_PART_SHINGLES = 32
+_MOST_PARTS = 6
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+_Number = int | Column
 
 
 class Passage(NamedTuple):
-    """A block's text, as the hashes by which it is recognized."""
+    """A block's text. The first of its `marks` stands for the exact text, the rest for parts."""
 
     length: int
+    is_title: bool
+    is_headline: bool
     marks: list[int]
 
 
@@ -34,37 +47,86 @@ def text_key(text: str) -> int:
 
 def passages(tree: Node) -> list[Passage]:
     """The distinct texts of a page's blocks."""
-    texts = dict.fromkeys(block.text for node in tree.walk() for block in node.blocks)
-    return [Passage(len(text), _marks(text)) for text in texts]
+    nodes = {block.text: node for node in tree.walk() for block in node.blocks}
+    return [
+        Passage(len(text), _is_title(node), node.tag in ("h1", "h2"), _marks(text))
+        for text, node in nodes.items()
+    ]
 
 
 def different_articles(trees: Iterable[Node]) -> Iterator[Node]:
     """The pages that aren't near copies of earlier ones."""
     seen: set[int] = set()
     for tree in trees:
-        new = total = 0
-        for passage in passages(tree):
-            total += passage.length
-            new += passage.length * seen.isdisjoint(passage.marks)
-            seen.update(passage.marks)
-        if new > _NEW_TEXT_SHARE * total:
+        new = new_headlines = unshared = total = titles = 0
+        for length, is_title, is_headline, (whole, *parts) in passages(tree):
+            total += length
+            titles += is_title
+            if whole not in seen:
+                unshared += length
+                if _is_new(len(set(parts) - seen), len(parts)):
+                    new += length
+                    new_headlines += length * is_headline
+            seen.update([whole, *parts])
+        if _is_different(new, new_headlines, unshared, total, titles):
             yield tree
 
 
 def different_pages(pages: DataFrame) -> DataFrame:
     """Each `page` that by its `passages` is no near copy of lesser ones of its `host`."""
-    total = F.aggregate("passages.length", F.lit(0), lambda so_far, length: so_far + length)
-    listed = pages.withColumn("total", total).select("*", F.posexplode("passages"))
-    holder = F.struct("page", "pos", "total", "col.length", F.size("col.marks").alias("marks"))
-    firsts = (
-        listed.select("host", holder.alias("holder"), F.explode("col.marks").alias("mark"))
-        .groupBy(F.xxhash64("host", "mark"))
+    listed = pages.select(
+        "host",
+        "page",
+        F.aggregate("passages.length", F.lit(0), lambda sum_, n: sum_ + n).alias("total"),
+        F.array_contains("passages.is_title", True).cast("int").alias("titles"),
+        F.posexplode("passages"),
+    )
+    parts = (F.size("col.marks") - 1).alias("parts")
+    holder = F.struct("page", "pos", "total", "titles", "col.length", "col.is_headline", parts)
+    unshared = (
+        listed.select("host", holder.alias("holder"), F.posexplode("col.marks").alias("n", "mark"))
+        .groupBy(F.xxhash64("host", "mark"), (F.col("n") == 0).alias("is_whole"))
         .agg(F.min("holder").alias("holder"))
+        .groupBy("holder")
+        .agg(F.max("is_whole").alias("is_unshared"), (F.count("*") - 1).alias("unseen"))
+        .where("is_unshared")
+        .select("holder.*", "unseen")
+    )
+    new = F.col("length") * _is_new(F.col("unseen"), F.col("parts")).cast("int")
+    sums = unshared.groupBy("page", "total", "titles").agg(
+        F.sum(new).alias("new"),
+        F.sum(new * F.col("is_headline").cast("int")).alias("new_headlines"),
+        F.sum("length").alias("unshared"),
     )
-    new = firsts.groupBy("holder").count().where("count = holder.marks").select("holder.*")
-    sums = new.groupBy("page", "total").agg(F.sum("length").alias("new"))
-    return sums.where(F.col("new") > _NEW_TEXT_SHARE * F.col("total")).select("page")
+    figures = map(F.col, ("new", "new_headlines", "unshared", "total", "titles"))
+    return sums.where(_is_different(*figures)).select("page")
+
+
+def _is_title(node: Node) -> bool:
+    return node.tag == "h1" and node.label != HEADER_TITLE
+
+
+def _is_new(unseen: _Number, parts: _Number) -> bool | Column:
+    return 3 * unseen > 2 * parts
+
+
+def _is_different(
+    new: _Number, new_headlines: _Number, unshared: _Number, total: _Number, titles: _Number
+) -> bool | Column:
+    has_body = (new > _LINE_CHARACTERS) & (new > new_headlines)
+    is_article = has_body & ((new_headlines > 0) | (titles == 0))
+    return (new > _NEW_TEXT_SHARE * total) | is_article & (new > _NEW_TEXT_SHARE * unshared)
 
 
 def _marks(text: str) -> list[int]:
-    return sorted({text_key(text[:_EDGE_CHARACTERS]), text_key(text[-_EDGE_CHARACTERS:])})
+    """The hashes of a text, of its first and last shingles, and the least in each equal part."""
+    data = text.encode(errors="surrogatepass").ljust(_SHINGLE_BYTES)
+    count = len(data) - _SHINGLE_BYTES + 1
+    hashes = np.zeros(count, np.uint64)
+    for offset in range(0, _SHINGLE_BYTES, 8):
+        hashes = (hashes ^ np.ndarray(count, "<u8", data, offset, (1,))) * _MIXER
+        hashes ^= hashes >> np.uint64(32)
+    shingles = hashes.view(np.int64)
+    parts = min(max(count // _PART_SHINGLES, 1), _MOST_PARTS)
+    least = np.minimum.reduceat(shingles, [count * part // parts for part in range(parts)])
+    return [text_key(text), *{shingles.item(0), shingles.item(-1), *least.tolist()}]

@@ -185,5 +185,37 @@ def test_counts_over_whole_hosts_find_the_article_in_any_layout(spark):
     assert rows_of(extract_main_text(table(spark, PAGES, rows), 4)) == in_order(expected)
 
 
+def short_articles():
+    rng = random.Random(10)
+    template = prose(rng, 500)
+    for _ in range(12):
+        title, body = prose(rng, 4), prose(rng, 28)
+        yield f"<div><h2>{title}</h2><p>{body}</div><div><p>{template}</div>", f"{title}\n{body}"
+
+
+def articles_that_open_alike():
+    rng = random.Random(11)
+    for _ in range(12):
+        body = f"From our own correspondent: {prose(rng, 80)}"
+        yield f"<div><p>{body}<address>Thanks for reading.</address></div>", body
+
+
+def copies_beside_varying_text():
+    rng = random.Random(12)
+    title, body = prose(rng, 4), prose(rng, 500)
+    for _ in range(12):
+        html = f"<div><h1>{title}</h1><p>{body}</div><div><p>{prose(rng, 25)}</div>"
+        yield html, f"{title}\n{body}"
+
+
+@pytest.mark.parametrize(
+    "make", [short_articles, articles_that_open_alike, copies_beside_varying_text]
+)
+def test_different_articles_are_told_from_near_copies(spark, make):
+    known = list(make())
+    assert main_texts([html for html, _ in known]) == [text for _, text in known]
+    assert_extracted(spark, known)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, PAGES, [])).collect() == []
