@@ -55,8 +55,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the standard mix takes it: never, once or twice.
 
-    The rows come in the schedule's order. Each source's last document is cut at the source's
-    target. Texts without words go, and null is a source like any other.
+    The rows come in the schedule's order. No text is cut, so a source's last document may take it
+    past its target. Texts without words go, and null is a source like any other.
     """
     return _recounted(mixed_documents(docs, standard_mix(docs)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.functions.columns import ColumnLike
-from heliospark.llm.columns import WORD, quotient, text_digest, words
+from heliospark.llm.columns import quotient, text_digest, words
 from heliospark.operators.joins import lookup
 from heliospark.operators.ordering import sort_into_slices, with_position, with_preceding
 from heliospark.storage.scratch import materialize
@@ -94,25 +94,20 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs` in the mix's order, each once for every epoch that takes from it.
 
     A row stands where its first piece does, so the weights hold along the rows too, to within a
-    document's length. Where the mix ends inside a document, that row's `text` ends there too. Of
-    rows that agree in `doc_id`, `source` and `text`, any one stands for all.
+    document's length. Where the mix ends inside a document, that row is still given whole, so a
+    source exceeds its target by less than one document. Of rows that agree in `doc_id`, `source`
+    and `text`, any one stands for all.
     """
     uses = (
         mix.pieces.groupBy("row_id", "epoch")
         .agg(
-            F.sum("words").alias("words"),
             F.min("slot").alias("slot"),
             F.min_by("slot_offset", "slot").alias("slot_offset"),
         )
-        .join(_growing(mix.documents.select("row_id", "row_digest", "size")), "row_id")
+        .join(_growing(mix.documents.select("row_id", "row_digest")), "row_id")
     )
     used = lookup(uses, _one_row_per_digest(docs, mix.documents), "row_digest", "inner")
-
-    spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
-    cut = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
-    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row.text"))
-    placed = used.select("slot", "slot_offset", F.col("row").withField("text", text).alias("row"))
-    return placed.orderBy("slot", "slot_offset").select("row.*")
+    return used.orderBy("slot", "slot_offset").select("row.*")
 
 
 def _one_row_per_digest(docs: DataFrame, documents: DataFrame) -> DataFrame:

@@ -82,11 +82,12 @@ def test_mixed_documents_are_written_in_the_order_of_the_schedule(docs, mix, tmp
     assert [doc_id for part in parts for doc_id in part["doc_id"].to_pylist()] == scheduled
 
 
-def test_named_weights_leave_other_sources_out_and_cut_the_last_document(spark):
+def test_named_weights_leave_other_sources_out_and_keep_the_last_document_whole(spark):
     rows = [(1, " a\nb c d e f", None, "web"), (2, "g h i j", None, None), (3, "k l", None, "spam")]
     docs = documents(spark, rows)
     mix = mix_sources(docs, {"web": 2, None: 1}, total_share=0.25)
-    assert rows_of(mixed_documents(docs, mix), "doc_id", "text") == [(1, " a\nb"), (2, "g")]
+    assert rows_of(mix.taken(), "doc_id", "taken") == [(1, 2), (2, 1), (3, 0)]
+    assert rows_of(mixed_documents(docs, mix)) == rows[:2]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

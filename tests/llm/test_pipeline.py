@@ -34,8 +34,8 @@ def corpus(spark, rows):
 def test_every_stage_takes_effect(spark, tmp_path):
     corpus(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
     # Of 450 words, source a stops at twice its 100; b and null share the rest one to two.
-    texts = [(None, GERMAN), (None, " ".join(GERMAN.split()[:67])), (1, ENGLISH), (1, ENGLISH)]
-    texts.append((3, " ".join(REDACTED.split()[:83])))
+    # Their targets of 83 and 167 words end inside a document, which is kept whole.
+    texts = [(None, GERMAN), (None, GERMAN), (1, ENGLISH), (1, ENGLISH), (3, REDACTED)]
     tokens = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "decoded_sha256", "doc_id")
     assert tokens == sorted((hashlib.sha256(text.encode()).hexdigest(), n) for n, text in texts)
 
