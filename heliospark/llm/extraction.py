@@ -73,7 +73,7 @@ def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataF
         witnesses = (
             parsed.select("page", "layout", "comments", "blocks")
             .dropDuplicates(["page"])
-            .join(store(different_pages(parsed)).hint("merge"), "page", "left_semi")
+            .join(store(different_pages(parsed, store)).hint("merge"), "page", "left_semi")
         )
         counts = _slot_counts(store(lookup(witnesses, layouts, "layout")), store)
         nodes = layouts.select("host", "layout", F.posexplode("slots").alias("node", "slot"))

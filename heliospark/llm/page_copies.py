@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.llm.page_trees import HEADER_TITLE, Node
+from heliospark.llm.working_tables import Store
+from heliospark.operators.frames import stack
 
 PASSAGE = "struct<length: int, is_title: boolean, is_headline: boolean, marks: array<long>>"
 
@@ -26,6 +28,7 @@ _LINE_CHARACTERS = 80
 _SHINGLE_BYTES = 24
 _PART_SHINGLES = 32
 _MOST_PARTS = 6
+_MARK_SHARES = 5
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _Number = int | Column
@@ -72,36 +75,61 @@ def different_articles(trees: Iterable[Node]) -> Iterator[Node]:
             yield tree
 
 
-def different_pages(pages: DataFrame) -> DataFrame:
-    """Each `page` that by its `passages` is no near copy of lesser ones of its `host`."""
-    listed = pages.select(
-        "host",
+def different_pages(pages: DataFrame, store: Store) -> DataFrame:
+    """Each `page` that by its `passages` is no near copy of lesser ones of its `host`.
+
+    Shuffled at once, the marks would outweigh the compressed pages. So they are settled one share
+    of their hashes after the other, and `store` frees each share's shuffle before the next.
+    """
+    firsts = stack(store(_first_held(pages, share)) for share in range(_MARK_SHARES))
+    unshared = (
+        firsts.repartition("page")
+        .select("page", F.explode("places").alias("place"))
+        .groupBy("page", F.shiftright("place", 1).alias("pos"))
+        .agg(F.max(F.col("place") % 2).alias("wholes"), (F.count("*") - 1).alias("unseen"))
+        .where("wholes > 0")
+    )
+    outlines = pages.select(
         "page",
         F.aggregate("passages.length", F.lit(0), lambda sum_, n: sum_ + n).alias("total"),
         F.array_contains("passages.is_title", True).cast("int").alias("titles"),
-        F.posexplode("passages"),
-    )
-    parts = (F.size("col.marks") - 1).alias("parts")
-    holder = F.struct("page", "pos", "total", "titles", "col.length", "col.is_headline", parts)
-    unshared = (
-        listed.select("host", holder.alias("holder"), F.posexplode("col.marks").alias("n", "mark"))
-        .groupBy(F.xxhash64("host", "mark"), (F.col("n") == 0).alias("is_whole"))
-        .agg(F.min("holder").alias("holder"))
-        .groupBy("holder")
-        .agg(F.max("is_whole").alias("is_unshared"), (F.count("*") - 1).alias("unseen"))
-        .where("is_unshared")
-        .select("holder.*", "unseen")
-    )
-    new = F.col("length") * _is_new(F.col("unseen"), F.col("parts")).cast("int")
-    sums = unshared.groupBy("page", "total", "titles").agg(
-        F.sum(new).alias("new"),
-        F.sum(new * F.col("is_headline").cast("int")).alias("new_headlines"),
-        F.sum("length").alias("unshared"),
+        F.col("passages.length").alias("lengths"),
+        F.col("passages.is_headline").alias("headlines"),
+        F.transform("passages.marks", lambda marks: F.size(marks) - 1).alias("parts"),
+    ).dropDuplicates(["page"])
+    length, is_headline, parts = (F.get(name, "pos") for name in ("lengths", "headlines", "parts"))
+    new = length * _is_new(F.col("unseen"), parts).cast("int")
+    sums = (
+        unshared.join(outlines.hint("merge"), "page")
+        .groupBy("page", "total", "titles")
+        .agg(
+            F.sum(new).alias("new"),
+            F.sum(new * is_headline.cast("int")).alias("new_headlines"),
+            F.sum(length).alias("unshared"),
+        )
     )
     figures = map(F.col, ("new", "new_headlines", "unshared", "total", "titles"))
     return sums.where(_is_different(*figures)).select("page")
 
 
+def _first_held(pages: DataFrame, share: int) -> DataFrame:
+    """Each `page` with the `places` of those marks of one share that it is the first to hold.
+
+    A place is twice the passage's position, plus one for the mark of its exact text.
+    """
+    is_whole = (F.col("n") == 0).cast("int")
+    return (
+        pages.select("host", "page", F.posexplode("passages.marks").alias("pos", "marks"))
+        .select("host", "page", "pos", F.posexplode("marks").alias("n", "mark"))
+        .withColumn("mark", F.xxhash64("host", "mark", is_whole))
+        .where(F.pmod("mark", F.lit(_MARK_SHARES)) == share)
+        .groupBy("mark")
+        .agg(F.min(F.struct("page", (2 * F.col("pos") + is_whole).alias("place"))).alias("holder"))
+        .groupBy("holder.page")
+        .agg(F.collect_list("holder.place").alias("places"))
+    )
+
+
 def _is_title(node: Node) -> bool:
     return node.tag == "h1" and node.label != HEADER_TITLE
 

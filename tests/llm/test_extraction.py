@@ -7,9 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heliospark.llm.extraction import extract_main_text
+from heliospark.llm.page_copies import PASSAGE, different_articles, different_pages, passages
+from heliospark.llm.page_trees import parse_page
+from heliospark.llm.working_tables import working_tables
 from heliospark.llm.wrappers import main_texts
 from tests.llm.support import PAGES, edited, in_order, prose, table, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_bytes
 
 LAYOUTS = {
     "semantic": """<html><head><title>{title}</title><script>var a = "</p>";</script></head><body>
@@ -217,5 +220,26 @@ def test_different_articles_are_told_from_near_copies(spark, make):
     assert_extracted(spark, known)
 
 
+def test_near_copies_are_found_without_shuffling_all_marks_at_once(spark):
+    rng = random.Random(13)
+    articles = [[prose(rng, 60) for _ in range(20)] for _ in range(30)]
+    articles += [[edited(rng, block, 1) for block in article] for article in articles[:10]]
+    trees = [parse_page("<p>".join(article)) for article in articles]
+    rows = [(0, page, passages(tree)) for page, tree in enumerate(trees)]
+    marks = sum(len(passage.marks) for *_, own in rows for passage in own)
+    columns = f"host long, page long, passages array<{PASSAGE}>"
+    pages, sizes = spark.createDataFrame(rows + rows[:3], columns), []
+    with working_tables(spark) as store:
+
+        def measure_and_store(step):
+            sizes.append(shuffled_bytes(step))
+            return store(step)
+
+        found = rows_of(measure_and_store(different_pages(pages, measure_and_store)))
+    assert found == [(trees.index(tree),) for tree in different_articles(trees)]
+    assert len(found) == 30
+    assert max(sizes) < 32 * marks
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(table(spark, PAGES, [])).collect() == []

@@ -120,6 +120,28 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a query and return the size of the rows that passed through its shuffles."""
+    return sum(size for _, size in shuffles_of(result))
+
+
+def shuffles_of(result: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a query and return each shuffle's columns and the size of its rows."""
+    result.collect()
+    pending, found = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            size = node.metrics().apply("dataSize").value()
+            found.append((list(node.schema().fieldNames()), size))
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return found
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
