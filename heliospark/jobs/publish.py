@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from heliospark.jobs.transform import OUTLOOK, TIMELINE
 from heliospark.operators.frames import empty_frame, stack
-from heliospark.operators.joins import broadcast_if_small, key_bytes
+from heliospark.operators.joins import BROADCAST_BYTES, broadcast_if_small, key_bytes
 from heliospark.operators.merge import last_per_key
 from heliospark.plans import archive
 from heliospark.plans.outlook import as_documents
@@ -112,7 +112,7 @@ def _merged_edition(
     incoming = archive.with_sorting_month(archive.merge_archive(timeline, taken_in))
     known = _published(site, sound)
     if sound:
-        known = known.join(_ids_of(incoming), "event_id", "left_semi")
+        known = _narrowed_to(known, timeline if taken_in is None else incoming)
 
     outcomes = archive.merge_outcomes(known, incoming)
     with materialized(outcomes.where(F.col("change") != "unchanged")) as changes:
@@ -154,6 +154,14 @@ def _ids_of(events: DataFrame) -> DataFrame:
     return broadcast_if_small(ids, ids.agg(key_bytes("event_id")).first()[0])
 
 
+def _narrowed_to(published: DataFrame, events: DataFrame) -> DataFrame:
+    """Drop the published events that some others don't name, if that takes no shuffle."""
+    ids = events.select("event_id")
+    if ids.agg(key_bytes("event_id")).first()[0] > BROADCAST_BYTES:
+        return published
+    return published.join(F.broadcast(ids), "event_id", "left_semi")
+
+
 def _report(timeline: DataFrame, site: Site) -> PublishReport:
     report = PublishReport(sum(site.edition.files.values()), timeline.count())
     log.info("published %d events, from %d fresh rows", report.merged_rows, report.fresh_rows)

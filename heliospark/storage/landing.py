@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from heliospark.functions.times import to_utc
 from heliospark.operators.frames import distinct_values, empty_frame
+from heliospark.operators.joins import broadcast_if_small, lookup
 from heliospark.schemas import FEED_RESPONSES
 from heliospark.sources.tables import read_files
 from heliospark.storage import files
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 HANDLED = "handled_responses"
 
+# About what an id takes in a join's hash table.
+_ID_BYTES = 32
+
 
 def land_run(responses: DataFrame, landing_dir: str, run_time: datetime) -> None:
     """Land the responses of one run. If that run has landed before, they aren't even computed."""
@@ -36,8 +40,7 @@ def land_new(responses: DataFrame, landing_dir: str) -> None:
     """Land those responses whose ids haven't landed yet, under the last day of their fetching."""
     spark = responses.sparkSession
     if files.exists(spark, landing_dir):
-        landed = read_files(spark, landing_dir, FEED_RESPONSES)
-        responses = responses.join(landed, "response_id", "left_anti")
+        responses = _absent_from(responses, read_files(spark, landing_dir, FEED_RESPONSES))
     day, first_id = responses.agg(F.max("fetched_at").cast("date"), F.min("response_id")).first()
     if first_id is not None:
         _land(responses, landing_dir, f"fetched={day}/from-{first_id}")
@@ -54,7 +57,7 @@ def unhandled_responses(store: TableStore, landing_dir: str) -> DataFrame:
     handled, file = store.read(HANDLED), F.col("_metadata.file_path")
     new_ids = landed.select("response_id", file).join(handled, "response_id", "left_anti")
     in_new_files = landed.where(file.isin(distinct_values(new_ids, "file_path")))
-    return in_new_files.join(handled, "response_id", "left_anti")
+    return _absent_from(in_new_files, handled)
 
 
 def record_handled(store: TableStore, responses: DataFrame) -> None:
@@ -62,6 +65,13 @@ def record_handled(store: TableStore, responses: DataFrame) -> None:
     store.append(HANDLED, responses.select("response_id").hint("rebalance"))
 
 
+def _absent_from(responses: DataFrame, known: DataFrame) -> DataFrame:
+    """The responses whose ids aren't known. While they are few, no body is shuffled."""
+    new_ids = responses.select("response_id").join(known, "response_id", "left_anti")
+    wanted = broadcast_if_small(new_ids, new_ids.count() * _ID_BYTES)
+    return lookup(responses, wanted, "response_id", "left_semi")
+
+
 def _land(responses: DataFrame, landing_dir: str, name: str) -> None:
     spark, target = responses.sparkSession, f"{landing_dir}/{name}"
     if files.exists(spark, target):

@@ -9,11 +9,20 @@ from heliospark import schemas
 from heliospark.jobs.refresh import CHANGE_LOG, refresh
 from heliospark.jobs.transform import TIMELINE
 from heliospark.queries.warehouse import reconcile_warehouse
+from heliospark.storage import landing
 from heliospark.storage.landing import land_new, unhandled_responses
 from heliospark.storage.site import INDEX_FILE, Site
 from heliospark.storage.warehouse import Warehouse
 from tests.scenario import FIRST_LOAD, RUN_TIME, SECOND_DAY, SECOND_LOAD
-from tests.support import frame, indexed_files, published_events, response, rows_of, write_tables
+from tests.support import (
+    frame,
+    indexed_files,
+    published_events,
+    response,
+    rows_of,
+    shuffles_of,
+    write_tables,
+)
 
 TABLES = (*schemas.EVENT_TABLES, schemas.KP_READINGS)
 
@@ -80,6 +89,21 @@ def test_a_stop_around_the_commit_loses_and_repeats_nothing(spark, tmp_path, mon
     assert later_changes(spark, tmp_path) == [(2, "f1", "revised", "2030-01-31T23:55:00")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_new_responses_are_found_without_shuffling_any_body(spark, tmp_path, monkeypatch):
+    folder, first = f"{tmp_path}/landing", frame(spark, schemas.FEED_RESPONSES, FIRST_LOAD)
+    land_new(first, folder)
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    landing.record_handled(warehouse, first)
+    land, landed = landing._land, []
+    monkeypatch.setattr(landing, "_land", lambda rows, *to: (landed.append(rows), land(rows, *to)))
+    land_new(frame(spark, schemas.FEED_RESPONSES, FIRST_LOAD + REVISION), folder)
+
+    for new in (landed[0], unhandled_responses(warehouse, folder)):
+        assert rows_of(new, "response_id") == sorted((each["response_id"],) for each in REVISION)
+        assert all("body" not in columns for columns, _ in shuffles_of(new))
+
+
 def test_a_new_fetch_shows_missing_outdated_and_withdrawn_rows(spark, tmp_path):
     def run_with(link, *places):
         return {"link": link, "impactList": [{"location": place} for place in places]}
