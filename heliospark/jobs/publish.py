@@ -70,14 +70,19 @@ def prepare_edition(
 ) -> Edition:
     """Write the archive's next edition without publishing it yet; see `publish_archive`.
 
-    Of a timeline kept by month, only the ids in months changed since the last edition are merged.
+    Of a timeline kept by month, only the ids in months changed since the last edition are merged,
+    and they are compared only with the documents that hold them.
     """
-    timeline, damaged = marts.read(TIMELINE), site.find_damaged()
+    timeline, holders = marts.read(TIMELINE), None
     version = marts.version(TIMELINE) if marts.is_partitioned(TIMELINE) else None
-    if version and site.edition.built_from and site.edition.files.keys().isdisjoint(damaged):
-        changed = marts.read(TIMELINE, changed_partitions(site.edition.built_from, version))
-        timeline = timeline.join(_ids_of(changed), "event_id", "left_semi")
-    return _merged_edition(timeline, site, damaged, earlier, on_changes, version)
+    if version and site.edition.built_from:
+        ids = _ids_of(marts.read(TIMELINE, changed_partitions(site.edition.built_from, version)))
+        damaged, found = site.search(ids)
+        if site.edition.files.keys().isdisjoint(damaged):
+            timeline, holders = timeline.join(ids, "event_id", "left_semi"), found
+    else:
+        damaged = site.find_damaged()
+    return _merged_edition(timeline, site, damaged, earlier, on_changes, version, holders)
 
 
 def release(marts: TableStore, site: Site, edition: Edition) -> PublishReport:
@@ -101,17 +106,22 @@ def _merged_edition(
     earlier: DataFrame | None,
     on_changes: ChangeSink | None = None,
     built_from: list[str] | None = None,
+    holders: list[str] | None = None,
 ) -> Edition:
     """Rewrite the months that gain, lose or revise an event, or that hold a damaged document.
 
     The other months are scanned for the incoming ids, but neither sorted nor written.
+
+    Args:
+        holders: The documents that hold any of the timeline's ids, if those are known.
     """
     current, listed = site.edition, site.edition.files
     sound = [name for name in listed if name not in damaged]
     taken_in = _to_take_in(site, damaged, earlier)
     incoming = archive.with_sorting_month(archive.merge_archive(timeline, taken_in))
-    known = _published(site, sound)
-    if sound:
+    compared = holders if holders is not None and taken_in is None else sound
+    known = _published(site, compared)
+    if compared:
         known = _narrowed_to(known, timeline if taken_in is None else incoming)
 
     outcomes = archive.merge_outcomes(known, incoming)

@@ -29,7 +29,7 @@ from heliospark.functions.json_text import parse_objects
 from heliospark.operators.joins import broadcast_if_small
 from heliospark.operators.ordering import parquet_slices, place_in_write, with_position
 from heliospark.plans.archive import as_pages, published_order
-from heliospark.schemas import fields
+from heliospark.schemas import TEXT, fields
 from heliospark.session import apply_defaults
 from heliospark.sources.archive import parse_document, warn_of_damage
 from heliospark.sources.documents import write_documents
@@ -119,16 +119,32 @@ class Site:
 
     def find_damaged(self) -> list[str]:
         """Warn of each current or set-aside document that cannot be used, and return those."""
-        names = [*self.edition.set_aside, *self.edition.files]
-        if not names:
+        if not (numbered := self._all_documents()):
             return []
         is_sound = parse_objects("content", fields()).isNotNull()
-        documents = self.documents(dict.fromkeys(names, 0))
-        verdicts = dict(documents.select("file_name", is_sound).collect())
-        damaged = [name for name in names if not verdicts.get(name)]
-        for name in damaged:
-            warn_of_damage(f"{self.root}/{name}", is_unreadable=name not in verdicts)
-        return damaged
+        return self._damaged(dict(self.documents(numbered).select("file_id", is_sound).collect()))
+
+    def search(self, ids: DataFrame) -> tuple[list[str], list[str]]:
+        """What `find_damaged` gives, and the current documents that hold any of some ids.
+
+        Both come from one pass, which decodes nothing of an event but its id.
+        """
+        if not (numbered := self._all_documents()):
+            return [], []
+        entries = parse_objects("content", fields(event_id=TEXT)).alias("entries")
+        verdicts = (
+            self.documents(numbered)
+            .select("file_id", entries)
+            .withColumn("is_sound", F.isnotnull("entries"))
+            .select("file_id", "is_sound", F.inline_outer("entries"))
+            .join(ids.withColumn("is_sought", F.lit(True)), "event_id", "left")
+            .groupBy("file_id")
+            .agg(F.max("is_sound"), F.max("is_sought"))
+            .collect()
+        )
+        damaged = self._damaged({number: is_sound for number, is_sound, _ in verdicts})
+        holders = {number for number, _, holds_any in verdicts if holds_any}
+        return damaged, [name for name in self.edition.files if numbered[name] in holders]
 
     def write_months(self, events: DataFrame, months: Collection[str]) -> dict[str, int]:
         """Write the events of some months anew, and return the `files` of the next edition."""
@@ -168,6 +184,18 @@ class Site:
         in_use = {dirname(name) for name in (*self.edition.files, *self.edition.set_aside)}
         return [f"{self.root}/{folder}" for folder in self._below(2) if folder not in in_use]
 
+    def _all_documents(self) -> dict[str, int]:
+        names = (*self.edition.set_aside, *self.edition.files)
+        return {name: number for number, name in enumerate(names)}
+
+    def _damaged(self, is_sound: Mapping[int, bool]) -> list[str]:
+        """Warn of and return the documents whose number has no verdict or a bad one."""
+        numbered = self._all_documents()
+        damaged = [name for name, number in numbered.items() if not is_sound.get(number)]
+        for name in damaged:
+            warn_of_damage(f"{self.root}/{name}", is_unreadable=numbered[name] not in is_sound)
+        return damaged
+
     def _name_documents(self, folder: str, events: int) -> list[tuple[str, int]]:
         """Number a month's written files and give them their extension, which Spark cannot."""
         named = []

@@ -173,6 +173,19 @@ def test_a_damaged_document_is_named_and_left_alone_until_repaired(spark, site_c
     assert ids_after_publishing(spark, site_copy) == "abcdfg"
 
 
+def test_a_search_names_the_damaged_documents_and_those_with_the_ids(spark, site_copy, caplog):
+    site = Site(spark, str(site_copy))
+    holding_a, holding_c, holding_d, holding_e, _ = site.edition.files
+    (site_copy / holding_a).write_text("[]")
+    (site_copy / holding_d).write_text('[{"event_id": "d"}, {"ev')
+    (site_copy / holding_e).write_text("")
+
+    ids = events_at(spark, c=None, d=None, z=None).select("event_id")
+    assert site.search(ids) == ([holding_d, holding_e], [holding_c])
+    assert f"{holding_d} is malformed" in caplog.text
+    assert f"{holding_e} is unreadable" in caplog.text
+
+
 def test_the_second_of_two_rival_publications_fails(spark, tmp_path):
     first, second = Site(spark, str(tmp_path)), Site(spark, str(tmp_path))
     publish_archive(timeline_of(spark, a=None), first)

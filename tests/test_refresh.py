@@ -11,7 +11,7 @@ from heliospark.jobs.transform import TIMELINE
 from heliospark.queries.warehouse import reconcile_warehouse
 from heliospark.storage import landing
 from heliospark.storage.landing import land_new, unhandled_responses
-from heliospark.storage.site import INDEX_FILE, Site
+from heliospark.storage.site import INDEX_FILE, Site, month_of
 from heliospark.storage.warehouse import Warehouse
 from tests.scenario import FIRST_LOAD, RUN_TIME, SECOND_DAY, SECOND_LOAD
 from tests.support import (
@@ -70,6 +70,20 @@ def test_one_revision_rewrites_only_its_months_and_equals_a_full_rebuild(spark,
     assert rows_of(marts[0].read(TIMELINE)) == rows_of(marts[1].read(TIMELINE))
 
 
+def test_a_revision_decodes_only_the_documents_that_it_concerns(spark, tmp_path, monkeypatch):
+    run(spark, tmp_path, FIRST_LOAD)
+    entries, months = Site.entries, set()
+
+    def note_and_decode(site, numbered):
+        months.update(map(month_of, numbered))
+        return entries(site, numbered)
+
+    monkeypatch.setattr(Site, "entries", note_and_decode)
+    run(spark, tmp_path, REVISION)
+    assert months == {"2030-01"}
+    assert later_changes(spark, tmp_path) == [(2, "f1", "revised", "2030-01-31T23:55:00")]
+
+
 def test_a_stop_around_the_commit_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     def power_cut(*_):
         raise OSError("power cut")
