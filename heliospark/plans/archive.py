@@ -6,8 +6,12 @@ place in it: `entry_no`, or `file_id` and `entry_pos`. A later entry supersedes
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,6 +186,34 @@ def as_pages(numbered: DataFrame, page_events: int, *folders: str) -> DataFrame:
     )
 
 
+def as_monthly_documents(events: DataFrame, most_events: int) -> DataFrame:
+    """Each `event_month` in published order, as JSON arrays of up to `most_events` events.
+
+    A `document` comes with its number of `events` and a `place`, a text that sorts in that order.
+    Unlike pages, documents needn't be full, so each task cuts its own part of a single sort.
+    """
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, numbers = TaskContext.get().partitionId(), count()
+        rows = chain.from_iterable(
+            zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            for batch in batches
+        )
+        for month, run in groupby(rows, itemgetter(0)):
+            while texts := [text for _, text in islice(run, most_events)]:
+                place, document = f"{task:09d}-{next(numbers):09d}", b"[%b]" % b",".join(texts)
+                yield pa.record_batch([[month], [place], [len(texts)], [document]], names)
+
+    names = ["event_month", "place", "events", "document"]
+    text = F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"})
+    return (
+        events.orderBy("event_month", *published_order())
+        .select("event_month", text.cast("binary").alias("text"))
+        .mapInArrow(gather, "event_month string, place string, events long, document binary")
+        .withColumn("document", F.col("document").cast("string"))
+    )
+
+
 def _has_id() -> Column:
     return F.col("event_id") != ""
 

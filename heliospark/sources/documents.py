@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliospark.operators.frames import empty_frame
+from heliospark.operators.frames import empty_frame, stack
+from heliospark.operators.joins import broadcast_if_small
 from heliospark.schemas import ARCHIVE_FILES
 from heliospark.session import apply_defaults
 from heliospark.storage import files
@@ -33,7 +34,10 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*.{json,txt}"
     names = pa.array(sorted(texts.inputFiles()), pa.string())
     ids = pa.array(range(len(names)), pa.int64())
     listing = spark.createDataFrame(pa.table({"file_id": ids, "file_name": names}))
-    return listing.join(contents, "file_name", "left").select(*ARCHIVE_FILES.columns)
+    # One outer join could not broadcast the listing, and would shuffle every text.
+    readable = contents.join(broadcast_if_small(listing, names.nbytes), "file_name")
+    unreadable = listing.join(contents.select("file_name"), "file_name", "left_anti")
+    return stack([readable, unreadable]).select(*ARCHIVE_FILES.columns)
 
 
 def write_documents(rows: DataFrame, path: str, *folders: str) -> None:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate
@@ -24,17 +25,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliospark.concurrency import run_together
 from heliospark.functions.json_text import parse_objects
 from heliospark.operators.joins import broadcast_if_small
-from heliospark.operators.ordering import parquet_slices, place_in_write, with_position
-from heliospark.plans.archive import as_pages, published_order
+from heliospark.plans.archive import as_monthly_documents
 from heliospark.schemas import TEXT, fields
 from heliospark.session import apply_defaults
 from heliospark.sources.archive import parse_document, warn_of_damage
 from heliospark.sources.documents import write_documents
 from heliospark.storage import files
-from heliospark.storage.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -150,17 +148,12 @@ class Site:
         """Write the events of some months anew, and return the `files` of the next edition."""
         last = files.last_match(self.spark, f"{self.root}/{_FOLDER}/[0-9]*-*") or "0"
         folder = f"{_FOLDER}/{int(last.partition('-')[0]) + 1:09d}-{uuid.uuid4().hex[:12]}"
-        with materialized(events.orderBy(_MONTH, *published_order())) as in_order:
-            numbered = with_position(parquet_slices(in_order), [_MONTH])
-            pages = as_pages(numbered, DOCUMENT_EVENTS, _MONTH)
-            sizes, _ = run_together(
-                self.spark,
-                in_order.groupBy(_MONTH).count().collect,
-                lambda: write_documents(pages, f"{self.root}/{folder}", _MONTH),
-            )
+        label = F.concat_ws("_", _MONTH, "place", "events")
+        documents = as_monthly_documents(events, DOCUMENT_EVENTS).withColumn("label", label)
         listed = [each for each in self.edition.files.items() if month_of(each[0]) not in months]
-        for month, size in sizes:
-            listed += self._name_documents(f"{folder}/{_MONTH}={month}", size)
+        with files.short_lived_folder(self.spark, self.root, ".draft") as draft:
+            write_documents(documents, f"{draft}/documents", "label")
+            listed += self._name_documents(f"{draft}/documents", folder)
         return dict(sorted(listed, key=lambda each: month_of(each[0]), reverse=True))
 
     def is_next(self, edition: Edition) -> bool:
@@ -196,14 +189,16 @@ class Site:
             warn_of_damage(f"{self.root}/{name}", is_unreadable=numbered[name] not in is_sound)
         return damaged
 
-    def _name_documents(self, folder: str, events: int) -> list[tuple[str, int]]:
-        """Number a month's written files and give them their extension, which Spark cannot."""
-        named = []
-        written = sorted(files.list_names(self.spark, f"{self.root}/{folder}"), key=place_in_write)
-        for earlier, part in enumerate(written):
-            name = f"{folder}/{earlier + 1:06d}.json"
-            files.move(self.spark, f"{self.root}/{folder}/{part}", f"{self.root}/{name}")
-            named.append((name, min(DOCUMENT_EVENTS, events - earlier * DOCUMENT_EVENTS)))
+    def _name_documents(self, draft: str, folder: str) -> list[tuple[str, int]]:
+        """Move labelled files to their months, with a number and extension, which Spark cannot."""
+        named, numbers = [], Counter()
+        for label in files.list_names(self.spark, draft):
+            month, _, events = label.partition("=")[2].split("_")
+            numbers[month] += 1
+            name = f"{folder}/{_MONTH}={month}/{numbers[month]:06d}.json"
+            (part,) = files.list_names(self.spark, f"{draft}/{label}")
+            files.move(self.spark, f"{draft}/{label}/{part}", f"{self.root}/{name}")
+            named.append((name, int(events)))
         return named
 
     def _read_index(self) -> Edition:

@@ -29,6 +29,7 @@ from tests.support import (
     indexed_files,
     published_events,
     rows_of,
+    shuffles_of,
     staged,
     write_tables,
 )
@@ -157,6 +158,28 @@ def test_the_published_files_alone_restore_all_history(spark, site_copy):
     assert ids_after_publishing(spark, site_copy, g=None) == "eabcdfg"
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_documents_take_one_shuffle_to_write_and_none_to_restore(spark, tmp_path, monkeypatch):
+    write, shuffles = site_module.write_documents, []
+
+    def measure_and_write(rows, *arguments):
+        shuffles.extend(shuffles_of(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(site_module, "write_documents", measure_and_write)
+    monkeypatch.setattr(site_module, "DOCUMENT_EVENTS", 3)
+    peaks = {f'é"\n{n}': f"2024-0{1 + n // 30}-01T00:{n:02d}Z" for n in range(59, 0, -1)}
+    site = Site(spark, str(tmp_path))
+    publish_archive(timeline_of(spark, **peaks), site)
+
+    assert len(shuffles) == 1
+    assert rows_of(site.events(), "position", "event_id") == list(enumerate(peaks, 1))
+    sizes = [len(json.loads(file.read_bytes())) for file in indexed_files(tmp_path / INDEX_FILE)]
+    assert sizes == list(site.edition.files.values()) and max(sizes) == 3
+    restored = read_documents(spark, str(tmp_path / "timeline"))
+    assert all("content" not in columns for columns, _ in shuffles_of(restored))
+
+
 def test_a_damaged_document_is_named_and_left_alone_until_repaired(spark, site_copy, caplog):
     _, _, holding_d, holding_e, _ = indexed_files(site_copy / INDEX_FILE)
     sound = holding_d.read_text()
