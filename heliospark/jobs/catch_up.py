@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliospark.concurrency import run_together
-from heliospark.jobs.load import apply_judged, judge_for_loading
+from heliospark.jobs.load import apply_judged, judged_once
 from heliospark.operators.frames import empty_frame, stack
 from heliospark.plans.flatten import flatten
 from heliospark.plans.loading import BY_LOAD_DAY, sizes_after_loads
 from heliospark.schemas import BIGINT, DATE, RAW_TABLES, TEXT, fields
-from heliospark.storage.scratch import cached
 from heliospark.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,14 +87,13 @@ def write_loads(warehouse: Warehouse, responses: DataFrame, loads: Sequence[Load
     load_days = F.lit(days).cast("array<date>")
     last_ids = F.lit([load.last_response_id for load in loads]).cast("array<bigint>")
     before = {table: warehouse.raw(table) for table in RAW_TABLES}
-    judged = judge_for_loading(responses.where(F.col("end_date").isin(days)))
 
-    def write_log() -> None:
+    def write_log(judged: DataFrame) -> None:
         delivered = {table: flatten(judged, table) for table in RAW_TABLES}
         sizes = sizes_after_loads(before, delivered, load_days)
         last_id = F.map_from_arrays(load_days, last_ids)[F.col("load_day")]
         warehouse.append(LOAD_LOG, sizes.withColumn("last_response_id", last_id))
 
-    with cached(judged, eager=True):
+    with judged_once(responses.where(F.col("end_date").isin(days))) as judged:
         write_tables = partial(apply_judged, warehouse, judged, order=BY_LOAD_DAY)
-        run_together(warehouse.spark, write_tables, write_log)
+        run_together(warehouse.spark, write_tables, partial(write_log, judged))

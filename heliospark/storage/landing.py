@@ -18,6 +18,7 @@ from heliospark.functions.times import to_utc
 from heliospark.operators.frames import distinct_values, empty_frame
 from heliospark.operators.joins import broadcast_if_small, lookup
 from heliospark.schemas import FEED_RESPONSES
+from heliospark.sources.feeds import RESPONSE_FILE_OPTIONS
 from heliospark.sources.tables import read_files
 from heliospark.storage import files
 from heliospark.storage.table_store import TableStore
@@ -78,6 +79,6 @@ def _land(responses: DataFrame, landing_dir: str, name: str) -> None:
         log.warning("%s has landed before and stays as it is", target)
         return
     with files.short_lived_folder(spark, landing_dir, ".incoming") as draft:
-        responses.write.parquet(f"{draft}/rows")
+        responses.write.options(**RESPONSE_FILE_OPTIONS).parquet(f"{draft}/rows")
         files.move(spark, f"{draft}/rows", target)
     log.info("landed %s", target)

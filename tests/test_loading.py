@@ -3,11 +3,14 @@
 from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
 from heliospark import schemas
+from heliospark.jobs import load as load_job
 from heliospark.jobs.catch_up import LOAD_LOG, catch_up
 from heliospark.jobs.load import QUARANTINE, load_responses
 from heliospark.schemas import FEED_RESPONSES, FLARES, IMPACTS
+from heliospark.sources.tables import read_table
 from heliospark.storage.table_store import TableStore
 from heliospark.storage.warehouse import Warehouse
 from tests.scenario import FIRST_DAY, FIRST_LOAD, SECOND_DAY, SECOND_LOAD
@@ -97,6 +100,25 @@ def test_a_small_batch_shuffles_no_untouched_row(spark, tmp_path, monkeypatch, t
     assert Warehouse(spark, str(tmp_path)).raw(table).count() == 503
 
 
+def test_bodies_that_compress_well_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    report_verdicts, per_task = load_job.report_verdicts, []
+
+    def measure_and_report(judged):
+        tasks = judged.groupBy(F.spark_partition_id()).count()
+        per_task.extend(count for _, count in tasks.collect())
+        return report_verdicts(judged)
+
+    monkeypatch.setattr(load_job, "report_verdicts", measure_and_report)
+    monkeypatch.setattr(load_job, "TASK_BODY_BYTES", 50_000, raising=False)
+    responses = [response(n, "FLR", [{"flrID": f"f{n}", "note": "x" * 1000}]) for n in range(200)]
+    data_dir = write_tables(tmp_path / "data", {FEED_RESPONSES: responses})
+    warehouse = Warehouse(spark, str(tmp_path))
+    load_responses(warehouse, read_table(spark, data_dir, FEED_RESPONSES), [FLARES])
+
+    assert max(per_task) < 50
+    assert rows_of(warehouse.raw(FLARES), "response_id") == [(n,) for n in range(200)]
+
+
 def test_catching_up_survives_a_stop_between_two_tables(spark, tmp_path, monkeypatch):
     responses = frame(spark, FEED_RESPONSES, FIRST_LOAD + SECOND_LOAD)
     merge = Warehouse.merge
